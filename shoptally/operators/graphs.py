@@ -1,0 +1,152 @@
+"""Connected components and PageRank of an undirected graph, given as links `(a, b)`."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoptally.operators.joins import lookup
+from shoptally.session import shuffle_partitions
+from shoptally.sources.scratch import checkpoint, counted, materialize, measured
+
+LINKS_PER_SHARD = 200_000
+_STEPS_PER_CHECKPOINT = 6
+
+
+class ConvergenceError(RuntimeError):
+    """An iteration did not reach its tolerance in the steps allowed."""
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """`(node, component, size)` for each linked node; a component is named by its lowest node.
+
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
+    neighbour with the lowest hash, which shrinks any graph by a constant share on average. The
+    number of passes is logarithmic in the number of nodes, however long the chains are.
+    """
+    links = materialize(links.select("a", "b"))
+    merges = []
+    while True:
+        merges.append(_merge_targets(links, seed=len(merges)))
+        links, remaining = counted(materialize, _contract(links, merges[-1]))
+        if not remaining:
+            break
+
+    labels = merges.pop()
+    for merge in reversed(merges):
+        onward = labels.selectExpr("node AS target", "target AS final")
+        labels = lookup(merge, onward, ["target"], "left").selectExpr(
+            "node", "coalesce(final, target) AS target"
+        )
+    labels = materialize(labels)
+    components = labels.groupBy("target").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return lookup(labels, components, ["target"]).select("node", "component", "size")
+
+
+def page_rank(
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-8,
+    max_steps: int = 600,
+    links_per_shard: int = LINKS_PER_SHARD,
+) -> DataFrame:
+    """`(node, degree, score)`: the PageRank of distinct links `(a, b, weight)` with `a != b`.
+
+    Stops when no score is off its defining equation by more than `tolerance` times itself. An
+    undirected graph has real eigenvalues, so the second-order Richardson method applies (Golub
+    and Varga, 1961); it needs less than a third of the steps of plain power iteration.
+
+    The links are partitioned once and stay in place; a step shuffles only partial sums. A hub's
+    links are split into shards of about `links_per_shard`.
+    """
+    arcs = _both_ways(checkpoint(links), "weight")
+    degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("out"))
+    nodes, graph = measured(checkpoint, degrees, size="count(*)", widest="max(degree)")
+    if not graph["size"]:
+        return nodes.selectExpr("node", "degree", "0D AS score")
+
+    shards = f"ceil(degree / {links_per_shard})" if graph["widest"] > links_per_shard else None
+    routes = _routes(arcs, nodes, shards).persist()
+    even = f"1D / {graph['size']}"
+    state = nodes.selectExpr("node", "degree", f"{even} AS score", f"{even} AS previous")
+    try:
+        for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                state = _rank_step(state, routes, shards, damping, graph["size"])
+            state, seen = measured(checkpoint, state, error="max(try_divide(error, abs(score)))")
+            if seen["error"] <= tolerance:
+                return state.select("node", "degree", "score")
+    finally:
+        routes.unpersist()
+    raise ConvergenceError(f"PageRank did not reach {tolerance} in {max_steps} steps")
+
+
+def _both_ways(links: DataFrame, *carried: str) -> DataFrame:
+    return links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", *carried)
+
+
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the lowest hash among itself and its neighbours."""
+    return (
+        _both_ways(links)
+        .groupBy("node")
+        .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {seed})) AS best"))
+        .selectExpr(
+            "node", f"if(xxhash64(best, {seed}) < xxhash64(node, {seed}), best, node) AS target"
+        )
+    )
+
+
+def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+    for end in "ab":
+        targets = merges.selectExpr(f"node AS {end}", f"target AS to_{end}")
+        links = lookup(links, targets, [end])
+    return (
+        links.where("to_a != to_b")
+        .selectExpr("least(to_a, to_b) AS a", "greatest(to_a, to_b) AS b")
+        .distinct()
+    )
+
+
+def _routes(arcs: DataFrame, nodes: DataFrame, shards: str | None) -> DataFrame:
+    """The share of its score that each node passes to each neighbour.
+
+    Each node also has a route to itself with no share. It carries the node's own state into the
+    next step, which saves that step a second join.
+    """
+    shard = f"pmod(xxhash64(neighbour), {shards})" if shards else "0L"
+    outward = lookup(arcs, nodes, ["node"]).selectExpr(
+        "node", f"{shard} AS shard", "neighbour", "double(weight) / out AS share"
+    )
+    routes = outward.union(nodes.selectExpr("node", "0L", "node", "0D"))
+    keys = ["node", "shard"] if shards else ["node"]
+    return routes.repartition(shuffle_partitions(arcs.sparkSession), *keys)
+
+
+def _rank_step(
+    state: DataFrame, routes: DataFrame, shards: str | None, damping: float, size: int
+) -> DataFrame:
+    momentum = 2 / (1 + math.sqrt(1 - damping**2))
+    target = f"{(1 - damping) / size}D + {damping}D * inflow"
+    if shards:
+        state = state.selectExpr("*", f"explode(sequence(0L, {shards} - 1)) AS shard")
+    own = ("degree", "score", "previous")
+    return (
+        routes.join(state.hint("shuffle_hash"), ["node", "shard"] if shards else "node")
+        .groupBy("neighbour")
+        .agg(
+            F.expr("sum(share * score) AS inflow"),
+            *(F.expr(f"max(if(node = neighbour, {name}, NULL)) AS {name}") for name in own),
+        )
+        .selectExpr(
+            "neighbour AS node",
+            "degree",
+            f"previous + {momentum}D * ({target} - previous) AS score",
+            "score AS previous",
+            f"abs({target} - score) AS error",
+        )
+    )

@@ -1,0 +1,61 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A path that nobody has used, inside the cluster's shared checkpoint folder."""
+    return f"{_checkpoint_dir(spark)}/shoptally-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage."""
+    _checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, whose true size later plans can see.
+
+    Spark then broadcasts the rows if they turn out to be few, without first shuffling the other
+    side of the join. In a loop, it also stops size estimates from compounding.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def measured(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`save(rows)`, with the values of some SQL aggregates taken in the same pass."""
+    observation = Observation()
+    metrics = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+    return save(rows.observe(observation, *metrics)), observation.get
+
+
+def counted(save: Callable[[DataFrame], DataFrame], rows: DataFrame) -> tuple[DataFrame, int]:
+    """`save(rows)`, with the number of rows saved."""
+    saved, seen = measured(save, rows, n="count(*)")
+    return saved, seen["n"]
+
+
+def _checkpoint_dir(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(_SETTING, None)
+        if folder is None and not context.master.startswith("local"):
+            raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shoptally-"))
+    return context.getCheckpointDir()
