@@ -2,7 +2,8 @@
 
 A single category has too few sales to show a yearly pattern, so the weekday, month and growth
 factors are fitted on the whole shop's daily totals. A category's level is its recent demand
-against those factors, without its best week, which a single wholesale order can make.
+against those factors. Its best week is damped if it stands far out, as one wholesale order can
+make it do.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from shoptally.sources.shop import Shop
 
 _SEASON_DAYS = 730
 _LEVEL_WEEKS = 13
+# The best week counts for at most this many times the mean of the others.
+_OUTLIER_FACTOR = 4
 
 
 class DemandModel:
@@ -94,10 +97,12 @@ class DemandModel:
 
     def _levels(self, season: Column) -> DataFrame:
         week = F.expr(f"(datediff({self._start}, dia) - 1) div 7 AS week")
+        others = "(sum(units) - max(units))"
+        best = f"least(max(units), {_OUTLIER_FACTOR} * {others} / {_LEVEL_WEEKS - 1})"
         return (
             self._history.where(f"dia >= {self._start} - {7 * _LEVEL_WEEKS}")
             .groupBy("categoria_id", week)
             .agg(F.sum(F.col("unidades") / season).alias("units"))
             .groupBy("categoria_id")
-            .agg(F.expr(f"(sum(units) - max(units)) / {7 * (_LEVEL_WEEKS - 1)} AS level"))
+            .agg(F.expr(f"({others} + {best}) / {7 * _LEVEL_WEEKS} AS level"))
         )

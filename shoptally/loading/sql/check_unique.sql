@@ -5,7 +5,7 @@ WITH incoming (tabla, fila_id, given, width) AS (
     UNION ALL
     SELECT 'productos', fila_id, if('codigo' IN omitidas, NULL, codigo), 50 FROM carga_productos
 ), cut AS (
-    SELECT tabla, fila_id, if(given[width + 1:] ~ ' *', given[:width], given) AS valor
+    SELECT tabla, fila_id, if(trim(given[width + 1:], ' ') = '', given[:width], given) AS valor
     FROM incoming
     WHERE given IS NOT NULL
 ), held (tabla, valor, ya_existe) AS (

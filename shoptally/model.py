@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
 PENDING = "pendiente"
 PAID_STATUSES = ("pagado", "enviado", "entregado")
@@ -72,7 +73,7 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
-    @property
+    @cached_property
     def load(self) -> Table:
         """The table of unchecked insert batches for this one.
 

@@ -84,4 +84,4 @@ def _read_table(store: Store, table: Table) -> DataFrame:
     missing = store.files.missing_columns(export, table.columns)
     if missing:
         raise SchemaError(f"{store.files.location(export)} lacks {', '.join(missing)}")
-    return rows
+    return rows.selectExpr(*table.columns)

@@ -31,11 +31,22 @@ def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def load_rows(table: Table, *batches: list[dict]) -> list[dict]:
+    """Load-table rows from batches of dictionaries that hold just the supplied columns."""
+    rows = [(batch, row) for batch, members in enumerate(batches, 1) for row in members]
+    return [
+        {"fila_id": n, "lote_id": batch, "omitidas": sorted(set(table.columns) - set(row)), **row}
+        for n, (batch, row) in enumerate(rows, 1)
+    ]
+
+
 def write_file(path: Path, table: Table, rows: Iterable[dict]) -> None:
-    """Write rows under a table's schema; columns that a row lacks are null."""
+    """Write a file that appears at once. Columns of the table that a row lacks are null."""
     schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in table.fields])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
+    draft.rename(path)
 
 
 def write_export(folder: Path, data: Mapping[str, Iterable[dict]]) -> str:
