@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.evidence import audits, controls, reconciliation
+from shoptally.evidence import anomalies, audits, controls, reconciliation
 from shoptally.operators.inspection import preview
 from shoptally.reports.customers import big_spenders
 from shoptally.sources.shop import Shop
@@ -145,3 +145,18 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and distinct values of every column of the five tables."""
     return audits.profile_columns(Shop.read(spark, data_dir))
+
+
+def stored_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that break a declared rule."""
+    return anomalies.stored_rule_violations(Shop.read(spark, data_dir))
+
+
+def lookalike_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category names, emails and SKUs that differ from another only in case or outer spaces."""
+    return anomalies.lookalike_keys(Shop.read(spark, data_dir))
+
+
+def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders placed within five minutes after one of the same customer and total."""
+    return anomalies.repeated_orders(Shop.read(spark, data_dir))

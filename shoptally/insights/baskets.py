@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.model import LINES
 from shoptally.operators.graphs import connected_components, page_rank
 from shoptally.operators.joins import lookup
 from shoptally.operators.pairs import frequent_pairs
@@ -66,8 +67,11 @@ def product_centrality(shop: Shop, min_shared: int = 3, damping: float = 0.85) -
 
 
 def _basket_members(shop: Shop) -> DataFrame:
-    lines = with_product(valid_lines(shop), shop)
-    return materialize(lines.selectExpr("orden_id AS basket", "producto_id AS item").distinct())
+    # Repeats go first. After a join, that step would reuse its partitions, and keep Spark from
+    # splitting those of a hot product.
+    once = shop.replacing({LINES: shop.lines.select("orden_id", "producto_id").distinct()})
+    lines = with_product(valid_lines(once), shop)
+    return materialize(lines.selectExpr("orden_id AS basket", "producto_id AS item"))
 
 
 def _pairs_with_popularity(members: DataFrame, min_shared: int) -> DataFrame:

@@ -29,9 +29,8 @@ class CategoryModel:
 
     def __init__(self, shop: Shop, trained_until: date) -> None:
         categories = shop.categories.selectExpr("id AS categoria_id", "id AS categoria_actual")
-        products = shop.products.withColumnRenamed("id", "producto_id").join(
-            categories, "categoria_id", "left"
-        )
+        catalog = shop.products.withColumnRenamed("id", "producto_id")
+        products = lookup(catalog, categories, ["categoria_id"], "left")
         is_example = created_between(until=trained_until) & F.isnotnull("categoria_actual")
         self._examples = products.where(is_example)
         self._others = products.where(~is_example.eqNullSafe(True))

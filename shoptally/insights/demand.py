@@ -92,8 +92,8 @@ class DemandModel:
         training, days = counted(checkpoint, totals.select(features.alias("features"), "label"))
         if days < len(terms):
             return F.lit(1.0)
-        model = LinearRegression(solver="normal", regParam=1e-3, standardization=False).fit(training)
-        return F.exp(linear(terms, model.coefficients, 0.0))
+        ridge = LinearRegression(solver="normal", regParam=1e-3, standardization=False)
+        return F.exp(linear(terms, ridge.fit(training).coefficients, 0.0))
 
     def _levels(self, season: Column) -> DataFrame:
         week = F.expr(f"(datediff({self._start}, dia) - 1) div 7 AS week")

@@ -4,15 +4,16 @@ A product's score for a customer is its share of its category's purchases, times
 purchases in that category, plus its share of all purchases, times `_CROWD_WEIGHT`.
 
 No customer is scored against the whole catalog, and yet the lists are exact. Products stand on
-shelves by popularity: one per category, and one with all of them. A product further down a shelf
-than the list length plus what the customer already owns of it is beaten by enough others.
+shelves by popularity: one per category, and one with all of them. The first `n` places of a shelf,
+plus as many as the customer owns of it, are sure to fill a list of `n`. So nothing further down
+matters, nor anything on another shelf that scores less than the last of those places.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions.dates import created_between
@@ -53,28 +54,37 @@ class Recommender:
         """Each customer's `n` best-scoring products among those they have not bought."""
         return self._lists(self._history.selectExpr("usuario_id", _SHELVES), n)
 
-    def best_sellers(self, n: int = 10) -> DataFrame:
-        """The baseline: the `n` products with the most buyers that a customer has not bought."""
-        return self._lists(self._history.selectExpr("usuario_id", "'all' AS shelf"), n)
+    def best_sellers(self, customers: DataFrame, n: int = 10) -> DataFrame:
+        """The baseline for some `customers`: the `n` products with most buyers that they lack."""
+        theirs = lookup(self._history, customers, ["usuario_id"], "semi")
+        return self._lists(theirs.selectExpr("usuario_id", "'all' AS shelf"), n)
+
+    def review(self, lists: DataFrame, later: DataFrame, n: int = 10) -> DataFrame:
+        """The offers that were bought `later` and the products named, beside the baseline's.
+
+        Both are taken over the customers who bought anything later.
+        """
+        later = materialize(later.selectExpr(*_PAIR, "1 AS bought"))
+        returned = later.select("usuario_id").distinct()
+        methods = {
+            "modelo": lists.join(returned, "usuario_id", "semi"),
+            "base": self.best_sellers(returned, n),
+        }
+        return (
+            union_all(rows.withColumn("metodo", F.lit(name)) for name, rows in methods.items())
+            .join(later, _PAIR, "left")
+            .groupBy("metodo", "producto_id")
+            .agg(F.count("bought").alias("hits"))
+            .groupBy("metodo")
+            .agg(F.sum("hits").alias("aciertos"), F.count("*").alias("productos"))
+        )
 
     def _lists(self, taken: DataFrame, n: int) -> DataFrame:
         """The best products from the shelves that a customer has `taken` products from."""
-        visits = taken.groupBy("usuario_id", "shelf").agg(F.count("*").alias("owned"))
-        shelves = self._places.groupBy("shelf").agg(
-            F.expr("min(place) AS first"),
-            F.expr("max(place) AS last"),
-            F.expr("sum(buyers) AS shelf_buyers"),
-        )
-        own_taste = "if(shelf = 'all', 0, owned / shelf_buyers)"
-        stretches = lookup(visits, shelves, ["shelf"]).selectExpr(
-            "usuario_id",
-            f"{_CROWD_WEIGHT / max(self._purchases, 1)}D + {own_taste} AS weight",
-            "first",
-            f"least(last, first + owned + {n - 1}) AS last",
-        )
         scored = (
-            expand_ranges(stretches, "first", "last", "place")
+            expand_ranges(self._stretches(taken, n), "first", "last", "place")
             .join(self._places, "place")
+            .where("weight * buyers >= to_beat")
             .groupBy(*_PAIR)
             .agg(F.expr("max(weight * buyers) AS puntaje"))
             .join(self._history, _PAIR, "anti")
@@ -82,15 +92,25 @@ class Recommender:
         best = top_per_group(scored, ["usuario_id"], [F.desc("puntaje"), "producto_id"], n)
         return best.select("usuario_id", "posicion", "producto_id", "puntaje")
 
-
-def review(lists: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:
-    """For both sets of lists, the offers that were bought `later` and the products named."""
-    offers = union_all(
-        rows.selectExpr(*_PAIR, f"'{name}' AS metodo")
-        for name, rows in (("modelo", lists), ("base", baseline))
-    )
-    return (
-        offers.join(later.selectExpr(*_PAIR, "1 AS bought"), _PAIR, "left")
-        .groupBy("metodo")
-        .agg(F.expr("count(bought) AS aciertos"), F.expr("count(DISTINCT producto_id) productos"))
-    )
+    def _stretches(self, taken: DataFrame, n: int) -> DataFrame:
+        """Per customer and shelf: the places that matter, their `weight`, and the score to beat."""
+        shelves = self._places.groupBy("shelf").agg(
+            F.expr("min(place) AS first"),
+            F.expr("max(place) AS last"),
+            F.expr("sum(buyers) AS all_buyers"),
+            F.expr("max(buyers) AS top_buyers"),
+        )
+        visits = taken.groupBy("usuario_id", "shelf").agg(F.count("*").alias("owned"))
+        crowd = _CROWD_WEIGHT / max(self._purchases, 1)
+        weighted = lookup(visits, shelves, ["shelf"]).selectExpr(
+            "*",
+            f"{crowd}D + if(shelf = 'all', 0, owned / all_buyers) AS weight",
+            f"first + owned + {n - 1} AS place",
+        )
+        guaranteed = F.expr("if(place <= last, weight * buyers, 0)")
+        return (
+            weighted.join(self._places.select("place", "buyers"), "place", "left")
+            .withColumn("to_beat", F.max(guaranteed).over(Window.partitionBy("usuario_id")))
+            .where("weight * top_buyers >= to_beat")
+            .selectExpr("usuario_id", "weight", "to_beat", "first", "least(place, last) AS last")
+        )

@@ -1,5 +1,8 @@
 """Inserting batches, each all or nothing.
 
+One breach rejects its whole batch. Keys must be unique within the batch, among stored rows and
+among earlier accepted batches; a rejected batch blocks nothing. Stored rows are never judged.
+
 The outcome is that of inserting the batches one by one in `lote_id` order, but all batches of a
 table are judged together, and no batch ever has to fit into one task.
 """
@@ -35,81 +38,88 @@ class Admission(NamedTuple):
     ledger: DataFrame
 
 
-def admit_batches(
-    shop: Shop, table: Table, batches: DataFrame, now: datetime | None = None
-) -> Admission:
-    """Judge the `batches` of a load table against the tables of `shop`, and number the new rows.
+class ScreenedBatches:
+    """The batches of a load table, checked against each other and the table's `stored` rows.
 
-    One breach rejects its whole batch. Keys must be unique within the batch, among stored rows
-    and among earlier accepted batches; a rejected batch blocks nothing. Stored rows are never
-    judged. Omitted ids follow the largest id that is stored or accepted.
+    That is most of the work, and it needs no parent table, so all tables can be screened at once.
     """
-    rows = prepare(batches, table, now)
-    rejected = _rejected_batches(shop, table, rows)
-    sound = conform(lookup(rows, rejected, ["lote_id"], "anti"), table, "fila_id", "lote_id")
-    accepted = checkpoint(assign_ids(sound, ["lote_id", "fila_id"], shop[table]))
-
-    entries = [batches.selectExpr("lote_id", "1 AS fila"), accepted.select("lote_id", "id")]
-    ledger = (
-        union_all(entries)
-        .groupBy("lote_id")
-        .agg(F.count("fila").alias("filas"), F.min("id").alias("min_id"))
-        .join(rejected, "lote_id", "left")
-        .selectExpr(
-            f"'{table.name}' AS tabla",
-            "lote_id",
-            "filas",
-            "regla IS NULL AS aceptado",
-            "min_id",
-            *_REASON,
+
+    def __init__(
+        self, table: Table, batches: DataFrame, stored: DataFrame, now: datetime | None = None
+    ) -> None:
+        self.table, self._stored = table, stored
+        self._rows = prepare(batches, table, now)
+        # A finding is a breach if its `key` is null, and otherwise a claim on a contested key.
+        findings = [
+            broken_rules(self._rows, row_rules(table)),
+            self._key_findings(("id",), Kind.PRIMARY_KEY),
+            *(self._key_findings(key, Kind.UNIQUE) for key in table.unique),
+        ]
+        self._findings, seen = measured(materialize, union_all(findings), claims="count(key)")
+        self._contested = seen["claims"] > 0
+
+    def admit(self, parents: Shop) -> Admission:
+        """Check the foreign keys, give each batch its verdict, and number the accepted rows.
+
+        Omitted ids follow the largest id that is stored or accepted.
+        """
+        rejected = self._rejected(parents)
+        sound = lookup(self._rows, rejected, ["lote_id"], "anti")
+        typed = conform(sound, self.table, "fila_id", "lote_id")
+        accepted = checkpoint(assign_ids(typed, ["lote_id", "fila_id"], self._stored))
+        return Admission(accepted, self._ledger(accepted, rejected))
+
+    def _key_findings(self, key: tuple[str, ...], kind: Kind) -> DataFrame:
+        columns = ", ".join(key)
+        return (
+            clashing_rows(self._rows, self._stored, key)
+            .groupBy("lote_id", *key)
+            .agg(
+                F.expr("min(fila_id) AS fila_id"),
+                F.expr("count(*) > 1 OR max(filas_guardadas) > 0 AS breach"),
+            )
+            .selectExpr(
+                "fila_id",
+                "lote_id",
+                f"'{kind}' AS regla",
+                f"'{columns}' AS columna",
+                f"if(breach, NULL, to_json(struct({columns}))) AS key",
+            )
         )
-    )
-    return Admission(accepted, ledger)
-
-
-def _rejected_batches(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
-    """One row per rejected batch, with its earliest breach."""
-    findings, seen = measured(materialize, _findings(shop, table, rows), claims="count(key)")
-    breaches = findings.where("key IS NULL")
-    if seen["claims"]:
-        unsound = breaches.select("lote_id").distinct()
-        claims = lookup(findings, unsound, ["lote_id"], "anti")
-        lost = losing_claims(claims.selectExpr("lote_id AS batch", "key")).toDF("lote_id", "key")
-        breaches = breaches.unionByName(findings.join(lost, ["lote_id", "key"], "semi"))
-    earliest = F.min(F.struct(*_REASON)).alias("breach")
-    return breaches.groupBy("lote_id").agg(earliest).select("lote_id", "breach.*")
-
-
-def _findings(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
-    """Outright breaches, with a null `key`, and claims on a `key` that other batches want too."""
-    found = [broken_rules(rows, row_rules(table))]
-    found += [
-        without_parent(rows, key.name, shop[key.parent]).selectExpr(
-            "fila_id", "lote_id", f"'{Kind.FOREIGN_KEY}' AS regla", f"'{key.name}' AS columna"
+
+    def _rejected(self, parents: Shop) -> DataFrame:
+        """One row per rejected batch, with one of its breaches."""
+        dangling = (
+            without_parent(self._rows, key.name, parents[key.parent]).selectExpr(
+                "fila_id", "lote_id", f"'{Kind.FOREIGN_KEY}' AS regla", f"'{key.name}' AS columna"
+            )
+            for key in self.table.foreign_keys
         )
-        for key in table.foreign_keys
-    ]
-    found.append(_key_findings(rows, shop[table], ("id",), Kind.PRIMARY_KEY))
-    found += [_key_findings(rows, shop[table], key, Kind.UNIQUE) for key in table.unique]
-    return union_all(found)
-
-
-def _key_findings(
-    rows: DataFrame, stored: DataFrame, key: tuple[str, ...], kind: Kind
-) -> DataFrame:
-    columns = ", ".join(key)
-    return (
-        clashing_rows(rows, stored, key)
-        .groupBy("lote_id", *key)
-        .agg(
-            F.expr("min(fila_id) AS fila_id"),
-            F.expr("count(*) > 1 OR max(filas_guardadas) > 0 AS breach"),
+        unsound = materialize(
+            union_all([self._findings.where("key IS NULL"), *dangling])
+            .groupBy("lote_id")
+            .agg(F.min(F.struct(*_REASON)).alias("earliest"))
+            .select("lote_id", "earliest.*")
         )
-        .selectExpr(
-            "fila_id",
-            "lote_id",
-            f"'{kind}' AS regla",
-            f"'{columns}' AS columna",
-            f"if(breach, NULL, to_json(struct({columns}))) AS key",
+        if not self._contested:
+            return unsound
+        claims = lookup(self._findings, unsound, ["lote_id"], "anti")
+        lost = losing_claims(claims.selectExpr("lote_id AS batch", "key", *_REASON))
+        return unsound.union(lost.select("batch", *_REASON))
+
+    def _ledger(self, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+        entries = [self._rows.selectExpr("lote_id", "1 AS fila"), accepted.select("lote_id", "id")]
+        return (
+            union_all(entries)
+            .groupBy("lote_id")
+            .agg(F.count("fila").alias("filas"), F.min("id").alias("min_id"))
+            .join(rejected, "lote_id", "left")
+            .selectExpr(
+                f"'{self.table.name}' AS tabla",
+                "lote_id",
+                "filas",
+                "regla IS NULL AS aceptado",
+                "min_id",
+                *_REASON,
+            )
         )
-    )

@@ -12,20 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.loading.prepare import apply_defaults, prepare
-from shoptally.loading.rules import (
-    Kind,
-    broken_rules,
-    clashing_keys,
-    clashing_rows,
-    row_rules,
-)
-from shoptally.model import CATEGORIES, CUSTOMERS, LINES, ORDERS, PRODUCTS, TABLES, Field, Table
+from shoptally.loading.rules import Kind, broken_rules, clashing_keys, clashing_rows, row_rules
+from shoptally.model import LINES, ORDERS, TABLES, TEXT_KEYS, Field, Table
 from shoptally.operators.joins import lookup, union_all
 from shoptally.sources.shop import Shop
 
 ANY_RULE = "cualquiera"
 
-_TEXT_KEYS = [(table, table.unique[0][0]) for table in (CATEGORIES, CUSTOMERS, PRODUCTS)]
 _LINE_KEY = LINES.unique[0]
 
 
@@ -79,7 +72,7 @@ def check_primary_key(shop: Shop) -> DataFrame:
 
 def check_unique(shop: Shop) -> DataFrame:
     """The incoming category names, emails and SKUs that are stored or come more than once."""
-    return _clashes(shop, _incoming(shop), _TEXT_KEYS).selectExpr(
+    return _clashes(shop, _incoming(shop), TEXT_KEYS).selectExpr(
         "tabla", "fila_id", "valor", "filas_carga", "filas_guardadas > 0 AS ya_existe"
     )
 
@@ -94,28 +87,31 @@ def check_foreign_keys(shop: Shop) -> DataFrame:
     return _dangling(shop, _incoming(shop)).select("tabla", "fila_id", "columna", "valor")
 
 
-def all_violations(shop: Shop) -> DataFrame:
-    """One row per load row and kind of rule it breaks: `tabla`, `regla`, `fila_id`, `lote_id`."""
+def violations(shop: Shop) -> list[DataFrame]:
+    """One row per load row and kind of rule it breaks: `tabla`, `regla`, `fila_id`, `lote_id`.
+
+    They come in independent parts, which share no row and can be computed side by side.
+    """
     incoming = _incoming(shop)
     repeated_lines = clashing_rows(incoming[LINES], shop.lines, _LINE_KEY)
     between_rows = [
         (Kind.PRIMARY_KEY, _id_clashes(shop, incoming)),
-        (Kind.UNIQUE, _clashes(shop, incoming, _TEXT_KEYS)),
+        (Kind.UNIQUE, _clashes(shop, incoming, TEXT_KEYS)),
         (Kind.UNIQUE, repeated_lines.withColumn("tabla", F.lit(LINES.name))),
         (Kind.FOREIGN_KEY, _dangling(shop, incoming)),
     ]
     found = [rows.withColumn("regla", F.lit(kind.value)) for kind, rows in between_rows]
-    return union_all(
-        rows.select("tabla", "regla", "fila_id", "lote_id")
+    return [
+        rows.select("tabla", "regla", "fila_id", "lote_id").distinct()
         for rows in (_row_findings(incoming), *found)
-    ).distinct()
+    ]
 
 
-def scorecard(violations: DataFrame) -> DataFrame:
-    """Failing rows and batches by table and rule, and by table under the rule `cualquiera`."""
-    failing_rows = violations.withColumn("regla", F.lit(ANY_RULE)).distinct()
+def scorecard(found: DataFrame) -> DataFrame:
+    """Count `violations` in rows and batches, by table and rule; `cualquiera` is any rule."""
+    failing_rows = found.withColumn("regla", F.lit(ANY_RULE)).distinct()
     return (
-        violations.union(failing_rows)
+        found.union(failing_rows)
         .groupBy("tabla", "regla")
         .agg(F.count("*").alias("filas"), F.count_distinct("lote_id").alias("lotes"))
     )

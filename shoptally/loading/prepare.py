@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptally.model import AMOUNT, PRICE, TIME, Field, Table
 from shoptally.operators.ordered import running_totals
+from shoptally.sources.scratch import checkpoint
 from shoptally.sources.shop import conform
 
 
@@ -24,7 +25,7 @@ def omits(column: str) -> str:
 def as_batch(rows: DataFrame, table: Table, batch_id: int) -> DataFrame:
     """Rows that supply some of a table's columns, as one batch in the form of its load table.
 
-    The rows are numbered in their present order, which decides the order of assigned ids.
+    The rows are numbered once, in their present order, which decides the order of assigned ids.
     """
     unknown = sorted(set(rows.columns) - set(table.columns))
     if unknown:
@@ -37,7 +38,7 @@ def as_batch(rows: DataFrame, table: Table, batch_id: int) -> DataFrame:
         f"array({', '.join(map(repr, omitted))}) AS omitidas",
         *(f"NULL AS {column}" for column in omitted),
     )
-    return conform(batch, table.load)
+    return checkpoint(conform(batch, table.load))
 
 
 def prepare(rows: DataFrame, table: Table, now: datetime | None = None) -> DataFrame:

@@ -9,10 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.functions.money import or_zero
 from shoptally.loading.prepare import omits
 from shoptally.model import ID, Field, Table
-from shoptally.operators.joins import lookup
+from shoptally.operators.joins import lookup, union_all
 
 
 class Kind(StrEnum):
@@ -49,9 +48,12 @@ def breaks_any(rules: Sequence[Rule]) -> str:
 
 
 def broken_rules(
-    rows: DataFrame, rules: Sequence[Rule], **details: Callable[[Field], str]
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    identified_by: Sequence[str] = ("fila_id", "lote_id"),
+    **details: Callable[[Field], str],
 ) -> DataFrame:
-    """`fila_id`, `lote_id`, `regla` and `columna` for each row and rule broken, in one scan.
+    """The columns `identified_by`, `regla` and `columna` for each row and rule broken, in one scan.
 
     Each of `details` adds a column, given as SQL for the field at fault.
     """
@@ -63,7 +65,7 @@ def broken_rules(
 
     return (
         rows.where(breaks_any(rules))
-        .selectExpr("fila_id", "lote_id", f"inline(array({', '.join(map(finding, rules))}))")
+        .selectExpr(*identified_by, f"inline(array({', '.join(map(finding, rules))}))")
         .where("broken")
         .drop("broken")
     )
@@ -76,19 +78,16 @@ def clashing_keys(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     never clash. The stored rows are filtered by the incoming keys, so a small load checks a
     large table without shuffling it.
     """
-    arriving = (
-        _with_whole_key(incoming, key)
-        .groupBy(*key)
-        .agg(F.expr("count(*) AS filas_carga"), F.expr("min(fila_id) AS primera_fila"))
-    )
-    held = (
-        lookup(stored.select(*key), arriving, key, "semi")
-        .groupBy(*key)
-        .agg(F.expr("count(*) AS filas_guardadas"))
-    )
+    arriving = _with_whole_key(incoming, key).select(*key, "fila_id")
+    held = lookup(stored.select(*key), arriving.select(*key).distinct(), key, "semi")
     return (
-        arriving.join(held, list(key), "left")
-        .select(*key, "filas_carga", or_zero("filas_guardadas"), "primera_fila")
+        union_all([arriving, held])
+        .groupBy(*key)
+        .agg(
+            F.expr("count(fila_id) AS filas_carga"),
+            F.expr("count_if(fila_id IS NULL) AS filas_guardadas"),
+            F.expr("min(fila_id) AS primera_fila"),
+        )
         .where("filas_carga + filas_guardadas > 1")
     )
 

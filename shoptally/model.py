@@ -196,6 +196,9 @@ DELETE_REQUESTS = Table(
 GENERATIONS = ((CATEGORIES, CUSTOMERS), (PRODUCTS, ORDERS), (LINES,))
 TABLES = tuple(table for generation in GENERATIONS for table in generation)
 
+# The unique keys that are one column of text.
+TEXT_KEYS = [(table, key[0]) for table in TABLES for key in table.unique if len(key) == 1]
+
 
 def children_of(parent: Table) -> list[tuple[Table, Field]]:
     """The stored tables that point at `parent`, each with the column that does."""

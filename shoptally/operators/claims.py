@@ -19,7 +19,7 @@ CHAIN_STEP = 250_000
 
 
 def losing_claims(claims: DataFrame, chain_step: int = CHAIN_STEP) -> DataFrame:
-    """From distinct `(batch, key)` claims, one per losing batch: a key that it did not get.
+    """From claims with a distinct `(batch, key)`, one per losing batch: one that it lost.
 
     A parallel pass shortens a chain of overlapping batches by only two links. If three of them
     leave work, they alternate with passes that follow the earliest `chain_step` open claims in
@@ -32,10 +32,10 @@ def losing_claims(claims: DataFrame, chain_step: int = CHAIN_STEP) -> DataFrame:
     losses = []
     while True:
         state, seen = measured(materialize, next(passes)(claims), open="count_if(lost IS NULL)")
-        losses.append(state.where("key = lost").select("batch", "key"))
+        losses.append(state.where("key = lost").drop("lost"))
         if not seen["open"]:
             return union_all(losses)
-        claims = state.where("lost IS NULL").select("batch", "key")
+        claims = state.where("lost IS NULL").drop("lost")
 
 
 def _settle_unblocked(claims: DataFrame) -> DataFrame:
@@ -73,6 +73,6 @@ def _settle_earliest(claims: DataFrame, limit: int) -> DataFrame:
         if lost:
             yield pd.DataFrame(lost, columns=["batch", "lost"])
 
-    earliest = claims.orderBy("batch").limit(limit).coalesce(1)
+    earliest = claims.select("batch", "key").orderBy("batch").limit(limit).coalesce(1)
     losers = earliest.mapInPandas(follow, claims.selectExpr("batch", "key AS lost").schema)
     return claims.join(losers, "batch", "left")

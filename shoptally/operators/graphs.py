@@ -74,6 +74,8 @@ def page_rank(
     even = f"1D / {graph['size']}"
     state = nodes.selectExpr("node", "degree", f"{even} AS score", f"{even} AS previous")
     try:
+        # Spark relies on the partitioning of cached rows only once they are loaded.
+        routes.count()
         for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
             for _ in range(_STEPS_PER_CHECKPOINT):
                 state = _rank_step(state, routes, shards, damping, graph["size"])

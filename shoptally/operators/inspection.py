@@ -51,12 +51,12 @@ def drill_down(report: DataFrame, detail: DataFrame, key: Sequence[str]) -> Data
 
 
 def fingerprint(rows: DataFrame) -> DataFrame:
-    """One row, `filas` and `huella`, that is the same for tables with the same rows in any order.
+    """One row that is the same for tables with the same rows, in any order.
 
-    It sums a 64-bit hash of each row, so two tables can be compared without shuffling either.
+    It combines a 64-bit hash of each row, so two tables can be compared without shuffling either.
     """
     # The hash skips nulls, so each column also contributes whether it is null.
     values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
-    return rows.selectExpr(
-        "count(*) AS filas", f"sum(CAST(xxhash64({values}) AS decimal(38,0))) AS huella"
-    )
+    hashes = rows.selectExpr(f"xxhash64({values}) AS h")
+    # Two equal rows cancel out in the XOR, but not in the sum.
+    return hashes.selectExpr("count(*)", "bit_xor(h)", "sum(shiftright(h, 44))")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join detail rows to a summary by key, in such a way that Spark can split a hot key.
 
-    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle. A
-    summary that was just grouped by the key would keep its partitions instead, and all rows of a
-    hot key would meet it in one task. Joining on the key's hash as well gives the summary a
-    shuffle of its own. A summary that is small is broadcast as usual.
+    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, and
+    the next step does not count on its partitions. A summary that was just grouped by the key, or
+    a grouping by the key right after, would thus send all rows of a hot key to one task. Joining
+    on the key's hash as well rules out both. A summary that is small is broadcast as usual.
     """
     route = F.xxhash64(*on)
     routed_rows, routed_summary = (side.withColumn("_route", route) for side in (rows, summary))

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptally.evidence.audits import table_counts
 from shoptally.functions.dates import month_of
 from shoptally.insights import estimates
-from shoptally.model import ORDERS, PRODUCTS, STATUSES
+from shoptally.model import LINES, ORDERS, PRODUCTS, STATUSES, TABLES, Table
 from shoptally.operators.joins import union_all
 from shoptally.plans import ControlError
 from shoptally.reports.orders import sales_fact
@@ -62,6 +63,28 @@ def orders_with_status(spark: SparkSession, layout_dir: str, status: str) -> Dat
     return orders.where(F.col("status") == status).drop(_STATUS_FOLDER)
 
 
+def write_bucketed_tables(
+    spark: SparkSession, data_dir: str, database: str, buckets: int = 1024
+) -> DataFrame:
+    """Copy the five tables into an empty catalog database, orders and lines bucketed by order.
+
+    Joining lines to their orders is the largest shuffle of most reports. On
+    `Shop.from_catalog(spark, database)`, they do it without one. A bucket cannot be split, so this
+    layout does not suit data in which one order holds much of the lines. Returns the row counts.
+    """
+    shop = Shop.read(spark, data_dir)
+    bucket_keys = {ORDERS: "id", LINES: "orden_id"}
+
+    def write(table: Table) -> None:
+        writer = shop[table].write
+        if key := bucket_keys.get(table):
+            writer = shop[table].repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(f"{database}.{table.name}", format="parquet")
+
+    concurrently(spark, (partial(write, table) for table in TABLES))
+    return table_counts(Shop.from_catalog(spark, database))
+
+
 def build_sales_fact(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Publish and return `hechos_ventas`: every line with its order, customer and product.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,13 +48,8 @@ def recommend_products(
     """
     shop, cutoff = Shop.read(spark, data_dir), cutoff or date.today()
     model = recommendations.Recommender(recommendations.purchases(shop, until=cutoff))
-    later = recommendations.purchases(shop, since=cutoff)
-    return _publish(
-        Store(spark, output_dir),
-        "recomendaciones",
-        model.personal(n),
-        lambda lists: recommendations.review(lists, model.best_sellers(n), later),
-    )
+    review = partial(model.review, later=recommendations.purchases(shop, since=cutoff), n=n)
+    return _publish(Store(spark, output_dir), "recomendaciones", model.personal(n), review)
 
 
 def forecast_category_demand(

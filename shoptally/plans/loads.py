@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.money import or_zero
 from shoptally.loading import checks
-from shoptally.loading.batches import admit_batches
+from shoptally.loading.batches import ScreenedBatches
 from shoptally.loading.orphans import separate_orphans
 from shoptally.loading.prepare import as_batch
 from shoptally.model import AMOUNT_SUM, GENERATIONS, LINES, ORDERS, PRODUCTS, TABLES, Table
-from shoptally.operators.joins import union_all
+from shoptally.operators.joins import lookup, union_all
 from shoptally.session import concurrently
 from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
@@ -23,6 +23,7 @@ from shoptally.sources.store import Store
 LEDGER = "lotes"
 VIOLATIONS = "violaciones"
 
+_IN_LEDGER = "tables_in_ledger"
 _CONTROL_AMOUNTS = {PRODUCTS: "precio", ORDERS: "total", LINES: "subtotal"}
 
 
@@ -36,9 +37,11 @@ def constraint_scorecard(spark: SparkSession, data_dir: str, output_dir: str) ->
     Publishes each violation in `violaciones`.
     """
     store = Store(spark, output_dir)
-    violations = store.replace(VIOLATIONS, checks.all_violations(Shop.read(spark, data_dir)))
+    store.forget(VIOLATIONS)
+    parts = checks.violations(Shop.read(spark, data_dir))
+    concurrently(spark, (partial(store.append, VIOLATIONS, part) for part in parts))
     store.publish()
-    return checks.scorecard(violations)
+    return checks.scorecard(store.read(VIOLATIONS))
 
 
 def reset_and_seed(
@@ -49,12 +52,12 @@ def reset_and_seed(
     The tables and the ledger `lotes`, which gives a reason for each rejected batch, replace all
     earlier content at once. Returns each table's row count, batch counts and largest id.
     """
-    now = now or datetime.now()
     store = Store.blank(spark, output_dir)
     empty = {table: store.read(table.name, or_empty=table.schema) for table in TABLES}
     source = Shop.read(spark, data_dir).replacing(empty)
+    screened = _screen_pending(source, store, TABLES, now)
     for generation in GENERATIONS:
-        _insert_pending(source, store, generation, now)
+        _insert(source, store, [screened[table] for table in generation])
     store.publish()
 
     stored = union_all(
@@ -82,11 +85,11 @@ def append_all_batches(
     written. Rows are published together with their entries in the ledger `lotes`, and a batch that
     is in the ledger is skipped, so a rerun neither loses nor doubles one.
     """
-    now = now or datetime.now()
     source, store = Shop.read(spark, data_dir), Store(spark, output_dir)
     _copy_missing(source, store, TABLES)
+    screened = _screen_pending(source, store, TABLES, now)
     for generation in GENERATIONS:
-        _insert_pending(source, store, generation, now)
+        _insert(source, store, [screened[table] for table in generation])
         store.publish()
     return store.read(LEDGER)
 
@@ -100,7 +103,7 @@ def append_table_batches(
     """
     source, store = Shop.read(spark, data_dir), Store(spark, output_dir)
     _copy_missing(source, store, [table])
-    [added] = _insert_pending(source, store, [table], now)
+    [added] = _insert(source, store, _screen_pending(source, store, [table], now).values())
     store.publish()
     return added.drop("lote_id", "password_hash")
 
@@ -113,7 +116,8 @@ def append_rows(
     Returns them as stored. If any row breaks a rule, raises `RejectedBatch` and writes nothing.
     """
     shop, store = Shop.read(spark, data_dir), Store(spark, data_dir)
-    admission = admit_batches(shop, table, as_batch(rows, table, batch_id=0), now)
+    batch = as_batch(rows, table, batch_id=0)
+    admission = ScreenedBatches(table, batch, shop[table], now).admit(shop)
     breach = admission.ledger.where("NOT aceptado").first()
     if breach:
         raise RejectedBatch(f"{table.name} ({breach.columna}) breaks the rule {breach.regla}")
@@ -146,21 +150,39 @@ def _copy_missing(source: Shop, store: Store, tables: Sequence[Table]) -> None:
     store.replace_all({table.name: source[table] for table in tables if table.name not in store})
 
 
-def _insert_pending(
+def _as_written(source: Shop, store: Store) -> Shop:
+    """The source's tables, each replaced by the store's if it has one."""
+    return Shop(lambda table: store.read(table.name) if table.name in store else source[table])
+
+
+def _screen_pending(
     source: Shop, store: Store, tables: Sequence[Table], now: datetime | None
-) -> list[DataFrame]:
-    """Insert the batches not yet in the ledger into tables that do not depend on each other."""
-    shop = source.replacing({t: store.read(t.name) for t in TABLES if t.name in store})
-    ledger = store.read(LEDGER, or_empty="tabla string, lote_id bigint")
-
-    def insert(table: Table) -> DataFrame:
-        done = ledger.where(F.col("tabla") == table.name)
-        pending = shop[table.load].join(done, "lote_id", "anti")
-        rows, entries = admit_batches(shop, table, pending, now)
-        store.append_all({table.name: rows.selectExpr(*table.columns), LEDGER: entries})
+) -> dict[Table, ScreenedBatches]:
+    """Screen the batches that are not in the ledger yet."""
+    shop, now = _as_written(source, store), now or datetime.now()
+
+    def screen(table: Table) -> ScreenedBatches:
+        pending = shop[table.load]
+        if table.name in store.notes.get(_IN_LEDGER, []):
+            done = store.read(LEDGER).where(F.col("tabla") == table.name)
+            pending = lookup(pending, done, ["lote_id"], "anti")
+        return ScreenedBatches(table, pending, shop[table], now)
+
+    return dict(zip(tables, concurrently(store.spark, (partial(screen, t) for t in tables))))
+
+
+def _insert(source: Shop, store: Store, loads: Collection[ScreenedBatches]) -> list[DataFrame]:
+    """Write new rows and ledger entries for tables that do not depend on each other."""
+    parents = _as_written(source, store)
+
+    def insert(load: ScreenedBatches) -> DataFrame:
+        rows, entries = load.admit(parents)
+        store.append_all({load.table.name: rows.selectExpr(*load.table.columns), LEDGER: entries})
         return rows
 
-    return concurrently(store.spark, (partial(insert, table) for table in tables))
+    names = {load.table.name for load in loads}
+    store.notes[_IN_LEDGER] = sorted(names.union(store.notes.get(_IN_LEDGER, [])))
+    return concurrently(store.spark, (partial(insert, load) for load in loads))
 
 
 def _reload(shop: Shop, store: Store, table: Table) -> DataFrame:

@@ -95,7 +95,7 @@ def _read_script(spark: SparkSession, script: str | None) -> str:
     if script is None:
         return (resources.files(__package__) / "trading_review.sql").read_text(encoding="utf-8")
     folder, _, name = str(script).rpartition("/")
-    return Files(spark, folder or ".").read_text(name).removeprefix("﻿")
+    return Files(spark, folder or ".").read_text(name).removeprefix("\ufeff")
 
 
 def _run(store: Store, number: int, statement: str) -> tuple:

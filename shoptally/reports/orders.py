@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.dates import day_of
 from shoptally.functions.money import mean_to_cents, or_zero
-from shoptally.model import AMOUNT_SUM
+from shoptally.loading.changes import status_history
+from shoptally.model import AMOUNT_SUM, ORDER_CHANGES
 from shoptally.reports.measures import order_totals, valid_orders, with_customer
 from shoptally.sources.shop import Shop
 
@@ -95,6 +96,25 @@ def daily_sales_trend(shop: Shop) -> DataFrame:
     )
 
 
+def status_transitions(shop: Shop) -> DataFrame:
+    """From the change feed, how often and after how many hours each status gave way to each other.
+
+    A null `siguiente` counts the orders that are still in the status.
+    """
+    periods = status_history(shop[ORDER_CHANGES])
+    following = periods.selectExpr("orden_id", "paso - 1 AS paso", "status AS siguiente")
+    hours = F.expr("timestampdiff(MICROSECOND, desde, hasta) / 3.6e9")
+    return (
+        periods.join(following, ["orden_id", "paso"], "left")
+        .groupBy("status", "siguiente")
+        .agg(
+            F.count("*").alias("veces"),
+            F.avg(hours).alias("horas_promedio"),
+            F.max(hours).alias("horas_max"),
+        )
+    )
+
+
 def sales_fact(shop: Shop) -> DataFrame:
     """Every order line with its order, customer, product and category; null where one is missing.
 

@@ -147,6 +147,11 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.daily_sales_trend(Shop.read(spark, data_dir))
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and after how many hours, orders moved from each status to each other."""
+    return orders.status_transitions(Shop.read(spark, data_dir))
+
+
 def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers by the month they registered."""
     return cohorts.signup_cohorts(Shop.read(spark, data_dir))

@@ -26,7 +26,7 @@ _DIALECT = {
 }
 
 # Money is parsed with spare digits, or the parser would round a fraction of a cent away.
-_UNROUNDED = {PRICE: "decimal(38,20)", AMOUNT: "decimal(38,20)"}
+_UNROUNDED = {PRICE: "decimal(18,8)", AMOUNT: "decimal(18,8)"}
 
 
 def write_csv(rows: DataFrame, table: Table, folder: str) -> None:

@@ -25,12 +25,6 @@ class Files:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The entries of a folder; none if it is missing."""
-        if not self.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
-
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")

@@ -11,8 +11,8 @@ is overwritten or deleted. A folder has one writer at a time.
 from __future__ import annotations
 
 import json
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -22,9 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptally.session import concurrently
 from shoptally.sources.files import Files
 
-_VERSIONS = "_versions"
-_VERSION_FILE = re.compile(r"(\d+)\.json")
-
 
 class Store:
     """One version of an output folder, by default the latest, plus the writes not yet published.
@@ -35,7 +32,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
         self.spark = spark
         self.files = Files(spark, root)
-        self.version = max(self.versions(), default=0) if version is None else version
+        self.version = self._latest_version() if version is None else version
         content = self._content(self.version) if self.version else {}
         self._tables: dict[str, dict[str, Any]] = content.get("tables", {})
         self.notes: dict[str, Any] = content.get("notes", {})
@@ -53,11 +50,6 @@ class Store:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def versions(self) -> list[int]:
-        """The numbers of the published versions, oldest first."""
-        matches = map(_VERSION_FILE.fullmatch, self.files.names_in(_VERSIONS))
-        return sorted(int(match[1]) for match in matches if match)
-
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for tools that read the files themselves."""
         parts = self._tables[name]["folders"] if name in self else []
@@ -93,6 +85,16 @@ class Store:
         """`append` to several tables, writing them side by side."""
         concurrently(self.spark, (partial(self.append, *table) for table in tables.items()))
 
+    def merge_last_parts(self, name: str, count: int) -> None:
+        """Rewrite a table's last `count` appends as one, so that small files do not pile up."""
+        table = self._tables[name]
+        rows = self.spark.read.schema(table["schema"]).parquet(*self.folders(name)[-count:])
+        table["folders"][-count:] = [self._write(name, rows, ())]
+
+    def forget(self, name: str) -> None:
+        """Leave a table out of the coming version. Earlier versions keep it."""
+        self._tables.pop(name, None)
+
     def publish(self) -> None:
         """Make all writes visible at once. Fails if another writer has published in between."""
         content = json.dumps({"tables": self._tables, "notes": self.notes}, indent=2)
@@ -103,6 +105,26 @@ class Store:
         """An unused folder for a table of the coming version, relative to the root."""
         return f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The Parquet folders that only older versions use, for a retention job to remove."""
+        old, kept = set(), set()
+        for version in range(1, self.version + 1):
+            used_by = kept if version > self.version - keep_versions else old
+            for table in self._content(version)["tables"].values():
+                used_by.update(table["folders"])
+        return sorted(map(self.files.location, old - kept))
+
+    def _latest_version(self) -> int:
+        """Versions are numbered without gaps, so bisection finds the last among any number."""
+
+        def is_missing(version: int) -> bool:
+            return not self.files.exists(_version_file(version))
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=is_missing)
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = self.new_folder(name)
         rows.write.parquet(self.files.location(folder), partitionBy=list(partition_by) or None)
@@ -113,4 +135,4 @@ class Store:
 
 
 def _version_file(version: int) -> str:
-    return f"{_VERSIONS}/{version:06d}.json"
+    return f"_versions/{version:06d}.json"

@@ -25,10 +25,12 @@ class IngestOrders(StreamJob):
     """Apply defaults to each arriving order, validate it, and accept or quarantine it once.
 
     Rows are judged one by one; batches and ids are ignored. A refused row is kept as received,
-    with its `resultado`. Omitted times become `now`, by default the time of the delivery.
+    with its `resultado`. Omitted times become `now`, by default the time of the delivery. The
+    small files of `merge_every` deliveries are merged into larger ones.
     """
 
     now: datetime | None = None
+    merge_every: int = 64
 
     def _stream(self) -> DataFrame:
         return self._arrivals(ORDERS.load)
@@ -43,6 +45,9 @@ class IngestOrders(StreamJob):
         accepted = conform(judged.where(f"resultado = '{ACCEPTED}'"), ORDERS, "fila_id").drop("id")
         refused = judged.where(f"resultado != '{ACCEPTED}'").select("received.*", "resultado")
         store.append_all({ACCEPTED_ORDERS: accepted, REFUSED_ORDERS: refused})
+        if (store.version + 1) % self.merge_every == 0:
+            for table in (ACCEPTED_ORDERS, REFUSED_ORDERS):
+                store.merge_last_parts(table, self.merge_every)
 
     def _result(self, store: Store) -> DataFrame:
         accepted = store.read(ACCEPTED_ORDERS, or_empty=f"fila_id bigint, {ORDERS.schema}")

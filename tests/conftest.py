@@ -23,7 +23,7 @@ DATA_SETS = ("sample", "awkward", "empty")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         # Short runs start faster without the JVM's optimising compiler.
@@ -31,6 +31,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         # A zone with summer time, to expose any result that depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

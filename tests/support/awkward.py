@@ -17,8 +17,8 @@ TICK = timedelta(microseconds=1)
 # Deliberately garbled text, made up to trip quoting, escaping, trimming and null markers.
 TEXTS = [
     *("", " ", "  padded  ", "NULL", "null", "%N", "%25", "%0A", "\\N", "\\", 'ends in \\"', '""'),
-    *('say "hi", twice', "a,b", "line\nbreak", "cr\rlf\r\n", "\ttab", "nul\0byte", "﻿mark"),
-    *("# note", "café", "café", "Zebra", "apple", "\U0001f600", "￿", "a b\x85"),
+    *('say "hi", twice', "a,b", "line\nbreak", "cr\rlf\r\n", "\ttab", "nul\0byte", "\ufeffmark"),
+    *("# note", "café", "cafe\u0301", "Zebra", "apple", "\U0001f600", "\uffff", "a\u2028b\x85"),
 ]
 ODD_STATUSES = ["", "Cancelado", "pagado ", "1", "a/b=c", "otros", "__HIVE_DEFAULT_PARTITION__"]
 # Midnights that are a cutoff of some report, or exactly 90 days before a month start.
@@ -99,7 +99,7 @@ def _stored_tables(make: _Maker) -> dict[str, list[dict]]:
 
     def customer() -> dict:
         return {
-            "email": f"c{make.randrange(60)}@shop.test",
+            "email": f"{make.mostly('c', ['C', ' c'], 0.3)}{make.randrange(60)}@shop.test",
             "nombre": make.text(),
             "password_hash": make.text(),
             "activo": make.choice([True, False, None]),
@@ -153,8 +153,9 @@ def _load_tables(make: _Maker) -> dict[str, list[dict]]:
         return {"nombre": make.load_text(name, 100), "descripcion": "x", "created_at": make.time()}
 
     def customer() -> dict:
+        email = f"{make.choice('ccC')}{make.randrange(50, 130)}@shop.test"
         return {
-            "email": make.load_text(f"{make.choice('ccC')}{make.randrange(50, 130)}@shop.test", 255),
+            "email": make.load_text(email, 255),
             "nombre": make.load_text(make.text(), 100),
             "password_hash": make.load_text("made-up", 255),
             "activo": make.choice([True, False, None]),

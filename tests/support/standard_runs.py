@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.evidence import queries as evidence
 from shoptally.insights import queries as insights
@@ -25,6 +25,11 @@ QUERIES: dict[str, Query] = {
 }
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as `explain` would print it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 class StandardRuns:
     """Runs queries on named data sets, several at a time, since each leaves most cores idle."""
 
@@ -40,11 +45,18 @@ class StandardRuns:
                     self._runs[pair] = pool.submit(self._run, *pair)
 
     def table(self, query: str, data_set: str) -> pa.Table:
-        self.run_all([(query, data_set)])
-        return self._runs[query, data_set].result()
+        return self._outcome(query, data_set)[0]
 
     def rows(self, query: str, data_set: str) -> list[dict]:
         return self.table(query, data_set).to_pylist()
 
-    def _run(self, query: str, data_set: str) -> pa.Table:
-        return QUERIES[query](self._spark, self._folders[data_set]).toArrow()
+    def plan(self, query: str, data_set: str) -> str:
+        return self._outcome(query, data_set)[1]
+
+    def _outcome(self, query: str, data_set: str) -> tuple[pa.Table, str]:
+        self.run_all([(query, data_set)])
+        return self._runs[query, data_set].result()
+
+    def _run(self, query: str, data_set: str) -> tuple[pa.Table, str]:
+        result = QUERIES[query](self._spark, self._folders[data_set])
+        return result.toArrow(), plan_of(result)

@@ -32,7 +32,7 @@ def test_an_export_that_loses_a_value_is_not_published(spark, folders, out, monk
     monkeypatch.setitem(csv_files._DIALECT, "nullValue", "NULL")
     with pytest.raises(ControlError, match="productos"):
         exchange.export_csv(spark, folders["sample"], out)
-    assert Store(spark, out).versions() == []
+    assert Store(spark, out).version == 0
 
 
 def read_orders(spark, folder: Path, *lines: str):

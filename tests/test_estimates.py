@@ -39,7 +39,8 @@ def assert_percentiles(row, totals):
 
 @pytest.mark.parametrize("query", ["approx_order_percentiles"])
 def test_order_percentiles(standard, contents, query, data_set):
-    exact = grouped(contents(data_set)["ordenes"], lambda o: (o["status"], month_of(o["created_at"])))
+    orders = contents(data_set)["ordenes"]
+    exact = grouped(orders, lambda order: (order["status"], month_of(order["created_at"])))
     found = standard.rows(query, data_set)
     assert Counter((row["status"], row["mes"]) for row in found) == Counter(list(exact))
     for row in found:

@@ -121,7 +121,7 @@ def test_a_sales_fact_inflated_by_a_repeated_id_is_not_published(spark, export,
     folder = export(productos=[{"id": 1}] * 2, orden_detalles=[{"id": 1, "producto_id": 1}])
     with pytest.raises(ControlError):
         layouts.build_sales_fact(spark, folder, out)
-    assert Store(spark, out).versions() == []
+    assert Store(spark, out).version == 0
 
 
 @pytest.mark.parametrize(
@@ -157,7 +157,7 @@ def test_a_report_that_fails_a_control_is_not_published(spark, out, figures):
     report = report_runs.Report("r", spark.range(3), "a number", "id", "none", counted_by="filas")
     with pytest.raises(ControlError):
         report_runs.publish_reports(Store(spark, out), [report], spark.sql(f"SELECT {figures}"))
-    assert Store(spark, out).versions() == []
+    assert Store(spark, out).version == 0
 
 
 def test_an_audit_publishes_its_overviews_and_no_password(spark, source, out):

@@ -88,8 +88,8 @@ def squared_distances(points, centres):
 
 def test_segments_are_close_to_the_best_of_many_starts(run, standard):
     rows, review = run(learning.segment_customers, TODAY)
-    habits = standard.rows("customer_rfm_profile", "sample")
-    assert sorted(tuple(r.values())[:4] for r in rows) == sorted(tuple(r.values())[:4] for r in habits)
+    habits = [tuple(row.values())[:4] for row in standard.rows("customer_rfm_profile", "sample")]
+    assert sorted(tuple(row.values())[:4] for row in rows) == sorted(habits)
 
     logs = np.log1p([[row["recencia_dias"], row["ordenes"], float(row["gasto"])] for row in rows])
     points, segments = (logs - logs.mean(axis=0)) / logs.std(axis=0), column(rows, "segmento")
@@ -132,9 +132,9 @@ def test_recommendations_equal_scoring_the_whole_catalog(standard, contents, que
     for customer, owned in history.items():
         taste = Counter(category[product] for product in owned)
         scores = {
-            product: count * (15 / in_all + taste[category[product]] / in_category[category[product]])
-            for product, count in buyers.items()
-            if product not in owned
+            p: count * (15 / in_all + taste[category[p]] / in_category[category[p]])
+            for p, count in buyers.items()
+            if p not in owned
         }
         offers = sorted(lists.get(customer, []), key=lambda row: row["posicion"])
         best = sorted(scores.values(), reverse=True)[:10]
@@ -158,7 +158,7 @@ def test_recommendations_beat_best_sellers(run, data):
     }
     for method, pairs in offers.items():
         assert review[method]["aciertos"] == sum(p in later.get(c, ()) for c, p in pairs)
-        assert review[method]["productos"] == len({product for _, product in pairs})
+        assert review[method]["productos"] == len({p for c, p in pairs if c in later})
     assert review["modelo"]["aciertos"] > review["base"]["aciertos"]
     assert review["modelo"]["productos"] > 2 * review["base"]["productos"]
 

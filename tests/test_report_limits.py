@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from shoptally.evidence.anomalies import repeated_orders
 from shoptally.reports import cohorts, customers, orders
 from shoptally.standard import TODAY
 from tests.support.compare import tuples_of
@@ -74,6 +75,13 @@ def test_a_mean_is_rounded_only_once(shop_of):
     assert tuples_of(orders.sales_by_status(shop), "promedio_orden") == [(0,)]
 
 
+def test_a_repeat_follows_an_equal_order_within_the_time_limit(shop_of):
+    start, limit = datetime(2025, 5, 1, 10, 4), timedelta(minutes=5)
+    times = [start, start, start + limit, start + 2 * limit + TICK]
+    shop = shop_of(*[(1, "9", time) for time in times], (1, "8", start), (2, "9", start))
+    assert ids(repeated_orders(shop)) == [1, 2]
+
+
 def test_churn_follows_one_customer_through_loss_and_recovery(shop_of):
     shop = shop_of((1, "1", datetime(2025, 1, 1)), (1, "1", datetime(2025, 6, 30, 23)))
     assert sorted(tuples_of(cohorts.monthly_churn(shop, date(2025, 7, 15), months=7))) == [

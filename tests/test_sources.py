@@ -25,7 +25,7 @@ def test_a_missing_column_is_an_error_rather_than_nulls(spark, tmp_path):
 
 
 def test_an_export_may_be_a_partitioned_folder_with_narrower_types(spark, tmp_path):
-    rows = spark.sql("SELECT 1 id, 'a' nombre, 'b' descripcion, localtimestamp() created_at, 0 more")
+    rows = spark.sql("SELECT 1 id, 'a' nombre, 'b' descripcion, localtimestamp() created_at, 0 x")
     rows.write.partitionBy("nombre").parquet(str(tmp_path / "_shop" / "categorias.parquet"))
     categories = Shop.read(spark, str(tmp_path / "_shop")).categories
     assert categories.dtypes == [(field.name, field.type) for field in CATEGORIES.fields]
@@ -50,6 +50,24 @@ def test_writes_are_seen_only_once_published(spark, out):
     assert Store(spark, out, version=1).read("a").count() == 1
 
 
+def test_the_latest_of_many_versions_is_found(spark, out):
+    writer = Store(spark, out)
+    for version in range(1, 12):
+        writer.publish()
+        assert Store(spark, out).version == version
+
+
+def test_folders_that_only_old_versions_use_are_named(spark, out):
+    store = Store(spark, out)
+    store.replace_all({"a": spark.range(1), "b": spark.range(1)})
+    store.publish()
+    replaced = store.folders("a")
+    store.replace("a", spark.range(2))
+    store.publish()
+    assert store.superseded_folders() == replaced
+    assert store.superseded_folders(keep_versions=2) == []
+
+
 def test_the_second_of_two_writers_is_refused(spark, out):
     first, second = Store(spark, out), Store(spark, out)
     first.publish()

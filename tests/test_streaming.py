@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,7 @@ from tests.support.tables import ALL_TABLES, write_file
 
 DELIVERIES = 3
 STREAMS = {
-    "stream_ingest_orders": (lambda *folders: IngestOrders(*folders, now=NOW), [ORDERS.load]),
+    "stream_ingest_orders": (partial(IngestOrders, now=NOW, merge_every=2), [ORDERS.load]),
     "stream_daily_sales": (DailySales, [ORDERS]),
     "stream_sales_by_status": (SalesByStatus, [ORDER_CHANGES]),
     "stream_top_products": (TopProducts, [LINES]),
@@ -61,9 +62,10 @@ def test_result_is_current_after_each_delivery_despite_stops(
                 publish(store)
             raise ConnectionError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Store, "publish", stop)
-            job.catch_up()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                job.catch_up()
 
     inbox.deliver(0)
     run_into_a_stop(published=False)
