@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.model import LINES
-from shoptally.operators.graphs import connected_components, page_rank
+from shoptally.operators.components import connected_components
 from shoptally.operators.joins import lookup
+from shoptally.operators.page_rank import page_rank
 from shoptally.operators.pairs import frequent_pairs
 from shoptally.reports.measures import valid_lines, with_product
 from shoptally.sources.scratch import materialize

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptally.operators.claims import losing_claims
-from shoptally.operators.graphs import ConvergenceError, connected_components, page_rank
+from shoptally.operators.components import connected_components
 from shoptally.operators.inspection import fingerprint, verify_fanout, verify_grain
 from shoptally.operators.joins import side_by_side
 from shoptally.operators.ordered import expand_ranges, running_totals, value_runs
+from shoptally.operators.page_rank import ConvergenceError, page_rank
 from shoptally.operators.pairs import frequent_pairs
 from shoptally.operators.quantiles import with_quantile_scores
 from shoptally.operators.ranking import top_per_group
