@@ -150,13 +150,16 @@ _PARSERS: dict[type, Callable[[str], Any]] = {
 
 
 def _commands(modules: Sequence[ModuleType], first_parameter: str) -> Iterator[Callable]:
-    """The modules' public functions whose other parameters can all be typed on a command line."""
+    """The modules' public functions that give a DataFrame for values that can be typed."""
     for module in modules:
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ != module.__name__ or name.startswith("_"):
-                continue
-            fits = next(iter(inspect.signature(function).parameters)) == first_parameter
-            if fits and all(_item_type(hint) in _PARSERS for _, hint in _parameters(function)):
+            if (
+                function.__module__ == module.__name__
+                and not name.startswith("_")
+                and next(iter(inspect.signature(function).parameters)) == first_parameter
+                and get_type_hints(function)["return"] is DataFrame
+                and all(_item_type(hint) in _PARSERS for _, hint in _parameters(function))
+            ):
                 yield function
 
 

@@ -17,7 +17,7 @@ from shoptally.functions.money import or_zero
 from shoptally.model import LINES
 from shoptally.operators.inspection import drill_down, row_count
 from shoptally.reports import categories, customers, products
-from shoptally.reports.measures import valid_lines, valid_orders
+from shoptally.reports.measures import lines_in_status, valid_lines, valid_orders
 from shoptally.sources.shop import Shop
 
 # The texts of the `validacion` column.
@@ -69,7 +69,7 @@ def verify_top_category_total(shop: Shop, statuses: Sequence[str] | None = None)
     catalog = shop.products.selectExpr("id AS producto_id", "categoria_id")
     its_lines = shop.lines.join(drill_down(best, catalog, ["categoria_id"]), "producto_id")
     return (
-        categories.lines_in_status(shop.replacing({LINES: its_lines}), statuses)
+        lines_in_status(shop.replacing({LINES: its_lines}), statuses)
         .groupBy("categoria_id", "total_ventas")
         .agg(F.sum("subtotal").alias("recompute_total"))
     )

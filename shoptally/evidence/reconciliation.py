@@ -12,7 +12,7 @@ from shoptally.operators.inspection import verify_fanout, verify_grain
 from shoptally.operators.joins import lookup, union_all
 from shoptally.operators.ranking import top_per_group
 from shoptally.reports.measures import with_customer, with_product
-from shoptally.sources.scratch import materialize
+from shoptally.scratch import materialize
 from shoptally.sources.shop import Shop
 
 

@@ -17,7 +17,7 @@ from shoptally.operators.joins import lookup
 from shoptally.operators.page_rank import page_rank
 from shoptally.operators.pairs import frequent_pairs
 from shoptally.reports.measures import valid_lines, with_product
-from shoptally.sources.scratch import materialize
+from shoptally.scratch import materialize
 from shoptally.sources.shop import Shop
 
 

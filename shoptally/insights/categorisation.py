@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptally.functions.dates import created_between
 from shoptally.operators.joins import lookup
 from shoptally.operators.ranking import first_per_group
-from shoptally.sources.scratch import checkpoint, measured
+from shoptally.scratch import checkpoint, measured
 from shoptally.sources.shop import Shop
 
 # A word's categories are smoothed towards those of all products, as if by this many sightings.

@@ -19,7 +19,7 @@ from shoptally.functions.dates import created_between, day_of, days_before
 from shoptally.functions.money import or_zero
 from shoptally.functions.vectors import linear
 from shoptally.reports.measures import lines_of, valid_orders, with_category, with_product
-from shoptally.sources.scratch import checkpoint, counted
+from shoptally.scratch import checkpoint, counted
 from shoptally.sources.shop import Shop
 
 _SEASON_DAYS = 730

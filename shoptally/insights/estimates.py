@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.dates import month_of
 from shoptally.reports.measures import lines_of, valid_orders, with_product
-from shoptally.sources.scratch import checkpoint, measured
+from shoptally.scratch import checkpoint, measured
 from shoptally.sources.shop import Shop
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoptally.functions.dates import created_between, days_before, days_until
 from shoptally.functions.vectors import linear
 from shoptally.reports.measures import with_customer
-from shoptally.sources.scratch import checkpoint, measured
+from shoptally.scratch import checkpoint, measured
 from shoptally.sources.shop import Shop
 
 # Aggregates of a customer's orders, where `age` is an order's days before the cutoff.

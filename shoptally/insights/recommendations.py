@@ -21,7 +21,7 @@ from shoptally.operators.joins import lookup, union_all
 from shoptally.operators.ordered import expand_ranges, running_totals
 from shoptally.operators.ranking import top_per_group
 from shoptally.reports.measures import lines_of, valid_orders, with_customer, with_product
-from shoptally.sources.scratch import counted, materialize
+from shoptally.scratch import counted, materialize
 from shoptally.sources.shop import Shop
 
 # The taste of the crowd weighs as much as this many purchases of the customer's own.

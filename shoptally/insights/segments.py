@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.vectors import nearest
 from shoptally.reports.customers import recency_frequency_spend
+from shoptally.scratch import checkpoint, measured
 from shoptally.session import concurrently
-from shoptally.sources.scratch import checkpoint, measured
 from shoptally.sources.shop import Shop
 
 AXES = {"eje_recencia": "recencia_dias", "eje_ordenes": "ordenes", "eje_gasto": "gasto"}

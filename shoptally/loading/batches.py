@@ -19,8 +19,8 @@ from shoptally.loading.prepare import assign_ids, prepare
 from shoptally.loading.rules import Kind, broken_rules, clashing_rows, row_rules
 from shoptally.model import Table
 from shoptally.operators.claims import losing_claims
-from shoptally.operators.joins import lookup, union_all, without_parent
-from shoptally.sources.scratch import checkpoint, materialize, measured
+from shoptally.operators.joins import lookup, parents_of, union_all
+from shoptally.scratch import checkpoint, materialize, measured
 from shoptally.sources.shop import Shop, conform
 
 _REASON = ["fila_id", "regla", "columna"]
@@ -87,14 +87,15 @@ class ScreenedBatches:
             )
         )
 
+    def _dangling(self, column: str, parents: DataFrame) -> DataFrame:
+        pointing = self._rows.where(f"{column} IS NOT NULL")
+        return lookup(pointing, parents_of(pointing, column, parents), [column], "anti").selectExpr(
+            "fila_id", "lote_id", f"'{Kind.FOREIGN_KEY}' AS regla", f"'{column}' AS columna"
+        )
+
     def _rejected(self, parents: Shop) -> DataFrame:
         """One row per rejected batch, with one of its breaches."""
-        dangling = (
-            without_parent(self._rows, key.name, parents[key.parent]).selectExpr(
-                "fila_id", "lote_id", f"'{Kind.FOREIGN_KEY}' AS regla", f"'{key.name}' AS columna"
-            )
-            for key in self.table.foreign_keys
-        )
+        dangling = (self._dangling(k.name, parents[k.parent]) for k in self.table.foreign_keys)
         unsound = materialize(
             union_all([self._findings.where("key IS NULL"), *dangling])
             .groupBy("lote_id")

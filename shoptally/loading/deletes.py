@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptally.functions.money import or_zero
 from shoptally.model import DELETE_REQUESTS, LINES, ORDERS, Table, children_of
 from shoptally.operators.joins import lookup, union_all
-from shoptally.sources.scratch import materialize
+from shoptally.scratch import materialize
 from shoptally.sources.shop import Shop
 
 DELETED, BLOCKED, MISSING = "borrado", "bloqueado", "no_existe"

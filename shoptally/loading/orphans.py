@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shoptally.model import Table
 from shoptally.operators.joins import union_all, without_parent
-from shoptally.sources.scratch import materialize
+from shoptally.scratch import materialize
 from shoptally.sources.shop import Shop
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptally.model import AMOUNT, PRICE, TIME, Field, Table
 from shoptally.operators.ordered import running_totals
-from shoptally.sources.scratch import checkpoint
+from shoptally.scratch import checkpoint
 from shoptally.sources.shop import conform
 
 
@@ -38,7 +38,7 @@ def as_batch(rows: DataFrame, table: Table, batch_id: int) -> DataFrame:
         f"array({', '.join(map(repr, omitted))}) AS omitidas",
         *(f"NULL AS {column}" for column in omitted),
     )
-    return checkpoint(conform(batch, table.load))
+    return checkpoint(conform(normalise(batch, table), table.load))
 
 
 def prepare(rows: DataFrame, table: Table, now: datetime | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from shoptally.loading.rules import Kind, row_rules
 from shoptally.model import PRODUCTS
 from shoptally.operators.joins import lookup
 from shoptally.operators.ranking import first_per_group
-from shoptally.sources.scratch import checkpoint, materialize
+from shoptally.scratch import checkpoint, materialize
 from shoptally.sources.shop import Shop, conform
 
 INSERTED, UPDATED, UNTOUCHED = "insertado", "actualizado", "intacto"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.operators.joins import lookup, union_all
-from shoptally.sources.scratch import materialize, measured
+from shoptally.scratch import materialize, measured
 
 CHAIN_STEP = 250_000
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.operators.joins import lookup
-from shoptally.sources.scratch import counted, materialize
+from shoptally.scratch import counted, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     a grouping by the key right after, would thus send all rows of a hot key to one task. Joining
     on the key's hash as well rules out both. A summary that is small is broadcast as usual.
     """
-    route = F.xxhash64(*on)
+    # Equal numbers of different types hash differently, so both sides hash in the same type.
+    types = dict(rows.dtypes)
+    route = F.expr(f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in on)})")
     routed_rows, routed_summary = (side.withColumn("_route", route) for side in (rows, summary))
     return routed_rows.join(routed_summary, [*on, "_route"], how).drop("_route")
 
@@ -28,6 +30,16 @@ def without_parent(rows: DataFrame, column: str, parents: DataFrame) -> DataFram
     return rows.where(f"{column} IS NOT NULL").join(ids, column, "anti")
 
 
+def parents_of(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """The values of `column` that are the `id` of a parent, each once.
+
+    For few rows and many parents, this filters the parents where they lie instead of shuffling
+    them, which an outer or anti join cannot do.
+    """
+    ids = parents.selectExpr(f"id AS {column}")
+    return ids.join(rows.select(column).distinct(), column, "semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptally.scratch import checkpoint
 from shoptally.session import shuffle_partitions
-from shoptally.sources.scratch import checkpoint
 
 _SLICE = "_slice"
 _RANGE_CHUNK = 4096

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.operators.joins import lookup
+from shoptally.scratch import checkpoint, measured
 from shoptally.session import shuffle_partitions
-from shoptally.sources.scratch import checkpoint, measured
 
 LINKS_PER_SHARD = 200_000
 _STEPS_PER_CHECKPOINT = 5

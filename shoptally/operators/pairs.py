@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shoptally.operators.joins import lookup, union_all
 from shoptally.operators.ranking import top_per_group
+from shoptally.scratch import checkpoint, counted, materialize
 from shoptally.session import shuffle_partitions
-from shoptally.sources.scratch import checkpoint, counted, materialize
 
 LARGE_BASKET = 512
 

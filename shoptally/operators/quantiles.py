@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.operators.ordered import running_totals
-from shoptally.sources.scratch import checkpoint, counted
+from shoptally.scratch import checkpoint, counted
 
 
 def with_quantile_scores(rows: DataFrame, levels: int, **metrics: str) -> DataFrame:

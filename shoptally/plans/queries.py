@@ -21,7 +21,7 @@ from shoptally.plans import (
     scripts,
     updates,
 )
-from shoptally.sources.scratch import scratch_folder
+from shoptally.scratch import scratch_folder
 from shoptally.standard import NOW, TODAY
 
 

@@ -15,8 +15,8 @@ from shoptally.operators.inspection import preview
 from shoptally.operators.joins import side_by_side
 from shoptally.plans import ControlError
 from shoptally.reports import categories, customers, orders, products
+from shoptally.scratch import counted
 from shoptally.session import concurrently
-from shoptally.sources.scratch import counted
 from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
 

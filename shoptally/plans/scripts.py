@@ -6,6 +6,7 @@ spellings that Spark would silently read differently from standard SQL are respe
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Sequence
 from datetime import date
@@ -16,9 +17,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptally.scratch import counted
 from shoptally.session import concurrently, local_rows
 from shoptally.sources.files import Files
-from shoptally.sources.scratch import counted
 from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
 
@@ -31,7 +32,7 @@ _TOKEN = re.compile(
     | (?P<text> '(?:[^']|'')*' )
     | (?P<name> "(?:[^"]|"")*" )
     | `[^`]*`
-    | (?P<numeric> (?P<cast>::\s*|\bAS\s+) (?:numeric|decimal)\b (?!\s*\() )
+    | (?P<numeric> ::\s*(?:numeric|decimal)\b(?!\s*\() | \bAS\s+(?:numeric|decimal)(?=\s*\)) )
     | (?P<today> \bcurrent_date\b (?:\s*\(\s*\))? )
     | (?P<end> ; )
     | \w+ | .
@@ -85,7 +86,7 @@ def _respelled(token: re.Match[str], as_of: date | None) -> str:
     if token["name"]:
         return "`" + token[0][1:-1].replace('""', '"').replace("`", "``") + "`"
     if token["numeric"]:
-        return f"{token['cast']}decimal(38,12)"
+        return f"{token[0]}(38,12)"
     if token["today"] and as_of:
         return f"DATE '{as_of}'"
     return token[0]
@@ -94,7 +95,7 @@ def _respelled(token: re.Match[str], as_of: date | None) -> str:
 def _read_script(spark: SparkSession, script: str | None) -> str:
     if script is None:
         return (resources.files(__package__) / "trading_review.sql").read_text(encoding="utf-8")
-    folder, _, name = str(script).rpartition("/")
+    folder, name = posixpath.split(script)
     return Files(spark, folder or ".").read_text(name).removeprefix("\ufeff")
 
 

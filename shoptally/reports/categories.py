@@ -12,17 +12,15 @@ from shoptally.functions.money import mean_to_cents, or_zero
 from shoptally.functions.statuses import is_paid
 from shoptally.model import AMOUNT_SUM, PAID_STATUSES, PRICE
 from shoptally.operators.ranking import top_n
-from shoptally.reports.measures import lines_of, revenue_by_product, with_category, with_product
+from shoptally.reports.measures import (
+    lines_in_status,
+    revenue_by_product,
+    with_category,
+    with_product,
+)
 from shoptally.sources.shop import Shop
 
 
-def lines_in_status(shop: Shop, statuses: Sequence[str] | None) -> DataFrame:
-    """The lines of orders in one of `statuses`. None means all lines, even without an order."""
-    if statuses is None:
-        return shop.lines
-    return lines_of(shop, shop.orders.where(F.col("status").isin(*statuses)))
-
-
 def top_categories_by_revenue(
     shop: Shop, n: int = 7, statuses: Sequence[str] | None = PAID_STATUSES
 ) -> DataFrame:

@@ -1 +1 @@
-"""Reading and writing tables: exports, versioned output folders, CSV files and scratch space."""
+"""Reading and writing tables: exports, versioned output folders and CSV files."""

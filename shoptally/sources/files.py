@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,7 +18,7 @@ class Files:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = str(root).rstrip("/")
-        self._system = self._new_path(self._root).getFileSystem(self._conf)
+        self._system = self._path("").getFileSystem(self._conf)
 
     def location(self, name: str) -> str:
         """The full path of a file or folder."""
@@ -42,21 +44,25 @@ class Files:
 
         Spark would read such a column as nulls, and inferring the schema would cost it a job.
         """
-        top = self._system.makeQualified(self._path(name))
-        entries = self._system.listFiles(top, True)
+        first = next(self._data_files(self._path(name)), None)
+        if first is None:
+            return []
+        held, path = self._footer_schema(first), first.getPath().toString()
+        return [c for c in columns if not held.containsField(c) and f"/{c}=" not in path]
+
+    def _data_files(self, path: JavaObject) -> Iterator[JavaObject]:
+        """The status of each file at or below a path that Spark would read, listed on demand."""
+        entries = self._system.listStatusIterator(path)
         while entries.hasNext():
             entry = entries.next()
-            below = entry.getPath().toString().removeprefix(top.toString())
-            if "/_" not in below and "/." not in below:
-                held = self._footer_schema(entry)
-                return [c for c in columns if f"/{c}=" not in below and not held.containsField(c)]
-        return []
+            if not entry.getPath().getName().startswith(("_", ".")):
+                yield from self._data_files(entry.getPath()) if entry.isDirectory() else [entry]
 
-    def _footer_schema(self, entry):
+    def _footer_schema(self, entry: JavaObject) -> JavaObject:
         inputs = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
         readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         with closing(readers.open(inputs.fromStatus(entry, self._conf))) as reader:
             return reader.getFileMetaData().getSchema()
 
-    def _path(self, name: str):
+    def _path(self, name: str) -> JavaObject:
         return self._new_path(self.location(name))

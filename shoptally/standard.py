@@ -10,7 +10,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from datetime import datetime
-from importlib import resources
+from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,19 @@ Query = Callable[[SparkSession, str], DataFrame]
 NOW = datetime(2026, 1, 21, 12, 0)
 TODAY = NOW.date()
 
+_PACKAGES = ("reports", "evidence", "loading", "plans", "streaming", "insights")
+
+
+def standard_queries() -> dict[str, Query]:
+    """All standard queries, by name."""
+    modules = (import_module(f"shoptally.{package}.queries") for package in _PACKAGES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+    }
+
 
 def equivalent_sql(query: Query) -> str | None:
     """The DuckDB statement that gives the same rows as a standard query, if it has one."""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shoptally.model import AMOUNT, AMOUNT_SUM, LINES, ORDER_CHANGES, ORDERS, PENDING, TIME
 from shoptally.operators.joins import lookup, union_all
+from shoptally.scratch import measured
 from shoptally.sources.incremental import Records
-from shoptally.sources.scratch import measured
 from shoptally.sources.store import Store
 from shoptally.streaming.job import StreamJob
 

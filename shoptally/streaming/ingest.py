@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from shoptally.loading.prepare import prepare
 from shoptally.loading.rules import breaks_any, row_rules
 from shoptally.model import ORDERS
-from shoptally.operators.joins import union_all
+from shoptally.operators.joins import lookup, parents_of, union_all
 from shoptally.sources.shop import Shop, conform
 from shoptally.sources.store import Store
 from shoptally.streaming.job import StreamJob
@@ -37,11 +37,9 @@ class IngestOrders(StreamJob):
 
     def _update(self, store: Store, delivery: DataFrame) -> None:
         customers = Shop.read(store.spark, self.data_dir).customers
-        judged = (
-            prepare(delivery.selectExpr("*", "struct(*) AS received"), ORDERS, self.now)
-            .join(customers.selectExpr("id AS usuario_id", "true AS known"), "usuario_id", "left")
-            .selectExpr("*", f"{_verdict()} AS resultado")
-        )
+        orders = prepare(delivery.selectExpr("*", "struct(*) AS received"), ORDERS, self.now)
+        known = parents_of(orders, "usuario_id", customers).selectExpr("*", "true AS known")
+        judged = lookup(orders, known, ["usuario_id"], "left").selectExpr("*", _verdict())
         accepted = conform(judged.where(f"resultado = '{ACCEPTED}'"), ORDERS, "fila_id").drop("id")
         refused = judged.where(f"resultado != '{ACCEPTED}'").select("received.*", "resultado")
         store.append_all({ACCEPTED_ORDERS: accepted, REFUSED_ORDERS: refused})
@@ -68,4 +66,4 @@ def _verdict() -> str:
     return f"""CASE WHEN known IS NULL THEN 'usuario_invalido'
                     WHEN {faulty("total")} THEN 'total_invalido'
                     WHEN {faulty("status")} THEN 'status_invalido'
-                    ELSE '{ACCEPTED}' END"""
+                    ELSE '{ACCEPTED}' END AS resultado"""

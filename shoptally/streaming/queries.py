@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.sources.scratch import scratch_folder
+from shoptally.scratch import scratch_folder
 from shoptally.standard import NOW
 from shoptally.streaming.alerts import OrderMismatches, UnpaidOrders
 from shoptally.streaming.ingest import IngestOrders

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ DAILY_SALES = "ventas_diarias"
 SALES_BY_STATUS = "ventas_por_status"
 MONTHLY_RANKING = "top_productos_mes"
 
-_RANKING_LENGTH = 5
+_AMOUNT_AND_MEAN = f"monto_total {AMOUNT_SUM}, promedio_orden {AMOUNT}"
 
 
 class DailySales(StreamJob):
@@ -39,8 +41,7 @@ class DailySales(StreamJob):
         store.replace(DAILY_SALES, delivery)
 
     def _result(self, store: Store) -> DataFrame:
-        schema = f"dia date, ordenes bigint, monto_total {AMOUNT_SUM}, promedio_orden {AMOUNT}"
-        return store.read(DAILY_SALES, or_empty=schema)
+        return store.read(DAILY_SALES, or_empty=f"dia date, ordenes bigint, {_AMOUNT_AND_MEAN}")
 
 
 class SalesByStatus(StreamJob):
@@ -54,46 +55,53 @@ class SalesByStatus(StreamJob):
         return self._arrivals(ORDER_CHANGES)
 
     def _update(self, store: Store, delivery: DataFrame) -> None:
-        moves = OrderStates(store).apply(delivery)
-        self._report(store).add(
-            moves.selectExpr("status", "signo AS cantidad_ordenes", "signo * total AS monto_total")
+        moves = OrderStates(store).apply(delivery).selectExpr("status", "signo", "signo * total")
+        report = (
+            self._result(store)
+            .drop("promedio_orden")
+            .union(moves)
+            .groupBy("status")
+            .agg(
+                F.sum("cantidad_ordenes").alias("cantidad_ordenes"),
+                F.sum("monto_total").cast(AMOUNT_SUM).alias("monto_total"),
+            )
+            .where("cantidad_ordenes > 0")
+            .withColumn("promedio_orden", mean_to_cents("monto_total", "cantidad_ordenes"))
         )
+        store.replace(SALES_BY_STATUS, report)
 
     def _result(self, store: Store) -> DataFrame:
-        mean = mean_to_cents("monto_total", "cantidad_ordenes")
-        return self._report(store).read().withColumn("promedio_orden", mean)
-
-    @staticmethod
-    def _report(store: Store) -> Totals:
-        schema = f"status string, cantidad_ordenes bigint, monto_total {AMOUNT_SUM}"
-        return Totals(store, SALES_BY_STATUS, schema, ["status"])
+        schema = f"status string, cantidad_ordenes bigint, {_AMOUNT_AND_MEAN}"
+        return store.read(SALES_BY_STATUS, or_empty=schema)
 
 
+@dataclass
 class TopProducts(StreamJob):
-    """Keep each month's five best-selling products current as order lines arrive.
+    """Keep each month's `n` best-selling products current as order lines arrive.
 
     Lines are matched with the orders and products as they stand at delivery. Every product's
     monthly total is kept, and only the months that a delivery touches are ranked again.
     """
 
+    n: int = 5
+
     def _stream(self) -> DataFrame:
         return self._arrivals(LINES)
 
     def _update(self, store: Store, delivery: DataFrame) -> None:
         shop = Shop.read(store.spark, self.data_dir).replacing({LINES: delivery})
         dated = valid_orders(shop).where("created_at IS NOT NULL")
-        sold = with_product(lines_of(shop, dated, month_of()), shop).selectExpr(
+        sold = lines_of(shop, dated, month_of()).selectExpr(
             "mes", "producto_id", "1 AS lineas", "subtotal AS total_ventas"
         )
         schema = f"mes date, producto_id bigint, lineas bigint, total_ventas {AMOUNT_SUM}"
         totals = Totals(store, "ventas_producto_mes", schema, ["mes", "producto_id"])
         months = totals.add(sold).select("mes").distinct()
 
-        order = [F.desc("total_ventas"), "producto_id"]
-        best = top_per_group(totals.rows_for(months), ["mes"], order, _RANKING_LENGTH)
+        contenders = with_product(totals.rows_for(months), shop, "nombre AS producto_nombre")
+        best = top_per_group(contenders, ["mes"], [F.desc("total_ventas"), "producto_id"], self.n)
         untouched = self._result(store).join(months, "mes", "anti")
-        ranked = with_product(best, shop, "nombre AS producto_nombre").select(*untouched.columns)
-        store.replace(MONTHLY_RANKING, untouched.union(ranked))
+        store.replace(MONTHLY_RANKING, untouched.union(best.select(*untouched.columns)))
 
     def _result(self, store: Store) -> DataFrame:
         schema = "mes date, posicion int, producto_id bigint, producto_nombre string"

@@ -2,27 +2,15 @@
 
 from __future__ import annotations
 
-import inspect
 from collections.abc import Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.evidence import queries as evidence
-from shoptally.insights import queries as insights
-from shoptally.loading import queries as loading
-from shoptally.plans import queries as plans
-from shoptally.reports import queries as reports
-from shoptally.standard import Query
-from shoptally.streaming import queries as streaming
-
-QUERIES: dict[str, Query] = {
-    name: function
-    for module in (reports, evidence, loading, plans, streaming, insights)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-}
+from shoptally.standard import standard_queries
+
+QUERIES = standard_queries()
 
 
 def plan_of(frame: DataFrame) -> str:

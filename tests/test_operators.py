@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptally.operators.claims import losing_claims
 from shoptally.operators.components import connected_components
 from shoptally.operators.inspection import fingerprint, verify_fanout, verify_grain
-from shoptally.operators.joins import side_by_side
+from shoptally.operators.joins import lookup, side_by_side
 from shoptally.operators.ordered import expand_ranges, running_totals, value_runs
 from shoptally.operators.page_rank import ConvergenceError, page_rank
 from shoptally.operators.pairs import frequent_pairs
@@ -180,6 +180,11 @@ def test_fingerprint_ignores_order_but_not_where_a_null_is(spark):
     assert first == reordered != moved
 
 
+def test_lookup_matches_keys_of_different_number_types(spark):
+    summary = local_rows(spark, [(1, "one"), (None, "none")], "id int, name string")
+    assert tuples_of(lookup(spark.range(3), summary, ["id"])) == [(1, "one")]
+
+
 def test_side_by_side_keeps_a_row_when_one_frame_is_empty(spark):
     frames = (spark.range(7, 8).toDF("a"), spark.range(0).toDF("b"))
     assert tuples_of(side_by_side(*frames)) == [(7, None)]

@@ -7,9 +7,10 @@ import pytest
 from shoptally import Shop, Store
 from shoptally.plans.scripts import run_report_script, split_script
 from shoptally.standard import TODAY
-from tests.support.compare import tuples_of
+from tests.support.compare import assert_matches_sql, tuples_of
 
-# Statements 2 to 5 are deliberately wrong, and made up for this test.
+# Statements 2 to 5 are deliberately wrong, and made up for this test. Statement 6 is standard SQL
+# that Spark refuses, as the README says.
 SCRIPT = r"""
 \echo 'a client command; it is skipped'
 /* A comment; with a quote ' in it. */
@@ -18,6 +19,8 @@ SELECT status FROM ordenes WHERE total > 1, GROUP BY status;
 SELECT nothing FROM ordenes;
 SELECT total / (id - id) FROM ordenes;
 INSERT OVERWRITE ordenes SELECT * FROM ordenes LIMIT 0;
+SELECT status FROM ordenes GROUP BY status HAVING count(DISTINCT usuario_id) > 1
+ORDER BY sum(total) DESC LIMIT 2;
 SELECT 'it''s; a \n' AS "two ""words"" here", round(1.005::numeric, 2) AS cents,
        CURRENT_DATE - INTERVAL '90 days' AS since
 """
@@ -29,13 +32,13 @@ def test_a_script_goes_on_after_each_kind_of_failure(spark, export, contents, tm
     script.write_text(SCRIPT)
     log = run_report_script(spark, folder, out, str(script), TODAY).orderBy("numero")
 
-    assert tuples_of(log, "correcta", "filas") == [(True, 1), *[(False, None)] * 4, (True, 1)]
+    assert tuples_of(log, "correcta", "filas") == [(True, 1), *[(False, None)] * 5, (True, 1)]
     errors = " ".join(error for (error,) in tuples_of(log.where("NOT correcta"), "error"))
     assert all(kind in errors for kind in ("SYNTAX_ERROR", "UNRESOLVED_COLUMN", "DIVIDE_BY_ZERO"))
     store = Store(spark, out)
-    assert store.names() == ["resultado_001", "resultado_006", "sentencias"]
+    assert store.names() == ["resultado_001", "resultado_007", "sentencias"]
     assert tuples_of(store.read("resultado_001")) == [(len(orders), len(orders))]
-    last = store.read("resultado_006").first().asDict()
+    last = store.read("resultado_007").first().asDict()
     assert last['two "words" here'] == r"it's; a \n"
     assert (last["cents"], str(last["since"])) == (Decimal("1.01"), "2025-10-23")
     assert Shop.read(spark, folder).orders.count() == len(orders)
@@ -48,6 +51,7 @@ def test_a_script_goes_on_after_each_kind_of_failure(spark, export, contents, tm
         ("-- only a comment\n;;", []),
         ("SELECT 1;SELECT `a;b`", ["SELECT 1", "SELECT `a;b`"]),
         ("SELECT '--', '/*'; SELECT/**/2", ["SELECT '--', '/*'", "SELECT 2"]),
+        ("SELECT CAST(x AS NUMERIC) AS numeric", ["SELECT CAST(x AS NUMERIC(38,12)) AS numeric"]),
         ("SELECT x::numeric(5,1), my_current_date", ["SELECT x::numeric(5,1), my_current_date"]),
     ],
 )
@@ -55,6 +59,40 @@ def test_splitting(text, statements):
     assert split_script(text, TODAY) == statements
 
 
+# One statement for each habit of report writers that engines tend to disagree on.
+COMMON_SQL = [
+    "SELECT status FROM ordenes GROUP BY status HAVING count(DISTINCT usuario_id) > 1",
+    "SELECT status FROM ordenes GROUP BY status ORDER BY sum(total) DESC LIMIT 2",
+    """SELECT status, count(id) AS n FROM ordenes GROUP BY status HAVING count(id) > 1
+       ORDER BY count(id) DESC LIMIT 2""",
+    "SELECT activo, round(avg(precio)::numeric, 2)::decimal(10,2) AS m FROM productos GROUP BY 1",
+    """SELECT c.id, (SELECT count(*) FROM productos p WHERE categoria_id = c.id AND stock = 0) AS n
+       FROM categorias c""",
+    """SELECT id FROM categorias c
+       WHERE NOT EXISTS (SELECT 1 FROM productos p WHERE p.categoria_id = c.id)""",
+    """WITH dormant AS (
+           SELECT c.id FROM categorias c
+           LEFT JOIN productos p
+               ON p.categoria_id = c.id AND p.created_at >= CURRENT_DATE - INTERVAL '200 days'
+           WHERE p.id IS NULL)
+       SELECT CASE WHEN count(*) = 0 THEN 'ninguna' ELSE 'hay más' END AS verdict, count(*) AS n
+       FROM dormant""",
+    """SELECT 'stock' AS what, max(stock) AS most FROM productos
+       UNION ALL SELECT 'units', max(cantidad) FROM orden_detalles ORDER BY what""",
+]
+
+
+def test_common_sql_means_the_same_as_in_another_engine(spark, folders, tmp_path, out):
+    script = tmp_path / "common.sql"
+    script.write_text(";\n".join(COMMON_SQL), encoding="utf-8-sig")
+    run_report_script(spark, folders["sample"], out, str(script), TODAY)
+    for number, sql in enumerate(COMMON_SQL, 1):
+        result = Store(spark, out).read(f"resultado_00{number}").toArrow()
+        assert result.num_rows > 0
+        dated = sql.replace("CURRENT_DATE", f"DATE '{TODAY}'")
+        assert_matches_sql(result, dated, folders["sample"])
+
+
 def test_the_bundled_review_agrees_with_its_own_controls(spark, folders, out):
     log = run_report_script(spark, folders["sample"], out, as_of=TODAY)
     assert log.where("correcta AND filas > 0").count() == 6

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shoptally import Shop, Store
 from shoptally.model import CATEGORIES, TABLES
+from shoptally.scratch import materialize, scratch_folder
 from shoptally.session import local_rows
 from shoptally.sources.incremental import Records, Totals
-from shoptally.sources.scratch import materialize, scratch_folder
 from shoptally.sources.shop import SchemaError
 from tests.support.compare import tuples_of
 

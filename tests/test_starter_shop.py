@@ -193,11 +193,11 @@ def test_a_bad_insert_writes_nothing(spark, folder, table, row, rule):
 
 def test_a_good_insert_continues_the_ids(spark, folder):
     later = datetime(2026, 2, 1)
-    rows = spark.sql("VALUES (6), (2) AS given(usuario_id)")
+    rows = spark.sql("VALUES (6, 0.00495), (2, 0.995) AS given(usuario_id, total)")
     added = loads.append_rows(spark, folder, ORDERS, rows, later)
     assert sorted(tuples_of(added)) == [
         (6, 6, 0, "pendiente", later, later),
-        (7, 2, 0, "pendiente", later, later),
+        (7, 2, 1, "pendiente", later, later),
     ]
     assert Shop.read(spark, folder).orders.count() == 7
 
