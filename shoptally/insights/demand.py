@@ -96,13 +96,17 @@ class DemandModel:
         return F.exp(linear(terms, ridge.fit(training).coefficients, 0.0))
 
     def _levels(self, season: Column) -> DataFrame:
-        week = F.expr(f"(datediff({self._start}, dia) - 1) div 7 AS week")
-        others = "(sum(units) - max(units))"
-        best = f"least(max(units), {_OUTLIER_FACTOR} * {others} / {_LEVEL_WEEKS - 1})"
-        return (
-            self._history.where(f"dia >= {self._start} - {7 * _LEVEL_WEEKS}")
-            .groupBy("categoria_id", week)
-            .agg(F.sum(F.col("unidades") / season).alias("units"))
-            .groupBy("categoria_id")
-            .agg(F.expr(f"({others} + {best}) / {7 * _LEVEL_WEEKS} AS level"))
+        """Each category's mean daily units in recent weeks, or since its first sale if later."""
+        age = f"datediff({self._start}, dia)"
+        weeks = (
+            self._history.groupBy("categoria_id", F.expr(f"({age} - 1) div 7 AS week"))
+            .agg(F.sum(F.col("unidades") / season).alias("units"), F.expr(f"max({age}) AS age"))
+            .withColumn("units", F.expr(f"if(week < {_LEVEL_WEEKS}, units, 0)"))
+        )
+        recent = weeks.groupBy("categoria_id").agg(
+            F.expr("max(units) AS best"),
+            F.expr("sum(units) - max(units) AS others"),
+            F.expr(f"least(max(age), {7 * _LEVEL_WEEKS}) AS days"),
         )
+        ceiling = f"if(days > 7, {_OUTLIER_FACTOR} * 7 * others / (days - 7), best)"
+        return recent.selectExpr("categoria_id", f"(others + least(best, {ceiling})) / days level")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.vectors import nearest
 from shoptally.reports.customers import recency_frequency_spend
-from shoptally.scratch import checkpoint, measured
+from shoptally.scratch import checkpoint, counted, measured
 from shoptally.session import concurrently
 from shoptally.sources.shop import Shop
 
@@ -33,7 +33,6 @@ def segment(shop: Shop, as_of: date | None = None, k: int = 5) -> DataFrame:
     habits, seen = measured(
         checkpoint,
         recency_frequency_spend(shop, as_of),
-        size="count(*)",
         **{f"mean_{axis}": f"coalesce(avg({log}), 0)" for axis, log in logs.items()},
         **{f"spread_{axis}": f"coalesce(stddev_pop({log}), 0)" for axis, log in logs.items()},
     )
@@ -43,7 +42,7 @@ def segment(shop: Shop, as_of: date | None = None, k: int = 5) -> DataFrame:
         return f"({logs[axis]} - {mean}D) / {spread}D" if spread > 1e-12 else "0D"
 
     points = habits.selectExpr("*", *(f"{scaled(axis)} AS {axis}" for axis in AXES))
-    centres = _centres(points, k) if seen["size"] else [[0.0] * len(AXES)]
+    centres = sorted(_centres(points, k), key=lambda at: at[::-1]) or [[0.0] * len(AXES)]
     return points.withColumn("segmento", nearest(list(AXES), centres))
 
 
@@ -54,14 +53,17 @@ def review(members: DataFrame) -> DataFrame:
 
 
 def _centres(points: DataFrame, k: int) -> list[list[float]]:
-    cell = [F.expr(f"floor({axis} / {_CELL_WIDTH}) AS cell_{axis}") for axis in AXES]
+    grid = [F.expr(f"floor({axis} / {_CELL_WIDTH}) AS cell_{axis}") for axis in AXES]
     middle = array_to_vector(F.array(*map(F.avg, AXES)))
-    cells = checkpoint(
-        points.groupBy(*cell)
+    cells, size = counted(
+        checkpoint,
+        points.groupBy(*grid)
         .agg(middle.alias("features"), F.count("*").alias("weight"))
-        .sortWithinPartitions(*(f"cell_{axis}" for axis in AXES))
+        .sortWithinPartitions(*(f"cell_{axis}" for axis in AXES)),
     )
+    if size <= k:
+        return [list(cell.features) for cell in cells.collect()]
     starts = (KMeans(k=k, seed=s, weightCol="weight", maxIter=60, tol=5e-3) for s in range(_STARTS))
     models = concurrently(points.sparkSession, (partial(start.fit, cells) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda at: at[::-1])
+    return [centre.tolist() for centre in best.clusterCenters()]

@@ -245,6 +245,46 @@ def test_category_suggestions_halve_the_errors_without_peeking(run, data, export
     assert bag(blind) == bag({**row, "categoria_actual": None} for row in rows)
 
 
+def shop_of_one_product(export, placed):
+    """A shop with one line of one unit for each order, given as customer and time."""
+    return export(
+        categorias=[{"id": 1}],
+        usuarios=[{"id": customer} for customer in dict(placed)],
+        productos=[{"id": 1, "categoria_id": 1}],
+        ordenes=[
+            {"id": n, "usuario_id": customer, "total": 5, "status": "pagado", "created_at": time}
+            for n, (customer, time) in enumerate(placed)
+        ],
+        orden_detalles=[
+            {"id": n, "orden_id": n, "producto_id": 1, "cantidad": 1} for n in range(len(placed))
+        ],
+    )
+
+
+@pytest.mark.parametrize("days_ago", [[3], [3, 3, 3], [3, 3, 200]])
+def test_fewer_points_than_segments_get_one_each(run, export, days_ago):
+    placed = [(n, CUTOFF - timedelta(days=days)) for n, days in enumerate(days_ago)]
+    rows, _ = run(learning.segment_customers, TODAY, shop_of_one_product(export, placed))
+    assert len(rows) == len(days_ago)
+    assert set(column(rows, "segmento")) == set(range(len(set(days_ago))))
+
+
+def test_customers_who_look_the_same_get_the_base_rate(run, export):
+    long_ago, lately = CUTOFF - timedelta(days=200), CUTOFF - timedelta(days=10)
+    placed = [(n, long_ago) for n in range(4)] + [(0, lately)]
+    rows, _ = run(learning.predict_inactivity, CUTOFF.date(), shop_of_one_product(export, placed))
+    assert column(rows, "probabilidad") == pytest.approx(0.75, abs=0.01)
+
+
+@pytest.mark.parametrize("days_of_history", [10, 200])
+def test_steady_demand_is_forecast_as_it_is(run, export, days_of_history):
+    days = range(1, days_of_history + 1)
+    placed = [(1, datetime(2025, 12, 24) - timedelta(days=n)) for n in days] * 3
+    folder = shop_of_one_product(export, placed)
+    rows, _ = run(learning.forecast_category_demand, FORECAST_START, folder)
+    assert column(rows, "pronostico") == pytest.approx(3)
+
+
 def test_no_category_is_suggested_without_training_products(run, export):
     folder = export(productos=[{"id": 1, "nombre": "Taza", "categoria_id": 4}])
     rows, _ = run(learning.suggest_product_category, TRAINED_UNTIL.date(), folder)
