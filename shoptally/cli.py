@@ -20,7 +20,6 @@ from shoptally.insights import baskets, estimates
 from shoptally.loading import checks
 from shoptally.model import TABLES, Table
 from shoptally.plans import (
-    ControlError,
     exchange,
     layouts,
     learning,
@@ -30,6 +29,7 @@ from shoptally.plans import (
     scripts,
     updates,
 )
+from shoptally.plans.job import ControlError
 from shoptally.reports import categories, cohorts, customers, orders, products
 from shoptally.session import build_session
 from shoptally.sources.shop import SchemaError, Shop

@@ -21,7 +21,7 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     types = dict(rows.dtypes)
     route = F.expr(f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in on)})")
     routed_rows, routed_summary = (side.withColumn("_route", route) for side in (rows, summary))
-    return routed_rows.join(routed_summary, [*on, "_route"], how).drop("_route")
+    return routed_rows.join(routed_summary, ["_route", *on], how).drop("_route")
 
 
 def without_parent(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:

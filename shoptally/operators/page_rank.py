@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.operators.joins import lookup
-from shoptally.scratch import checkpoint, measured
+from shoptally.scratch import cached, checkpoint, measured
 from shoptally.session import shuffle_partitions
 
 LINKS_PER_SHARD = 200_000
@@ -47,17 +47,15 @@ def page_rank(
     walk = _Walk(arcs, nodes, shape, damping, links_per_shard)
     even = f"1D / {shape['nodes']}"
     state = nodes.selectExpr("node", "degree", f"{even} AS score", f"{even} AS previous")
-    try:
+    with cached(walk.routes):
         # Spark relies on the partitioning of cached rows only once they are loaded.
-        walk.routes.persist().count()
+        walk.routes.count()
         for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
             for _ in range(_STEPS_PER_CHECKPOINT):
                 state = walk.step(state)
             state, seen = measured(checkpoint, state, error="max(try_divide(error, abs(score)))")
             if seen["error"] <= tolerance:
                 return state.select("node", "degree", "score")
-    finally:
-        walk.routes.unpersist()
     raise ConvergenceError(f"PageRank did not reach {tolerance} in {max_steps} steps")
 
 

@@ -1,9 +1,6 @@
 """End-to-end jobs: read a data folder, do the work, and publish to an output folder.
 
 Every job publishes through a `Store`, so a stop leaves the earlier output whole and a rerun
-finishes the work. The data folder is never changed, unless it is also given as the output.
+finishes the work. A job replaces only its own tables, so several can share an output folder. The
+data folder is never changed, unless it is also given as the output.
 """
-
-
-class ControlError(RuntimeError):
-    """What a job wrote does not agree with its control figures, so it was not published."""

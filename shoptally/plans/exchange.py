@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptally.evidence.audits import table_counts
 from shoptally.model import TABLES, Table
 from shoptally.operators.inspection import fingerprint
-from shoptally.plans import ControlError
+from shoptally.plans.job import ControlError, open_folders
 from shoptally.session import concurrently
 from shoptally.sources.csv_files import read_csv, write_csv
 from shoptally.sources.shop import Shop
@@ -23,7 +23,7 @@ def export_csv(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame
 
     The export is published only after every table has been read back and found equal to its input.
     """
-    shop, store = Shop.read(spark, data_dir), Store(spark, output_dir)
+    shop, store = open_folders(spark, data_dir, output_dir)
     folders = {table.name: store.new_folder(table.name) for table in TABLES}
 
     def export(table: Table) -> None:
@@ -41,7 +41,7 @@ def export_csv(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame
 
 def import_csv(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Publish the tables of a CSV export as Parquet; returns their row counts."""
-    shop, store = open_csv(spark, csv_dir), Store.blank(spark, output_dir)
+    shop, store = open_csv(spark, csv_dir), Store(spark, output_dir)
     store.replace_all({table.name: shop[table] for table in TABLES})
     store.publish()
     return table_counts(Shop.read(spark, output_dir))

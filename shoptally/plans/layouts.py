@@ -12,7 +12,7 @@ from shoptally.functions.dates import month_of
 from shoptally.insights import estimates
 from shoptally.model import LINES, ORDERS, PRODUCTS, STATUSES, TABLES, Table
 from shoptally.operators.joins import union_all
-from shoptally.plans import ControlError
+from shoptally.plans.job import ControlError, open_folders
 from shoptally.reports.orders import sales_fact
 from shoptally.session import concurrently
 from shoptally.sources.shop import Shop
@@ -34,7 +34,7 @@ def write_lookup_layout(spark: SparkSession, data_dir: str, output_dir: str) ->
     hot status, customer or category spreads over neighbouring files. Returns, from the written
     files, the row count and id range of every value that can be looked up.
     """
-    shop, store = Shop.read(spark, data_dir), Store(spark, output_dir)
+    shop, store = open_folders(spark, data_dir, output_dir)
     folder = F.when(F.col("status").isin(*STATUSES), F.col("status")).otherwise(_OTHER_STATUSES)
     by_customer = shop.orders.withColumn(_STATUS_FOLDER, folder).orderBy(
         _STATUS_FOLDER, "status", "usuario_id", "id"
@@ -91,7 +91,7 @@ def build_sales_fact(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
     It has one folder per month, `mes`; lines without a date lie in that of the null month. It is
     published only if its row count and subtotal sum equal those of the lines.
     """
-    shop, store = Shop.read(spark, data_dir), Store(spark, output_dir)
+    shop, store = open_folders(spark, data_dir, output_dir)
     # Unlike a repartition, rebalancing splits a large month between tasks.
     by_month = sales_fact(shop).select("*", month_of("dia")).hint("rebalance", "mes")
     fact = store.replace(SALES_FACT, by_month, partition_by=["mes"])
@@ -108,8 +108,8 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str, output_dir: str)
 
     Returns the estimates that the stored sketches give, by month and over all months.
     """
-    store = Store(spark, output_dir)
-    sketches = store.replace(BUYER_SKETCHES, estimates.buyer_sketches(Shop.read(spark, data_dir)))
+    shop, store = open_folders(spark, data_dir, output_dir)
+    sketches = store.replace(BUYER_SKETCHES, estimates.buyer_sketches(shop))
     store.publish()
     return union_all([estimates.monthly_buyers(sketches), estimates.combined_buyers(sketches)])
 

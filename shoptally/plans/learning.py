@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.functions.dates import days_before
 from shoptally.insights import categorisation, demand, inactivity, recommendations, segments
-from shoptally.sources.shop import Shop
+from shoptally.plans.job import open_folders
 from shoptally.sources.store import Store
 
 
@@ -21,9 +21,9 @@ def predict_inactivity(
 
     Publishes and returns `riesgo_inactividad`; its review compares it with ranking by recency.
     """
-    shop = Shop.read(spark, data_dir)
+    shop, store = open_folders(spark, data_dir, output_dir)
     predictions = inactivity.predict(shop, cutoff or days_before(None, days), days)
-    return _publish(Store(spark, output_dir), "riesgo_inactividad", predictions, inactivity.review)
+    return _publish(store, "riesgo_inactividad", predictions, inactivity.review)
 
 
 def segment_customers(
@@ -33,8 +33,9 @@ def segment_customers(
 
     Publishes and returns `segmentos`; its review has each segment's size and mean point.
     """
-    members = segments.segment(Shop.read(spark, data_dir), as_of, k)
-    written = _publish(Store(spark, output_dir), "segmentos", members, segments.review)
+    shop, store = open_folders(spark, data_dir, output_dir)
+    members = segments.segment(shop, as_of, k)
+    written = _publish(store, "segmentos", members, segments.review)
     return written.drop(*segments.AXES)
 
 
@@ -46,10 +47,11 @@ def recommend_products(
     Publishes and returns `recomendaciones`; its review counts those bought since, beside the
     count for plain best-seller lists.
     """
-    shop, cutoff = Shop.read(spark, data_dir), cutoff or date.today()
+    shop, store = open_folders(spark, data_dir, output_dir)
+    cutoff = cutoff or date.today()
     model = recommendations.Recommender(recommendations.purchases(shop, until=cutoff))
     review = partial(model.review, later=recommendations.purchases(shop, since=cutoff), n=n)
-    return _publish(Store(spark, output_dir), "recomendaciones", model.personal(n), review)
+    return _publish(store, "recomendaciones", model.personal(n), review)
 
 
 def forecast_category_demand(
@@ -60,8 +62,9 @@ def forecast_category_demand(
     Publishes and returns `pronostico_demanda`; its review compares the error with that of
     repeating the week before `start`.
     """
-    model = demand.DemandModel(Shop.read(spark, data_dir), start or days_before(None, days), days)
-    return _publish(Store(spark, output_dir), "pronostico_demanda", model.forecast(), model.review)
+    shop, store = open_folders(spark, data_dir, output_dir)
+    model = demand.DemandModel(shop, start or days_before(None, days), days)
+    return _publish(store, "pronostico_demanda", model.forecast(), model.review)
 
 
 def suggest_product_category(
@@ -72,8 +75,9 @@ def suggest_product_category(
     Publishes and returns `categorias_sugeridas`; its review compares the accuracy with that of
     always suggesting the most common category.
     """
-    model = categorisation.CategoryModel(Shop.read(spark, data_dir), trained_until or date.today())
-    return _publish(Store(spark, output_dir), "categorias_sugeridas", model.suggest(), model.review)
+    shop, store = open_folders(spark, data_dir, output_dir)
+    model = categorisation.CategoryModel(shop, trained_until or date.today())
+    return _publish(store, "categorias_sugeridas", model.suggest(), model.review)
 
 
 def _publish(

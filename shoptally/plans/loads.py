@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -16,6 +16,7 @@ from shoptally.loading.orphans import separate_orphans
 from shoptally.loading.prepare import as_batch
 from shoptally.model import AMOUNT_SUM, GENERATIONS, LINES, ORDERS, PRODUCTS, TABLES, Table
 from shoptally.operators.joins import lookup, union_all
+from shoptally.plans.job import open_folders
 from shoptally.session import concurrently
 from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
@@ -23,7 +24,6 @@ from shoptally.sources.store import Store
 LEDGER = "lotes"
 VIOLATIONS = "violaciones"
 
-_IN_LEDGER = "tables_in_ledger"
 _CONTROL_AMOUNTS = {PRODUCTS: "precio", ORDERS: "total", LINES: "subtotal"}
 
 
@@ -36,9 +36,9 @@ def constraint_scorecard(spark: SparkSession, data_dir: str, output_dir: str) ->
 
     Publishes each violation in `violaciones`.
     """
-    store = Store(spark, output_dir)
+    shop, store = open_folders(spark, data_dir, output_dir)
     store.forget(VIOLATIONS)
-    parts = checks.violations(Shop.read(spark, data_dir))
+    parts = checks.violations(shop)
     concurrently(spark, (partial(store.append, VIOLATIONS, part) for part in parts))
     store.publish()
     return checks.scorecard(store.read(VIOLATIONS))
@@ -49,12 +49,13 @@ def reset_and_seed(
 ) -> DataFrame:
     """Recreate the five tables from nothing and fill them from the load tables, parents first.
 
-    The tables and the ledger `lotes`, which gives a reason for each rejected batch, replace all
-    earlier content at once. Returns each table's row count, batch counts and largest id.
+    The tables and the ledger `lotes`, which gives a reason for each rejected batch, replace the
+    earlier ones at once. Returns each table's row count, batch counts and largest id.
     """
-    store = Store.blank(spark, output_dir)
+    shop, store = open_folders(spark, data_dir, output_dir)
+    _start_over(store)
     empty = {table: store.read(table.name, or_empty=table.schema) for table in TABLES}
-    source = Shop.read(spark, data_dir).replacing(empty)
+    source = shop.replacing(empty)
     screened = _screen_pending(source, store, TABLES, now)
     for generation in GENERATIONS:
         _insert(source, store, [screened[table] for table in generation])
@@ -85,7 +86,7 @@ def append_all_batches(
     written. Rows are published together with their entries in the ledger `lotes`, and a batch that
     is in the ledger is skipped, so a rerun neither loses nor doubles one.
     """
-    source, store = Shop.read(spark, data_dir), Store(spark, output_dir)
+    source, store = open_folders(spark, data_dir, output_dir)
     _copy_missing(source, store, TABLES)
     screened = _screen_pending(source, store, TABLES, now)
     for generation in GENERATIONS:
@@ -101,7 +102,7 @@ def append_table_batches(
 
     Works like `append_all_batches`, but parents that are still in their load table do not count.
     """
-    source, store = Shop.read(spark, data_dir), Store(spark, output_dir)
+    source, store = open_folders(spark, data_dir, output_dir)
     _copy_missing(source, store, [table])
     [added] = _insert(source, store, _screen_pending(source, store, [table], now).values())
     store.publish()
@@ -115,7 +116,7 @@ def append_rows(
 
     Returns them as stored. If any row breaks a rule, raises `RejectedBatch` and writes nothing.
     """
-    shop, store = Shop.read(spark, data_dir), Store(spark, data_dir)
+    shop, store = open_folders(spark, data_dir, data_dir)
     batch = as_batch(rows, table, batch_id=0)
     admission = ScreenedBatches(table, batch, shop[table], now).admit(shop)
     breach = admission.ledger.where("NOT aceptado").first()
@@ -133,7 +134,8 @@ def reload_from_export(spark: SparkSession, data_dir: str, output_dir: str) -> D
     Those rows go to `cuarentena_<table>` with the columns at fault. Returns control totals taken
     from the written files: rows kept, rows set aside and the kept rows' amount.
     """
-    shop, store = Shop.read(spark, data_dir), Store.blank(spark, output_dir)
+    shop, store = open_folders(spark, data_dir, output_dir)
+    _start_over(store)
     for generation in GENERATIONS:
         kept = concurrently(spark, (partial(_reload, shop, store, table) for table in generation))
         shop = shop.replacing(dict(zip(generation, kept)))
@@ -146,6 +148,11 @@ def quarantine_of(table: Table) -> str:
     return f"cuarentena_{table.name}"
 
 
+def _start_over(store: Store) -> None:
+    """Leave out the five tables, and the records of how they were loaded."""
+    store.forget(LEDGER, *(table.name for table in TABLES), *map(quarantine_of, TABLES))
+
+
 def _copy_missing(source: Shop, store: Store, tables: Sequence[Table]) -> None:
     store.replace_all({table.name: source[table] for table in tables if table.name not in store})
 
@@ -163,7 +170,7 @@ def _screen_pending(
 
     def screen(table: Table) -> ScreenedBatches:
         pending = shop[table.load]
-        if table.name in store.notes.get(_IN_LEDGER, []):
+        if LEDGER in store:
             done = store.read(LEDGER).where(F.col("tabla") == table.name)
             pending = lookup(pending, done, ["lote_id"], "anti")
         return ScreenedBatches(table, pending, shop[table], now)
@@ -171,7 +178,7 @@ def _screen_pending(
     return dict(zip(tables, concurrently(store.spark, (partial(screen, t) for t in tables))))
 
 
-def _insert(source: Shop, store: Store, loads: Collection[ScreenedBatches]) -> list[DataFrame]:
+def _insert(source: Shop, store: Store, loads: Iterable[ScreenedBatches]) -> list[DataFrame]:
     """Write new rows and ledger entries for tables that do not depend on each other."""
     parents = _as_written(source, store)
 
@@ -180,8 +187,6 @@ def _insert(source: Shop, store: Store, loads: Collection[ScreenedBatches]) -> l
         store.append_all({load.table.name: rows.selectExpr(*load.table.columns), LEDGER: entries})
         return rows
 
-    names = {load.table.name for load in loads}
-    store.notes[_IN_LEDGER] = sorted(names.union(store.notes.get(_IN_LEDGER, [])))
     return concurrently(store.spark, (partial(insert, load) for load in loads))
 
 

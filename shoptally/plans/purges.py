@@ -18,6 +18,7 @@ from shoptally.loading.deletes import (
 )
 from shoptally.model import CATEGORIES, CUSTOMERS, ORDERS, PRODUCTS, Table
 from shoptally.operators.joins import union_all
+from shoptally.plans.job import open_folders
 from shoptally.session import concurrently
 from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
@@ -27,8 +28,8 @@ REFUSED = "bajas_rechazadas"
 
 def delete_orders_cascade(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Delete the requested orders together with their lines; one row per requested id."""
-    store = Store(spark, output_dir)
-    _, outcome = _delete(Shop.read(spark, data_dir), store, [ORDERS])
+    shop, store = open_folders(spark, data_dir, output_dir)
+    _, outcome = _delete(shop, store, [ORDERS])
     store.publish()
     return outcome
 
@@ -39,8 +40,8 @@ def delete_restricted(spark: SparkSession, data_dir: str, output_dir: str) -> Da
     Each request is judged against the tables as given, so one deletion never frees another.
     Returns one row per requested id.
     """
-    store = Store(spark, output_dir)
-    _, outcome = _delete(Shop.read(spark, data_dir), store, [CATEGORIES, CUSTOMERS, PRODUCTS])
+    shop, store = open_folders(spark, data_dir, output_dir)
+    _, outcome = _delete(shop, store, [CATEGORIES, CUSTOMERS, PRODUCTS])
     store.publish()
     return outcome
 
@@ -51,7 +52,7 @@ def apply_delete_requests(spark: SparkSession, data_dir: str, output_dir: str) -
     Publishes all five tables and the refused requests, `bajas_rechazadas`. Returns the number of
     rows deleted, blocked and left in each table.
     """
-    before, store = Shop.read(spark, data_dir), Store(spark, output_dir)
+    before, store = open_folders(spark, data_dir, output_dir)
     after, _ = _delete(before, store, [ORDERS])
     after, entities = _delete(after, store, [CUSTOMERS, PRODUCTS])
     after, categories = _delete(after, store, [CATEGORIES])

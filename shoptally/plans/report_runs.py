@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from shoptally.evidence import audits, controls
 from shoptally.operators.inspection import preview
 from shoptally.operators.joins import side_by_side
-from shoptally.plans import ControlError
+from shoptally.plans.job import ControlError, open_folders
 from shoptally.reports import categories, customers, orders, products
 from shoptally.scratch import counted
 from shoptally.session import concurrently
 from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
 
-CONTROLS = "controles"
+SALES_CONTROLS = "controles_ventas"
+SPEND_CONTROLS = "controles_gasto"
 FINDINGS = "hallazgos"
 
 _OVERVIEWS = (
@@ -59,7 +60,8 @@ def sales_report_run(
 
     Returns the one row of control figures.
     """
-    shop, as_of = Shop.read(spark, data_dir), as_of or date.today()
+    shop, store = open_folders(spark, data_dir, output_dir)
+    as_of = as_of or date.today()
     reports = [
         Report(
             "top_products_by_revenue",
@@ -93,7 +95,7 @@ def sales_report_run(
         ),
     )
     details = {"frequent_customer_orders": controls.verify_frequent_orders(shop)}
-    return publish_reports(Store.blank(spark, output_dir), reports, figures, details)
+    return publish_reports(store, reports, SALES_CONTROLS, figures, details)
 
 
 def spend_report_run(
@@ -108,7 +110,8 @@ def spend_report_run(
     The category controls take all lines, paid or not, so they are a ceiling for that report
     rather than a copy of it. Returns the one row of control figures.
     """
-    shop, as_of = Shop.read(spark, data_dir), as_of or date.today()
+    shop, store = open_folders(spark, data_dir, output_dir)
+    as_of = as_of or date.today()
     reports = [
         Report(
             "top_categories_by_revenue",
@@ -137,7 +140,7 @@ def spend_report_run(
         controls.verify_inactive_count(shop, as_of, days=60).toDF("filas_inactivos"),
         controls.verify_inactive_verdict(shop, as_of, days=60),
     )
-    return publish_reports(Store.blank(spark, output_dir), reports, figures)
+    return publish_reports(store, reports, SPEND_CONTROLS, figures)
 
 
 def dataset_audit_run(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -145,7 +148,7 @@ def dataset_audit_run(spark: SparkSession, data_dir: str, output_dir: str) -> Da
 
     Findings do not stop the run. Returns them as `concepto` and `cantidad`.
     """
-    shop, store = Shop.read(spark, data_dir), Store.blank(spark, output_dir)
+    shop, store = open_folders(spark, data_dir, output_dir)
     overviews = {overview.__name__: overview(shop) for overview in _OVERVIEWS}
     written = store.replace_all({FINDINGS: audits.audit_findings(shop), **overviews})
     store.publish()
@@ -155,6 +158,7 @@ def dataset_audit_run(spark: SparkSession, data_dir: str, output_dir: str) -> Da
 def publish_reports(
     store: Store,
     reports: Sequence[Report],
+    figures_name: str,
     figures: DataFrame,
     details: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
@@ -162,11 +166,11 @@ def publish_reports(
 
     Grains and metrics go into the version's notes. Nothing is published if a control fails.
     """
-    evidence = partial(store.replace_all, {CONTROLS: figures, **(details or {})})
+    evidence = partial(store.replace_all, {figures_name: figures, **(details or {})})
     written, *sizes = concurrently(
         store.spark, [evidence, *(partial(_write_report, store, report) for report in reports)]
     )
-    control = written[CONTROLS].first().asDict()
+    control = written[figures_name].first().asDict()
     if control.get("total_ventas") != control.get("recompute_total"):
         raise ControlError(f"the best seller's lines do not add up to its revenue: {control}")
     for report, size in zip(reports, sizes):
@@ -179,7 +183,7 @@ def publish_reports(
             "rows": size,
         }
     store.publish()
-    return written[CONTROLS]
+    return written[figures_name]
 
 
 def _inactive_report(shop: Shop, as_of: date, days: int) -> Report:

@@ -17,14 +17,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptally.plans.job import open_folders
 from shoptally.scratch import counted
 from shoptally.session import concurrently, local_rows
 from shoptally.sources.files import Files
-from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
 
 LOG = "sentencias"
 
+_RESULT = "resultado_"
 _LOG_SCHEMA = "numero int, correcta boolean, filas bigint, resultado string, error string"
 _TOKEN = re.compile(
     r"""
@@ -54,8 +55,9 @@ def run_report_script(
     statement's row count or error. Only queries run; anything that would change a table fails.
     `as_of` fixes CURRENT_DATE. Without a script, the bundled trading review runs.
     """
-    Shop.read(spark, data_dir).create_views()
-    store = Store.blank(spark, output_dir)
+    shop, store = open_folders(spark, data_dir, output_dir)
+    shop.create_views()
+    store.forget(*(name for name in store.names() if name.startswith(_RESULT)))
     statements = enumerate(split_script(_read_script(spark, script), as_of), start=1)
     outcomes = concurrently(spark, (partial(_run, store, *statement) for statement in statements))
     log = store.replace(LOG, local_rows(spark, outcomes, _LOG_SCHEMA))
@@ -100,7 +102,7 @@ def _read_script(spark: SparkSession, script: str | None) -> str:
 
 
 def _run(store: Store, number: int, statement: str) -> tuple:
-    name = f"resultado_{number:03d}"
+    name = f"{_RESULT}{number:03d}"
     try:
         # Only a query can stand in parentheses, so a command fails before it has any effect.
         result = store.spark.sql(f"({statement})")

@@ -12,9 +12,9 @@ from shoptally.functions.dates import day_of
 from shoptally.loading.changes import OrderStates, merge_changes, status_history
 from shoptally.loading.price_list import UNTOUCHED, merge_price_list
 from shoptally.model import AMOUNT_SUM, ORDER_CHANGES, ORDERS, PRODUCTS
+from shoptally.plans.job import open_folders
 from shoptally.session import concurrently
 from shoptally.sources.incremental import Totals
-from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
 
 STATUS_HISTORY = "historial_status"
@@ -25,7 +25,7 @@ REFUSED_OFFERS = "cuarentena_lista_precios"
 
 def merge_order_changes(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Upsert the change feed into the orders table; returns the merged table as read back."""
-    shop, store = Shop.read(spark, data_dir), Store(spark, output_dir)
+    shop, store = open_folders(spark, data_dir, output_dir)
     merged = store.replace(ORDERS.name, merge_changes(shop.orders, shop[ORDER_CHANGES]))
     store.publish()
     return merged
@@ -33,7 +33,7 @@ def merge_order_changes(spark: SparkSession, data_dir: str, output_dir: str) ->
 
 def order_status_history(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Publish and return `historial_status`: how long each order stayed in each status."""
-    shop, store = Shop.read(spark, data_dir), Store(spark, output_dir)
+    shop, store = open_folders(spark, data_dir, output_dir)
     history = store.replace(STATUS_HISTORY, status_history(shop[ORDER_CHANGES]))
     store.publish()
     return history
@@ -46,7 +46,7 @@ def upsert_price_and_stock(
 
     Returns every product of the new catalog with the `accion` that was taken on it.
     """
-    shop, store = Shop.read(spark, data_dir), Store(spark, output_dir)
+    shop, store = open_folders(spark, data_dir, output_dir)
     products, actions, refused = merge_price_list(shop, shop[PRODUCTS.load], now)
     written = store.replace_all(
         {PRODUCTS.name: products, CATALOG_ACTIONS: actions, REFUSED_OFFERS: refused}
@@ -62,7 +62,7 @@ def refresh_daily_sales(spark: SparkSession, data_dir: str, output_dir: str) ->
     The first run builds it from the orders table. From then on only the feed is read, which may
     hold all changes or just the new ones, and only the days that they touch are written.
     """
-    shop, store = Shop.read(spark, data_dir), Store(spark, output_dir)
+    shop, store = open_folders(spark, data_dir, output_dir)
     states, summary = OrderStates(store), daily_sales_summary(store)
     if DAILY_SALES not in store:
         all_orders = _daily_amounts(shop.orders.withColumn("signo", F.lit(1)))

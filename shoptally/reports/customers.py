@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.dates import created_between, days_before, days_until, moment
-from shoptally.functions.money import mean_to_cents
-from shoptally.model import AMOUNT_SUM
 from shoptally.operators.quantiles import with_quantile_scores
 from shoptally.operators.ranking import top_n
-from shoptally.reports.measures import order_totals, valid_orders, with_customer
+from shoptally.reports.measures import above_average, order_totals, valid_orders, with_customer
 from shoptally.sources.shop import Shop
 
 _NAME = "nombre AS usuario_nombre"
@@ -95,14 +93,7 @@ def inactive_customers_by_period(
 
 def customers_above_average(shop: Shop) -> DataFrame:
     """The buyers whose amount ordered is strictly above the exact mean of all buyers."""
-    spend = shop.orders.groupBy("usuario_id").agg(F.sum("total").alias("total"))
-    overall = spend.selectExpr("struct(sum(total) AS suma, count(*) AS clientes)").scalar()
-    mean = mean_to_cents("todos.suma", "todos.clientes", AMOUNT_SUM)
-    return (
-        spend.withColumn("todos", overall)
-        .where("total * todos.clientes > todos.suma")
-        .select("usuario_id", "total", mean.alias("promedio_global"))
-    )
+    return above_average(shop.orders, "usuario_id", "total")
 
 
 def qualifying_customers(

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.functions.money import mean_to_cents
 from shoptally.functions.statuses import is_valid
+from shoptally.model import AMOUNT_SUM
 from shoptally.sources.shop import Shop
 
 
@@ -60,3 +62,18 @@ def revenue_by_product(lines: DataFrame) -> DataFrame:
 def order_totals(orders: DataFrame, by: Column | str, count: str, amount: str) -> DataFrame:
     """Per value of `by`, the number of orders as `count` and the sum of their total as `amount`."""
     return orders.groupBy(by).agg(F.count("*").alias(count), F.sum("total").alias(amount))
+
+
+def above_average(rows: DataFrame, key: str, amount: str) -> DataFrame:
+    """The keys whose sum of `amount`, `total`, is strictly above the mean of all such sums.
+
+    The comparison is exact; only the mean that is shown, `promedio_global`, is rounded.
+    """
+    totals = rows.groupBy(key).agg(F.sum(amount).alias("total"))
+    overall = totals.selectExpr("struct(sum(total) AS amount, count(*) AS keys)").scalar()
+    mean = mean_to_cents("overall.amount", "overall.keys", AMOUNT_SUM)
+    return (
+        totals.withColumn("overall", overall)
+        .where("total * overall.keys > overall.amount")
+        .select(key, "total", mean.alias("promedio_global"))
+    )

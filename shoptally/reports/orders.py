@@ -10,6 +10,7 @@ from shoptally.functions.money import mean_to_cents, or_zero
 from shoptally.loading.changes import status_history
 from shoptally.model import AMOUNT_SUM, ORDER_CHANGES
 from shoptally.reports.measures import order_totals, valid_orders, with_customer
+from shoptally.scratch import checkpoint
 from shoptally.sources.shop import Shop
 
 
@@ -70,7 +71,7 @@ def daily_sales_trend(shop: Shop) -> DataFrame:
     Adds the totals of the last seven days and of the month so far, and the change from the same
     weekday a week earlier. Days without orders count as 0.
     """
-    days = daily_sales(shop)
+    days = checkpoint(daily_sales(shop))
     calendar = days.selectExpr("min(dia) AS first", "max(dia) AS last").selectExpr(
         "first", "explode(sequence(0, datediff(last, first))) AS step"
     )

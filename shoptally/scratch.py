@@ -1,10 +1,11 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Keeping intermediate results, in ways that survive the loss of any executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +37,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a while. They keep their lineage, so a loss is made good."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def measured(
     save: Callable[[DataFrame], DataFrame], rows: DataFrame, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -18,6 +18,8 @@ T = TypeVar("T")
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # By default, a key with a third of all rows does not count as skewed among few partitions.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Join by hash instead of sorting, once the partitions of one side are known to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let the steps of a loop, and similar queries, share their compiled code.

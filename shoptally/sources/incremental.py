@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptally.operators.joins import lookup
 from shoptally.operators.ranking import first_per_group
+from shoptally.scratch import cached
 from shoptally.sources.store import Store
 
 MAX_PARTS = 16
@@ -86,9 +87,14 @@ class Records(IncrementalTable):
 
     def revise(self, rows: DataFrame, keep: Column) -> None:
         """Upsert the rows that meet `keep`, and withdraw the keys of the others."""
-        listed = self.rows_for(rows).select(*self._key, F.lit(True).alias("_listed"))
-        judged = rows.withColumn("_present", keep.eqNullSafe(True)).join(listed, self._key, "left")
-        self._write(judged.where("_present OR _listed").drop("_listed"))
+        judged = rows.withColumn("_present", keep.eqNullSafe(True))
+        if self._name not in self._store:
+            self._write(judged.where("_present"))
+            return
+        with cached(judged):
+            listed = self.rows_for(judged).selectExpr(*self._key, "true AS _listed")
+            news = judged.join(listed, self._key, "left").where("_present OR _listed")
+            self._write(news.drop("_listed"))
 
     def _write(self, rows: DataFrame) -> DataFrame:
         revisions = self._store.notes.setdefault("revisions", {})

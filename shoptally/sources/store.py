@@ -37,13 +37,6 @@ class Store:
         self._tables: dict[str, dict[str, Any]] = content.get("tables", {})
         self.notes: dict[str, Any] = content.get("notes", {})
 
-    @classmethod
-    def blank(cls, spark: SparkSession, root: str) -> Store:
-        """Start a version that keeps nothing from the earlier ones."""
-        store = cls(spark, root)
-        store._tables, store.notes = {}, {}
-        return store
-
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
@@ -66,7 +59,8 @@ class Store:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `rows` as the new content of a table and return them as read back."""
         folder = self._write(name, rows, partition_by)
-        self._tables[name] = {"schema": rows.schema.toDDL(), "folders": [folder]}
+        layout = {"partitioned_by": list(partition_by)} if partition_by else {}
+        self._tables[name] = {"schema": rows.schema.toDDL(), **layout, "folders": [folder]}
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -76,6 +70,8 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to an unpartitioned table and return just them, as read back."""
+        if "partitioned_by" in self._tables.get(name, {}):
+            raise ValueError(f"{name} is partitioned, so it can only be replaced")
         folder = self._write(name, rows, ())
         table = self._tables.setdefault(name, {"schema": rows.schema.toDDL(), "folders": []})
         table["folders"].append(folder)
@@ -91,9 +87,10 @@ class Store:
         rows = self.spark.read.schema(table["schema"]).parquet(*self.folders(name)[-count:])
         table["folders"][-count:] = [self._write(name, rows, ())]
 
-    def forget(self, name: str) -> None:
-        """Leave a table out of the coming version. Earlier versions keep it."""
-        self._tables.pop(name, None)
+    def forget(self, *names: str) -> None:
+        """Leave tables out of the coming version. Earlier versions keep them."""
+        for name in names:
+            self._tables.pop(name, None)
 
     def publish(self) -> None:
         """Make all writes visible at once. Fails if another writer has published in between."""

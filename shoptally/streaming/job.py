@@ -47,7 +47,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _stream(self) -> DataFrame:
-        """The streaming rows that deliveries are cut from."""
+        """The streaming rows that deliveries are cut from. Spark reads all of their columns."""
 
     @abstractmethod
     def _update(self, store: Store, delivery: DataFrame) -> None:
@@ -83,10 +83,6 @@ class StreamJob(ABC):
             # Already published, but Spark's own state advances only if the rows are computed.
             delivery.write.format("noop").mode("append").save()
             return
-        delivery.persist()
-        try:
-            self._update(store, delivery)
-        finally:
-            delivery.unpersist()
+        self._update(store, delivery)
         store.notes[_LAST_DELIVERY] = number
         store.publish()

@@ -86,7 +86,7 @@ class TopProducts(StreamJob):
     n: int = 5
 
     def _stream(self) -> DataFrame:
-        return self._arrivals(LINES)
+        return self._arrivals(LINES).select("orden_id", "producto_id", "subtotal")
 
     def _update(self, store: Store, delivery: DataFrame) -> None:
         shop = Shop.read(store.spark, self.data_dir).replacing({LINES: delivery})

@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 
 from shoptally import Shop, Store
 from shoptally.model import TABLES
-from shoptally.plans import ControlError, exchange
+from shoptally.plans import exchange
+from shoptally.plans.job import ControlError
 from shoptally.sources import csv_files
 from tests.support.compare import bag, rows_of
 

@@ -8,7 +8,8 @@ import pytest
 from shoptally import Shop, Store
 from shoptally.evidence.audits import orphan_rows
 from shoptally.model import LINES, ORDERS, STATUSES
-from shoptally.plans import ControlError, layouts, loads, purges, queries, report_runs, updates
+from shoptally.plans import layouts, loads, purges, queries, report_runs, updates
+from shoptally.plans.job import ControlError
 from shoptally.standard import NOW, TODAY, equivalent_sql
 from tests.support.compare import assert_matches_sql, bag, rows_of, tuples_of
 from tests.support.standard_runs import QUERIES
@@ -137,13 +138,13 @@ def test_a_sales_fact_inflated_by_a_repeated_id_is_not_published(spark, export,
         ),
     ],
 )
-def test_a_report_run_replaces_earlier_output_with_its_reports(spark, source, out, run, reports):
+def test_a_report_run_replaces_its_reports_and_nothing_else(spark, source, out, run, reports):
     earlier = Store(spark, out)
-    earlier.replace_all({"stale": spark.range(1), reports[0]: spark.range(1)})
+    earlier.replace_all({"other": spark.range(1), reports[0]: spark.range(1)})
     earlier.publish()
     run(spark, source, out, TODAY)
     store = Store(spark, out)
-    assert "stale" not in store
+    assert store.read("other").count() == 1
     for name in reports:
         written = pq.read_table(*store.folders(name))
         assert_matches_sql(written, equivalent_sql(QUERIES[name]), source)
@@ -156,7 +157,8 @@ def test_a_report_run_replaces_earlier_output_with_its_reports(spark, source, ou
 def test_a_report_that_fails_a_control_is_not_published(spark, out, figures):
     report = report_runs.Report("r", spark.range(3), "a number", "id", "none", counted_by="filas")
     with pytest.raises(ControlError):
-        report_runs.publish_reports(Store(spark, out), [report], spark.sql(f"SELECT {figures}"))
+        control = spark.sql(f"SELECT {figures}")
+        report_runs.publish_reports(Store(spark, out), [report], "controles", control)
     assert Store(spark, out).version == 0
 
 

@@ -93,6 +93,14 @@ def test_common_sql_means_the_same_as_in_another_engine(spark, folders, tmp_path
         assert_matches_sql(result, dated, folders["sample"])
 
 
+def test_a_shorter_script_leaves_no_earlier_result_behind(spark, export, tmp_path):
+    folder, script = export(), tmp_path / "short.sql"
+    for text in ("SELECT 1 AS n; SELECT 2 AS n", "SELECT count(*) AS n FROM ordenes"):
+        script.write_text(text)
+        run_report_script(spark, folder, folder, str(script))
+    assert Store(spark, folder).names() == ["resultado_001", "sentencias"]
+
+
 def test_the_bundled_review_agrees_with_its_own_controls(spark, folders, out):
     log = run_report_script(spark, folders["sample"], out, as_of=TODAY)
     assert log.where("correcta AND filas > 0").count() == 6

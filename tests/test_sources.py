@@ -83,6 +83,13 @@ def test_an_output_folder_can_be_copied_elsewhere(spark, out, tmp_path):
     assert copy.count() == 3 and all("/copy/" in file for file in copy.inputFiles())
 
 
+def test_a_partitioned_table_takes_no_appends(spark, out):
+    store, rows = Store(spark, out), spark.range(2).selectExpr("id", "id AS part")
+    store.replace("a", rows, partition_by=["part"])
+    with pytest.raises(ValueError, match="partitioned"):
+        store.append("a", rows)
+
+
 def test_an_unknown_table_is_an_error(spark, out):
     with pytest.raises(KeyError, match="no table"):
         Store(spark, out).read("a")
