@@ -87,8 +87,7 @@ def append_all_batches(
     is in the ledger is skipped, so a rerun neither loses nor doubles one.
     """
     source, store = open_folders(spark, data_dir, output_dir)
-    _copy_missing(source, store, TABLES)
-    screened = _screen_pending(source, store, TABLES, now)
+    screened = _copy_and_screen(source, store, TABLES, now)
     for generation in GENERATIONS:
         _insert(source, store, [screened[table] for table in generation])
         store.publish()
@@ -103,8 +102,7 @@ def append_table_batches(
     Works like `append_all_batches`, but parents that are still in their load table do not count.
     """
     source, store = open_folders(spark, data_dir, output_dir)
-    _copy_missing(source, store, [table])
-    [added] = _insert(source, store, _screen_pending(source, store, [table], now).values())
+    [added] = _insert(source, store, _copy_and_screen(source, store, [table], now).values())
     store.publish()
     return added.drop("lote_id", "password_hash")
 
@@ -158,15 +156,25 @@ def _copy_missing(source: Shop, store: Store, tables: Sequence[Table]) -> None:
 
 
 def _as_written(source: Shop, store: Store) -> Shop:
-    """The source's tables, each replaced by the store's if it has one."""
-    return Shop(lambda table: store.read(table.name) if table.name in store else source[table])
+    """The source's tables, each replaced by the store's if it has one by now."""
+    written = set(store.names())
+    return Shop(lambda table: store.read(table.name) if table.name in written else source[table])
 
 
-def _screen_pending(
+def _copy_and_screen(
     source: Shop, store: Store, tables: Sequence[Table], now: datetime | None
+) -> dict[Table, ScreenedBatches]:
+    """Screen the pending batches, and meanwhile copy the tables that the store lacks."""
+    screen = partial(_screen_pending, _as_written(source, store), store, tables, now)
+    screened, _ = concurrently(store.spark, [screen, partial(_copy_missing, source, store, tables)])
+    return screened
+
+
+def _screen_pending(
+    shop: Shop, store: Store, tables: Sequence[Table], now: datetime | None
 ) -> dict[Table, ScreenedBatches]:
     """Screen the batches that are not in the ledger yet."""
-    shop, now = _as_written(source, store), now or datetime.now()
+    now = now or datetime.now()
 
     def screen(table: Table) -> ScreenedBatches:
         pending = shop[table.load]

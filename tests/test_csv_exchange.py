@@ -1,5 +1,6 @@
 """CSV files must give back every value, and refuse records that do not fit."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -7,11 +8,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from shoptally import Shop, Store
-from shoptally.model import TABLES
+from shoptally.model import CATEGORIES, TABLES
 from shoptally.plans import exchange
 from shoptally.plans.job import ControlError
+from shoptally.session import local_rows
 from shoptally.sources import csv_files
-from tests.support.compare import bag, rows_of
+from tests.support.compare import bag, rows_of, tuples_of
 
 HEADER = "id,usuario_id,total,status,created_at,updated_at"
 
@@ -29,6 +31,16 @@ def test_every_table_comes_back_equal_in_another_time_zone(
         assert bag(rows_of(shop[table])) == bag(contents("awkward")[table.name])
 
 
+def test_every_character_and_every_short_mix_of_special_ones_survives(spark, out):
+    # Deliberately garbled text, made up for this test.
+    special = ['"', ",", "\\", "%", "N", "0A", "25", " ", "\n", "\r", "\0"]
+    texts = ["".join(mix) for size in range(5) for mix in product(special, repeat=size)]
+    texts += [chr(code) for code in range(0x10100) if not 0xD800 <= code <= 0xDFFF]
+    rows = [(n, text, text if n % 7 else None, None) for n, text in enumerate(texts)]
+    csv_files.write_csv(local_rows(spark, rows, CATEGORIES.schema), CATEGORIES, out)
+    assert sorted(tuples_of(csv_files.read_csv(spark, CATEGORIES, out))) == rows
+
+
 def test_an_export_that_loses_a_value_is_not_published(spark, folders, out, monkeypatch):
     monkeypatch.setitem(csv_files._DIALECT, "nullValue", "NULL")
     with pytest.raises(ControlError, match="productos"):
