@@ -19,10 +19,12 @@ from shoptally.functions.dates import created_between, day_of, days_before
 from shoptally.functions.money import or_zero
 from shoptally.functions.vectors import linear
 from shoptally.reports.measures import lines_of, valid_orders, with_category, with_product
-from shoptally.scratch import checkpoint, counted
+from shoptally.scratch import checkpoint, measured
 from shoptally.sources.shop import Shop
 
 _SEASON_DAYS = 730
+# With fewer days of sales than this for each factor, no season is fitted.
+_DAYS_PER_TERM = 3
 _LEVEL_WEEKS = 13
 # The best week counts for at most this many times the mean of the others.
 _OUTLIER_FACTOR = 4
@@ -82,18 +84,23 @@ class DemandModel:
 
     def _fit_season(self) -> Column:
         """The factor of a `dia`, from a ridge regression on the log of the shop's daily units."""
-        terms = [
-            f"datediff(dia, {self._start}) / 365",
-            *(f"double(weekday(dia) = {weekday})" for weekday in range(7)),
-            *(f"double(month(dia) = {month})" for month in range(1, 13)),
-        ]
-        totals = self._history.groupBy("dia").agg(F.expr("log1p(greatest(sum(unidades), 0)) label"))
-        features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
-        training, days = counted(checkpoint, totals.select(features.alias("features"), "label"))
-        if days < len(terms):
+        totals, seen = measured(
+            checkpoint,
+            self._history.groupBy("dia").agg(F.expr("log1p(greatest(sum(unidades), 0)) AS label")),
+            days="count(*)",
+            span=f"coalesce(datediff({self._start}, min(dia)), 0)",
+        )
+        terms = [f"double(weekday(dia) = {weekday})" for weekday in range(7)]
+        # Within a single year, growth and the months' own factors cannot be told apart.
+        if seen["span"] > 366:
+            terms.append(f"datediff(dia, {self._start}) / 365")
+            terms += [f"double(month(dia) = {month})" for month in range(1, 13)]
+        if seen["days"] < _DAYS_PER_TERM * len(terms):
             return F.lit(1.0)
+        features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
         ridge = LinearRegression(solver="normal", regParam=1e-3, standardization=False)
-        return F.exp(linear(terms, ridge.fit(training).coefficients, 0.0))
+        model = ridge.fit(totals.withColumn("features", features))
+        return F.exp(linear(terms, model.coefficients, 0.0))
 
     def _levels(self, season: Column) -> DataFrame:
         """Each category's mean daily units in recent weeks, or since its first sale if later."""

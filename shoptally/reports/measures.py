@@ -19,7 +19,11 @@ def valid_orders(shop: Shop) -> DataFrame:
 
 
 def lines_of(shop: Shop, orders: DataFrame, *columns: Column | str) -> DataFrame:
-    """The lines of the given orders, each with the `columns` of its order."""
+    """The lines of the given orders, each with the `columns` of its order.
+
+    This is the largest shuffle of most reports. Adaptive execution splits a huge order's lines
+    between tasks, provided that the next step does not group or join by order again.
+    """
     headers = orders.select(F.expr("id AS orden_id"), *columns)
     return shop.lines.join(headers, "orden_id", "inner" if columns else "semi")
 

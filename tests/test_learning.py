@@ -285,6 +285,13 @@ def test_steady_demand_is_forecast_as_it_is(run, export, days_of_history):
     assert column(rows, "pronostico") == pytest.approx(3)
 
 
+def test_one_busy_day_in_a_short_history_is_not_taken_for_growth(run, export):
+    placed = [(1, datetime(2025, 12, 24) - timedelta(days=n)) for n in range(1, 36)]
+    folder = shop_of_one_product(export, placed * 3 + placed[:1] * 500)
+    rows, _ = run(learning.forecast_category_demand, FORECAST_START, folder)
+    assert 3 <= column(rows, "pronostico").mean() <= 6
+
+
 def test_no_category_is_suggested_without_training_products(run, export):
     folder = export(productos=[{"id": 1, "nombre": "Taza", "categoria_id": 4}])
     rows, _ = run(learning.suggest_product_category, TRAINED_UNTIL.date(), folder)
