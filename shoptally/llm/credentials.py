@@ -71,10 +71,10 @@ _BREAK = Detector("break", r"\n(?=[\x20\t\r]*+\n|\[[^\]\n]++\]\r?\n|---)")
 def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     """One row per finding: `doc_id`, `kind`, `role`, `start`, `end`, `scope` and `partner_start`.
 
-    A secret complements an identifier or an endpoint that lies in the same scope, does not overlap
-    it, and is at most `reach` code points away. `partner_start` is where the nearest such part
-    starts; only `STRONG` kinds are reported without one. A weak part inside a strong one is not
-    reported again. The secrets' values are never written anywhere.
+    A secret complements an identifier or an endpoint in the same scope, at most `reach` code points
+    away. The two must not overlap, unless they are a URL and its password. `partner_start` is where
+    the nearest such part starts; only `STRONG` kinds are reported without one. A weak part inside a
+    strong one is not reported again. The result holds places only, and no secret itself.
 
     Null and empty texts have no findings. Rows that share an id, null included, count as one
     document.
@@ -84,7 +84,8 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     others = _binned(parts, reach, margin=0).select(F.struct("*").alias("other"))
     distance = F.expr("greatest(other.start - end, start - other.end)")
     same_bin = F.expr("doc_id <=> other.doc_id AND scope = other.scope AND bin = other.bin")
-    complements = F.expr("(role = 'secret') != (other.role = 'secret')") & (distance >= 0)
+    separate = (distance >= 0) | F.expr("'url_password' IN (kind, other.kind)")
+    complements = F.expr("(role = 'secret') != (other.role = 'secret')") & separate
     nearest = F.min(F.when(complements, F.struct(distance, "other.start")))["start"]
     # Every part meets at least itself, so the inner join loses none.
     return (

@@ -5,14 +5,28 @@ Long texts and lists are reduced to digests here, so that two runs are easy to c
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.llm import credentials, decontamination, lines, mixing, personal_data, quality
+from shoptally.llm import credentials, decontamination, lines, mixing, personal_data, quality, warc
 from shoptally.llm.frames import read_table
+from shoptally.llm.html_extraction import extract_main_text
+from shoptally.llm.near_duplicates import MinHash, group_near_duplicates
 from shoptally.llm.spans import summarize_spans
+from shoptally.llm.substrings import remove_repeated_spans
+from shoptally.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
+CAPTURED_AT = datetime(2026, 1, 21, 12, 0)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and report what reading the archives back finds for each."""
+    folder = scratch_folder(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder, CAPTURED_AT)
+    return warc.index_pages(warc.read_archives(spark, folder))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +36,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, quality.fit_log_ratios(trusted, docs))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.8 over four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return group_near_duplicates(docs, MinHash(shingle_words=4, percent=80))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of benchmark items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -47,6 +67,11 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_spans(docs, personal_data.find_personal_data(docs), personal_data.SEEDS)
 
 
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what its host's template puts around it."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix of 150% of the corpus, in two epochs at most."""
     docs = read_table(spark, data_dir, "documents")
@@ -54,6 +79,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(docs, weights, share=1.5, max_epochs=2)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once every repeated window of 35 words is removed."""
+    docs = read_table(spark, data_dir, "documents")
+    return _with_text_digest(remove_repeated_spans(docs, window=35))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once long lines found in five documents stay in only one."""
     docs = read_table(spark, data_dir, "documents")
