@@ -36,5 +36,7 @@ def standard_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """The DuckDB statement that gives the same rows as a standard query, if it has one."""
-    file = resources.files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
+    if not (package := inspect.getmodule(query).__package__):
+        return None
+    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
