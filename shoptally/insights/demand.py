@@ -1,32 +1,32 @@
 """Forecasting daily demand per category, as the category's level times the shop's season.
 
 A single category has too few sales to show a yearly pattern, so the weekday, month and growth
-factors are fitted on the whole shop's daily totals. A category's level is its recent demand
-against those factors. Its best week is damped if it stands far out, as one wholesale order can
-make it do.
+factors are fitted on the whole shop's daily totals. A category's level is its mean demand against
+those factors. Both use all history, with weights that fade with age, and the factors shrink towards
+1 where history says little. So one model serves a shop of any age.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptally.functions.dates import created_between, day_of, days_before
+from shoptally.functions.dates import created_between, day_of
 from shoptally.functions.money import or_zero
 from shoptally.functions.vectors import linear
 from shoptally.reports.measures import lines_of, valid_orders, with_category, with_product
-from shoptally.scratch import checkpoint, measured
+from shoptally.scratch import checkpoint
 from shoptally.sources.shop import Shop
 
-_SEASON_DAYS = 730
-# With fewer days of sales than this for each factor, no season is fitted.
-_DAYS_PER_TERM = 3
-_LEVEL_WEEKS = 13
-# The best week counts for at most this many times the mean of the others.
+# The ages at which a day counts half for the season, and a week for the level.
+_SEASON_HALF_LIFE_DAYS = 730
+_LEVEL_HALF_LIFE_WEEKS = 6
+# Each factor is pulled towards 1 with the weight of this many days.
+_PRIOR_DAYS = 3
+# A week at this many times the others' mean, as one wholesale order can cause, counts half.
 _OUTLIER_FACTOR = 4
 
 
@@ -36,7 +36,7 @@ class DemandModel:
     def __init__(self, shop: Shop, start: date, days: int = 28) -> None:
         self._shop, self._days = shop, days
         self._start = f"DATE '{start}'"
-        period = created_between(days_before(start, _SEASON_DAYS), start + timedelta(days=days))
+        period = created_between(until=start + timedelta(days=days))
         lines = lines_of(shop, valid_orders(shop).where(period), day_of())
         daily = (
             with_product(lines, shop, "categoria_id")
@@ -83,37 +83,56 @@ class DemandModel:
         )
 
     def _fit_season(self) -> Column:
-        """The factor of a `dia`, from a ridge regression on the log of the shop's daily units."""
-        totals, seen = measured(
-            checkpoint,
-            self._history.groupBy("dia").agg(F.expr("log1p(greatest(sum(unidades), 0)) AS label")),
-            days="count(*)",
-            span=f"coalesce(datediff({self._start}, min(dia)), 0)",
+        """The factor of a `dia`, from a weighted ridge regression on the log of daily units."""
+        age = f"datediff({self._start}, dia)"
+        terms = [
+            # Growth flattens out towards the distant past, so a stray old date has no leverage.
+            f"-asinh({age} / 365)",
+            *(f"double(weekday(dia) = {weekday})" for weekday in range(7)),
+            *(f"double(month(dia) = {month})" for month in range(1, 13)),
+        ]
+        sums = (
+            self._history.groupBy("dia")
+            .agg(F.expr("log1p(greatest(sum(unidades), 0)) AS label"))
+            .selectExpr("dia", f"array(1D, {', '.join(terms)}, label) AS row")
+            .selectExpr("*", "posexplode(row) AS (i, left)")
+            .selectExpr("*", "posexplode(row) AS (j, right)")
+            .groupBy("i", "j")
+            .agg(F.expr(f"sum(pow(0.5, {age} / {_SEASON_HALF_LIFE_DAYS}) * left * right)"))
         )
-        terms = [f"double(weekday(dia) = {weekday})" for weekday in range(7)]
-        # Within a single year, growth and the months' own factors cannot be told apart.
-        if seen["span"] > 366:
-            terms.append(f"datediff(dia, {self._start}) / 365")
-            terms += [f"double(month(dia) = {month})" for month in range(1, 13)]
-        if seen["days"] < _DAYS_PER_TERM * len(terms):
-            return F.lit(1.0)
-        features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
-        ridge = LinearRegression(solver="normal", regParam=1e-3, standardization=False)
-        model = ridge.fit(totals.withColumn("features", features))
-        return F.exp(linear(terms, model.coefficients, 0.0))
+        moments = np.zeros((len(terms) + 2, len(terms) + 2))
+        for i, j, value in sums.collect():
+            moments[i, j] = value
+        penalty = np.diag([0, *[_PRIOR_DAYS] * len(terms)])
+        _, *weights = np.linalg.lstsq(moments[:-1, :-1] + penalty, moments[:-1, -1])[0]
+        return F.exp(linear(terms, weights, 0.0))
 
     def _levels(self, season: Column) -> DataFrame:
-        """Each category's mean daily units in recent weeks, or since its first sale if later."""
-        age = f"datediff({self._start}, dia)"
+        """Each category's weighted mean of daily units, over all weeks since its first sale."""
+        aged = self._history.withColumn("age", F.expr(f"datediff({self._start}, dia)"))
+        sold = aged.groupBy("categoria_id", F.expr("(age - 1) div 7 AS week")).agg(
+            F.sum(F.col("unidades") / season).alias("units")
+        )
         weeks = (
-            self._history.groupBy("categoria_id", F.expr(f"({age} - 1) div 7 AS week"))
-            .agg(F.sum(F.col("unidades") / season).alias("units"), F.expr(f"max({age}) AS age"))
-            .withColumn("units", F.expr(f"if(week < {_LEVEL_WEEKS}, units, 0)"))
+            aged.groupBy("categoria_id")
+            .agg(F.max("age").alias("oldest"))
+            .selectExpr("*", "explode(sequence(0, (oldest - 1) div 7)) AS week")
+            .join(sold, ["categoria_id", "week"], "left")
+            .selectExpr(
+                "categoria_id",
+                "least(7, oldest - 7 * week) AS days",
+                "coalesce(units, 0) / days AS rate",
+                f"days * pow(0.5, week / {_LEVEL_HALF_LIFE_WEEKS}) AS weight",
+            )
         )
-        recent = weeks.groupBy("categoria_id").agg(
-            F.expr("max(units) AS best"),
-            F.expr("sum(units) - max(units) AS others"),
-            F.expr(f"least(max(age), {7 * _LEVEL_WEEKS}) AS days"),
+
+        def of_others(value: str) -> Column:
+            return F.sum(F.expr(value)).over(Window.partitionBy("categoria_id")) - F.expr(value)
+
+        usual = F.greatest(F.try_divide(of_others("weight * rate"), of_others("weight")), F.lit(0))
+        surprise = F.col("rate") / (_OUTLIER_FACTOR * usual + 1)
+        return (
+            weeks.withColumn("trust", F.col("weight") / (1 + surprise**2))
+            .groupBy("categoria_id")
+            .agg(F.expr("sum(trust * rate) / sum(trust) AS level"))
         )
-        ceiling = f"if(days > 7, {_OUTLIER_FACTOR} * 7 * others / (days - 7), best)"
-        return recent.selectExpr("categoria_id", f"(others + least(best, {ceiling})) / days level")

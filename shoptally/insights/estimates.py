@@ -50,27 +50,32 @@ def approx_order_percentiles(shop: Shop, accuracy: int = 5000) -> DataFrame:
     )
 
 
-def approx_top_products(shop: Shop, n: int = 5, tracked: int = 10_000) -> DataFrame:
-    """The `n` products on the most lines, from one pass that keeps only `tracked` counters.
+def approx_top_products(shop: Shop, n: int = 5, tracked: int = 4000) -> DataFrame:
+    """The `n` products on the most lines, without keeping a count for every product.
 
-    An estimate is off by at most `3.5 / tracked` of all lines. The sketch names no product whose
-    count is lost in that error; if it names too few, any others fill the list, as they all tie.
+    Products are dealt to a few sketches of `tracked` counters. Each proposes its `n` most frequent
+    ones, and its lowest id in case none stands out. Just these are then counted, exactly.
+    A product that is missed has at most `3.5 / tracked` of all lines more than one that is listed.
     """
-    summary, seen = measured(
+    proposed = f"array_append(approx_top_k(producto_id, {n}, {tracked}).item, min(producto_id))"
+    sketches, seen = measured(
         checkpoint,
-        shop.lines.selectExpr(
-            f"approx_top_k(producto_id, {n}, {tracked}) AS top", "count(*) AS lineas_totales"
+        shop.lines.groupBy(F.expr(f"pmod(xxhash64(producto_id), {4 * n})")).agg(
+            F.expr(f"{proposed} AS proposed"), F.count("*").alias("lines")
         ),
-        named="max(size(top))",
+        lines="coalesce(sum(lines), 0)",
     )
-    if seen["named"] < n:
-        others = shop.lines.selectExpr("producto_id AS item").distinct().orderBy("item").limit(n)
-        fillers = "transform(array_except(others, top.item), item -> struct(item, 1L AS count))"
-        summary = summary.withColumn("others", others.agg(F.collect_list("item")).scalar())
-        summary = summary.withColumn("top", F.expr(f"slice(concat(top, {fillers}), 1, {n})"))
-    return summary.selectExpr("posexplode(top) AS (place, entry)", "lineas_totales").selectExpr(
-        "place + 1 AS posicion",
-        "entry.item AS producto_id",
-        "entry.count AS lineas_estimadas",
-        "lineas_totales",
+    candidates = sketches.selectExpr("explode(proposed) AS producto_id")
+    return (
+        shop.lines.join(F.broadcast(candidates), "producto_id", "semi")
+        .groupBy("producto_id")
+        .count()
+        .selectExpr("sort_array(collect_list(struct(-count, producto_id, count))) AS ranked")
+        .selectExpr(f"posexplode(slice(ranked, 1, {n})) AS (place, entry)")
+        .selectExpr(
+            "place + 1 AS posicion",
+            "entry.producto_id",
+            "entry.count AS lineas_estimadas",
+            f"{seen['lines']}L AS lineas_totales",
+        )
     )

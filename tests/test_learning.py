@@ -292,6 +292,20 @@ def test_one_busy_day_in_a_short_history_is_not_taken_for_growth(run, export):
     assert 3 <= column(rows, "pronostico").mean() <= 6
 
 
+def test_orders_from_three_years_ago_still_move_the_forecast(run, export):
+    placed = [(1, datetime(2025, 12, 24) - timedelta(days=n)) for n in range(1, 60)]
+    old_january = [(1, datetime(2023, 1, 10))] * 40
+
+    def january_over_december(orders):
+        folder = shop_of_one_product(export, orders)
+        rows, _ = run(learning.forecast_category_demand, FORECAST_START, folder)
+        by_day = {row["dia"]: row["pronostico"] for row in rows}
+        return by_day[FORECAST_START + timedelta(days=14)] / by_day[FORECAST_START]
+
+    assert january_over_december(placed) == pytest.approx(1)
+    assert january_over_december(placed + old_january) > 1.2
+
+
 def test_no_category_is_suggested_without_training_products(run, export):
     folder = export(productos=[{"id": 1, "nombre": "Taza", "categoria_id": 4}])
     rows, _ = run(learning.suggest_product_category, TRAINED_UNTIL.date(), folder)
