@@ -49,10 +49,31 @@ def product_families(
 
     Two products are closely linked if they share at least `min_shared` baskets, and these are at
     least the share `min_overlap` of the baskets with either. A family takes its lowest product id.
+
+    Products that are in exactly the same baskets are linked and have the same links to others, so
+    only one of them is paired up.
     """
-    pairs = _pairs_with_popularity(_basket_members(shop), min_shared)
-    close = pairs.where(F.col("shared") >= F.expr("with_a + with_b - shared") * min_overlap)
-    families = connected_components(close).withColumnRenamed("node", "id")
+    members = _basket_members(shop)
+    # Together with their number, 128 bits of hash stand for the set of a product's baskets.
+    same_baskets = ["n", "high", "low"]
+    sets = members.groupBy("item").agg(
+        F.count("*").alias("n"),
+        F.expr("bit_xor(xxhash64(basket)) AS high"),
+        F.expr("bit_xor(xxhash64(1, basket)) AS low"),
+    )
+    sets = sets.where(f"n >= {min_shared} AND {min_overlap} <= 1")
+    leaders = sets.groupBy(*same_baskets).agg(F.min("item").alias("leader"))
+    twins = materialize(lookup(sets, leaders, same_baskets).select("item", "n", "leader"))
+
+    # An item carries its basket count, so pairs of too unequal ones go before they are shuffled.
+    leading = members.join(twins.where("item = leader"), "item")
+    sized = materialize(leading.selectExpr("basket", "struct(n, item AS id) AS item"))
+    close = frequent_pairs(sized, min_shared).where(
+        f"a.n >= b.n * {min_overlap} AND shared >= (a.n + b.n - shared) * {min_overlap}"
+    )
+    links = close.selectExpr("a.id AS a", "b.id AS b")
+    alike = twins.where("item != leader").select("leader", "item")
+    families = connected_components(links.union(alike)).withColumnRenamed("node", "id")
     return shop.products.join(families, "id", "left").selectExpr(
         "id AS producto_id", "coalesce(component, id) AS familia_id", "coalesce(size, 1) AS tamano"
     )

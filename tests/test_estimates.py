@@ -8,9 +8,9 @@ import pytest
 
 from shoptally import Shop
 from shoptally.evidence.reconciliation import sample_orders_for_audit
-from shoptally.insights import estimates
-from shoptally.model import LINES, ORDERS
-from tests.support.compare import bag, rows_of
+from shoptally.insights import baskets, estimates
+from shoptally.model import LINES, ORDERS, PRODUCTS
+from tests.support.compare import bag, rows_of, tuples_of
 from tests.support.graphs import exact_page_rank
 from tests.support.sales import dated_sales, grouped, month_of
 
@@ -83,6 +83,21 @@ def test_top_products_when_too_few_stand_out(spark, shop_with, hot_lines):
     assert_top_products(found, Counter(max(n, hot_lines) for n in range(200_000)))
 
 
+def test_top_products_that_all_tie_get_their_true_counts(spark, shop_with):
+    lines = spark.range(0, 600_000, 1, 4).selectExpr("id % 20000 AS producto_id")
+    found = estimates.approx_top_products(shop_with().replacing({LINES: lines}), tracked=100)
+    assert tuples_of(found, "posicion", "lineas_estimadas") == [(n, 30) for n in range(1, 6)]
+
+
+def test_three_equal_huge_orders_are_one_family_without_their_pairs(spark, shop_with):
+    """Listing the pairs would take over a billion rows."""
+    lines = spark.range(150_000).selectExpr("id % 3 AS orden_id", "id div 3 AS producto_id")
+    shop = shop_with(ordenes=[{"id": n, "status": "pagado"} for n in range(3)])
+    large = shop.replacing({LINES: lines, PRODUCTS: spark.range(50_000)})
+    families = baskets.product_families(large)
+    assert tuples_of(families.drop("producto_id").distinct()) == [(0, 50_000)]
+
+
 @pytest.mark.parametrize("query", ["sample_orders_for_audit"])
 def test_audit_sample(standard, contents, query, data_set):
     data = contents(data_set)
