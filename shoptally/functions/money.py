@@ -11,9 +11,11 @@ from shoptally.model import AMOUNT
 def mean_to_cents(total: str, count: str, result_type: str = AMOUNT) -> Column:
     """`total / count` rounded once to cents, half away from zero; null for a count of 0.
 
-    `round(avg(x), 2)` is not the same: `avg` has already rounded to six places.
+    `avg` and decimal division have both rounded before `round` sees their result. Integer division
+    only cuts digits off, which leaves the deciding one as it is.
     """
-    return F.round(F.try_divide(total, count), 2).cast(result_type)
+    mills = F.expr(f"({total}) * 1000 DIV nullif({count}, 0)")
+    return F.round(mills * F.expr("0.001"), 2).cast(result_type)
 
 
 def ratio(part: str, whole: str) -> Column:
