@@ -15,12 +15,13 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.evidence import audits, controls, reconciliation
+from shoptally.evidence import anomalies, audits, controls, reconciliation
 from shoptally.insights import baskets, estimates
 from shoptally.loading import checks
 from shoptally.model import TABLES, Table
 from shoptally.plans import (
     exchange,
+    inserts,
     layouts,
     learning,
     loads,
@@ -28,11 +29,13 @@ from shoptally.plans import (
     report_runs,
     scripts,
     updates,
+    upkeep,
 )
 from shoptally.plans.job import ControlError
 from shoptally.reports import categories, cohorts, customers, orders, products
 from shoptally.session import build_session
-from shoptally.sources.shop import SchemaError, Shop
+from shoptally.sources.footers import SchemaError
+from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
 from shoptally.streaming import alerts, ingest, sales
 from shoptally.streaming.job import StreamJob
@@ -46,11 +49,23 @@ _REPORT_MODULES = (
     controls,
     reconciliation,
     audits,
+    anomalies,
     checks,
     estimates,
     baskets,
 )
-_JOB_MODULES = (loads, purges, updates, layouts, exchange, report_runs, scripts, learning)
+_JOB_MODULES = (
+    loads,
+    inserts,
+    purges,
+    updates,
+    upkeep,
+    layouts,
+    exchange,
+    report_runs,
+    scripts,
+    learning,
+)
 _STREAMS = {
     "stream_ingest_orders": ingest.IngestOrders,
     "stream_daily_sales": sales.DailySales,
@@ -59,6 +74,8 @@ _STREAMS = {
     "stream_order_mismatches": alerts.OrderMismatches,
     "stream_unpaid_orders": alerts.UnpaidOrders,
 }
+# Faults of the input, for which a message says more than a traceback.
+_REFUSALS = (AnalysisException, ControlError, FileNotFoundError, inserts.RejectedBatch, SchemaError)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -67,7 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run, shown = options.pop("run"), options.pop("show")
     try:
         run(SparkSession.getActiveSession() or build_session(), **options).show(shown, truncate=60)
-    except (AnalysisException, ControlError, SchemaError) as error:
+    except _REFUSALS as error:
         print(f"shoptally: {error}", file=sys.stderr)
         return 1
     return 0

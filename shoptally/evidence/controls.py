@@ -1,6 +1,7 @@
 """Control queries for the main reports.
 
-A control goes back to the base tables. It never reads a stored report, which would prove nothing.
+A control takes its own figure from the base tables. Where it shows a report's figure too, that is
+only to stand beside it.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.evidence import recounts
 from shoptally.functions.dates import created_between, days_before
 from shoptally.functions.money import or_zero
 from shoptally.model import LINES
 from shoptally.operators.inspection import drill_down, row_count
 from shoptally.reports import categories, customers, products
-from shoptally.reports.measures import lines_in_status, valid_lines, valid_orders
+from shoptally.reports.measures import valid_lines, valid_orders
 from shoptally.sources.shop import Shop
 
 # The texts of the `validacion` column.
@@ -28,7 +30,7 @@ INACTIVE_REFUTED = "ERROR: Tiene órdenes"
 
 def verify_top_products_count(shop: Shop, n: int = 5) -> DataFrame:
     """The number of rows that the top-products report must have."""
-    return row_count(products.top_products_by_revenue(shop, n))
+    return row_count(recounts.best(recounts.product_revenue(shop), n))
 
 
 def drill_down_top_products(shop: Shop, n: int = 5) -> DataFrame:
@@ -48,16 +50,16 @@ def drill_down_top_products(shop: Shop, n: int = 5) -> DataFrame:
 
 def verify_top_product_total(shop: Shop) -> DataFrame:
     """The best product's reported revenue beside a fresh sum of its lines."""
-    lines = drill_down_top_products(shop, n=1)
-    fresh = F.sum("subtotal").alias("recompute_total")
-    return lines.groupBy("producto_id", "total_ventas").agg(fresh)
+    best = products.top_products_by_revenue(shop, 1).drop("producto_nombre")
+    fresh = recounts.product_revenue(shop).toDF("producto_id", "recompute_total")
+    return best.join(fresh, "producto_id", "left")
 
 
 def verify_top_categories_count(
     shop: Shop, n: int = 7, statuses: Sequence[str] | None = None
 ) -> DataFrame:
     """The number of top categories over all lines, or over those of orders in `statuses`."""
-    return row_count(categories.top_categories_by_revenue(shop, n, statuses))
+    return row_count(recounts.best(recounts.category_revenue(shop, statuses), n))
 
 
 def verify_top_category_total(shop: Shop, statuses: Sequence[str] | None = None) -> DataFrame:
@@ -66,18 +68,13 @@ def verify_top_category_total(shop: Shop, statuses: Sequence[str] | None = None)
     All lines count unless `statuses` is given; pass the paid ones to check the report's own figure.
     """
     best = categories.top_categories_by_revenue(shop, 1, statuses).drop("categoria_nombre")
-    catalog = shop.products.selectExpr("id AS producto_id", "categoria_id")
-    its_lines = shop.lines.join(drill_down(best, catalog, ["categoria_id"]), "producto_id")
-    return (
-        lines_in_status(shop.replacing({LINES: its_lines}), statuses)
-        .groupBy("categoria_id", "total_ventas")
-        .agg(F.sum("subtotal").alias("recompute_total"))
-    )
+    fresh = recounts.category_revenue(shop, statuses).toDF("categoria_id", "recompute_total")
+    return best.join(fresh, "categoria_id", "left")
 
 
 def verify_frequent_count(shop: Shop, min_orders: int = 3) -> DataFrame:
     """The number of rows that the frequent-customers report must have."""
-    return row_count(customers.frequent_customers(shop, min_orders))
+    return row_count(recounts.customer_activity(shop).where(recounts.is_frequent(min_orders)))
 
 
 def verify_frequent_orders(shop: Shop, min_orders: int = 3) -> DataFrame:
@@ -92,7 +89,8 @@ def verify_frequent_orders(shop: Shop, min_orders: int = 3) -> DataFrame:
 
 def verify_big_spenders_count(shop: Shop, min_spend: Decimal = Decimal(500)) -> DataFrame:
     """The number of rows that the big-spenders report must have."""
-    return row_count(customers.big_spenders(shop, min_spend), "cantidad_big_spenders")
+    spenders = recounts.customer_activity(shop).where(recounts.is_big_spender(min_spend))
+    return row_count(spenders, "cantidad_big_spenders")
 
 
 def verify_customer_spend(shop: Shop, customer_id: int | None = None) -> DataFrame:
@@ -106,7 +104,7 @@ def verify_customer_spend(shop: Shop, customer_id: int | None = None) -> DataFra
 
 def verify_inactive_count(shop: Shop, as_of: date | None = None, days: int = 90) -> DataFrame:
     """The number of rows that the inactive-customers report must have."""
-    return row_count(customers.inactive_customers(shop, as_of, days))
+    return row_count(recounts.customer_activity(shop, as_of, days).where(recounts.IS_INACTIVE))
 
 
 def verify_inactive_history(shop: Shop, as_of: date | None = None, days: int = 90) -> DataFrame:

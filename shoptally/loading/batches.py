@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.loading.prepare import assign_ids, prepare
-from shoptally.loading.rules import Kind, broken_rules, clashing_rows, row_rules
+from shoptally.loading.rules import Kind, broken_rules, clashing_rows, dangling_rows, row_rules
 from shoptally.model import Table
 from shoptally.operators.claims import losing_claims
-from shoptally.operators.joins import lookup, parents_of, union_all
+from shoptally.operators.joins import lookup, union_all
 from shoptally.scratch import checkpoint, materialize, measured
 from shoptally.sources.shop import Shop, conform
 
@@ -48,7 +48,7 @@ class ScreenedBatches:
         self, table: Table, batches: DataFrame, stored: DataFrame, now: datetime | None = None
     ) -> None:
         self.table, self._stored = table, stored
-        self._rows = prepare(batches, table, now)
+        self._rows = materialize(prepare(batches, table, now))
         # A finding is a breach if its `key` is null, and otherwise a claim on a contested key.
         findings = [
             broken_rules(self._rows, row_rules(table)),
@@ -65,8 +65,8 @@ class ScreenedBatches:
         """
         rejected = self._rejected(parents)
         sound = lookup(self._rows, rejected, ["lote_id"], "anti")
-        typed = conform(sound, self.table, "fila_id", "lote_id")
-        accepted = checkpoint(assign_ids(typed, ["lote_id", "fila_id"], self._stored))
+        typed = checkpoint(conform(sound, self.table, "fila_id", "lote_id"))
+        accepted = assign_ids(typed, ["lote_id", "fila_id"], self._stored)
         return Admission(accepted, self._ledger(accepted, rejected))
 
     def _key_findings(self, key: tuple[str, ...], kind: Kind) -> DataFrame:
@@ -87,15 +87,10 @@ class ScreenedBatches:
             )
         )
 
-    def _dangling(self, column: str, parents: DataFrame) -> DataFrame:
-        pointing = self._rows.where(f"{column} IS NOT NULL")
-        return lookup(pointing, parents_of(pointing, column, parents), [column], "anti").selectExpr(
-            "fila_id", "lote_id", f"'{Kind.FOREIGN_KEY}' AS regla", f"'{column}' AS columna"
-        )
-
     def _rejected(self, parents: Shop) -> DataFrame:
         """One row per rejected batch, with one of its breaches."""
-        dangling = (self._dangling(k.name, parents[k.parent]) for k in self.table.foreign_keys)
+        keys = self.table.foreign_keys
+        dangling = (dangling_rows(self._rows, key.name, parents[key.parent]) for key in keys)
         unsound = materialize(
             union_all([self._findings.where("key IS NULL"), *dangling])
             .groupBy("lote_id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoptally.model import ORDERS
 from shoptally.operators.ordered import value_runs
 from shoptally.operators.ranking import first_per_group
+from shoptally.scratch import cached, checkpoint
 from shoptally.sources.incremental import Records
 from shoptally.sources.store import Store
 
@@ -32,8 +33,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def merge_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """The orders after the changes. Unknown orders are inserted; nothing is validated."""
     paired = _paired(latest_changes(changes), _as_versions(orders), "full")
-    winners = paired.selectExpr(f"if({_CHANGE_WINS}, change, held) AS winner")
-    return winners.select("winner.*").drop("cambio_id")
+    return _winners(paired).drop("cambio_id")
 
 
 def status_history(changes: DataFrame) -> DataFrame:
@@ -64,11 +64,16 @@ class OrderStates:
         The result has the versions that now hold with `signo` 1, and those they replace with -1.
         Changes that were seen before, or are out of date, do not appear.
         """
-        held = self._versions.rows_for(changes.selectExpr("orden_id AS id"))
-        paired = _paired(latest_changes(changes), held, "left")
-        entering = self._versions.upsert(paired.where(_CHANGE_WINS).select("change.*"))
-        leaving = held.join(entering, "id", "semi")
-        return entering.selectExpr("*", "1 AS signo").union(leaving.selectExpr("*", "-1"))
+        touched = self._versions.touch(latest_changes(changes))
+        with cached(_paired(touched.update, touched.held, "full")) as paired:
+            self._versions.rewrite(touched, _winners(paired))
+            signed = "stack(2, change, 1, held, -1) AS (version, signo)"
+            moves = paired.where(_CHANGE_WINS).selectExpr(signed).where("version IS NOT NULL")
+            return checkpoint(moves.select("version.*", "signo"))
+
+
+def _winners(paired: DataFrame) -> DataFrame:
+    return paired.selectExpr(f"if({_CHANGE_WINS}, change, held) AS winner").select("winner.*")
 
 
 def _as_versions(orders: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shoptally.model import Table
-from shoptally.operators.joins import union_all, without_parent
-from shoptally.scratch import materialize
+from shoptally.operators.joins import union_all
+from shoptally.scratch import counted, materialize
 from shoptally.sources.shop import Shop
 
 
@@ -22,23 +22,23 @@ class Separation(NamedTuple):
 def separate_orphans(shop: Shop, table: Table) -> Separation:
     """Split a table that has foreign keys by whether all its parents are in `shop`.
 
-    The missing ids are found from the key columns alone. They are normally few, in which case
-    the full rows are never shuffled.
+    The missing ids are found in one scan of the key columns. They are normally few, in which case
+    the full rows are never shuffled; if there are none, the orphans need no scan at all.
     """
     keys = [key.name for key in table.foreign_keys]
     rows = shop[table]
-    missing = materialize(
-        union_all(
-            without_parent(rows.select(key.name).distinct(), key.name, shop[key.parent])
-            for key in table.foreign_keys
-        )
+    pairs = ", ".join(f"'{key}', {key}" for key in keys)
+    wanted = rows.selectExpr(f"stack({len(keys)}, {pairs}) AS (key, id)").dropna().distinct()
+    present = union_all(
+        shop[key.parent].selectExpr(f"'{key.name}' AS key", "id") for key in table.foreign_keys
     )
+    missing, n_missing = counted(materialize, wanted.join(present, ["key", "id"], "anti"))
     for key in keys:
-        faults = missing.where(f"{key} IS NOT NULL").selectExpr(key, f"'{key}' AS fault_{key}")
+        faults = missing.where(f"key = '{key}'").selectExpr(f"id AS {key}", f"key AS fault_{key}")
         rows = rows.join(faults, key, "left")
     at_fault = f"concat_ws(', ', {', '.join(f'fault_{key}' for key in keys)}) AS referencia"
     judged = rows.selectExpr(*table.columns, at_fault)
     return Separation(
         kept=judged.where("referencia = ''").drop("referencia"),
-        orphans=judged.where("referencia != ''"),
+        orphans=judged.where("referencia != ''") if n_missing else judged.limit(0),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.model import AMOUNT, PRICE, TIME, Field, Table
-from shoptally.operators.ordered import running_totals
+from shoptally.operators.ordered import row_numbers
 from shoptally.scratch import checkpoint
 from shoptally.sources.shop import conform
 
@@ -25,15 +25,16 @@ def omits(column: str) -> str:
 def as_batch(rows: DataFrame, table: Table, batch_id: int) -> DataFrame:
     """Rows that supply some of a table's columns, as one batch in the form of its load table.
 
-    The rows are numbered once, in their present order, which decides the order of assigned ids.
+    Rows without a `fila_id` are numbered once, in their present order.
     """
-    unknown = sorted(set(rows.columns) - set(table.columns))
+    unknown = sorted(set(rows.columns) - {"fila_id", *table.columns})
     if unknown:
         raise ValueError(f"{table.name} has no column {', '.join(unknown)}")
     omitted = [column for column in table.columns if column not in rows.columns]
+    if "fila_id" not in rows.columns:
+        rows = rows.withColumn("fila_id", F.monotonically_increasing_id())
     batch = rows.selectExpr(
         "*",
-        "monotonically_increasing_id() AS fila_id",
         f"{batch_id} AS lote_id",
         f"array({', '.join(map(repr, omitted))}) AS omitidas",
         *(f"NULL AS {column}" for column in omitted),
@@ -82,10 +83,10 @@ def assign_ids(rows: DataFrame, order: Sequence[str], stored: DataFrame) -> Data
 
     Numbering starts after the largest id among `stored` and `rows`, or at 1 if there is none.
     """
-    numbered = running_totals(rows, order, _number=F.expr("int(id IS NULL)")).rows
-    highest = stored.select("id").union(numbered.select("id")).selectExpr("coalesce(max(id), 0)")
-    new_id = F.coalesce("id", highest.scalar() + F.col("_number"))
-    return numbered.withColumn("id", new_id).drop("_number")
+    ids = stored.select("id").union(rows.select("id"))
+    highest = ids.selectExpr("coalesce(max(id), 0)").first()[0]
+    numbered = row_numbers(rows.where("id IS NULL"), order, "id", after=highest)
+    return rows.where("id IS NOT NULL").unionByName(numbered)
 
 
 def _replace(rows: DataFrame, values: dict[str, str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptally.loading.prepare import omits
 from shoptally.model import ID, Field, Table
-from shoptally.operators.joins import lookup, union_all
+from shoptally.operators.joins import lookup, parents_of, union_all
 
 
 class Kind(StrEnum):
@@ -97,6 +97,14 @@ def clashing_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     return lookup(_with_whole_key(incoming, key), clashing_keys(incoming, stored, key), key)
 
 
+def dangling_rows(incoming: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """`fila_id`, `lote_id`, `regla` and `columna` of the rows whose `column` names no parent."""
+    pointing = _with_whole_key(incoming, [column])
+    return lookup(pointing, parents_of(pointing, column, parents), [column], "anti").selectExpr(
+        "fila_id", "lote_id", f"'{Kind.FOREIGN_KEY}' AS regla", f"'{column}' AS columna"
+    )
+
+
 def _with_whole_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
 

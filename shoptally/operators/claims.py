@@ -7,44 +7,62 @@ batches at once, in a few passes.
 
 from __future__ import annotations
 
-from itertools import chain, cycle
+from collections.abc import Iterator
+from itertools import count, groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.operators.components import connected_components
 from shoptally.operators.joins import lookup, union_all
+from shoptally.operators.ranking import top_per_group
 from shoptally.scratch import materialize, measured
 
 CHAIN_STEP = 250_000
+_PARALLEL_PASSES = 3
 
 
 def losing_claims(claims: DataFrame, chain_step: int = CHAIN_STEP) -> DataFrame:
     """From claims with a distinct `(batch, key)`, one per losing batch: one that it lost.
 
     A parallel pass shortens a chain of overlapping batches by only two links. If three of them
-    leave work, they alternate with passes that follow the earliest `chain_step` open claims in
-    order, until no claim is open.
+    leave work, the open batches are sorted into chains that share no key. Parallel passes then
+    alternate with ones that follow the earliest `chain_step` claims of every chain in order, until
+    no claim is open.
     """
-    passes = chain(
-        [_settle_unblocked] * 3,
-        cycle([lambda rest: _settle_earliest(rest, chain_step), _settle_unblocked]),
-    )
     losses = []
-    while True:
-        state, seen = measured(materialize, next(passes)(claims), open="count_if(lost IS NULL)")
-        losses.append(state.where("key = lost").drop("lost"))
+    for number in count(-_PARALLEL_PASSES):
+        if number == 0:
+            claims = materialize(_with_chains(claims))
+        in_order = number >= 0 and number % 2 == 0
+        settled = _settle_earliest(claims, chain_step) if in_order else _settle_unblocked(claims)
+        state, seen = measured(materialize, settled, open="count_if(lost IS NULL)")
+        losses.append(state.where("key = lost").drop("lost", "chain"))
         if not seen["open"]:
             return union_all(losses)
         claims = state.where("lost IS NULL").drop("lost")
 
 
+def _behind_leaders(claims: DataFrame) -> DataFrame:
+    """The claims that are not first in line for their key, with the `leader` that is."""
+    leaders = claims.groupBy("key").agg(F.min("batch").alias("leader"))
+    return lookup(claims, leaders, ["key"]).where("batch > leader")
+
+
+def _with_chains(claims: DataFrame) -> DataFrame:
+    links = _behind_leaders(claims).selectExpr("leader AS a", "batch AS b").distinct()
+    chains = connected_components(links).selectExpr("node AS batch", "component")
+    labelled = claims.join(chains, "batch", "left")
+    return labelled.withColumn("chain", F.coalesce("component", "batch")).drop("component")
+
+
 def _settle_unblocked(claims: DataFrame) -> DataFrame:
     """A batch that is first in line for all of its keys wins, and those behind it lose.
 
     Returns the claims of all other batches, with the key `lost` for those that have lost.
     """
-    leaders = claims.groupBy("key").agg(F.min("batch").alias("leader"))
-    behind = lookup(claims, leaders, ["key"]).where("batch > leader")
+    behind = _behind_leaders(claims)
     blocked = behind.select("batch").distinct()
     behind_winner = lookup(behind, blocked.selectExpr("batch AS leader"), ["leader"], "anti")
     losers = behind_winner.groupBy("batch").agg(F.min("key").alias("lost"))
@@ -52,27 +70,28 @@ def _settle_unblocked(claims: DataFrame) -> DataFrame:
 
 
 def _settle_earliest(claims: DataFrame, limit: int) -> DataFrame:
-    """Find the losers among the earliest `limit` claims by following them in order.
+    """Find the losers among each chain's earliest `limit` claims by following them in order.
 
-    The last batch may be seen only in part. That is safe, because only losses are recorded.
+    Chains are spread over all tasks. The last batch of one may be seen only in part. That is safe,
+    because only losses are recorded.
     """
 
-    def follow(frames):
-        import pandas as pd
-
-        keys_of = {}
-        for frame in frames:
-            for batch, key in zip(frame["batch"], frame["key"]):
-                keys_of.setdefault(batch, set()).add(key)
-        taken, lost = set(), []
-        for batch, keys in sorted(keys_of.items()):
-            if clash := keys & taken:
-                lost.append((batch, min(clash)))
-            else:
-                taken |= keys
-        if lost:
-            yield pd.DataFrame(lost, columns=["batch", "lost"])
-
-    earliest = claims.select("batch", "key").orderBy("batch").limit(limit).coalesce(1)
-    losers = earliest.mapInPandas(follow, claims.selectExpr("batch", "key AS lost").schema)
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, chain in groupby(rows, key=lambda row: row["chain"]):
+            taken, lost = set(), []
+            for batch, own in groupby(chain, key=lambda row: row["batch"]):
+                keys = {row["key"] for row in own}
+                if clash := keys & taken:
+                    lost.append({"batch": batch, "lost": min(clash)})
+                else:
+                    taken |= keys
+            if lost:
+                yield pa.RecordBatch.from_pylist(lost)
+
+    in_line = ["batch", "key"]
+    earliest = top_per_group(claims.select("chain", *in_line), ["chain"], in_line, limit)
+    losers = earliest.sortWithinPartitions("chain", "batch").mapInArrow(
+        follow, claims.selectExpr("batch", "key AS lost").schema
+    )
     return claims.join(losers, "batch", "left")

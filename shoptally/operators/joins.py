@@ -43,9 +43,3 @@ def parents_of(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def side_by_side(*frames: DataFrame) -> DataFrame:
-    """One row with the columns of frames that have at most one row each; null for an empty one."""
-    stacked = union_all(frames)
-    return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))

@@ -51,6 +51,21 @@ def running_totals(
     return RunningTotals(sliced.withColumns(totals).drop(_SLICE), grand)
 
 
+def row_numbers(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Number the rows in the column `name` without gaps, along a total `order`, in one shuffle."""
+    sliced = checkpoint(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    extents = sorted(sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect())
+    shifts = [0] * (1 + max((extent[_SLICE] for extent in extents), default=0))
+    for number, first, size in extents:
+        shifts[number], after = after + 1 - first, after + size
+    shift = F.expr(f"CAST(array({', '.join(map(str, shifts))}) AS array<long>)[{_SLICE}]")
+    return sliced.withColumn(name, F.col(name) + shift).drop(_SLICE)
+
+
 def value_runs(rows: DataFrame, key: str, value: str, time: str, tie: str) -> DataFrame:
     """Collapse each key's consecutive rows with an equal `value` into one row per run.
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
+from shoptally.model import Table
 from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
 
@@ -20,3 +23,14 @@ def open_folders(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[S
     """
     store = Store(spark, output_dir)
     return Shop.read(spark, data_dir), store
+
+
+def copy_missing(source: Shop, store: Store, tables: Sequence[Table]) -> None:
+    """Write those of the source's `tables` that the store does not have yet."""
+    store.replace_all({table.name: source[table] for table in tables if table.name not in store})
+
+
+def as_written(source: Shop, store: Store) -> Shop:
+    """The source's tables, each replaced by the store's if it has one by now."""
+    written = set(store.names())
+    return Shop(lambda table: store.read(table.name) if table.name in written else source[table])

@@ -13,10 +13,9 @@ from shoptally.functions.money import or_zero
 from shoptally.loading import checks
 from shoptally.loading.batches import ScreenedBatches
 from shoptally.loading.orphans import separate_orphans
-from shoptally.loading.prepare import as_batch
 from shoptally.model import AMOUNT_SUM, GENERATIONS, LINES, ORDERS, PRODUCTS, TABLES, Table
 from shoptally.operators.joins import lookup, union_all
-from shoptally.plans.job import open_folders
+from shoptally.plans.job import as_written, copy_missing, open_folders
 from shoptally.session import concurrently
 from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
@@ -27,10 +26,6 @@ VIOLATIONS = "violaciones"
 _CONTROL_AMOUNTS = {PRODUCTS: "precio", ORDERS: "total", LINES: "subtotal"}
 
 
-class RejectedBatch(ValueError):
-    """Rows given to `append_rows` break a rule, so none of them was written."""
-
-
 def constraint_scorecard(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Run every rule over all incoming batches without loading any, and count the failures.
 
@@ -107,32 +102,14 @@ def append_table_batches(
     return added.drop("lote_id", "password_hash")
 
 
-def append_rows(
-    spark: SparkSession, data_dir: str, table: Table, rows: DataFrame, now: datetime | None = None
-) -> DataFrame:
-    """Insert `rows`, which supply some of the table's columns, into the data set in `data_dir`.
-
-    Returns them as stored. If any row breaks a rule, raises `RejectedBatch` and writes nothing.
-    """
-    shop, store = open_folders(spark, data_dir, data_dir)
-    batch = as_batch(rows, table, batch_id=0)
-    admission = ScreenedBatches(table, batch, shop[table], now).admit(shop)
-    breach = admission.ledger.where("NOT aceptado").first()
-    if breach:
-        raise RejectedBatch(f"{table.name} ({breach.columna}) breaks the rule {breach.regla}")
-    _copy_missing(shop, store, [table])
-    added = store.append(table.name, admission.rows.select(*table.columns))
-    store.publish()
-    return added
-
-
 def reload_from_export(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Replace the five tables by an export, setting aside the rows whose parents are not kept.
 
     Those rows go to `cuarentena_<table>` with the columns at fault. Returns control totals taken
-    from the written files: rows kept, rows set aside and the kept rows' amount.
+    from the written files: rows kept, rows set aside and the kept rows' amount. In a folder that
+    holds both an export and published tables, the export is what gets loaded.
     """
-    shop, store = open_folders(spark, data_dir, output_dir)
+    store, shop = Store(spark, output_dir), Shop.read_export(spark, data_dir)
     _start_over(store)
     for generation in GENERATIONS:
         kept = concurrently(spark, (partial(_reload, shop, store, table) for table in generation))
@@ -151,22 +128,12 @@ def _start_over(store: Store) -> None:
     store.forget(LEDGER, *(table.name for table in TABLES), *map(quarantine_of, TABLES))
 
 
-def _copy_missing(source: Shop, store: Store, tables: Sequence[Table]) -> None:
-    store.replace_all({table.name: source[table] for table in tables if table.name not in store})
-
-
-def _as_written(source: Shop, store: Store) -> Shop:
-    """The source's tables, each replaced by the store's if it has one by now."""
-    written = set(store.names())
-    return Shop(lambda table: store.read(table.name) if table.name in written else source[table])
-
-
 def _copy_and_screen(
     source: Shop, store: Store, tables: Sequence[Table], now: datetime | None
 ) -> dict[Table, ScreenedBatches]:
     """Screen the pending batches, and meanwhile copy the tables that the store lacks."""
-    screen = partial(_screen_pending, _as_written(source, store), store, tables, now)
-    screened, _ = concurrently(store.spark, [screen, partial(_copy_missing, source, store, tables)])
+    screen = partial(_screen_pending, as_written(source, store), store, tables, now)
+    screened, _ = concurrently(store.spark, [screen, partial(copy_missing, source, store, tables)])
     return screened
 
 
@@ -188,7 +155,7 @@ def _screen_pending(
 
 def _insert(source: Shop, store: Store, loads: Iterable[ScreenedBatches]) -> list[DataFrame]:
     """Write new rows and ledger entries for tables that do not depend on each other."""
-    parents = _as_written(source, store)
+    parents = as_written(source, store)
 
     def insert(load: ScreenedBatches) -> DataFrame:
         rows, entries = load.admit(parents)

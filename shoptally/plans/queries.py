@@ -20,6 +20,7 @@ from shoptally.plans import (
     report_runs,
     scripts,
     updates,
+    upkeep,
 )
 from shoptally.scratch import scratch_folder
 from shoptally.standard import NOW, TODAY
@@ -144,6 +145,17 @@ def run_report_script(spark: SparkSession, data_dir: str) -> DataFrame:
     return scripts.run_report_script(spark, data_dir, scratch_folder(spark), as_of=TODAY)
 
 
+def run_declared_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run three bundled reports and their controls; one row per statement, with its labels."""
+    log = scripts.run_declared_reports(spark, data_dir, scratch_folder(spark), as_of=TODAY)
+    return log.select("reporte", "paso", "titulo", "grain", "metrica", "filas", "valor")
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge accounts with like emails; every remaining customer with its accounts and orders."""
+    return upkeep.merge_duplicate_customers(spark, data_dir, scratch_folder(spark))
+
+
 def predict_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict who places no order for 90 days, tested on the latest 90 days."""
     cutoff = days_before(TODAY, 90)

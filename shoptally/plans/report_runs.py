@@ -1,22 +1,28 @@
-"""Jobs that publish a set of reports together with the evidence for them."""
+"""Jobs that publish a set of reports together with the evidence for them.
+
+Every report is worked out twice: by its own code, and by the separate recounts of the base tables.
+Each side is reduced to a *seal*, the number of rows and a hash of every row's key and figures.
+Nothing is published unless all seals agree. The control figures come from the recounts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.evidence import audits, controls
+from shoptally.evidence import audits, controls, recounts
+from shoptally.model import AMOUNT_SUM, CANCELLED, PAID_STATUSES
 from shoptally.operators.inspection import preview
-from shoptally.operators.joins import side_by_side
 from shoptally.plans.job import ControlError, open_folders
 from shoptally.reports import categories, customers, orders, products
-from shoptally.scratch import counted
-from shoptally.session import concurrently
+from shoptally.scratch import measured
+from shoptally.session import concurrently, local_rows
 from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
 
@@ -24,6 +30,32 @@ SALES_CONTROLS = "controles_ventas"
 SPEND_CONTROLS = "controles_gasto"
 FINDINGS = "hallazgos"
 
+_SALES_FIGURES = {
+    "filas_top": "bigint",
+    "producto_id": "bigint",
+    "total_ventas": AMOUNT_SUM,
+    "recompute_total": AMOUNT_SUM,
+    "filas_frecuentes": "bigint",
+    "frecuente_id": "bigint",
+    "ordenes_count": "bigint",
+    "filas_inactivos": "bigint",
+    "inactivo_id": "bigint",
+    "ordenes_en_90_dias": "bigint",
+    "ordenes_total": "bigint",
+}
+_SPEND_FIGURES = {
+    "filas_top": "bigint",
+    "categoria_id": "bigint",
+    "total_ventas": AMOUNT_SUM,
+    "recompute_total": AMOUNT_SUM,
+    "cantidad_big_spenders": "bigint",
+    "suma_tabla_ordenes": AMOUNT_SUM,
+    "filas_inactivos": "bigint",
+    "usuario_id_verificado": "bigint",
+    "ordenes_encontradas_ultimos_60_dias": "bigint",
+    "validacion": "string",
+}
+
 _OVERVIEWS = (
     products.product_catalog,
     orders.order_summary,
@@ -40,8 +72,8 @@ _OVERVIEWS = (
 class Report:
     """A report with what a reader needs to defend it.
 
-    `grain` says what one row stands for, and `key` identifies that row. `ranked_by` is the column
-    that leads its order, and `counted_by` the control that its row count must equal.
+    `grain` says what one row stands for, and `key` identifies that row. `figures` are the columns
+    that hold its metric; the first leads its order.
     """
 
     name: str
@@ -49,8 +81,7 @@ class Report:
     grain: str
     key: str
     metric: str
-    ranked_by: str | None = None
-    counted_by: str | None = None
+    figures: tuple[str, ...] = ()
 
 
 def sales_report_run(
@@ -69,8 +100,7 @@ def sales_report_run(
             grain="one of the five best-selling products",
             key="producto_id",
             metric="sum of line subtotals in orders that were not cancelled",
-            ranked_by="total_ventas",
-            counted_by="filas_top",
+            figures=("total_ventas",),
         ),
         Report(
             "frequent_customers",
@@ -78,24 +108,42 @@ def sales_report_run(
             grain="a customer with at least three orders that were not cancelled",
             key="usuario_id",
             metric="number of those orders",
-            ranked_by="ordenes_count",
-            counted_by="filas_frecuentes",
+            figures=("ordenes_count",),
         ),
         _inactive_report(shop, as_of, days=90),
     ]
-    most_frequent = customers.frequent_customers(shop).limit(1)
-    figures = side_by_side(
-        controls.verify_top_products_count(shop).toDF("filas_top"),
-        controls.verify_top_product_total(shop),
-        controls.verify_frequent_count(shop).toDF("filas_frecuentes"),
-        most_frequent.selectExpr("usuario_id AS frecuente_id", "ordenes_count"),
-        controls.verify_inactive_count(shop, as_of).toDF("filas_inactivos"),
-        controls.verify_first_inactive(shop, as_of).selectExpr(
-            "usuario_id AS inactivo_id", "ordenes_en_90_dias", "ordenes_total"
-        ),
+    frequent, inactive = _only(recounts.is_frequent()), _only(recounts.IS_INACTIVE)
+    by_product = recounts.best(recounts.product_revenue(shop), 5).selectExpr(
+        f"{_seal(['id', 'revenue'])} AS top_products_by_revenue",
+        "count(*) AS filas_top",
+        "min_by(id, struct(-revenue, id)) AS producto_id",
+        "max(revenue) AS recompute_total",
     )
-    details = {"frequent_customer_orders": controls.verify_frequent_orders(shop)}
-    return publish_reports(store, reports, SALES_CONTROLS, figures, details)
+    by_customer = recounts.customer_activity(shop, as_of, days=90).selectExpr(
+        f"{_seal(['id', 'standing'], frequent)} AS frequent_customers",
+        f"count(*) {frequent} AS filas_frecuentes",
+        f"min_by(id, struct(-standing, id)) {frequent} AS frecuente_id",
+        f"max(standing) {frequent} AS ordenes_count",
+        f"{_seal(['id'], inactive)} AS inactive_customers_90d",
+        f"count(*) {inactive} AS filas_inactivos",
+        f"min(id) {inactive} AS inactivo_id",
+        f"min_by(recent, id) {inactive} AS ordenes_en_90_dias",
+        f"min_by(orders, id) {inactive} AS ordenes_total",
+    )
+    figures, leading = _write_verified(store, reports, [by_product, by_customer])
+    figures["total_ventas"] = leading["top_products_by_revenue"]
+
+    theirs = (F.col("usuario_id") == figures["frecuente_id"]) & (F.col("status") != CANCELLED)
+    listed = (
+        shop.orders.where(theirs)
+        .withColumn("ordenes_count", F.lit(figures["ordenes_count"]).cast("bigint"))
+        .selectExpr("usuario_id", "ordenes_count", "id AS orden_id", "status", "created_at")
+        .orderBy(F.asc_nulls_last("created_at"), "orden_id")
+    )
+    row = _one_row(spark, figures, _SALES_FIGURES)
+    written = store.replace_all({SALES_CONTROLS: row, "frequent_customer_orders": listed})
+    store.publish()
+    return written[SALES_CONTROLS]
 
 
 def spend_report_run(
@@ -107,8 +155,8 @@ def spend_report_run(
 ) -> DataFrame:
     """Publish top categories, big spenders and 60-day inactive customers with their controls.
 
-    The category controls take all lines, paid or not, so they are a ceiling for that report
-    rather than a copy of it. Returns the one row of control figures.
+    Returns the one row of control figures. Its category figures take all lines, paid or not, so
+    they are a ceiling for that report, which is checked against the paid lines besides.
     """
     shop, store = open_folders(spark, data_dir, output_dir)
     as_of = as_of or date.today()
@@ -119,7 +167,7 @@ def spend_report_run(
             grain="one of the seven best-selling categories",
             key="categoria_id",
             metric="sum of line subtotals in paid, shipped or delivered orders",
-            ranked_by="total_ventas",
+            figures=("total_ventas",),
         ),
         Report(
             "big_spenders",
@@ -127,20 +175,39 @@ def spend_report_run(
             grain="a customer who has spent more than 500",
             key="id",
             metric="sum of the totals of orders that were not cancelled",
-            ranked_by="gasto_historico",
-            counted_by="cantidad_big_spenders",
+            figures=("gasto_historico", "ordenes_totales"),
         ),
         _inactive_report(shop, as_of, days=60),
     ]
-    figures = side_by_side(
-        controls.verify_top_categories_count(shop).toDF("filas_top"),
-        controls.verify_top_category_total(shop),
-        controls.verify_big_spenders_count(shop),
-        controls.verify_customer_spend(shop, spot_check_customer).select("suma_tabla_ordenes"),
-        controls.verify_inactive_count(shop, as_of, days=60).toDF("filas_inactivos"),
-        controls.verify_inactive_verdict(shop, as_of, days=60),
+    spender, inactive = _only(recounts.is_big_spender()), _only(recounts.IS_INACTIVE)
+    verdict = f"if(recent = 0, '{controls.INACTIVE_CONFIRMED}', '{controls.INACTIVE_REFUTED}')"
+    paid = recounts.best(recounts.category_revenue(shop, PAID_STATUSES), 7).selectExpr(
+        f"{_seal(['id', 'revenue'])} AS top_categories_by_revenue"
+    )
+    ordered = recounts.best(recounts.category_revenue(shop, None), 7).selectExpr(
+        "count(*) AS filas_top",
+        "min_by(id, struct(-revenue, id)) AS categoria_id",
+        "max(revenue) AS recompute_total",
+    )
+    reported = categories.top_categories_by_revenue(shop, 1, None).selectExpr(
+        "max(total_ventas) AS total_ventas"
     )
-    return publish_reports(store, reports, SPEND_CONTROLS, figures)
+    by_customer = recounts.customer_activity(shop, as_of, days=60).selectExpr(
+        f"{_seal(['id', 'spend', 'standing'], spender)} AS big_spenders",
+        f"count(*) {spender} AS cantidad_big_spenders",
+        f"max(spend) {_only(f'id = {spot_check_customer}')} AS suma_tabla_ordenes",
+        f"{_seal(['id'], inactive)} AS inactive_customers_60d",
+        f"count(*) {inactive} AS filas_inactivos",
+        f"min(id) {inactive} AS usuario_id_verificado",
+        f"min_by(recent, id) {inactive} AS ordenes_encontradas_ultimos_60_dias",
+        f"min_by({verdict}, id) {inactive} AS validacion",
+    )
+    figures, _ = _write_verified(store, reports, [paid, ordered, reported, by_customer])
+    if figures["total_ventas"] != figures["recompute_total"]:
+        raise ControlError("the best category's lines do not add up to its revenue")
+    written = store.replace(SPEND_CONTROLS, _one_row(spark, figures, _SPEND_FIGURES))
+    store.publish()
+    return written
 
 
 def dataset_audit_run(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -155,35 +222,45 @@ def dataset_audit_run(spark: SparkSession, data_dir: str, output_dir: str) -> Da
     return written[FINDINGS]
 
 
-def publish_reports(
-    store: Store,
-    reports: Sequence[Report],
-    figures_name: str,
-    figures: DataFrame,
-    details: Mapping[str, DataFrame] | None = None,
-) -> DataFrame:
-    """Write the reports, a preview of each, the one row of control `figures` and any `details`.
+def _write_verified(
+    store: Store, reports: Sequence[Report], summaries: Sequence[DataFrame]
+) -> tuple[dict[str, Any], dict[str, Any]]:
+    """Write the reports and their previews, and hold each against the seal under its name.
 
-    Grains and metrics go into the version's notes. Nothing is published if a control fails.
+    `summaries` are the recounts, in one row each. Returns their values, and each report's highest
+    figure as written. Grains and metrics go into the version's notes.
     """
-    evidence = partial(store.replace_all, {figures_name: figures, **(details or {})})
-    written, *sizes = concurrently(
-        store.spark, [evidence, *(partial(_write_report, store, report) for report in reports)]
-    )
-    control = written[figures_name].first().asDict()
-    if control.get("total_ventas") != control.get("recompute_total"):
-        raise ControlError(f"the best seller's lines do not add up to its revenue: {control}")
-    for report, size in zip(reports, sizes):
-        if report.counted_by and control[report.counted_by] != size:
-            raise ControlError(f"{report.name} has {size} rows, not {control[report.counted_by]}")
+    writes = [partial(_write_report, store, report) for report in reports]
+    results = concurrently(store.spark, [*writes, *(summary.first for summary in summaries)])
+    recounted = results[len(writes) :]
+    figures = {name: value for row in recounted for name, value in row.asDict().items()}
+    for report, seen in zip(reports, results):
+        if seen["seal"] != figures[report.name]:
+            raise ControlError(
+                f"{report.name} has {seen['seal']}, but the base tables give {figures[report.name]}"
+            )
         store.notes[report.name] = {
             "grain": report.grain,
             "key": report.key,
             "metric": report.metric,
-            "rows": size,
+            "rows": seen["size"],
         }
-    store.publish()
-    return written[figures_name]
+    return figures, {report.name: seen["leading"] for report, seen in zip(reports, results)}
+
+
+def _only(condition: str) -> str:
+    return f"FILTER (WHERE {condition})"
+
+
+def _seal(columns: Sequence[str], only: str = "") -> str:
+    """A SQL aggregate that is the same for the same rows, in any order."""
+    digest = f"xxhash64({', '.join(f'string({column})' for column in columns)})"
+    return f"concat(count(*) {only}, ' rows of hash ', hex(coalesce(bit_xor({digest}) {only}, 0)))"
+
+
+def _one_row(spark: SparkSession, values: dict[str, Any], types: dict[str, str]) -> DataFrame:
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return local_rows(spark, [tuple(values[name] for name in types)], schema)
 
 
 def _inactive_report(shop: Shop, as_of: date, days: int) -> Report:
@@ -193,12 +270,17 @@ def _inactive_report(shop: Shop, as_of: date, days: int) -> Report:
         grain=f"a customer with no order since {days} days before {as_of}",
         key="usuario_id",
         metric="none; this is a list",
-        counted_by="filas_inactivos",
     )
 
 
-def _write_report(store: Store, report: Report) -> int:
-    written, size = counted(partial(store.replace, report.name), report.rows)
-    order = [F.desc(report.ranked_by), report.key] if report.ranked_by else [report.key]
-    store.replace(f"{report.name}_preview", preview(written, order))
-    return size
+def _write_report(store: Store, report: Report) -> dict[str, Any]:
+    ranked_by = report.figures[:1]
+    written, seen = measured(
+        partial(store.replace, report.name),
+        report.rows,
+        size="count(*)",
+        seal=_seal([report.key, *report.figures]),
+        leading=f"max({(*ranked_by, report.key)[0]})",
+    )
+    store.replace(f"{report.name}_preview", preview(written, [*map(F.desc, ranked_by), report.key]))
+    return seen

@@ -1,47 +1,55 @@
-"""Running an analyst's file of SQL reports and controls over the five tables.
-
-Spark parses and runs the statements. The file is only cut at its semicolons, and the few
-spellings that Spark would silently read differently from standard SQL are respelled.
-"""
+"""Running an analyst's file of SQL reports and controls over the five tables."""
 
 from __future__ import annotations
 
 import posixpath
-import re
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from importlib import resources
+from threading import Lock
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
+from shoptally.model import TABLES
 from shoptally.plans.job import open_folders
 from shoptally.scratch import counted
 from shoptally.session import concurrently, local_rows
 from shoptally.sources.files import Files
+from shoptally.sources.sql_files import Statement, read_declarations, split_script
 from shoptally.sources.store import Store
 
 LOG = "sentencias"
 
+# A session has one set of views, so scripts over different folders must take turns.
+_VIEWS = Lock()
+
 _RESULT = "resultado_"
-_LOG_SCHEMA = "numero int, correcta boolean, filas bigint, resultado string, error string"
-_TOKEN = re.compile(
-    r"""
-      (?P<ignored> --[^\n]* | /\*.*?\*/ | ^[ \t]*\\[^\n]* )    # comments and client commands
-    | (?P<text> '(?:[^']|'')*' )
-    | (?P<name> "(?:[^"]|"")*" )
-    | `[^`]*`
-    | (?P<numeric> ::\s*(?:numeric|decimal)\b(?!\s*\() | \bAS\s+(?:numeric|decimal)(?=\s*\)) )
-    | (?P<today> \bcurrent_date\b (?:\s*\(\s*\))? )
-    | (?P<end> ; )
-    | \w+ | .
-    """,
-    re.VERBOSE | re.DOTALL | re.MULTILINE | re.IGNORECASE,
+_OUTCOME_SCHEMA = (
+    "numero int, sentencia string, correcta boolean, error string, resultado string,"
+    " filas bigint, valor bigint"
+)
+_DECLARATION_SCHEMA = (
+    "reporte int, paso int, titulo string, grain string, metrica string, control boolean"
 )
 
 
+class _Outcome(NamedTuple):
+    """A row of the log. `valor` is the result itself if that is a single integer."""
+
+    numero: int
+    sentencia: str
+    correcta: bool
+    error: str | None = None
+    resultado: str | None = None
+    filas: int | None = None
+    valor: int | None = None
+
+
 def run_report_script(
     spark: SparkSession,
     data_dir: str,
@@ -51,67 +59,84 @@ def run_report_script(
 ) -> DataFrame:
     """Run each query in the SQL file `script` and save its result, going on after a failure.
 
-    Statement `n` is published as `resultado_<n>`. Returns the log `sentencias`, with each
-    statement's row count or error. Only queries run; anything that would change a table fails.
-    `as_of` fixes CURRENT_DATE. Without a script, the bundled trading review runs.
+    Statement `n` is published as `resultado_<n>`. Returns the log `sentencias`: each statement with
+    its leading comments, and its row count or error. Only queries run; anything that would change a
+    table fails. `as_of` fixes CURRENT_DATE. Without a script, the bundled trading review runs.
     """
-    shop, store = open_folders(spark, data_dir, output_dir)
-    shop.create_views()
-    store.forget(*(name for name in store.names() if name.startswith(_RESULT)))
-    statements = enumerate(split_script(_read_script(spark, script), as_of), start=1)
-    outcomes = concurrently(spark, (partial(_run, store, *statement) for statement in statements))
-    log = store.replace(LOG, local_rows(spark, outcomes, _LOG_SCHEMA))
+    statements = split_script(_read_script(spark, script, "trading_review.sql"), as_of)
+    store, outcomes = _run_all(spark, data_dir, output_dir, statements)
+    log = store.replace(LOG, local_rows(spark, outcomes, _OUTCOME_SCHEMA))
     store.publish()
     return log
 
 
-def split_script(text: str, as_of: date | None = None) -> list[str]:
-    """The statements of a script, without comments and backslash commands, spelled for Spark.
+def run_declared_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    script: str | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Run a SQL file of reports, keeping each one's title, grain and metric with its results.
 
-    Double quotes enclose names, a backslash in a string is an ordinary character, and a cast to
-    a bare NUMERIC keeps its decimals.
+    A report is a comment with the lines `REPORTE n: title`, `Grain: ...` and `Métrica: ...`, then
+    its query, then controls under comments that start with `VERIFY`. Works like
+    `run_report_script`. The labels go into the log and into each result's notes, and `faltan` names
+    what a report lacks: grain, metrica or control. Without a script, three bundled reports run.
     """
-    statements = [""]
-    for token in _TOKEN.finditer(text):
-        if token["end"]:
-            statements.append("")
-        else:
-            statements[-1] += _respelled(token, as_of)
-    return [statement.strip() for statement in statements if statement.strip()]
-
-
-def _respelled(token: re.Match[str], as_of: date | None) -> str:
-    if token["ignored"]:
-        return " "
-    if token["text"]:
-        return "'" + token[0][1:-1].replace("\\", "\\\\").replace("''", "\\'") + "'"
-    if token["name"]:
-        return "`" + token[0][1:-1].replace('""', '"').replace("`", "``") + "`"
-    if token["numeric"]:
-        return f"{token[0]}(38,12)"
-    if token["today"] and as_of:
-        return f"DATE '{as_of}'"
-    return token[0]
-
-
-def _read_script(spark: SparkSession, script: str | None) -> str:
+    statements = split_script(_read_script(spark, script, "declared_reports.sql"), as_of)
+    store, outcomes = _run_all(spark, data_dir, output_dir, statements)
+    declarations = read_declarations(statements)
+    controlled = {declared.reporte for declared in declarations if declared.control}
+    rows = []
+    for declared, outcome in zip(declarations, outcomes):
+        has = declared._asdict() | {"control": declared.reporte in controlled}
+        lacking = ", ".join(part for part in ("grain", "metrica", "control") if not has[part])
+        rows.append((*declared, lacking or None, *outcome))
+        if outcome.resultado:
+            store.notes[outcome.resultado] = declared._asdict()
+    schema = f"{_DECLARATION_SCHEMA}, faltan string, {_OUTCOME_SCHEMA}"
+    log = store.replace(LOG, local_rows(spark, rows, schema))
+    store.publish()
+    return log
+
+
+def _read_script(spark: SparkSession, script: str | None, bundled: str) -> str:
     if script is None:
-        return (resources.files(__package__) / "trading_review.sql").read_text(encoding="utf-8")
+        return (resources.files(__package__) / bundled).read_text(encoding="utf-8")
     folder, name = posixpath.split(script)
-    return Files(spark, folder or ".").read_text(name).removeprefix("\ufeff")
+    return Files(spark, folder or ".").read_text(name).removeprefix("﻿")
+
+
+def _run_all(
+    spark: SparkSession, data_dir: str, output_dir: str, statements: Sequence[Statement]
+) -> tuple[Store, list[_Outcome]]:
+    """Replace the folder's earlier results by those of these statements, without publishing."""
+    shop, store = open_folders(spark, data_dir, output_dir)
+    named = " ".join(statement.sql for statement in statements).lower()
+    store.forget(*(name for name in store.names() if name.startswith(_RESULT)))
+    runs = (partial(_run, store, *numbered) for numbered in enumerate(statements, start=1))
+    with _VIEWS:
+        shop.create_views([table for table in TABLES if table.name in named])
+        return store, concurrently(spark, runs)
 
 
-def _run(store: Store, number: int, statement: str) -> tuple:
+def _run(store: Store, number: int, statement: Statement) -> _Outcome:
+    failure = partial(_Outcome, number, statement.text, False)
+    if statement.fault:
+        return failure(statement.fault)
     name = f"{_RESULT}{number:03d}"
     try:
         # Only a query can stand in parentheses, so a command fails before it has any effect.
-        result = store.spark.sql(f"({statement})")
-        _, size = counted(partial(store.replace, name), result.toDF(*_distinct(result.columns)))
+        result = store.spark.sql(f"({statement.sql})")
+        saved, size = counted(partial(store.replace, name), result.toDF(*_distinct(result.columns)))
     except PySparkException as error:
-        return number, False, None, None, str(error).strip().splitlines()[0]
+        return failure(str(error).strip().splitlines()[0])
     except Py4JJavaError as error:
-        return number, False, None, None, error.java_exception.toString().splitlines()[0]
-    return number, True, size, name, None
+        return failure(error.java_exception.toString().splitlines()[0])
+    single = size == len(saved.columns) == 1 and isinstance(saved.schema[0].dataType, IntegralType)
+    value = saved.first()[0] if single else None
+    return _Outcome(number, statement.text, True, None, name, size, value)
 
 
 def _distinct(columns: Sequence[str]) -> list[str]:

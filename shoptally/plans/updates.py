@@ -60,7 +60,8 @@ def refresh_daily_sales(spark: SparkSession, data_dir: str, output_dir: str) ->
     """Keep a summary of all orders by day and status current with the change feed; returns it.
 
     The first run builds it from the orders table. From then on only the feed is read, which may
-    hold all changes or just the new ones, and only the days that they touch are written.
+    hold all changes or just the new ones. Only the days that they touch change, and only the
+    folders of those days are written again.
     """
     shop, store = open_folders(spark, data_dir, output_dir)
     states, summary = OrderStates(store), daily_sales_summary(store)
@@ -78,7 +79,7 @@ def refresh_daily_sales(spark: SparkSession, data_dir: str, output_dir: str) ->
 def daily_sales_summary(store: Store) -> Totals:
     """The summary that `refresh_daily_sales` keeps in an output folder."""
     schema = f"dia date, status string, ordenes bigint, monto_total {AMOUNT_SUM}"
-    return Totals(store, DAILY_SALES, schema, ["dia", "status"])
+    return Totals(store, DAILY_SALES, schema, ["dia", "status"], rows_per_range=128)
 
 
 def _daily_amounts(signed_orders: DataFrame) -> DataFrame:

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.functions.dates import month_of
+from shoptally.functions.dates import created_between, month_of
 from shoptally.functions.money import mean_to_cents, or_zero
 from shoptally.functions.statuses import is_paid
 from shoptally.model import AMOUNT_SUM, PAID_STATUSES, PRICE
 from shoptally.operators.ranking import top_n
 from shoptally.reports.measures import (
     lines_in_status,
+    lines_of,
     revenue_by_product,
+    valid_orders,
     with_category,
     with_product,
 )
@@ -96,3 +99,36 @@ def category_month_subtotals(shop: Shop) -> DataFrame:
             "clientes",
         )
     )
+
+
+def revenue_bridge(shop: Shop, year: int) -> DataFrame:
+    """Explain each category's change in valid sales from the year before to `year`.
+
+    For a product sold in both years, the change in units at the earlier mean price is its volume
+    effect, and the rest its price effect. Any other product is new or has stopped selling. The four
+    effects add up to the change exactly.
+    """
+    period = valid_orders(shop).where(created_between(date(year - 1, 1, 1), date(year + 1, 1, 1)))
+    sold = (
+        lines_of(shop, period, F.expr(f"year(created_at) = {year} AS later"))
+        .groupBy("producto_id")
+        .agg(
+            F.expr("sum(if(later, 0, cantidad)) AS units_before"),
+            F.expr("sum(if(later, cantidad, 0)) AS units_after"),
+            F.expr("sum(if(later, 0, subtotal)) AS before"),
+            F.expr("sum(if(later, subtotal, 0)) AS after"),
+        )
+    )
+    volume = mean_to_cents("before * (units_after - units_before)", "units_before", AMOUNT_SUM)
+    steady = "units_before > 0 AND units_after > 0"
+    columns = {
+        "ventas_antes": "before",
+        "ventas_despues": "after",
+        "efecto_volumen": f"if({steady}, volume, 0)",
+        "efecto_precio": f"if({steady}, after - before - volume, 0)",
+        "efecto_nuevos": "if(units_before <= 0 AND units_after > 0, after - before, 0)",
+        "efecto_retirados": "if(units_after <= 0, after - before, 0)",
+    }
+    sums = (F.expr(f"CAST(sum({value}) AS {AMOUNT_SUM}) {name}") for name, value in columns.items())
+    categorised = with_product(sold.withColumn("volume", volume), shop, "categoria_id")
+    return categorised.groupBy("categoria_id").agg(*sums)

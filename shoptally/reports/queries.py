@@ -71,6 +71,11 @@ def category_month_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_month_subtotals(Shop.read(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in sales from 2024 to 2025, by volume, price and range."""
+    return categories.revenue_bridge(Shop.read(spark, data_dir), TODAY.year - 1)
+
+
 def frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with at least three orders that were not cancelled."""
     return customers.frequent_customers(Shop.read(spark, data_dir))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -14,11 +13,10 @@ class Files:
     """The files below one folder. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._jvm = spark._jvm
-        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = str(root).rstrip("/")
-        self._system = self._path("").getFileSystem(self._conf)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path("").getFileSystem(settings)
 
     def location(self, name: str) -> str:
         """The full path of a file or folder."""
@@ -39,30 +37,5 @@ class Files:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(self.location(name))
 
-    def missing_columns(self, name: str, columns: list[str]) -> list[str]:
-        """Which of `columns` a Parquet file or folder lacks, judged by one footer.
-
-        Spark would read such a column as nulls, and inferring the schema would cost it a job.
-        """
-        first = next(self._data_files(self._path(name)), None)
-        if first is None:
-            return []
-        held, path = self._footer_schema(first), first.getPath().toString()
-        return [c for c in columns if not held.containsField(c) and f"/{c}=" not in path]
-
-    def _data_files(self, path: JavaObject) -> Iterator[JavaObject]:
-        """The status of each file at or below a path that Spark would read, listed on demand."""
-        entries = self._system.listStatusIterator(path)
-        while entries.hasNext():
-            entry = entries.next()
-            if not entry.getPath().getName().startswith(("_", ".")):
-                yield from self._data_files(entry.getPath()) if entry.isDirectory() else [entry]
-
-    def _footer_schema(self, entry: JavaObject) -> JavaObject:
-        inputs = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
-        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        with closing(readers.open(inputs.fromStatus(entry, self._conf))) as reader:
-            return reader.getFileMetaData().getSchema()
-
     def _path(self, name: str) -> JavaObject:
         return self._new_path(self.location(name))

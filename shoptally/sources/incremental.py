@@ -1,109 +1,121 @@
-"""Tables that are kept current by writing only what changed.
+"""Tables that are kept current by rewriting only the key ranges that an update touches.
 
-Each update adds one small part, and reading merges the parts. Once there are many, they are
-merged into one, sorted by key so that later lookups can skip most of it.
+Each range is a folder of finished rows, which any Parquet reader can use. A range starts at every
+key whose hash is low enough, so ranges stay similar in size however the keys are spread, and new
+keys bring their own cuts with them.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from math import isqrt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoptally.operators.joins import lookup
-from shoptally.operators.ranking import first_per_group
-from shoptally.scratch import cached
+from shoptally.operators.key_ranges import range_start
+from shoptally.scratch import checkpoint, counted
 from shoptally.sources.store import Store
 
-MAX_PARTS = 16
+_START = "rango"
+_LOWEST = -(2**63)
 
 
-class IncrementalTable(ABC):
-    """A table of a store with one row per `key`. It reads as empty until its first update."""
+class Touched(NamedTuple):
+    """An `update`, computed once, and the rows now `held` in the ranges that it falls into.
+
+    `starts` are where those ranges start, and `cuts` where new ones will.
+    """
+
+    update: DataFrame
+    held: DataFrame
+    starts: list[int]
+    cuts: list[int]
+
+
+class IncrementalTable:
+    """A table of a store with one row per `key`. It reads as empty until its first update.
+
+    Ranges are of the first key column, an integer or a date. Unless `rows_per_range` is given, both
+    their size and their number grow with the square root of the rows written.
+    """
 
     def __init__(
-        self, store: Store, name: str, schema: str, key: Sequence[str], max_parts: int = MAX_PARTS
+        self,
+        store: Store,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        rows_per_range: int | None = None,
     ) -> None:
         self._store, self._name, self._schema = store, name, schema
-        self._key, self._max_parts = list(key), max_parts
+        self._key, self._rows_per_range = list(key), rows_per_range
 
     def read(self) -> DataFrame:
         """All rows as they stand now. Later updates do not change the returned frame."""
-        return self._current(self._parts())
-
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose first key column has a value that occurs in `wanted`.
-
-        The range of those values goes to the scan, so files outside it are skipped.
-        """
-        if self._name not in self._store:
-            return self.read()
-        column = self._key[0]
-        low, high = wanted.agg(F.min(column), F.max(column)).first()
-        nearby = self._parts().where(F.col(column).between(low, high))
-        return self._current(lookup(nearby, wanted.select(column).distinct(), [column], "semi"))
-
-    def _parts(self) -> DataFrame:
         return self._store.read(self._name, or_empty=self._schema)
 
-    def _current(self, parts: DataFrame) -> DataFrame:
-        return self._merge(parts) if len(self._store.folders(self._name)) > 1 else parts
-
-    def _add_part(self, rows: DataFrame) -> DataFrame:
-        if len(self._store.folders(self._name)) >= self._max_parts:
-            self._store.replace(self._name, self._merge(self._parts()).orderBy(*self._key))
-        return self._store.append(self._name, rows)
-
-    @abstractmethod
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        """One row per key that is still present, from the rows of several parts."""
+    def touch(self, update: DataFrame, stays: Column | None = None) -> Touched:
+        """Find the ranges of an update's keys. Only rows that meet `stays` can start new ones."""
+        update, size = counted(checkpoint, update)
+        written = self._store.notes.setdefault("rows_written", {})
+        written[self._name] = written.get(self._name, 0) + size
+        rows_per_range = self._rows_per_range or 1024 + 16 * isqrt(written[self._name])
+
+        cuts_here = F.pmod(F.xxhash64(*self._key), F.lit(2**32)) < 2**32 // rows_per_range
+        position = self._position(update)
+        starts, cuts = update.agg(
+            F.collect_set(range_start(position, self._starts())),
+            F.collect_set(F.when(cuts_here if stays is None else cuts_here & stays, position)),
+        ).first()
+        held = self._store.read_parts(self._name, starts, self._schema)
+        return Touched(update, held, starts, cuts)
+
+    def rewrite(self, touched: Touched, rows: DataFrame) -> DataFrame:
+        """Make `rows` the content of the touched ranges, and return them as read back."""
+        start = range_start(self._position(rows), [*self._starts(), *touched.cuts])
+        placed = rows.withColumn(_START, start).hint("rebalance", _START)
+        parts = {*touched.starts, *touched.cuts}
+        self._store.replace_parts(
+            self._name, placed.sortWithinPartitions(_START, *self._key), _START, parts
+        )
+        return self._store.read_parts(self._name, parts, self._schema)
+
+    def _starts(self) -> list[int]:
+        return [_LOWEST, *self._store.parts(self._name)]
+
+    def _position(self, rows: DataFrame) -> Column:
+        column = self._key[0]
+        number = F.unix_date(column) if dict(rows.dtypes)[column] == "date" else F.col(column)
+        return F.coalesce(number.cast("long"), F.lit(_LOWEST))
 
 
 class Totals(IncrementalTable):
     """Counts and sums by key. A group vanishes when its first measure, a row count, reaches 0."""
 
     def add(self, amounts: DataFrame) -> DataFrame:
-        """Add signed amounts to their groups, and return the net change of each group touched."""
-        return self._add_part(self._sums(amounts))
-
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        sums = self._sums(parts)
-        return sums.where(F.col(sums.columns[len(self._key)]) != 0)
+        """Add signed amounts to their groups, and return all groups of the ranges touched."""
+        touched = self.touch(self._sums(amounts))
+        sums = self._sums(touched.held.unionByName(touched.update))
+        return self.rewrite(touched, sums.where(F.col(sums.columns[len(self._key)]) != 0))
 
     def _sums(self, rows: DataFrame) -> DataFrame:
-        measures = [(name, kind) for name, kind in self._parts().dtypes if name not in self._key]
-        sums = (F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in measures)
+        measures = [f for f in StructType.fromDDL(self._schema) if f.name not in self._key]
+        sums = (F.sum(f.name).cast(f.dataType).alias(f.name) for f in measures)
         return rows.groupBy(*self._key).agg(*sums)
 
 
 class Records(IncrementalTable):
-    """Rows by key, where the one written last holds."""
+    """Rows by a key without nulls, where the one written last holds."""
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows, at most one per key, and return them as read back."""
-        return self._write(rows.withColumn("_present", F.lit(True)))
+        """Insert or replace rows, at most one per key; returns all rows of the ranges touched."""
+        return self.revise(rows, keep=F.lit(True))
 
-    def revise(self, rows: DataFrame, keep: Column) -> None:
+    def revise(self, rows: DataFrame, keep: Column) -> DataFrame:
         """Upsert the rows that meet `keep`, and withdraw the keys of the others."""
-        judged = rows.withColumn("_present", keep.eqNullSafe(True))
-        if self._name not in self._store:
-            self._write(judged.where("_present"))
-            return
-        with cached(judged):
-            listed = self.rows_for(judged).selectExpr(*self._key, "true AS _listed")
-            news = judged.join(listed, self._key, "left").where("_present OR _listed")
-            self._write(news.drop("_listed"))
-
-    def _write(self, rows: DataFrame) -> DataFrame:
-        revisions = self._store.notes.setdefault("revisions", {})
-        revisions[self._name] = revisions.get(self._name, 0) + 1
-        part = self._add_part(rows.withColumn("_revision", F.lit(revisions[self._name])))
-        return part.drop("_present", "_revision")
-
-    def _current(self, parts: DataFrame) -> DataFrame:
-        return super()._current(parts).drop("_present", "_revision")
-
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        return first_per_group(parts, self._key, [F.desc("_revision")]).where("_present")
+        touched = self.touch(rows, keep)
+        others = touched.held.join(touched.update, self._key, "anti")
+        return self.rewrite(touched, touched.update.where(keep).unionByName(others))

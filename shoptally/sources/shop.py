@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.model import CATEGORIES, CUSTOMERS, LINES, ORDERS, PRODUCTS, TABLES, Table
+from shoptally.sources.footers import require_columns
 from shoptally.sources.store import Store
 
 
-class SchemaError(ValueError):
-    """A table lacks a declared column."""
-
-
 class Shop:
     """A data set. A table is opened on first use, so only those that a job reads must exist.
 
@@ -32,6 +29,11 @@ class Shop:
         """
         return cls(partial(_read_table, Store(spark, data_dir, version)))
 
+    @classmethod
+    def read_export(cls, spark: SparkSession, data_dir: str) -> Shop:
+        """Like `read`, but `<table>.parquet` files go before what a job has published there."""
+        return cls(partial(_read_table, Store(spark, data_dir), export_first=True))
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Shop:
         """The tables of a catalog database, with the bucketing and statistics they have there."""
@@ -44,9 +46,9 @@ class Shop:
         """This data set with some tables swapped, for example for a filtered or newer one."""
         return Shop(lambda table: tables[table] if table in tables else self[table])
 
-    def create_views(self) -> None:
-        """Make the five stored tables available to `spark.sql` under their names."""
-        for table in TABLES:
+    def create_views(self, tables: Sequence[Table] = TABLES) -> None:
+        """Make stored tables, by default all five, available to `spark.sql` under their names."""
+        for table in tables:
             self[table].createOrReplaceTempView(table.name)
 
     @property
@@ -76,12 +78,10 @@ def conform(rows: DataFrame, table: Table, *also: str) -> DataFrame:
     return rows.selectExpr(*also, *declared)
 
 
-def _read_table(store: Store, table: Table) -> DataFrame:
-    if table.name in store:
-        return store.read(table.name).selectExpr(*table.columns)
+def _read_table(store: Store, table: Table, export_first: bool = False) -> DataFrame:
     export = f"{table.name}.parquet"
+    if table.name in store and not (export_first and store.files.exists(export)):
+        return store.read(table.name).selectExpr(*table.columns)
     rows = store.spark.read.schema(table.schema).parquet(store.files.location(export))
-    missing = store.files.missing_columns(export, table.columns)
-    if missing:
-        raise SchemaError(f"{store.files.location(export)} lacks {', '.join(missing)}")
+    require_columns(store.spark, rows.inputFiles(), table.columns)
     return rows.selectExpr(*table.columns)

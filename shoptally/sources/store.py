@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -50,11 +50,18 @@ class Store:
 
     def read(self, name: str, or_empty: str | None = None) -> DataFrame:
         """Read a table. One that was never written is an error, unless a schema stands in."""
-        if name in self:
-            return self.spark.read.schema(self._tables[name]["schema"]).parquet(*self.folders(name))
-        if or_empty is None:
+        if name not in self and or_empty is None:
             raise KeyError(f"no table {self.files.location(name)} in version {self.version}")
-        return self.spark.createDataFrame([], or_empty).limit(0)
+        return self._read(name, self.folders(name), or_empty)
+
+    def parts(self, name: str) -> dict[int, str]:
+        """The folders of a table written by `replace_parts`, each under its number."""
+        return {int(folder.rpartition("=")[2]): folder for folder in self.folders(name)}
+
+    def read_parts(self, name: str, numbers: Collection[int], or_empty: str) -> DataFrame:
+        """Read those of the numbered parts that exist, without a look at any other."""
+        parts = self.parts(name)
+        return self._read(name, [parts[number] for number in numbers if number in parts], or_empty)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `rows` as the new content of a table and return them as read back."""
@@ -68,6 +75,15 @@ class Store:
         writes = (partial(self.replace, name, rows) for name, rows in tables.items())
         return dict(zip(tables, concurrently(self.spark, writes)))
 
+    def replace_parts(self, name: str, rows: DataFrame, by: str, numbers: Collection[int]) -> None:
+        """Replace the numbered parts of a table by `rows`, whose column `by` names their part."""
+        folder = self._write(name, rows, [by])
+        labels = {f"{by}={number}" for number in numbers}
+        before = self._tables.get(name, {}).get("folders", [])
+        kept = [part for part in before if part.rpartition("/")[2] not in labels]
+        written = filter(self.files.exists, (f"{folder}/{label}" for label in sorted(labels)))
+        self._tables[name] = {"schema": rows.drop(by).schema.toDDL(), "folders": [*kept, *written]}
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to an unpartitioned table and return just them, as read back."""
         if "partitioned_by" in self._tables.get(name, {}):
@@ -88,9 +104,10 @@ class Store:
         table["folders"][-count:] = [self._write(name, rows, ())]
 
     def forget(self, *names: str) -> None:
-        """Leave tables out of the coming version. Earlier versions keep them."""
+        """Leave tables and their notes out of the coming version. Earlier versions keep them."""
         for name in names:
             self._tables.pop(name, None)
+            self.notes.pop(name, None)
 
     def publish(self) -> None:
         """Make all writes visible at once. Fails if another writer has published in between."""
@@ -122,6 +139,12 @@ class Store:
             limit *= 2
         return bisect_left(range(1, limit), True, key=is_missing)
 
+    def _read(self, name: str, folders: Sequence[str], or_empty: str | None) -> DataFrame:
+        schema = self._tables[name]["schema"] if name in self else or_empty
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = self.new_folder(name)
         rows.write.parquet(self.files.location(folder), partitionBy=list(partition_by) or None)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptally.model import AMOUNT, AMOUNT_SUM, LINES, ORDER_CHANGES, ORDERS, PENDING, TIME
 from shoptally.operators.joins import lookup, union_all
-from shoptally.scratch import measured
+from shoptally.scratch import checkpoint, measured
 from shoptally.sources.incremental import Records
 from shoptally.sources.store import Store
 from shoptally.streaming.job import StreamJob
@@ -76,18 +76,18 @@ class UnpaidOrders(StreamJob):
 
     def _update(self, store: Store, delivery: DataFrame) -> None:
         history = Records(store, "pasos", delivery.schema.toDDL(), delivery.columns)
-        earlier = history.rows_for(delivery)
         steps, seen = measured(
-            history.upsert,
+            checkpoint,
             delivery.distinct(),
             clock=f"string(greatest(max(updated_at), {_time(store.notes.get(_CLOCK))}))",
         )
         store.notes[_CLOCK] = seen["clock"]
 
-        waits = _waits(earlier.union(steps))
+        touched = steps.select("orden_id").distinct()
+        waits = _waits(lookup(history.upsert(steps), touched, ["orden_id"], "semi"))
         if _LAST_JUDGED in store:
             in_time = store.read(_LAST_JUDGED).where("resuelta_at IS NULL AND NOT vencida")
-            untouched = in_time.join(steps.select("orden_id").distinct(), "orden_id", "anti")
+            untouched = in_time.join(touched, "orden_id", "anti")
             waits = waits.union(untouched.drop("vencida"))
         overdue = F.expr(
             f"coalesce(resuelta_at, {_time(seen['clock'])})"

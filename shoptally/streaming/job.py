@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptally.model import Table
+from shoptally.sources.files import Files
+from shoptally.sources.footers import require_columns
 from shoptally.sources.store import Store
 
 _CHECKPOINT = "_checkpoint"
@@ -23,6 +25,9 @@ class StreamJob(ABC):
     A delivery's tables are published in one step together with its number. If Spark repeats a
     delivery after a stop, it is recognised by that number, so no row is lost or doubled. Each job
     needs an output folder of its own.
+
+    A table to which nothing has arrived yet is empty. But a missing data folder, a file that lacks
+    a column, and a table that a batch job publishes in versions are all errors.
     """
 
     spark: SparkSession
@@ -32,6 +37,9 @@ class StreamJob(ABC):
 
     output_mode: ClassVar[str] = "append"
 
+    def __post_init__(self) -> None:
+        self._checked_files: dict[Table, set[str]] = {}
+
     def catch_up(self) -> DataFrame:
         """Process the files that have arrived so far, stop, and return the result."""
         self._start(availableNow=True).awaitTermination()
@@ -58,19 +66,39 @@ class StreamJob(ABC):
         """Read the result from a published version."""
 
     def _arrivals(self, table: Table) -> DataFrame:
+        source = Store(self.spark, self.data_dir)
+        if not source.files.exists(""):
+            raise FileNotFoundError(f"there is no data folder {self.data_dir}")
+        has_inbox = source.files.exists(f"{table.name}.parquet")
+        if table.name in source or source.version and not has_inbox:
+            raise FileNotFoundError(
+                f"{self.data_dir} is the output of a job, but a stream can only follow files that"
+                f" arrive in {table.name}.parquet"
+            )
+        self._checked_files.setdefault(table, set())
         reader = self.spark.readStream.schema(table.schema)
         if self.files_per_delivery:
             reader = reader.option("maxFilesPerTrigger", self.files_per_delivery)
         # A file stream needs a folder or a pattern; this pattern also matches a single file.
         return reader.parquet(f"{self.data_dir}/{{{table.name}.parquet}}")
 
+    def _check_new_files(self) -> None:
+        files = Files(self.spark, self.data_dir)
+        for table, checked in self._checked_files.items():
+            if files.exists(inbox := f"{table.name}.parquet"):
+                arrived = self.spark.read.schema(table.schema).parquet(files.location(inbox))
+                new = sorted(set(arrived.inputFiles()) - checked)
+                require_columns(self.spark, new, table.columns)
+                checked.update(new)
+
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         store = Store(self.spark, self.output_dir)
         if _LAST_DELIVERY in store.notes and not store.files.exists(_CHECKPOINT):
             raise FileNotFoundError(f"{self.output_dir} has results but has lost {_CHECKPOINT}")
+        stream = self._stream()
+        self._check_new_files()
         return (
-            self._stream()
-            .writeStream.outputMode(self.output_mode)
+            stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", store.files.location(_CHECKPOINT))
             .trigger(**trigger)
             .foreachBatch(self._deliver)
@@ -83,6 +111,7 @@ class StreamJob(ABC):
             # Already published, but Spark's own state advances only if the rows are computed.
             delivery.write.format("noop").mode("append").save()
             return
+        self._check_new_files()
         self._update(store, delivery)
         store.notes[_LAST_DELIVERY] = number
         store.publish()

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from shoptally.functions.dates import month_of
 from shoptally.functions.money import mean_to_cents
 from shoptally.loading.changes import OrderStates
-from shoptally.model import AMOUNT, AMOUNT_SUM, LINES, ORDER_CHANGES
+from shoptally.model import AMOUNT, AMOUNT_SUM, LINES, ORDER_CHANGES, ORDERS, PRODUCTS
+from shoptally.operators.key_ranges import near_ids
 from shoptally.operators.ranking import top_per_group
 from shoptally.reports.measures import lines_of, valid_orders, with_product
 from shoptally.reports.orders import daily_sales
+from shoptally.scratch import checkpoint
 from shoptally.sources.incremental import Totals
 from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
@@ -79,8 +81,9 @@ class SalesByStatus(StreamJob):
 class TopProducts(StreamJob):
     """Keep each month's `n` best-selling products current as order lines arrive.
 
-    Lines are matched with the orders and products as they stand at delivery. Every product's
-    monthly total is kept, and only the months that a delivery touches are ranked again.
+    Lines are matched with the orders and products as they stand at delivery, of which only the id
+    ranges that they name are read. Every product's monthly total is kept, and only the months that
+    a delivery touches are ranked again.
     """
 
     n: int = 5
@@ -89,19 +92,28 @@ class TopProducts(StreamJob):
         return self._arrivals(LINES).select("orden_id", "producto_id", "subtotal")
 
     def _update(self, store: Store, delivery: DataFrame) -> None:
-        shop = Shop.read(store.spark, self.data_dir).replacing({LINES: delivery})
-        dated = valid_orders(shop).where("created_at IS NOT NULL")
-        sold = lines_of(shop, dated, month_of()).selectExpr(
-            "mes", "producto_id", "1 AS lineas", "subtotal AS total_ventas"
+        stored, lines = Shop.read(store.spark, self.data_dir), checkpoint(delivery)
+        named = {
+            LINES: lines,
+            ORDERS: near_ids(stored.orders, lines, "orden_id"),
+            PRODUCTS: near_ids(stored.products, lines, "producto_id"),
+        }
+        shop = stored.replacing(named)
+        sold = (
+            lines_of(shop, valid_orders(shop).where("created_at IS NOT NULL"), month_of())
+            .groupBy("mes", "producto_id")
+            .agg(F.count("*").alias("lineas"), F.sum("subtotal").alias("total_ventas"))
         )
         schema = f"mes date, producto_id bigint, lineas bigint, total_ventas {AMOUNT_SUM}"
         totals = Totals(store, "ventas_producto_mes", schema, ["mes", "producto_id"])
-        months = totals.add(sold).select("mes").distinct()
-
-        contenders = with_product(totals.rows_for(months), shop, "nombre AS producto_nombre")
-        best = top_per_group(contenders, ["mes"], [F.desc("total_ventas"), "producto_id"], self.n)
-        untouched = self._result(store).join(months, "mes", "anti")
-        store.replace(MONTHLY_RANKING, untouched.union(best.select(*untouched.columns)))
+        contenders = totals.add(with_product(sold, shop))
+
+        order = [F.desc("total_ventas"), "producto_id"]
+        best = checkpoint(top_per_group(contenders, ["mes"], order, self.n))
+        winners = stored.replacing({PRODUCTS: near_ids(stored.products, best, "producto_id")})
+        ranking = with_product(best, winners, "nombre AS producto_nombre")
+        untouched = self._result(store).join(best, "mes", "anti")
+        store.replace(MONTHLY_RANKING, untouched.union(ranking.select(*untouched.columns)))
 
     def _result(self, store: Store) -> DataFrame:
         schema = "mes date, posicion int, producto_id bigint, producto_nombre string"

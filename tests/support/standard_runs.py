@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shoptally.standard import standard_queries
 
 QUERIES = standard_queries()
 
+# A property that the threads of a query inherit, so that its plans can be told from others.
+_OWNER = "tests.query"
+
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, as `explain` would print it."""
@@ -24,27 +29,40 @@ class StandardRuns:
     def __init__(self, spark: SparkSession, folders: Mapping[str, str]) -> None:
         self._spark, self._folders = spark, folders
         self._runs: dict[tuple[str, str], Future] = {}
+        self._plans: dict[str, list[str]] = defaultdict(list)
 
     def run_all(self, wanted: Iterable[tuple[str, str]]) -> None:
         """Run these pairs of query and data set. A failure is raised when its result is read."""
-        with ThreadPoolExecutor(max_workers=5) as pool:
+        frame_class = type(self._spark.range(0))
+        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
+            patch.setattr(DataFrameWriter, "parquet", self._recording(DataFrameWriter.parquet))
+            for action in ("checkpoint", "collect", "count", "toArrow"):
+                patch.setattr(frame_class, action, self._recording(getattr(frame_class, action)))
             for pair in wanted:
                 if pair not in self._runs:
                     self._runs[pair] = pool.submit(self._run, *pair)
 
     def table(self, query: str, data_set: str) -> pa.Table:
-        return self._outcome(query, data_set)[0]
+        self.run_all([(query, data_set)])
+        return self._runs[query, data_set].result()
 
     def rows(self, query: str, data_set: str) -> list[dict]:
         return self.table(query, data_set).to_pylist()
 
-    def plan(self, query: str, data_set: str) -> str:
-        return self._outcome(query, data_set)[1]
+    def plans(self, query: str) -> list[str]:
+        """The plan of everything that the query wrote, checkpointed or fetched on the sample."""
+        self.table(query, "sample")
+        return self._plans[query]
 
-    def _outcome(self, query: str, data_set: str) -> tuple[pa.Table, str]:
-        self.run_all([(query, data_set)])
-        return self._runs[query, data_set].result()
+    def _run(self, query: str, data_set: str) -> pa.Table:
+        self._spark.sparkContext.setLocalProperty(_OWNER, query if data_set == "sample" else None)
+        return QUERIES[query](self._spark, self._folders[data_set]).toArrow()
+
+    def _recording(self, action: Callable) -> Callable:
+        def record(target: DataFrame | DataFrameWriter, *arguments, **options):
+            if owner := self._spark.sparkContext.getLocalProperty(_OWNER):
+                frame = target if isinstance(target, DataFrame) else target._df
+                self._plans[owner].append(plan_of(frame))
+            return action(target, *arguments, **options)
 
-    def _run(self, query: str, data_set: str) -> tuple[pa.Table, str]:
-        result = QUERIES[query](self._spark, self._folders[data_set])
-        return result.toArrow(), plan_of(result)
+        return record

@@ -4,12 +4,30 @@ import pytest
 
 from shoptally import Store
 from shoptally.cli import build_parser, main
+from tests.support.compare import tuples_of
 
 
 def test_help_lists_reports_jobs_and_streams():
     text = build_parser().format_help()
     for command in ("big_spenders", "check_unique", "reset_and_seed", "stream_unpaid_orders"):
         assert command in text
+    for command in ("stored_rule_violations", "lookalike_keys", "repeated_orders", "diff_exports"):
+        assert command in text
+
+
+def test_a_file_of_plain_rows_is_inserted_whole_or_not_at_all(spark, export, tmp_path, capsys):
+    folder, file = export(usuarios=[{"id": 1}]), tmp_path / "orders.csv"
+    command = ["append_rows", "--data-dir", folder, "--table", "ordenes", "--rows", str(file)]
+    file.write_text("usuario_id,total\n1,1.00499\n2,5\n1,-1\n")
+    assert main(command) == 1 and Store(spark, folder).version == 0
+    offenders = spark.read.parquet(capsys.readouterr().err.split()[-1])
+    assert sorted(tuples_of(offenders, "usuario_id", "regla")) == [(1, "rango"), (2, "referencia")]
+
+    file.write_text("usuario_id,total\n1,1.00499\n")
+    assert main(command) == 0
+    assert tuples_of(Store(spark, folder).read("ordenes"), "id", "total", "status") == [
+        (1, 1, "pendiente")
+    ]
 
 
 def test_a_report_takes_its_parameters_and_can_be_published(spark, folders, out, capsys):

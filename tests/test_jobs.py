@@ -1,6 +1,7 @@
 """What the jobs write, and how they behave when they are stopped or run again."""
 
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,11 +9,13 @@ import pytest
 from shoptally import Shop, Store
 from shoptally.evidence.audits import orphan_rows
 from shoptally.model import LINES, ORDERS, STATUSES
-from shoptally.plans import layouts, loads, purges, queries, report_runs, updates
+from shoptally.plans import layouts, loads, purges, queries, report_runs, updates, upkeep
 from shoptally.plans.job import ControlError
+from shoptally.reports import categories, customers, products
 from shoptally.standard import NOW, TODAY, equivalent_sql
 from tests.support.compare import assert_matches_sql, bag, rows_of, tuples_of
 from tests.support.standard_runs import QUERIES
+from tests.support.tables import write_file
 
 
 @pytest.fixture
@@ -92,7 +95,60 @@ def test_a_summary_refreshed_in_steps_equals_one_built_afresh(spark, source, exp
         summary = updates.refresh_daily_sales(spark, feed, out).toArrow()
         assert_matches_sql(summary, equivalent_sql(queries.refresh_daily_sales), source)
     parts = [pq.read_table(part) for part in Store(spark, out).folders(updates.DAILY_SALES)]
-    assert 0 < parts[-2].num_rows < summary.num_rows and parts[-1].num_rows == 0
+    assert bag(row for part in parts for row in part.to_pylist()) == bag(summary.to_pylist())
+
+
+def test_a_refresh_writes_only_the_folder_of_the_day_that_changes(spark, export, out):
+    orders = [
+        {"id": n, "total": 1, "status": "pagado", "created_at": NOW - timedelta(days=n)}
+        for n in range(1000)
+    ]
+    updates.refresh_daily_sales(spark, export(ordenes=orders), out)
+    before = set(Store(spark, out).folders(updates.DAILY_SALES))
+    change = orders[500] | {"cambio_id": 1, "orden_id": 500, "total": 8, "updated_at": NOW}
+    summary = updates.refresh_daily_sales(spark, export(orden_cambios=[change]), out)
+    assert tuples_of(summary.selectExpr("count(*)", "sum(monto_total)")) == [(1000, 1007)]
+    assert len(before - set(Store(spark, out).folders(updates.DAILY_SALES))) == 1 < len(before)
+
+
+def test_a_second_reload_in_place_takes_the_new_export(spark, export):
+    folder = export(usuarios=[{"id": 1}], ordenes=[{"id": n, "usuario_id": 1} for n in range(5)])
+    loads.reload_from_export(spark, folder, folder)
+    write_file(Path(folder, "ordenes.parquet"), ORDERS, [{"id": 9, "usuario_id": 1}])
+    loads.reload_from_export(spark, folder, folder)
+    assert tuples_of(Shop.read(spark, folder).orders, "id") == [(9,)]
+
+
+def test_two_versions_differ_in_exactly_their_changed_rows(spark, export, out):
+    same = {"id": 1, "nombre": "a"}
+    old = export(categorias=[same, {"id": 2, "nombre": "b"}, {"id": 3}])
+    edited = {"id": 2, "nombre": "b ", "descripcion": ""}
+    new = export(categorias=[same, edited], ordenes=[{"id": 3}])
+    assert sorted(tuples_of(upkeep.diff_exports(spark, old, new, out))) == [
+        ("categorias", 2, "modificada", "descripcion,nombre"),
+        ("categorias", 3, "baja", None),
+        ("ordenes", 3, "alta", None),
+    ]
+    changed = Store(spark, out).read("cambios_categorias").where("id = 2").first()
+    assert (changed.antes.nombre, changed.despues.nombre) == ("b", "b ")
+    assert upkeep.diff_exports(spark, old, old, out).isEmpty()
+
+
+def test_merged_accounts_hand_over_their_orders_once(spark, export):
+    # The addresses are made up for this test.
+    emails = ["Ana@shop.test", " ana@SHOP.test ", "É@shop.test", "é@shop.test", " ", ""]
+    folder = export(
+        usuarios=[{"id": n, "email": email} for n, email in enumerate(emails)],
+        ordenes=[{"id": n, "usuario_id": user, "total": 5} for n, user in enumerate([0, 1, 1, 99])],
+    )
+    merged = upkeep.merge_duplicate_customers(spark, folder, folder)
+    assert sorted(tuples_of(merged)) == [
+        (0, emails[0], 2, 3, 15),
+        *((n, emails[n], 1, 0, 0) for n in range(2, 6)),
+    ]
+    assert tuples_of(Store(spark, folder).read(upkeep.MERGED_ACCOUNTS)) == [(1, 0)]
+    upkeep.merge_duplicate_customers(spark, folder, folder)
+    assert sorted(tuples_of(Shop.read(spark, folder).orders, "usuario_id")) == [(0,)] * 3 + [(99,)]
 
 
 def test_the_lookup_layout_keeps_like_rows_together(spark, source, data, out, many_partitions):
@@ -153,12 +209,30 @@ def test_a_report_run_replaces_its_reports_and_nothing_else(spark, source, out,
         assert store.notes[name]["grain"] and store.notes[name]["metric"]
 
 
-@pytest.mark.parametrize("figures", ["4 AS filas", "3 filas, 1 total_ventas, 2 recompute_total"])
-def test_a_report_that_fails_a_control_is_not_published(spark, out, figures):
-    report = report_runs.Report("r", spark.range(3), "a number", "id", "none", counted_by="filas")
-    with pytest.raises(ControlError):
-        control = spark.sql(f"SELECT {figures}")
-        report_runs.publish_reports(Store(spark, out), [report], "controles", control)
+@pytest.mark.parametrize(
+    "run, module, report, column",
+    [
+        (report_runs.sales_report_run, products, "top_products_by_revenue", "total_ventas"),
+        (report_runs.sales_report_run, customers, "frequent_customers", "ordenes_count"),
+        (report_runs.sales_report_run, customers, "inactive_customers", None),
+        (report_runs.spend_report_run, categories, "top_categories_by_revenue", "categoria_id"),
+        (report_runs.spend_report_run, customers, "big_spenders", None),
+        (report_runs.spend_report_run, customers, "inactive_customers", "usuario_id"),
+    ],
+)
+def test_a_broken_report_is_not_published(
+    spark, folders, out, monkeypatch, run, module, report, column
+):
+    """Either one column is off by one, or the report loses its first row."""
+    sound = getattr(module, report)
+
+    def broken(*arguments):
+        rows = sound(*arguments)
+        return rows.withColumn(column, rows[column] + 1) if column else rows.offset(1)
+
+    monkeypatch.setattr(module, report, broken)
+    with pytest.raises(ControlError, match=report):
+        run(spark, folders["sample"], out, TODAY)
     assert Store(spark, out).version == 0
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from shoptally.operators.claims import losing_claims
 from shoptally.operators.components import connected_components
 from shoptally.operators.inspection import fingerprint, verify_fanout, verify_grain
-from shoptally.operators.joins import lookup, side_by_side
-from shoptally.operators.ordered import expand_ranges, running_totals, value_runs
+from shoptally.operators.joins import lookup
+from shoptally.operators.key_ranges import near_ids, range_start
+from shoptally.operators.ordered import expand_ranges, row_numbers, running_totals, value_runs
 from shoptally.operators.page_rank import ConvergenceError, page_rank
 from shoptally.operators.pairs import frequent_pairs
 from shoptally.operators.quantiles import with_quantile_scores
@@ -185,6 +186,27 @@ def test_lookup_matches_keys_of_different_number_types(spark):
     assert tuples_of(lookup(spark.range(3), summary, ["id"])) == [(1, "one")]
 
 
-def test_side_by_side_keeps_a_row_when_one_frame_is_empty(spark):
-    frames = (spark.range(7, 8).toDF("a"), spark.range(0).toDF("b"))
-    assert tuples_of(side_by_side(*frames)) == [(7, None)]
+def test_row_numbers_have_no_gaps_across_slices(spark, dice):
+    keys = dice.sample(range(10_000), 500)
+    numbered = row_numbers(local_rows(spark, zip(keys), "k long"), ["k"], "n", after=2**40)
+    assert sorted(tuples_of(numbered, "n", "k")) == list(enumerate(sorted(keys), 2**40 + 1))
+
+
+def test_a_key_belongs_to_the_last_range_that_starts_at_or_below_it(spark):
+    starts = spark.range(-1, 12).select(range_start(F.col("id"), [0, 3, 4, 9, 10]))
+    assert [start for (start,) in tuples_of(starts)] == [0, 0, 0, 0, 3, 4, 4, 4, 4, 4, 9, 10, 10]
+
+
+@pytest.mark.parametrize(
+    "max_ranges, expected",
+    [(64, [5, 6, 9, 500, 503, 990]), (3, [5, 6, 7, 8, 9, 500, 501, 502, 503, 990])],
+)
+def test_ids_are_covered_by_ranges_split_at_the_widest_gaps(spark, max_ranges, expected):
+    wanted = local_rows(spark, zip([990, 5, 6, 6, 9, None, 500, 503]), "k long")
+    near = near_ids(spark.range(1000), wanted, "k", max_ranges)
+    assert sorted(tuples_of(near)) == list(zip(expected))
+
+
+def test_many_unrelated_chains_of_claims_are_followed_side_by_side(spark):
+    claims = [(n, f"{n % 100}/{n // 100 + step}") for n in range(3000) for step in (0, 1)]
+    assert_settled_in_order(spark, claims, chain_step=60)

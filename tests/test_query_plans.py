@@ -28,11 +28,17 @@ def nothing_is_small(configure):
 @pytest.mark.parametrize("query", QUERIES)
 @pytest.mark.parametrize("data_set", ["sample"])
 def test_no_cross_join_python_or_global_window(standard, query, data_set):
-    plan = standard.plan(query, data_set)
+    plan = "\n".join(standard.plans(query))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\w+#\d+L? (ASC|DESC))", plan)
 
 
+@pytest.mark.parametrize("query", ["sales_report_run", "reset_and_seed", "stream_top_products"])
+@pytest.mark.parametrize("data_set", ["sample"])
+def test_the_plans_inside_jobs_and_streams_are_seen(standard, query, data_set):
+    assert any("Join" in plan and "orden_id" in plan for plan in standard.plans(query)[:-1])
+
+
 def test_a_top_report_prunes_filters_and_adds_up_before_it_joins(shop, nothing_is_small):
     plan = plan_of(products.top_products_by_revenue(shop))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

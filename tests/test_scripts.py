@@ -5,9 +5,11 @@ from decimal import Decimal
 import pytest
 
 from shoptally import Shop, Store
-from shoptally.plans.scripts import run_report_script, split_script
-from shoptally.standard import TODAY
+from shoptally.plans.scripts import run_declared_reports, run_report_script
+from shoptally.sources.sql_files import split_script
+from shoptally.standard import TODAY, equivalent_sql
 from tests.support.compare import assert_matches_sql, tuples_of
+from tests.support.standard_runs import QUERIES
 
 # Statements 2 to 5 are deliberately wrong, and made up for this test. Statement 6 is standard SQL
 # that Spark refuses, as the README says.
@@ -51,12 +53,13 @@ def test_a_script_goes_on_after_each_kind_of_failure(spark, export, contents, tm
         ("-- only a comment\n;;", []),
         ("SELECT 1;SELECT `a;b`", ["SELECT 1", "SELECT `a;b`"]),
         ("SELECT '--', '/*'; SELECT/**/2", ["SELECT '--', '/*'", "SELECT 2"]),
+        ("/* a /* nested; */ it's */ SELECT 1; /* open", ["SELECT 1", "/* open"]),
         ("SELECT CAST(x AS NUMERIC) AS numeric", ["SELECT CAST(x AS NUMERIC(38,12)) AS numeric"]),
         ("SELECT x::numeric(5,1), my_current_date", ["SELECT x::numeric(5,1), my_current_date"]),
     ],
 )
 def test_splitting(text, statements):
-    assert split_script(text, TODAY) == statements
+    assert [statement.sql for statement in split_script(text, TODAY)] == statements
 
 
 # One statement for each habit of report writers that engines tend to disagree on.
@@ -108,3 +111,52 @@ def test_the_bundled_review_agrees_with_its_own_controls(spark, folders, out):
     assert tuples_of(result[1].selectExpr("sum(ordenes)", "sum(monto)")) == tuples_of(result[2])
     assert result[3].count() <= result[4].first().agotados
     assert tuples_of(result[5].selectExpr("sum(adeudado)")) == tuples_of(result[6])
+
+
+def test_a_missing_comma_between_strings_fails_the_statement(spark, export, tmp_path, out):
+    text = "-- Grain: all orders\nSELECT count(*) FROM ordenes WHERE status IN ('a', 'b' /**/ 'c')"
+    (tmp_path / "slip.sql").write_text(text)
+    [entry] = run_report_script(spark, export(), out, str(tmp_path / "slip.sql")).collect()
+    assert not entry.correcta and "comma" in entry.error and entry.sentencia == text
+
+
+DECLARED = """
+/* Every report declares its grain: that is the rule.
+   - Each has a VERIFY. */
+-- reporte 7:  First (draft)
+-- GRAIN [one row is]: An order
+-- Métricas: COUNT(id); SUM(total)
+SELECT 4 AS n;
+-- Verify the count
+SELECT nothing;
+SELECT 1.5 AS n;
+/* REPORTE 8: Second
+ * metrica(s): none */
+SELECT id FROM range(2)
+"""
+
+
+def test_declared_labels_stay_with_every_result_and_gaps_are_flagged(spark, export, tmp_path, out):
+    (tmp_path / "mine.sql").write_text(DECLARED, encoding="utf-8")
+    log = run_declared_reports(spark, export(), out, str(tmp_path / "mine.sql")).orderBy("numero")
+    first = ("First (draft)", "An order", "COUNT(id); SUM(total)", None)
+    columns = ("reporte", "paso", "titulo", "grain", "metrica", "faltan", "filas", "valor")
+    assert tuples_of(log, *columns) == [
+        (7, 0, *first, 1, 4),
+        (7, 1, *first, None, None),
+        (7, 2, *first, 1, None),
+        (8, 0, "Second", None, "none", "grain, control", 2, None),
+    ]
+    assert Store(spark, out).notes["resultado_003"]["grain"] == "An order"
+
+
+def test_the_bundled_declared_reports_equal_the_library_s_own(spark, folders, out):
+    log = run_declared_reports(spark, folders["sample"], out).orderBy("numero").collect()
+    store = Store(spark, out)
+    assert [(row.reporte, row.paso) for row in log] == [(n, s) for n in (1, 2, 3) for s in range(3)]
+    for query, count, some in zip(log[::3], log[1::3], log[2::3]):
+        report = store.read(query.resultado)
+        unordered = f"FROM ({equivalent_sql(QUERIES[query.titulo])})".replace("\nORDER", " ORDER")
+        assert_matches_sql(report.toArrow(), unordered, folders["sample"])
+        assert (count.valor, some.filas, query.faltan) == (query.filas, 5, None)
+        assert store.read(some.resultado).exceptAll(report).isEmpty()

@@ -13,9 +13,10 @@ from shoptally import Shop, Store
 from shoptally.model import CATEGORIES, TABLES
 from shoptally.scratch import materialize, scratch_folder
 from shoptally.session import local_rows
+from shoptally.sources.footers import FEW_FILES, SchemaError
 from shoptally.sources.incremental import Records, Totals
-from shoptally.sources.shop import SchemaError
 from tests.support.compare import tuples_of
+from tests.support.tables import write_file
 
 
 def test_a_missing_column_is_an_error_rather_than_nulls(spark, tmp_path):
@@ -24,6 +25,19 @@ def test_a_missing_column_is_an_error_rather_than_nulls(spark, tmp_path):
         Shop.read(spark, str(tmp_path))[CATEGORIES]
 
 
+@pytest.mark.parametrize("column", ["nombre", "descripcion"])
+@pytest.mark.parametrize("n_files, faulty", [(2, 0), (2, 1), (FEW_FILES + 8, FEW_FILES + 7)])
+def test_a_column_missing_from_any_one_file_is_an_error(spark, tmp_path, column, n_files, faulty):
+    folder = tmp_path / "my shop"
+    files = [folder / "categorias.parquet" / f"{n:02}.parquet" for n in range(n_files)]
+    for number, file in enumerate(files):
+        write_file(file, CATEGORIES, [{"id": number}])
+    assert Shop.read(spark, str(folder)).categories.count() == n_files
+    pq.write_table(pq.read_table(files[faulty]).drop(column), files[faulty])
+    with pytest.raises(SchemaError, match=f"{faulty:02}.parquet lacks {column}$"):
+        Shop.read(spark, str(folder))[CATEGORIES]
+
+
 def test_an_export_may_be_a_partitioned_folder_with_narrower_types(spark, tmp_path):
     rows = spark.sql("SELECT 1 id, 'a' nombre, 'b' descripcion, localtimestamp() created_at, 0 x")
     rows.write.partitionBy("nombre").parquet(str(tmp_path / "_shop" / "categorias.parquet"))
@@ -95,24 +109,36 @@ def test_an_unknown_table_is_an_error(spark, out):
         Store(spark, out).read("a")
 
 
-def test_totals_stay_right_while_their_parts_are_merged(spark, out):
-    store, schema = Store(spark, out), "k string, n bigint, amount bigint"
-    totals = Totals(store, "t", schema, ["k"], max_parts=2)
-    updates = [[("a", 1, 5), (None, 1, 1)], [("a", -1, -5)], [("b", 2, 0)], [(None, 1, 2)] * 2]
+def test_totals_stay_right_while_their_ranges_are_cut_and_emptied(spark, out):
+    store, schema = Store(spark, out), "k bigint, n bigint, amount bigint"
+    totals = Totals(store, "t", schema, ["k"], rows_per_range=1)
+    updates = [[(1, 1, 5), (None, 1, 1)], [(1, -1, -5)], [(2, 2, 0)], [(None, 1, 2)] * 2]
     for rows in updates:
         totals.add(local_rows(spark, rows, schema))
-    assert set(tuples_of(totals.read())) == {(None, 3, 5), ("b", 2, 0)}
+    assert set(tuples_of(totals.read())) == {(None, 3, 5), (2, 2, 0)}
     assert len(store.folders("t")) == 2
 
 
-def test_records_stay_right_while_their_parts_are_merged(spark, out):
+def test_records_stay_right_while_their_ranges_are_cut_and_emptied(spark, out):
     schema = "k bigint, v bigint"
-    records = Records(Store(spark, out), "r", schema, ["k"], max_parts=2)
+    records = Records(Store(spark, out), "r", schema, ["k"], rows_per_range=1)
     for rows in ([(1, 1), (2, 2), (9, None)], [(1, None), (3, 3)], [(2, 20)], [(1, 5), (3, None)]):
         records.revise(local_rows(spark, rows, schema), keep=F.col("v") > 0)
     assert sorted(tuples_of(records.read())) == [(1, 5), (2, 20)]
-    assert tuples_of(records.rows_for(spark.range(2, 4).toDF("k"))) == [(2, 20)]
-    assert records.rows_for(spark.range(0).toDF("k")).isEmpty()
+    assert tuples_of(records.touch(spark.range(2, 4).toDF("k")).held) == [(2, 20)]
+    assert records.touch(spark.range(0).toDF("k")).held.isEmpty()
+
+
+def test_two_keys_far_apart_read_and_rewrite_only_their_ranges(spark, out):
+    store = Store(spark, out)
+    records = Records(store, "r", "id bigint, v int", ["id"])
+    records.upsert(spark.range(100_000).selectExpr("id * id AS id", "0 AS v"))
+    before = set(store.folders("r"))
+    update = local_rows(spark, [(4, 1), (99_000**2, 1)], "id bigint, v int")
+    assert len(records.touch(update).held.inputFiles()) == 2 < len(before) / 4
+    records.upsert(update)
+    assert len(before - set(store.folders("r"))) == 2
+    assert tuples_of(records.read().selectExpr("count(*)", "sum(v)")) == [(100_000, 2)]
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

@@ -9,7 +9,7 @@ from shoptally import Shop, Store
 from shoptally.evidence import audits, controls, reconciliation
 from shoptally.loading.deletes import delete_cascade, delete_restrict
 from shoptally.model import CATEGORIES, CUSTOMERS, LINES, ORDERS, PAID_STATUSES, PRODUCTS
-from shoptally.plans import loads
+from shoptally.plans import inserts, loads
 from shoptally.reports import categories, customers, orders, products
 from shoptally.session import local_rows
 from shoptally.standard import NOW, TODAY
@@ -186,15 +186,15 @@ def test_only_unused_rows_can_be_deleted(spark, shop, table, unused):
 )
 def test_a_bad_insert_writes_nothing(spark, folder, table, row, rule):
     before = Store(spark, folder).version
-    with pytest.raises(loads.RejectedBatch, match=rule):
-        loads.append_rows(spark, folder, table, spark.sql(f"SELECT {row}"))
+    with pytest.raises(inserts.RejectedBatch, match=rule):
+        inserts.append_rows(spark, folder, table, spark.sql(f"SELECT {row}"))
     assert Store(spark, folder).version == before
 
 
 def test_a_good_insert_continues_the_ids(spark, folder):
     later = datetime(2026, 2, 1)
     rows = spark.sql("VALUES (6, 0.00495), (2, 0.995) AS given(usuario_id, total)")
-    added = loads.append_rows(spark, folder, ORDERS, rows, later)
+    added = inserts.append_rows(spark, folder, ORDERS, rows, later)
     assert sorted(tuples_of(added)) == [
         (6, 6, 0, "pendiente", later, later),
         (7, 2, 1, "pendiente", later, later),
@@ -204,4 +204,4 @@ def test_a_good_insert_continues_the_ids(spark, folder):
 
 def test_an_insert_cannot_name_an_unknown_column(spark, folder):
     with pytest.raises(ValueError, match="no column color"):
-        loads.append_rows(spark, folder, CATEGORIES, spark.sql("SELECT 'a' nombre, 'red' color"))
+        inserts.append_rows(spark, folder, CATEGORIES, spark.sql("SELECT 'a' nombre, 'red' color"))

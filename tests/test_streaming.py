@@ -5,11 +5,13 @@ import shutil
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptally import Store
 from shoptally.model import LINES, ORDER_CHANGES, ORDERS
+from shoptally.sources.footers import SchemaError
 from shoptally.standard import NOW, equivalent_sql
 from shoptally.streaming import queries
 from shoptally.streaming.alerts import OrderMismatches, UnpaidOrders
@@ -111,3 +113,40 @@ def test_results_without_their_checkpoint_are_refused(spark, folders, tmp_path,
     copy = shutil.copytree(out, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
     with pytest.raises(FileNotFoundError, match="_checkpoint"):
         DailySales(spark, folders["awkward"], str(copy)).catch_up()
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_input_that_cannot_be_followed_is_an_error(spark, export, tmp_path, out, name):
+    make, streamed = STREAMS[name]
+    with pytest.raises(FileNotFoundError, match="no data folder"):
+        make(spark, str(tmp_path / "nowhere"), out).catch_up()
+
+    Store(spark, str(tmp_path / "published")).publish()
+    with pytest.raises(FileNotFoundError, match="output of a job"):
+        make(spark, str(tmp_path / "published"), out).catch_up()
+
+    file, column = Path(export(), f"{streamed[-1].name}.parquet"), streamed[-1].columns[-1]
+    pq.write_table(pq.read_table(file).drop(column), file)
+    with pytest.raises(SchemaError, match=f"lacks {column}"):
+        make(spark, str(file.parent), out).catch_up()
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_an_inbox_may_still_be_empty(spark, tmp_path, out, name):
+    assert STREAMS[name][0](spark, str(tmp_path), out).catch_up().isEmpty()
+
+
+def test_a_later_file_without_a_column_stops_a_running_stream(spark, contents, tmp_path, out):
+    inbox = Inbox(tmp_path / "in", contents("awkward"), [ORDERS])
+    inbox.deliver(0)
+    running = DailySales(spark, str(inbox.folder), out).follow("1 second")
+    try:
+        running.processAllAvailable()
+        first = inbox.folder / "ordenes.parquet" / "0.parquet"
+        pq.write_table(pq.read_table(first).drop("status"), first.with_name(".draft"))
+        first.with_name(".draft").rename(first.with_name("1.parquet"))
+        with pytest.raises(StreamingQueryException, match="lacks status"):
+            running.awaitTermination(120)
+    finally:
+        running.stop()
+    assert Store(spark, out).version == 1
