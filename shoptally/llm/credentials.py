@@ -40,7 +40,8 @@ WEAK = (
     Detector(
         "account",
         _setting(
-            "user(?:_?name)?|uid|login|account(?:_?name|_?sid)?|(?:user|account|client|app|key)_?id",
+            "user(?:_?name)?|uid|login|account(?:_?name|_?sid)?"
+            "|(?:user|account|client|app|key)_?id",
             "[a-z0-9@._+-]{2,}",
         ),
         clues=_SIGNS,

@@ -83,7 +83,8 @@ def kept_text(text: Column, keep: Column) -> Column:
 
 
 def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
-    lines = texts_of(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("line", "raw")
+    lines = texts_of(docs).select("doc_id", numbered)
     stripped = lines.withColumn("bare", F.btrim("raw", F.lit(WHITE_SPACE)))
     # lower() is much the faster, but beyond ASCII it would change other letters too.
     key = F.when(F.octet_length("bare") == F.length("bare"), F.lower("bare")).otherwise(

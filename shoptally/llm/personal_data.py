@@ -37,7 +37,8 @@ def _digits(match: Column) -> Column:
 def _is_card_number(match: Column) -> Column:
     from_last = F.split(F.reverse(_digits(match)), "").cast("array<int>")
     doubled = F.transform(from_last, lambda digit, place: digit * (1 + place % 2))
-    luhn = F.aggregate(doubled, F.lit(0), lambda total, n: total + F.when(n > 9, n - 9).otherwise(n))
+    digit_sums = F.transform(doubled, lambda n: F.when(n > 9, n - 9).otherwise(n))
+    luhn = F.aggregate(digit_sums, F.lit(0), lambda total, n: total + n)
     return F.when(F.length(_digits(match)).between(12, 19), luhn % 10 == 0).otherwise(False)
 
 
@@ -119,9 +120,12 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 def _patterns() -> Column:
     """The word or two before a span, the two around it, and the two after it, on its own line."""
-    word = F.lit(r"\p{L}+")
-    before = F.reverse(F.regexp_extract_all(F.lower(F.substring_index("before", "\n", -1)), word, 0))
-    after = F.regexp_extract_all(F.lower(F.substring_index("after", "\n", 1)), word, 0)
+
+    def words(text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+    before = F.reverse(words(F.substring_index("before", "\n", -1)))
+    after = words(F.substring_index("after", "\n", 1))
     slot, space = F.lit(" _ "), F.lit(" ")
     shapes = [
         (F.get(before, 0), slot),

@@ -74,7 +74,7 @@ def summarize_spans(docs: DataFrame, spans: DataFrame, base: Sequence[Detector])
     `base_sha256` is the digest of that list for the base kinds alone.
     """
     kinds = [detector.kind for detector in base]
-    rank = F.coalesce(F.nullifzero(F.array_position(F.lit(kinds), F.col("kind"))), F.lit(len(base) + 1))
+    rank = F.array_position(F.array_append(F.lit(kinds), F.col("kind")), F.col("kind"))
     entry = F.struct("start", rank, F.concat_ws(":", "kind", "start", "end").alias("label"))
 
     def listing(entries: Column) -> Column:

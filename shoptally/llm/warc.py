@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 from datetime import datetime
 from itertools import chain
 from string import punctuation
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
@@ -31,7 +31,9 @@ _RECORDS = (
 )
 _PAGE_ID = "X-Page-Id"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 _BATCH_BYTES = 2 << 20
 _DICTIONARY_BYTES = 32 << 10
@@ -106,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime) -> Data
         "string(url) AS url",
         "binary(coalesce(string(html), '')) AS payload",
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
-    firsts = payloads.groupBy("content").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+    firsts = payloads.groupBy("content").agg(F.expr("min(page_id) first"), F.expr("count(*) n"))
     planned = payloads.join(save(firsts.where("n > 1")), "content", "left").selectExpr(
         "page_id", "url", "payload", "if(page_id > first, first, NULL) AS refers_to"
     )
@@ -139,8 +141,14 @@ def index_pages(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id")
 
 
+def _locate(location: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a location as Hadoop spells it."""
+    uri = f"file:{location}" if location.startswith("/") else location.replace("s3a://", "s3://", 1)
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
+
+
 def _open(archive: str) -> io.BufferedReader:
-    system, path = FileSystem.from_uri(quote(unquote(archive), safe=":/@"))
+    system, path = _locate(archive)
     return io.BufferedReader(system.open_input_file(path), _BATCH_BYTES)
 
 
@@ -195,7 +203,7 @@ def _page_record(
 
 
 def _write_file(folder: str, name: str, records: Iterator[bytes]) -> int:
-    """Write under a hidden name first, so that a task which is run again replaces its file whole."""
+    """Write under a hidden name first, so that a repeated task replaces its file whole."""
     opening, size = [], 0
     while size < _TRAINING_BYTES and (record := next(records, None)):
         opening.append(record)
@@ -205,7 +213,7 @@ def _write_file(folder: str, name: str, records: Iterator[bytes]) -> int:
     dictionary = _train(opening)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
 
-    system, root = FileSystem.from_uri(folder)
+    system, root = _locate(folder)
     system.create_dir(root)
     draft, n_records = f"{root}/.{uuid.uuid4().hex}.tmp", 0
     with system.open_output_stream(draft, compression=None, buffer_size=_BATCH_BYTES) as file:

@@ -10,9 +10,9 @@ _SYLLABLES = "ka lo mi ne ru sa ti vo zé ña Bu De".split()
 
 # Names that the operators use inside, or that Spark needs quoted.
 CLASHING = (
-    "row", "key", "keep", "size", "line", "start", "end", "kind", "count", "noted_id", "kept",
-    "verdict", "component", "n_hit", "range", "taken", "host", "content", "a.b",
-)
+    "row key keep size line start end kind count noted_id kept verdict component n_hit range taken"
+    " host content a.b"
+).split()
 
 
 def prose(n_words: int, seed: int) -> str:

@@ -26,7 +26,8 @@ def unlabelled_page(n):
     )
     offer = "<p class=z>Get three months for the price of one</p>" * (n % 2)
     return (
-        f"<div class=a><ul>{menu}</ul></div><div class=b>We value your privacy. {prose(80, -1)}</div>"
+        f"<div class=a><ul>{menu}</ul></div>"
+        f"<div class=b>We value your privacy. {prose(80, -1)}</div>"
         f"<div class=c><h1>{title}</h1><div class=d><p>{body[0]}</p>"
         f"<div class=r>{prose(30, -5 - n % 3)}</div>{offer}"
         f"{''.join(f'<p>{text}</p>' for text in body[1:])}<p>Thanks for reading!</p></div></div>"
@@ -37,8 +38,9 @@ def unlabelled_page(n):
 def labelled_page(n):
     title, *body = article(n)
     return (
-        f"<body class='has-sidebar'><header><h1>{prose(2, -n)}</h1></header><nav>{prose(9, -n)}</nav>"
-        f"<form><div id=cookieNotice>{prose(50, -2)}</div><main><article class='post comments-open'>"
+        f"<body class='has-sidebar'><header><h1>{prose(2, -n)}</h1></header>"
+        f"<nav>{prose(9, -n)}</nav><form><div id=cookieNotice>{prose(50, -2)}</div>"
+        f"<main><article class='post comments-open'>"
         f"<header><h1>{title}</h1></header><div class=ad-slot>{prose(20, -3)}</div>"
         f"{''.join(f'<section><p>{text}</section>' for text in body)}<button>Like</button>"
         f"<footer>Tags</footer></article></main></form><aside>{prose(9, -4)}</aside>"
@@ -86,9 +88,13 @@ def test_odd_markup_and_odd_rows(table):
         "": "",
         "<nav>menu</nav>": "",
         "just  text, 1 < 2": "just text, 1 < 2",
-        "<P title='a>b'>x&amp;y&#233;&#x1F600;\n <B>bo</B>ld<br>on<br> <br>next": "x&yé😀 bold on\n\nnext",
+        "<P title='a>b'>x&amp;y&#233;&#x1F600;\n <B>bo</B>ld<br>on<br> <br>next": (
+            "x&yé😀 bold on\n\nnext"
+        ),
         "<title>t</title><script>'</p>'</script><p>a<!-- <p>b --></i><style>p{}</style>c": "ac",
-        "<p>a<span hidden>b</span><svg/> c<ul><li>d<li>e</ul><table><tr><td>f<td>g": "a c\n\nd\n\ne\n\nf\n\ng",
+        "<p>a<span hidden>b</span><svg/> c<ul><li>d<li>e</ul><table><tr><td>f<td>g": (
+            "a c\n\nd\n\ne\n\nf\n\ng"
+        ),
         "<p>cut <a href='": "cut",
         "<div>" * 5000 + "deep": "deep",
         "<p>&#" + "9" * 5000 + ";": "�",

@@ -27,7 +27,8 @@ def check_plan(plan, rows):
     weights = {source: (3, 1, 2)[n % 3] for n, source in enumerate(in_order)}
     targets = models.mix_targets(sizes, weights, Fraction(3, 2), 2)
 
-    assert bag([(r.doc_id, r.size) for r in plan]) == bag([(r[0], len(models.words(r[1]))) for r in rows])
+    counted = [(doc_id, len(models.words(text))) for doc_id, text, _ in rows]
+    assert bag([(row.doc_id, row.size) for row in plan]) == bag(counted)
     for source, target in targets.items():
         own = [row for row in plan if row.source == source]
         assert {row.source_size for row in own} == {sizes[source]}

@@ -45,13 +45,14 @@ def test_large_groups_cost_few_comparisons_per_document(table, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
     copies = [edited(prose(200, 1), 1, n) for n in range(1500)]
     crowd = [f"{prose(70, 2)} {prose(30, 100 + n)}" for n in range(1500)]
-    assert group_near_duplicates(table(list(enumerate(copies + crowd)))).where("kept").count() == 1501
+    groups = group_near_duplicates(table(list(enumerate(copies + crowd))))
+    assert groups.where("kept").count() == 1501
     assert sum(compared) < 12 * 3000
 
 
 def test_dropping_keeps_all_columns_and_handles_null_and_repeated_ids(table):
     text = prose(100, 1)
-    docs = table([(None, text), (1, text), (1, text), (2, text), (3, edited(text, 1, 1)), (4, None)])
+    docs = table([*((n, text) for n in (None, 1, 1, 2)), (3, edited(text, 1, 1)), (4, None)])
     assert bag(drop_near_duplicates(docs)) == bag(docs.where("coalesce(doc_id, 0) NOT IN (2, 3)"))
 
 

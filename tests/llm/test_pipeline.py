@@ -21,7 +21,7 @@ def data_folder(table, folder, rows):
     return folder
 
 
-def test_each_stage_applies_its_decisions_to_what_the_one_before_kept(spark, sample_dir, sample_rows):
+def test_each_stage_applies_its_decisions_to_its_own_input(spark, sample_dir, sample_rows):
     steps = [read_table(spark, sample_dir, "documents")]
     for _, stage in corpus_pipeline.STAGES:
         steps.append(save(stage(spark, steps[-1], sample_dir)))

@@ -29,7 +29,8 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     trusted = quality.trusted_documents(docs, labels.where("doc_id % 2 = 0"))
     judged = quality.judge_quality(docs, quality.fit_log_ratios(trusted, docs))
     held_out = judged.where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(held_out.selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k").collect())
+    shares = held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")
+    kept = dict(shares.collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.05
 
 

@@ -52,14 +52,16 @@ def test_odd_pages_come_back_exactly_whether_read_whole_or_streamed(spark, table
     pages += pages[:2]
     urls = [None, "", "http://a.test/é\r\nWARC-Type: x", "http://a.test/?q=1"]
     rows = [(page_id, urls[n % 4], html) for n, (page_id, html) in enumerate(pages)]
-    manifest = warc.write_archives(table([*rows, (None, None, "copy")], PAGES), out, queries.CAPTURED_AT)
+    out, given = f"{out}/a 100% odd name", table([*rows, (None, None, "copy")], PAGES)
+    manifest = warc.write_archives(given, out, queries.CAPTURED_AT)
     assert sum(row.n_records for row in manifest.collect()) == len(rows) + 1
     assert all(file.read_bytes()[:4] == b"\x5d\x2a\x4d\x18" for file in Path(out).glob("*.zst"))
 
     records = warc.read_archives(spark, out)
     nameless = (None, *expected_index([(0, "copy")])[0][1:])
     assert bag(warc.index_pages(records)) == bag([*expected_index(pages), nameless])
-    assert {row.payload for row in records.collect()} == {(html or "").encode() for _, html in pages}
+    payloads = {row.payload for row in records.collect()}
+    assert payloads == {(html or "").encode() for _, html in pages}
     streamed = warc.read_archives(spark, out, stream_above=0)
     assert bag(streamed.drop("headers")) == bag(records.drop("headers"))
     with pytest.raises(FileExistsError):
@@ -73,7 +75,8 @@ def test_an_empty_table(spark, table, out):
 
 @pytest.mark.parametrize("compressed", [False, True])
 def test_the_dictionary_is_loaded_from_the_leading_frame(compressed):
-    dictionary = zstandard.train_dictionary(2048, [RECORD + prose(30, n).encode() for n in range(99)])
+    samples = [RECORD + prose(30, n).encode() for n in range(99)]
+    dictionary = zstandard.train_dictionary(2048, samples)
     content = frame(dictionary.as_bytes()) if compressed else dictionary.as_bytes()
     leading = b"\x5d\x2a\x4d\x18" + len(content).to_bytes(4, "little") + content
     extension = b"\x50\x2a\x4d\x18\x02\x00\x00\x00hi"
