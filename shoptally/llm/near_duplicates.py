@@ -68,18 +68,19 @@ def group_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     texts = texts_of(docs)
     sketches = save(shingles.sketches(texts, settings.shingle_words, settings.n_minima))
     sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = save(_copies(sets))
-    originals = sets.join(copies, ["doc_id", "digest"], "anti")
+    sets = sets.join(save(_copied_sets(sets)), "digest", "left")
+    originals = sets.where("doc_id = coalesce(original, doc_id)")
+    copies = sets.where("doc_id != original").select("doc_id", "original")
 
     members = save(_band_buckets(originals, settings))
-    involved = save(texts.join(members.select("doc_id").distinct(), "doc_id", "semi"))
-    hub_pairs = members.selectExpr("doc_id AS a", "explode(hubs) AS b")
-    hub_links = _confirm(hub_pairs, sets, involved, settings)
-    roots = connected_components(hub_links.union(copies.select("doc_id", "original")))
+    bucketed = sketches.join(members.select("doc_id").distinct(), "doc_id", "semi")
+    involved = save(texts.join(bucketed.select("doc_id", "signature"), "doc_id"))
+    hub_pairs = members.selectExpr("explode(hubs) AS a", "doc_id AS b").where("a != b").distinct()
+    roots = connected_components(_confirm(hub_pairs, involved, settings).union(copies))
 
     rest, n_rest = counted(save, _remaining_pairs(members, roots, involved, settings))
     if n_rest:
-        roots = connected_components(_confirm(rest, sets, involved, settings).union(roots))
+        roots = connected_components(_confirm(rest, involved, settings).union(roots))
     return _labelled(sketches, roots).selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
     )
@@ -91,11 +92,10 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "anti")
 
 
-def _copies(sets: DataFrame) -> DataFrame:
-    """The documents whose set an `original` with a lesser id has too."""
+def _copied_sets(sets: DataFrame) -> DataFrame:
+    """The `digest` of each set that several documents have, and the least of them, `original`."""
     groups = sets.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    shared = groups.where("n > 1").drop("n")
-    return lookup(sets.select("doc_id", "digest"), shared, ["digest"]).where("doc_id != original")
+    return groups.where("n > 1").drop("n")
 
 
 def _band_buckets(sets: DataFrame, settings: MinHash) -> DataFrame:
@@ -126,7 +126,7 @@ def _remaining_pairs(
     crowded = F.col("n_outsiders") > _FEW_OUTSIDERS
     pairs = _outsider_pairs(mixed.where(~crowded), F.lit(True))
     if (seen["most"] or 0) > _FEW_OUTSIDERS:
-        crowd = texts.join(mixed.where(crowded), "doc_id", "semi")
+        crowd = texts.select("doc_id", "text").join(mixed.where(crowded), "doc_id", "semi")
         prefixes = _labelled(_prefix_buckets(crowd, settings), roots)
         # Before their rarest common shingle, two sets share nothing; what is left must suffice.
         enough = F.expr(
@@ -173,21 +173,20 @@ def _prefix_buckets(texts: DataFrame, settings: MinHash) -> DataFrame:
     )
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
-    """The pairs (`a`, `b`) that are linked. Texts are fetched only where the signatures agree."""
-    distinct = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    agreement = "size(array_remove(zip_with(signature_a, signature_b, (x, y) -> x = y), false))"
-    likely = _with_both(distinct, sets, "signature").where(F.expr(agreement) >= settings.min_agreement)
-    sizes = shingles.overlaps(_with_both(likely.select("a", "b"), texts, "text"), settings.shingle_words)
+def _confirm(pairs: DataFrame, docs: DataFrame, settings: MinHash) -> DataFrame:
+    """The pairs (`a`, `b`) that are linked. Only those whose signatures agree carry texts."""
+    agreement = "size(array_remove(zip_with(signature_a, signature, (x, y) -> x = y), false))"
+    likely = (
+        pairs.join(docs.selectExpr("doc_id AS a", "signature AS signature_a"), "a")
+        .join(docs.selectExpr("doc_id AS b", "signature", "text AS text_b"), "b")
+        .where(F.expr(agreement) >= settings.min_agreement)
+        .select("a", "b", "text_b")
+        .join(docs.selectExpr("doc_id AS a", "text AS text_a"), "a")
+    )
+    sizes = shingles.overlaps(likely, settings.shingle_words)
     return sizes.where(f"100 * n_both >= {settings.percent} * n_either").select("a", "b")
 
 
-def _with_both(pairs: DataFrame, docs: DataFrame, column: str) -> DataFrame:
-    for side in "ab":
-        pairs = pairs.join(docs.selectExpr(f"doc_id AS {side}", f"{column} AS {column}_{side}"), side)
-    return pairs
-
-
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """`rows` with the `component` of their `doc_id`."""
     rooted = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")

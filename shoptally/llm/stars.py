@@ -2,7 +2,8 @@
 
 From Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. Neither step adds edges,
 and a long chain needs only logarithmically many. A hub's neighbours are never gathered: its least
-neighbour is aggregated, and joined back in a way that Spark can split.
+neighbour is aggregated, and joined back in a way that Spark can split. Only nodes that are not yet
+the leaf or the centre of a star take part in those joins, and they soon become few.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm.frames import save
-from shoptally.operators.joins import lookup
+from shoptally.scratch import counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,26 +22,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     oriented = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = save(oriented.distinct())
-    while not _only_stars(edges):
-        edges = save(_small_star(save(_large_star(edges))))
-    return edges.selectExpr("high AS node", "low AS root")
+    while True:
+        tangled, n_tangled = counted(save, _tangled(edges))
+        if not n_tangled:
+            return edges.selectExpr("high AS node", "low AS root")
+        edges = save(_small_star(_large_star(edges, tangled)))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _tangled(edges: DataFrame) -> DataFrame:
+    """The nodes that have a lesser neighbour and some other edge, with their `least` neighbour."""
+    return (
+        edges.selectExpr("stack(2, high, low, low, NULL) AS (node, lesser)")
+        .groupBy("node")
+        .agg(F.min("lesser").alias("least"), F.count("*").alias("degree"))
+        .where("least IS NOT NULL AND degree > 1")
+        .drop("degree")
+    )
+
+
+def _large_star(edges: DataFrame, tangled: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour, if that is below it."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return lookup(edges, least, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low")
+    moved = edges.join(tangled.withColumnRenamed("node", "low"), "low", "left")
+    return moved.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's lesser neighbours over to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = lookup(edges, least, ["high"])
-    return moved.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    tangled = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS tangled"))
-    return tangled.where("tangled").count() == 0
+    lesser = edges.groupBy("high").agg(F.min("low").alias("least"), F.max("low").alias("most"))
+    moved = edges.join(save(lesser.where("least < most").drop("most")), "high", "left")
+    ends = ("if(low > least, low, high) AS high", "coalesce(least, low) AS low")
+    return moved.selectExpr(*ends).distinct()
