@@ -3,7 +3,7 @@
 Tokens and token pairs are hashed into buckets. Their counts give two multinomials, one for trusted
 documents and one for the whole raw corpus. A document's score is the mean, over its n-grams, of the
 log of the ratio between the two (Xie et al., "Data Selection for Language Models via Importance
-Resampling", 2023). Only bucket counts are shuffled; the texts stay where they are read.
+Resampling", 2023). Only hashes and counts are shuffled; the texts stay where they are read.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.llm.frames import WHITE_SPACE, texts_of
+from shoptally.llm.frames import WHITE_SPACE, save, texts_of
 from shoptally.llm.words import Words, alphabet, chain, chunks, covered, grams
 
 # Runs of punctuation are tokens of their own, so that they count whichever word they stick to.
@@ -25,6 +25,11 @@ _TOKENS = alphabet(rb"[A-Za-z0-9\x80-\xFF]", rb"[^\x20\x09-\x0D]")
 _SYMBOLS = b"#*$%&|<>"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# The copies of one text together weigh no more than one in this many documents.
+_MAX_TEXTS_DAMPED = 10_000
+# Weights are whole multiples of one over this, so that their sums do not depend on any order.
+_FULL_WEIGHT = 4096
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -61,8 +66,12 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 8192) -> n
 
     Both multinomials get the same share of a uniform one, worth one trusted n-gram per bucket.
     A bucket with little evidence thus has a ratio near 1, and without trusted text all do.
+
+    A text with very many copies would pass for the style of the corpus, and be rejected for that
+    alone. Its copies therefore share the weight of a ten-thousandth of the rows, or of one row.
     """
-    in_trusted, in_raw = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
+    weights = save(_copy_weights(raw))
+    in_trusted, in_raw = (_bucket_counts(docs, weights, buckets) for docs in (trusted, raw))
     expected = in_raw * (in_trusted.sum() / max(in_raw.sum(), 1))
     return np.log1p(in_trusted) - np.log1p(expected)
 
@@ -117,21 +126,37 @@ def _ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([tokens.row, tokens.row[paired]]), bucket
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
+def _copy_weights(docs: DataFrame) -> DataFrame:
+    """`digest` and `weight` of the texts with too many copies; there can only be so many."""
+    allowed = max(1, docs.count() // _MAX_TEXTS_DAMPED)
+    copies = texts_of(docs).groupBy(F.xxhash64("text").alias("digest")).count()
+    weight = f"greatest(1, {_FULL_WEIGHT * allowed} DIV count) AS weight"
+    return copies.where(F.col("count") > allowed).selectExpr("digest", weight)
+
+
+def _bucket_counts(docs: DataFrame, weights: DataFrame, buckets: int) -> np.ndarray:
     """Each task adds up its own texts, so at most `buckets` rows leave it or reach the result."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(buckets, np.int64)
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                seen += np.bincount(_ngrams(batch["text"][chunk], buckets)[1], minlength=buckets)
+        for some in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+            row, bucket = _ngrams(some["text"], buckets)
+            weight = some["weight"].fill_null(_FULL_WEIGHT).to_numpy()
+            seen += np.bincount(bucket, weight[row], buckets).astype(np.int64)
         used = np.flatnonzero(seen)
         yield pa.record_batch({"bucket": used, "n": seen[used]})
 
-    tallies = texts_of(docs).select("text").mapInArrow(tally, "bucket long, n long")
-    totals = tallies.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(buckets, np.int64)
-    counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
+    totals = (
+        texts_of(docs)
+        .join(F.broadcast(weights), F.xxhash64("text") == F.col("digest"), "left")
+        .select("text", "weight")
+        .mapInArrow(tally, "bucket long, n long")
+        .groupBy("bucket")
+        .agg(F.sum("n").alias("n"))
+        .toArrow()
+    )
+    counts = np.zeros(buckets)
+    counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy() / _FULL_WEIGHT
     return counts
 
 

@@ -34,6 +34,15 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     assert kept[1] >= 0.99 and kept[0] <= 0.05
 
 
+def test_a_good_text_stays_although_a_third_of_the_corpus_is_unlabelled_copies(spark, sample_dir):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    trusted = quality.trusted_documents(docs, labels)
+    good = trusted.where("length(text) BETWEEN 1000 AND 2000").orderBy("doc_id").limit(1)
+    copies = good.selectExpr("explode(sequence(-500, -1)) AS doc_id", "text")
+    log_ratios = quality.fit_log_ratios(trusted, docs.select("doc_id", "text").union(copies))
+    assert quality.judge_quality(good, log_ratios).first().kept
+
+
 def test_the_score_does_not_depend_on_length(table):
     text = prose(200, 1)
     docs = table([(1, text), (2, " ".join([text] * 20)), (3, prose(200, 2) + " !!" * 50)])

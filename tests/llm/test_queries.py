@@ -35,7 +35,7 @@ def test_from_the_command_line(spark, sample_dir, out, monkeypatch, name):
     unwanted = r"Cartesian|NestedLoop|windowspecdefinition\((specifiedwindow|\w+#\d+L? (ASC|DESC))"
     if name in BUILT_INS_ONLY:
         unwanted += "|Python|Pandas|Arrow"
-    assert len(plans) > 1 or name == "quality_rules"
+    assert len(plans) > 1
     assert not re.search(unwanted, "\n".join(plans))
 
     if sql := equivalent_sql(getattr(queries, name)):
