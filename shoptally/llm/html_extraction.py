@@ -23,6 +23,10 @@ from shoptally.llm.words import map_chunks
 _MIN_FRESH_SHARE = 0.3
 # In the search for the article, text in repeated records such as comments counts this much.
 _RECORD_WEIGHT = 0.1
+# Text counts half if this many characters of other prose lie between it and the headline.
+_HEADLINE_REACH = 600
+
+_SUBHEADS = ("h2", "h3")
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -72,18 +76,31 @@ def _article(outline: Outline, template: _Template) -> list[Block]:
     furniture = _furniture(outline)
     elements = [element for element in outline.elements if element not in furniture]
     scope = _declared_scope(elements)
-    candidates = [b for b in outline.blocks[scope.first : scope.end] if b.element not in furniture]
-    if not candidates:
+    blocks = [b for b in outline.blocks[scope.first : scope.end] if b.element not in furniture]
+    if not blocks:
         return []
-    body = _main_slot(candidates, template)
+    # A record with a subheading is a section of the article.
+    headed = {block.element.container.token for block in blocks if block.element.name in _SUBHEADS}
+    records = template.in_record - headed
+    body = _main_slot(blocks, template, records)
+    first, end = _extent(outline, elements, body)
+    inside = outline.blocks[max(first, scope.first) : min(end, scope.end)]
+    shown = [block for block in inside if block.element not in furniture]
+    return _without_inserts(shown, body, template, records)
+
 
+def _without_inserts(
+    blocks: list[Block], body: Element, template: _Template, records: set[int]
+) -> list[Block]:
+    """The article's blocks less fixed text, rotating notices, link lists and trailing records."""
     # If even the body is stale, the host's pages are versions of one article, not a template.
     versions = body.token in template.stale and (
         template.fresh[body.token] > 0 or _enclosing_article(body) is not None
     )
     plain_surplus = Counter()
-    for block in candidates:
+    for block in blocks:
         plain_surplus[block.element.container] += block.plain_chars - block.link_chars
+    link_lists = {holder for holder, surplus in plain_surplus.most_common()[1:] if surplus < 0}
 
     def belongs(block: Block) -> bool:
         slot, container = block.element, block.element.container
@@ -91,12 +108,11 @@ def _article(outline: Outline, template: _Template) -> list[Block]:
         if versions and beside_body:
             return True
         rotates = slot.token in template.stale and not _is_heading(slot)
-        lists_links = not beside_body and plain_surplus[container] < 0
-        return not (template.fixes(block) or rotates or lists_links)
+        lists_links = container in link_lists and slot.name != "h1"
+        trails = container.token in records and slot.first >= body.end and not _is_heading(body)
+        return not (template.fixes(block) or rotates or lists_links or trails and not beside_body)
 
-    first, end = _extent(elements, body)
-    inside = outline.blocks[max(first, scope.first) : min(end, scope.end)]
-    return [block for block in inside if block.element not in furniture and belongs(block)]
+    return list(filter(belongs, blocks))
 
 
 def _furniture(outline: Outline) -> set[Element]:
@@ -131,27 +147,47 @@ def _declared_scope(elements: list[Element]) -> Element:
     return next((element for element in elements if element.name == "main"), elements[0])
 
 
-def _main_slot(blocks: list[Block], template: _Template) -> Element:
-    """An element of the fullest slot in the container with the most fresh prose.
+def _main_slot(blocks: list[Block], template: _Template, records: set[int]) -> Element:
+    """The last element of the fullest slot in the container with the most fresh prose.
 
     The template knows that for a mean page, which also finds an article that is unusually short.
     """
-    slots, on_page = {}, Counter()
+    slots, on_page, distance, since_headline = {}, Counter(), {}, None
     for block in blocks:
-        slots[block.element.token] = block.element
-        on_page[block.element.token] += 0 if template.fixes(block) else block.plain_chars
+        slot = slots[block.element.token] = block.element
+        size = 0 if template.fixes(block) or slot.token in template.stale else block.plain_chars
+        on_page[slot.token] += size
+        if slot.name == "h1":
+            since_headline = 0
+        if since_headline is not None:
+            distance.setdefault(slot.token, since_headline)
+            since_headline += size
 
     prose, by_container = {}, Counter()
     for token, slot in slots.items():
-        weight = _RECORD_WEIGHT if slot.container.token in template.in_record else 1
+        weight = _HEADLINE_REACH / (_HEADLINE_REACH + distance.get(token, _HEADLINE_REACH))
+        weight *= _RECORD_WEIGHT if slot.container.token in records else 1
         prose[slot] = weight * template.fresh.get(token, on_page[token])
         by_container[slot.container.token] += prose[slot]
     return max(prose, key=lambda s: (by_container[s.container.token], not _is_heading(s), prose[s]))
 
 
-def _extent(elements: list[Element], body: Element) -> tuple[int, int]:
-    """The blocks of the body's containers, widened to their article or back to the headline."""
-    holders = [element for element in elements if element.token == body.container.token]
+def _extent(outline: Outline, elements: list[Element], body: Element) -> tuple[int, int]:
+    """The blocks of the body's containers, widened to their article or back to the headline.
+
+    Bare layout boxes have one token whatever their roles, so of these only one is taken.
+    """
+
+    def claim(holder: Element) -> tuple[bool, int]:
+        inside = outline.blocks[holder.first : holder.end]
+        size = sum(block.plain_chars for block in inside if block.element.token == body.token)
+        return size > 0 and any(block.element.name == "h1" for block in inside), size
+
+    box = body.container
+    holders = [element for element in elements if element.token == box.token]
+    is_layout = box.name in ("div", "td") and any(h.end - h.first > 1 for h in holders)
+    if is_layout and not box.label:
+        holders = [max(holders, key=claim)]
     first, last = (_enclosing_article(holder) or holder for holder in (holders[0], holders[-1]))
     headlines = [e.first for e in elements if e.name == "h1" and e.first < last.end]
     return min([first.first, *headlines[-1:]]), last.end

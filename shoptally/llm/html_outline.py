@@ -66,6 +66,8 @@ class Element:
     """An element, which holds the page's blocks from `first` up to `end`.
 
     `block` and `container` are the nearest block-level and container elements, itself included.
+    `label` is its class or id. It is `furniture` if declared to be no part of the article, and
+    `muted` if it is inline besides, in which case its text is not even read.
     """
 
     name: str
@@ -73,6 +75,7 @@ class Element:
     token: int
     first: int
     end: int = 0
+    label: str = ""
     furniture: bool = False
     muted: bool = False
     block: Element | None = None
@@ -147,7 +150,7 @@ class Outline:
         parent = self._top
         label, declared = _read_attributes(attributes) if attributes else ("", False)
         site_header = name == "header" and not (self._open["article"] or self._open["main"])
-        element = Element(name, parent, parent.token, len(self.blocks))
+        element = Element(name, parent, parent.token, len(self.blocks), label=label)
         element.furniture = declared or site_header or name in _FURNITURE_TAGS or parent.muted
         element.container = element if name in _CONTAINERS else parent.container
         element.block = element if is_block else parent.block

@@ -48,9 +48,9 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     counted once. That also bounds a template, at the tokens of a mean page over `min_share`.
 
     Each class has its `vector` hash, the `parent` class that it nests in, and its `tokens`. It
-    `is_record` if it has several parts and repeats, as comments do. A token that opens a slot says
-    how many `chars` that holds on a mean page, and how many are `fresh`: on no other page, and
-    outside links.
+    `is_record` if, like a comment, it repeats and has several texts, or several elements that some
+    pages lack. A token that opens a slot says how many `chars` that holds on a mean page, and how
+    many are `fresh`: on no other page, and outside links.
     """
     outlines = save(_outlines(hosted(pages).where("host != ''")))
     classes = save(_frequent_classes(outlines, min_pages, min_share))
@@ -111,13 +111,15 @@ def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) ->
         F.col("support") >= min_share * F.col("count")
     )
     described = "struct(token, kind, chars / support AS chars, fresh / support AS fresh)"
+    several_texts = f"count_if(kind = {TEXT} OR chars > 0) > 1"
+    optional_group = f"count_if(kind = {OPEN}) > 1 AND bool_or(support < count)"
     return (
         frequent.join(slots, ["host", "token"], "left")
         .groupBy("host", "vector")
         .agg(
             F.expr(f"collect_list({described}) AS tokens"),
             F.expr(f"bool_or(kind = {OPEN}) AS has_markup"),
-            F.expr(f"bool_or(repeats) AND count_if(kind IN ({OPEN}, {TEXT})) > 1 AS is_record"),
+            F.expr(f"bool_or(repeats) AND ({several_texts} OR {optional_group}) AS is_record"),
         )
         .where("has_markup")
     )

@@ -3,6 +3,8 @@
 import html
 import re
 
+import pytest
+
 from shoptally.llm import queries
 from shoptally.llm.html_extraction import extract_main_text
 from shoptally.llm.html_templates import _placements, deduce_templates
@@ -67,6 +69,34 @@ def test_the_template_finds_the_article_where_the_markup_says_nothing(table):
     assert extracted(table, rows) == expected
 
 
+@pytest.mark.parametrize("n_hosts", [1, 100])
+def test_bare_boxes_and_layout_tables(table, n_hosts):
+    layouts = [
+        "<div>{menu}</div><div><h1>{title}</h1>{body}</div><div><p>{aside}</p><p>{menu}</p></div>",
+        "<table><tr><td>{menu}<tr><td><p>{aside}<td><h1>{title}</h1>{body}<tr><td>{menu}</table>",
+    ]
+    rows = []
+    for n in range(1, 21):
+        title, *body = article(n)
+        parts = {"menu": f"<a href=/>{prose(3, -n)}</a>", "aside": prose(50, -100 - n)}
+        page = layouts[n % 2].format(title=title, body="<p>" + "<p>".join(body), **parts)
+        rows.append((n, f"http://{n % 2}.{n % n_hosts}.test/", page))
+    assert extracted(table, rows) == {n: "\n\n".join(article(n)) for n, _, _ in rows}
+
+
+def test_sections_inside_the_article_stay_and_comments_after_it_go(table):
+    rows, expected = [], {}
+    for n in range(1, 21):
+        title, *body = article(n)
+        sections = [(prose(3, -9 * n - i), prose(20, -999 * n - i)) for i in range(n % 3)]
+        page = f"<div class=a><h1>{title}</h1><p>{'<p>'.join(body)}"
+        page += "".join(f"<div class=s><h2>{head}</h2><p>{text}</div>" for head, text in sections)
+        page += "".join(f"<div class=k>u{i}<p>{prose(60, -77 * n - i)}</div>" for i in range(n % 4))
+        rows.append((n, "http://site.test/", page))
+        expected[n] = "\n\n".join([title, *body, *(part for pair in sections for part in pair)])
+    assert extracted(table, rows) == expected
+
+
 def test_declared_furniture_goes_with_or_without_a_template(table):
     rows = [(n, f"http://{n if n < 9 else 'large'}.test/", labelled_page(n)) for n in range(1, 30)]
     assert extracted(table, rows) == {n: "\n\n".join(article(n)) for n, _, _ in rows}
