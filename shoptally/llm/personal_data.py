@@ -68,12 +68,12 @@ _CANDIDATE = Detector(
 )
 
 
-def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, rounds: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, steps: int = 3) -> DataFrame:
     """One row per finding: `doc_id`, `kind`, `start`, `end` and `confidence`.
 
     Seeds have their own kind and confidence 1. A discovered identifier is reported wherever it
     occurs, as `likely_<kind>`, with the confidence of its best pattern, which is at least
-    `min_confidence`. `rounds` bounds how many steps from a seed a discovery may lie, against drift.
+    `min_confidence`. `steps` bounds how far from a seed a discovery may lie, against drift.
 
     Null and empty texts have no findings. Rows that share an id, null included, count as one
     document, and copies of a text add no evidence.
@@ -86,7 +86,7 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, rounds: int
         .agg(F.expr("min(if(seed, kind, NULL)) AS seed_kind"))
     )
     learned, n_learned = seeds.select("instance", "kind", "confidence").limit(0), 0
-    for _ in range(rounds):
+    for _ in range(steps):
         trusted = _score_patterns(edges, learned).where(F.col("confidence") >= min_confidence)
         n_before = n_learned
         learned, n_learned = counted(save, _score_instances(edges, trusted))

@@ -40,7 +40,7 @@ def test_patterns_discover_identifiers_which_then_back_new_patterns(table):
     ]
     first = {("likely_email", f"handle_{n}") for n in range(20)}
     first.add(("likely_phone", "(555) 010-9999"))
-    assert discoveries(table, texts, rounds=1) == first
+    assert discoveries(table, texts, steps=1) == first
     assert discoveries(table, texts) == first | {("likely_email", "two_steps_away")}
 
 
