@@ -6,9 +6,9 @@ a document is a walk. Repeated text is a stretch of edges that are walked more t
 1. Walks are cut into *segments*, runs of nodes with the same minimizer. All visits to a node fall
    under one minimizer, so a minimizer seen once clears its segment without a look at its edges.
 2. If all segments of a minimizer are alike, they form a nonbranching piece of the graph as they
-   are. Only where they differ is the graph built edge by edge, and its junctions are found by
-   joining nodes and edges.
-3. Pieces and edges are joined back to their walks, and compacted into paths that end at junctions.
+   are. Only where they differ is the graph built edge by edge, from one copy of each variant.
+   Joining its nodes and edges finds the junctions, at which the variants are cut into pieces.
+3. The pieces are joined back to their walks, and compacted into paths that end at junctions.
 4. Each path's words are read at its source coordinates, and it counts as repeated only if they are
    found elsewhere too. A collision of the 64-bit hashes thus removes nothing.
 
@@ -44,11 +44,11 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("a window needs at least two words")
     texts = texts_of(docs)
     segments = save(_shared_segments(_segments(texts, window)))
-    pieces = segments.where("NOT forks").selectExpr("doc_id", "start", "end", "false AS opens")
-    visits = save(_visits(texts, segments.where("forks"), window))
-    paths = save(_compact(pieces.unionByName(_repeated_edges(visits))))
+    whole = segments.where("variant IS NULL").selectExpr("doc_id", "start", "end", "false AS opens")
+    pieces = whole.union(_forking_pieces(texts, segments.where("variant IS NOT NULL"), window))
+    paths = _compact(pieces, "doc_id").drop("opens")
     verified = _verify(texts, paths, window).withColumn("opens", F.lit(False))
-    return _compact(verified)
+    return _compact(verified, "doc_id").drop("opens")
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -117,33 +117,48 @@ def _segments(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _shared_segments(segments: DataFrame) -> DataFrame:
-    """The segments whose minimizer occurs again, and whether the graph `forks` under it."""
+    """The segments whose minimizer occurs again. `variant` is null if it has no other."""
     segments = save(segments)
     shared = segments.groupBy("minimizer").agg(
         F.count("*").alias("n"), F.expr("min(variant) != max(variant) AS forks")
     )
-    placed = lookup(segments.drop("variant"), shared.where("n > 1"), ["minimizer"])
-    return placed.select("doc_id", "start", "end", "forks")
+    return lookup(segments, shared.where("n > 1"), ["minimizer"]).selectExpr(
+        "doc_id", "start", "end", "if(forks, variant, NULL) AS variant"
+    )
+
+
+def _forking_pieces(texts: DataFrame, segments: DataFrame, window: int) -> DataFrame:
+    """The repeated, nonbranching parts of these segments, worked out once for each variant."""
+    variants = segments.groupBy("variant").agg(
+        F.min(F.struct("doc_id", "start", "end")).alias("copy"), F.count("*").alias("n_walks")
+    )
+    visits = save(_visits(texts, variants.select("copy.*", "variant", "n_walks"), window))
+    parts = _compact(_repeated_edges(visits), "variant").toDF("variant", "first", "last", "opens")
+    return lookup(segments, parts, ["variant"]).selectExpr(
+        "doc_id", "start + first AS start", "start + last AS end", "opens"
+    )
 
 
-def _visits(texts: DataFrame, segments: DataFrame, window: int) -> DataFrame:
-    """One row for each node of these segments: `node`, `way_in`, `way_out` and its coordinates."""
+def _visits(texts: DataFrame, variants: DataFrame, window: int) -> DataFrame:
+    """One row for each node of each variant, with its ways in and out and its `start` there."""
 
     def walk(batch: pa.RecordBatch) -> dict:
         words = Words(batch["text"])
         walks = _Walks(words, window)
         _, starts, ends = _word_ranges(words, batch["ranges"])
-        at = np.flatnonzero(covered(starts, ends, len(words.row)) & walks.valid)
+        owner, offset = np.repeat(np.arange(len(starts)), ends - starts), ramps(ends - starts)
+        at, listed = starts[owner] + offset, batch["ranges"].flatten()
         return {
             "node": walks.node[at].view(np.int64),
             "way_in": walks.way_in[at].view(np.int64),
             "way_out": walks.way_out[at].view(np.int64),
-            "doc_id": batch["doc_id"].take(words.row[at]),
-            "start": words.position[at],
+            "variant": listed.field("variant").take(owner),
+            "start": offset,
+            "n_walks": listed.field("n_walks").take(owner),
         }
 
-    schema = "node long, way_in long, way_out long, doc_id long, start int"
-    return map_chunks(attach(texts, _by_document(segments), "inner"), walk, schema)
+    schema = "node long, way_in long, way_out long, variant long, start int, n_walks long"
+    return map_chunks(attach(texts, _by_document(variants), "inner"), walk, schema)
 
 
 def _repeated_edges(visits: DataFrame) -> DataFrame:
@@ -152,7 +167,7 @@ def _repeated_edges(visits: DataFrame) -> DataFrame:
     A junction is a node with several ways in or out; the end of a text counts as a way.
     """
     edges = visits.groupBy("node", "way_out").agg(
-        F.count("*").alias("n_walks"), F.expr("min(way_in) != max(way_in) AS merges")
+        F.sum("n_walks").alias("n_walks"), F.expr("min(way_in) != max(way_in) AS merges")
     )
     junctions = (
         edges.groupBy("node")
@@ -162,20 +177,21 @@ def _repeated_edges(visits: DataFrame) -> DataFrame:
     repeated = edges.where("n_walks > 1").select("node", "way_out")
     flagged = lookup(repeated, junctions.drop("most"), ["node"], "left")
     return lookup(visits, flagged, ["node", "way_out"]).selectExpr(
-        "doc_id", "start", "start + 1 AS end", "coalesce(opens, false) AS opens"
+        "variant", "start", "start + 1 AS end", "coalesce(opens, false) AS opens"
     )
 
 
-def _compact(steps: DataFrame) -> DataFrame:
-    """Unite the ranges of a document that touch or overlap, except where one `opens` a new run."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+def _compact(steps: DataFrame, walk: str) -> DataFrame:
+    """Unite the ranges of a `walk` that touch or overlap, except where one `opens` a new run."""
+    in_order = Window.partitionBy(walk).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # Equal ranges, from repeated rows, are peers in this frame and so fall into one run.
+    run = F.count_if("breaks").over(in_order)
     return (
-        steps.withColumn("opens", F.col("opens") | (F.col("start") > reached))
-        .withColumn("run", F.count_if("opens").over(so_far))
-        .groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        steps.withColumn("breaks", F.col("opens") | (F.col("start") > reached))
+        .withColumn("run", run)
+        .groupBy(walk, "run")
+        .agg(F.expr("min(start) start"), F.expr("max(end) end"), F.expr("bool_or(opens) opens"))
         .drop("run")
     )
 
@@ -201,14 +217,16 @@ def _verify(texts: DataFrame, paths: DataFrame, window: int) -> DataFrame:
             "end": ends - words.first[rows],
         }
 
-    located = attach(texts, _by_document(paths), "inner")
+    located = attach(texts, save(_by_document(paths)), "inner")
     spelled = save(map_chunks(located, spell, "digest binary, doc_id long, start int, end int"))
     again = spelled.groupBy("digest").count().where("count > 1")
     return lookup(spelled, again, ["digest"], "semi").drop("digest")
 
 
 def _by_document(ranges: DataFrame) -> DataFrame:
-    return ranges.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end)) AS ranges"))
+    """Rows of `doc_id`, `start`, `end` and perhaps more, as one list of `ranges` per document."""
+    listed = F.collect_list(F.struct(*ranges.columns[1:]))
+    return ranges.groupBy("doc_id").agg(listed.alias("ranges"))
 
 
 def _word_ranges(
@@ -216,6 +234,6 @@ def _word_ranges(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, first word number and end of each listed range, cut off at the end of its text."""
     rows = np.repeat(np.arange(len(ranges)), ranges.value_lengths().fill_null(0).to_numpy())
-    starts, ends = (field.to_numpy() for field in ranges.flatten().flatten())
+    starts, ends = (ranges.flatten().field(name).to_numpy() for name in ("start", "end"))
     first, count = words.first[rows], words.counts[rows]
     return rows, first + np.minimum(starts, count), first + np.minimum(ends + longer_by, count)

@@ -34,13 +34,15 @@ def test_copies_passages_loops_and_overlapping_excerpts(table, many_partitions):
         *(prose(34, 5), prose(34, 5), prose(35, 6), prose(35, 6), prose(35, 6).upper()),
     ]
     rows = numbered(texts)
+    rows += rows[58:62]
     result = substrings.remove_repeated_spans(table(rows), 35)
     assert bag(result) == bag(models.without_repeats(rows, 35))
 
 
 def test_spans_are_whole_runs_also_for_null_ids_and_repeated_rows(table):
     rows = [(None, f"a b {PASSAGE}"), (1, f"{PASSAGE} c"), (2, prose(60, 2)), (2, prose(60, 2))]
-    assert bag(substrings.repeated_spans(table(rows))) == bag([(None, 2, 82), (1, 0, 80), (2, 0, 60)])
+    spans = substrings.repeated_spans(table(rows))
+    assert bag(spans) == bag([(None, 2, 82), (1, 0, 80), (2, 0, 60)])
 
 
 def test_a_path_whose_words_occur_once_fails_verification(spark, table):
