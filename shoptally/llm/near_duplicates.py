@@ -72,9 +72,10 @@ def group_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     originals = sets.where("doc_id = coalesce(original, doc_id)")
     copies = sets.where("doc_id != original").select("doc_id", "original")
 
-    members = save(_band_buckets(originals, settings))
+    members = save(_band_buckets(originals, settings).distinct())
     bucketed = sketches.join(members.select("doc_id").distinct(), "doc_id", "semi")
-    involved = save(texts.join(bucketed.select("doc_id", "signature"), "doc_id"))
+    signed = bucketed.select("doc_id", "signature").distinct()
+    involved = save(texts.join(signed, "doc_id").distinct())
     hub_pairs = members.selectExpr("explode(hubs) AS a", "doc_id AS b").where("a != b").distinct()
     roots = connected_components(_confirm(hub_pairs, involved, settings).union(copies))
 

@@ -56,6 +56,12 @@ def test_dropping_keeps_all_columns_and_handles_null_and_repeated_ids(table):
     assert bag(drop_near_duplicates(docs)) == bag(docs.where("coalesce(doc_id, 0) NOT IN (2, 3)"))
 
 
+def test_rows_repeated_a_thousand_times_are_compared_once(table):
+    text = prose(100, 1)
+    groups = group_near_duplicates(table([(1, text), (2, edited(text, 1, 1))] * 1000))
+    assert bag(groups) == bag([(1, 96, 1, True), (2, 96, 1, False)] * 1000)
+
+
 def test_an_empty_table(table):
     assert group_near_duplicates(table([])).count() == 0
 
