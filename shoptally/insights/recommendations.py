@@ -57,7 +57,8 @@ class Recommender:
     def best_sellers(self, customers: DataFrame, n: int = 10) -> DataFrame:
         """The baseline for some `customers`: the `n` products with most buyers that they lack."""
         theirs = lookup(self._history, customers, ["usuario_id"], "semi")
-        return self._lists(theirs.selectExpr("usuario_id", "'all' AS shelf"), n)
+        # A constant shelf would be folded into the joins, and leave them without a key.
+        return self._lists(theirs.selectExpr("usuario_id", _SHELVES).where("shelf = 'all'"), n)
 
     def review(self, lists: DataFrame, later: DataFrame, n: int = 10) -> DataFrame:
         """The offers that were bought `later` and the products named, beside the baseline's.
