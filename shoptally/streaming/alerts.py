@@ -17,7 +17,7 @@ from shoptally.streaming.job import StreamJob
 MISMATCHES = "ordenes_con_problemas"
 UNPAID = "ordenes_sin_pagar"
 
-_LAST_JUDGED = "ultimas_esperas"
+_STILL_IN_TIME = "esperas_en_plazo"
 _CLOCK = "latest_change"
 
 
@@ -85,16 +85,15 @@ class UnpaidOrders(StreamJob):
 
         touched = steps.select("orden_id").distinct()
         waits = _waits(lookup(history.upsert(steps), touched, ["orden_id"], "semi"))
-        if _LAST_JUDGED in store:
-            in_time = store.read(_LAST_JUDGED).where("resuelta_at IS NULL AND NOT vencida")
-            untouched = in_time.join(touched, "orden_id", "anti")
-            waits = waits.union(untouched.drop("vencida"))
+        if _STILL_IN_TIME in store:
+            waits = waits.union(store.read(_STILL_IN_TIME).join(touched, "orden_id", "anti"))
         overdue = F.expr(
             f"coalesce(resuelta_at, {_time(seen['clock'])})"
             f" > pendiente_desde + INTERVAL {self.hours} HOURS"
         )
-        judged = store.replace(_LAST_JUDGED, waits.withColumn("vencida", overdue))
-        self._flagged(store).revise(judged.drop("vencida"), keep=overdue)
+        waits = checkpoint(waits)
+        store.replace(_STILL_IN_TIME, waits.where(F.isnull("resuelta_at") & ~overdue))
+        self._flagged(store).revise(waits, keep=overdue)
 
     def _result(self, store: Store) -> DataFrame:
         return self._flagged(store).read()
