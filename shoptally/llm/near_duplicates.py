@@ -9,6 +9,7 @@
 5. Otherwise the bucket is a crowd, typically of unlike texts with one passage in common. Its
    members are dealt into new buckets by their rarest shingles, an exact filter that such a passage
    does not pass (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+   There, parity bitmaps rule out the near misses (Sandes, Teodoro and Melo, "Bitmap Filter", 2017).
 
 No bucket and no candidate is capped.
 """
@@ -25,11 +26,14 @@ from shoptally.llm import shingles
 from shoptally.llm.frames import save, texts_of
 from shoptally.llm.stars import connected_components
 from shoptally.operators.joins import lookup
-from shoptally.scratch import counted, measured
+from shoptally.scratch import counted
 
 # A bucket with more members than this outside its main component is a crowd.
 _FEW_OUTSIDERS = 8
 
+# The columns of a set's bitmap. Each bit says whether an odd number of shingles hash to it.
+_PARITY = [f"parity_{number}" for number in range(8)]
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -121,20 +125,15 @@ def _remaining_pairs(
     members: DataFrame, roots: DataFrame, texts: DataFrame, settings: MinHash
 ) -> DataFrame:
     """Pairs from different components, among them every linked one that shares a bucket."""
-    mixed, seen = measured(
-        save, _mixed_buckets(_labelled(members.drop("hubs"), roots)), most="max(n_outsiders)"
-    )
+    mixed = save(_mixed_buckets(_labelled(members.drop("hubs"), roots)))
     crowded = F.col("n_outsiders") > _FEW_OUTSIDERS
-    pairs = _outsider_pairs(mixed.where(~crowded), F.lit(True))
-    if (seen["most"] or 0) > _FEW_OUTSIDERS:
-        crowd = texts.select("doc_id", "text").join(mixed.where(crowded), "doc_id", "semi")
-        prefixes = _labelled(_prefix_buckets(crowd, settings), roots)
-        # Before their rarest common shingle, two sets share nothing; what is left must suffice.
-        enough = F.expr(
-            f"{100 + settings.percent} * least(x.n_left, y.n_left)"
-            f" >= {settings.percent} * (x.n_shingles + y.n_shingles)"
-        )
-        pairs = pairs.union(_outsider_pairs(save(_mixed_buckets(prefixes)), enough))
+    crowd, n_crowded = counted(save, mixed.where(crowded).select("doc_id").distinct())
+    flagged = mixed.where(~crowded).join(crowd.selectExpr("*", "true in_crowd"), "doc_id", "left")
+    pairs = _outsider_pairs(flagged, F.expr("x.in_crowd IS NULL OR y.in_crowd IS NULL"))
+    if n_crowded:
+        theirs = texts.select("doc_id", "text").join(crowd, "doc_id", "semi")
+        prefixes = save(_mixed_buckets(_labelled(_prefix_buckets(theirs, settings), roots)))
+        pairs = pairs.union(_outsider_pairs(prefixes, _may_reach(settings.percent)))
     return pairs.distinct()
 
 
@@ -161,19 +160,42 @@ def _prefix_buckets(texts: DataFrame, settings: MinHash) -> DataFrame:
     """Each text's rarest shingles as its buckets: just so many that linked texts must share one.
 
     `n_left` counts the set's shingles from this one on, rarest first. Those that no other text has
-    would come first, and are left out.
+    would come first, and are left out. `n_shared` counts the others, which also make the bitmap.
     """
     held = shingles.members(texts, settings.shingle_words)
     shared = held.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    column, bit = F.pmod(F.shiftright("shingle", 6), F.lit(len(_PARITY))), "1L << int(shingle & 63)"
+    bitmap = (
+        F.bit_xor(F.when(column == number, F.expr(bit)).otherwise(0)).over(whole).alias(name)
+        for number, name in enumerate(_PARITY)
+    )
     return (
         lookup(held, shared, ["shingle"])
-        .withColumn("n_left", F.dense_rank().over(commonest_first).cast("long"))
+        .select(
+            F.col("shingle").alias("bucket"),
+            "doc_id",
+            "n_shingles",
+            F.row_number().over(commonest_first).cast("long").alias("n_left"),
+            F.count("*").over(whole).alias("n_shared"),
+            *bitmap,
+        )
         .where(f"100 * n_left >= {settings.percent} * n_shingles")
-        .selectExpr("shingle AS bucket", "doc_id", "n_shingles", "n_left")
     )
 
 
+def _may_reach(percent: int) -> Column:
+    """Whether `x` and `y` of a prefix bucket pass two upper bounds on the shingles in both.
+
+    They share nothing before their rarest common shingle. And every bit in which their bitmaps
+    differ stands for a shingle that only one of them has.
+    """
+    differing = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in _PARITY)
+    both = f"least(x.n_left, y.n_left, (x.n_shared + y.n_shared - ({differing})) DIV 2)"
+    return F.expr(f"{100 + percent} * {both} >= {percent} * (x.n_shingles + y.n_shingles)")
+
+
 def _confirm(pairs: DataFrame, docs: DataFrame, settings: MinHash) -> DataFrame:
     """The pairs (`a`, `b`) that are linked. Only those whose signatures agree carry texts."""
     agreement = "size(array_remove(zip_with(signature_a, signature, (x, y) -> x = y), false))"

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from shoptally.llm import near_duplicates, queries
 from shoptally.llm.near_duplicates import MinHash, drop_near_duplicates, group_near_duplicates
 from shoptally.llm.stars import connected_components
@@ -35,14 +37,26 @@ def test_pairs_exactly_on_the_threshold_are_linked_and_those_just_below_are_not(
     assert bag(result.where("NOT kept").select("doc_id")) == bag([(n,) for n in range(1, 400, 4)])
 
 
-def test_large_groups_cost_few_comparisons_per_document(table, monkeypatch):
-    confirm, compared = near_duplicates._confirm, []
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each call for confirmation."""
+    confirm, sizes = near_duplicates._confirm, []
 
     def counting(pairs, *rest):
-        compared.append(pairs.distinct().count())
+        sizes.append(pairs.distinct().count())
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    return sizes
+
+
+def test_the_near_misses_of_a_group_on_the_threshold_are_not_compared(table, compared):
+    rows = [(n, edited(prose(150, 1), 3 - n % 3, n)) for n in range(900)]
+    assert bag(group_near_duplicates(table(rows))) == bag(models.near_duplicates(rows, width=5))
+    assert sum(compared[1:]) < 5 * len(rows)
+
+
+def test_large_groups_cost_few_comparisons_per_document(table, compared):
     copies = [edited(prose(200, 1), 1, n) for n in range(1500)]
     crowd = [f"{prose(70, 2)} {prose(30, 100 + n)}" for n in range(1500)]
     groups = group_near_duplicates(table(list(enumerate(copies + crowd))))
