@@ -44,9 +44,9 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("a window needs at least two words")
     texts = texts_of(docs)
     segments = save(_shared_segments(_segments(texts, window)))
-    whole = segments.where("variant IS NULL").selectExpr("doc_id", "start", "end", "false AS opens")
-    pieces = whole.union(_forking_pieces(texts, segments.where("variant IS NOT NULL"), window))
-    paths = _compact(pieces, "doc_id").drop("opens")
+    whole = segments.where("variant IS NULL").selectExpr("doc_id", "start", "edges_end", "false")
+    pieces = _forking_pieces(texts, segments.where("variant IS NOT NULL"), window).union(whole)
+    paths = _compact(pieces.where("start < end"), "doc_id").drop("opens")
     verified = _verify(texts, paths, window).withColumn("opens", F.lit(False))
     return _compact(verified, "doc_id").drop("opens")
 
@@ -70,7 +70,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
             "text": words.phrases(kept, n_kept),
         }
 
-    marked = attach(texts_of(docs), save(_by_document(repeated_spans(docs, window))))
+    # Verifying and removing are one plan, in which Spark shuffles the texts once for both.
+    marked = attach(texts_of(docs), _by_document(repeated_spans(docs, window)))
     return map_chunks(marked, cut, "doc_id long, n_words long, n_removed long, text string")
 
 
@@ -91,7 +92,8 @@ class _Walks:
 def _segments(texts: DataFrame, window: int) -> DataFrame:
     """`minimizer`, `variant`, and the nodes from `start` up to `end`, for each segment.
 
-    `variant` hashes its words and one more on either side.
+    `variant` hashes its words and one more on either side. A segment is `final` if it has the last
+    node of its text, from which no edge leads on.
     """
     seed_words = max(1, 2 * window // 5)
 
@@ -111,9 +113,11 @@ def _segments(texts: DataFrame, window: int) -> DataFrame:
             "doc_id": batch["doc_id"].take(words.row[first]),
             "start": words.position[first],
             "end": words.position[last] + 1,
+            "final": words.remaining[last] < window,
         }
 
-    return map_chunks(texts, cut, "minimizer long, variant long, doc_id long, start int, end int")
+    schema = "minimizer long, variant long, doc_id long, start int, end int, final boolean"
+    return map_chunks(texts, cut, schema)
 
 
 def _shared_segments(segments: DataFrame) -> DataFrame:
@@ -122,8 +126,12 @@ def _shared_segments(segments: DataFrame) -> DataFrame:
     shared = segments.groupBy("minimizer").agg(
         F.count("*").alias("n"), F.expr("min(variant) != max(variant) AS forks")
     )
-    return lookup(segments, shared.where("n > 1"), ["minimizer"]).selectExpr(
-        "doc_id", "start", "end", "if(forks, variant, NULL) AS variant"
+    return segments.join(save(shared.where("n > 1").drop("n")), "minimizer").selectExpr(
+        "doc_id",
+        "start",
+        "end",
+        "end - int(final) AS edges_end",
+        "if(forks, variant, NULL) AS variant",
     )
 
 
@@ -135,7 +143,7 @@ def _forking_pieces(texts: DataFrame, segments: DataFrame, window: int) -> DataF
     visits = save(_visits(texts, variants.select("copy.*", "variant", "n_walks"), window))
     parts = _compact(_repeated_edges(visits), "variant").toDF("variant", "first", "last", "opens")
     return lookup(segments, parts, ["variant"]).selectExpr(
-        "doc_id", "start + first AS start", "start + last AS end", "opens"
+        "doc_id", "start + first AS start", "least(start + last, edges_end) AS end", "opens"
     )
 
 
@@ -201,26 +209,25 @@ def _verify(texts: DataFrame, paths: DataFrame, window: int) -> DataFrame:
 
     def spell(batch: pa.RecordBatch) -> dict:
         words = Words(batch["text"])
-        rows, starts, ends = _word_ranges(words, batch["ranges"], window - 1)
-        # The last node of a text has no edge out, and is no path by itself.
-        rows, starts, ends = (part[ends - starts >= window] for part in (rows, starts, ends))
+        rows, starts, ends = _word_ranges(words, batch["ranges"])
         digests = []
         for offset in range(0, len(rows), _PATHS_AT_ONCE):
             some = slice(offset, offset + _PATHS_AT_ONCE)
             sizes = ends[some] - starts[some]
             phrases = words.phrases(np.repeat(starts[some], sizes) + ramps(sizes), sizes)
             digests += map(xxhash.xxh3_128_digest, phrases.cast(pa.large_binary()).to_pylist())
-        return {
-            "digest": digests,
-            "doc_id": batch["doc_id"].take(rows),
-            "start": starts - words.first[rows],
-            "end": ends - words.first[rows],
-        }
-
-    located = attach(texts, save(_by_document(paths)), "inner")
-    spelled = save(map_chunks(located, spell, "digest binary, doc_id long, start int, end int"))
-    again = spelled.groupBy("digest").count().where("count > 1")
-    return lookup(spelled, again, ["digest"], "semi").drop("digest")
+        start = batch["ranges"].flatten().field("start")
+        return {"digest": digests, "doc_id": batch["doc_id"].take(rows), "start": start}
+
+    spans = save(_by_document(paths.withColumn("end", F.col("end") + (window - 1))))
+    lone = (
+        map_chunks(attach(texts, spans, "inner"), spell, "digest binary, doc_id long, start int")
+        .groupBy("digest")
+        .agg(F.expr("count(*) n"), F.expr("min(doc_id) lone_id"), F.expr("min(start) lone_start"))
+        .where("n = 1")
+    )
+    is_lone = F.expr("doc_id <=> lone_id AND start = lone_start")
+    return spans.select("doc_id", F.inline("ranges")).join(lone, is_lone, "anti")
 
 
 def _by_document(ranges: DataFrame) -> DataFrame:
@@ -229,11 +236,9 @@ def _by_document(ranges: DataFrame) -> DataFrame:
     return ranges.groupBy("doc_id").agg(listed.alias("ranges"))
 
 
-def _word_ranges(
-    words: Words, ranges: pa.Array, longer_by: int = 0
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _word_ranges(words: Words, ranges: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, first word number and end of each listed range, cut off at the end of its text."""
     rows = np.repeat(np.arange(len(ranges)), ranges.value_lengths().fill_null(0).to_numpy())
     starts, ends = (ranges.flatten().field(name).to_numpy() for name in ("start", "end"))
     first, count = words.first[rows], words.counts[rows]
-    return rows, first + np.minimum(starts, count), first + np.minimum(ends + longer_by, count)
+    return rows, first + np.minimum(starts, count), first + np.minimum(ends, count)
