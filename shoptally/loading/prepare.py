@@ -82,6 +82,7 @@ def assign_ids(rows: DataFrame, order: Sequence[str], stored: DataFrame) -> Data
     """Number the rows whose `id` is null consecutively in `order`, which must be total.
 
     Numbering starts after the largest id among `stored` and `rows`, or at 1 if there is none.
+    `rows` is read several times, and only the rows without an id are shuffled.
     """
     ids = stored.select("id").union(rows.select("id"))
     highest = ids.selectExpr("coalesce(max(id), 0)").first()[0]

@@ -48,7 +48,7 @@ def merge_price_list(shop: Shop, offers: DataFrame, now: datetime | None = None)
         {"precio": F.coalesce("new_price", "precio"), "stock": F.coalesce("new_stock", "stock")}
     )
     unknown = lookup(winners, shop.products.select("codigo").distinct(), ["codigo"], "anti")
-    added = checkpoint(assign_ids(unknown, ["fila_id"], shop.products))
+    added = assign_ids(checkpoint(unknown), ["fila_id"], shop.products)
 
     updated = known.where("new_price IS NOT NULL").selectExpr("id", f"'{UPDATED}' AS accion")
     return CatalogUpdate(
