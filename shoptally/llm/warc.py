@@ -22,7 +22,6 @@ from pyspark.sql.types import StructType
 from shoptally.llm import warc_format
 from shoptally.llm.frames import save
 from shoptally.llm.warc_format import Record, WarcError
-from shoptally.operators.joins import lookup
 from shoptally.sources.files import Files
 
 _RECORDS = (

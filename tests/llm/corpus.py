@@ -44,7 +44,7 @@ def numbered(texts: list[str | None]) -> Rows:
         "\n\n",
         "one",
         "ONE",
-        "nul\x00byte nul\x00byte\x00 \x1c\x85\xa0  İ ß 😀😀 É é",
+        "nul\x00byte nul\x00byte\x00 \x1c\x85\xa0\u2028 İ ß 😀😀 É é",
         "x" * 100_000,
         prose(30_000, seed=-1),
     ]

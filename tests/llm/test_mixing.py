@@ -12,7 +12,7 @@ from tests.llm.corpus import numbered, prose
 from tests.llm.models import bag
 
 SCHEMA = "doc_id long, text string, source string"
-SOURCES = ["big"] * 12 + ["Z", "a", "a", "", None, None, "é", "￿", "😀", "😀"]
+SOURCES = ["big"] * 12 + ["Z", "a", "a", "", None, None, "é", "\uffff", "😀", "😀"]
 ROWS = [
     (doc_id, text, SOURCES[n % len(SOURCES)])
     for n, (doc_id, text) in enumerate(numbered([prose(n % 7 * 90, n) for n in range(300)]))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from shoptally.llm import queries
 from shoptally.llm.__main__ import main
 from shoptally.standard import equivalent_sql
+from tests.llm.corpus import prose
 from tests.support.compare import bag
 from tests.support.standard_runs import plan_of
 
@@ -46,3 +47,20 @@ def test_from_the_command_line(spark, sample_dir, out, monkeypatch, name):
             actual = database.read_parquet(f"{out}/*.parquet").to_arrow_table()
         assert actual.schema == expected.schema
         assert bag(actual.to_pylist()) == bag(expected.to_pylist())
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_rows_that_share_an_id_but_not_their_text_each_get_a_row(spark, table, out, name):
+    # The address and the password are made up for this test.
+    passage = f"{prose(60, 1)} ann@mail.test password=not-a-real-one"
+    texts = [passage, f"{prose(90, 2)}\n{passage}", "short", None]
+    rows = [(n, text, None) for n in (None, 1, 2, 3, 4) for text in texts]
+    tables = {
+        "documents": table(rows, "doc_id long, text string, source string"),
+        "pages": table(rows, "page_id long, html string, url string"),
+        "benchmark": table(rows, "item_id long, text string, note string"),
+        "labels": table([(1, 1, 0), (None, None, None)], "doc_id long, quality int, toxic int"),
+    }
+    for table_name, content in tables.items():
+        content.write.parquet(f"{out}/{table_name}.parquet")
+    assert len(getattr(queries, name)(spark, out).collect()) == len(rows)
