@@ -27,14 +27,14 @@ def separate_orphans(shop: Shop, table: Table) -> Separation:
     """
     keys = [key.name for key in table.foreign_keys]
     rows = shop[table]
-    pairs = ", ".join(f"'{key}', {key}" for key in keys)
-    wanted = rows.selectExpr(f"stack({len(keys)}, {pairs}) AS (key, id)").dropna().distinct()
+    wanted = rows.selectExpr(f"posexplode(array({', '.join(keys)})) AS (place, id)").distinct()
     present = union_all(
-        shop[key.parent].selectExpr(f"'{key.name}' AS key", "id") for key in table.foreign_keys
+        shop[key.parent].selectExpr(f"{place} AS place", "id")
+        for place, key in enumerate(table.foreign_keys)
     )
-    missing, n_missing = counted(materialize, wanted.join(present, ["key", "id"], "anti"))
-    for key in keys:
-        faults = missing.where(f"key = '{key}'").selectExpr(f"id AS {key}", f"key AS fault_{key}")
+    missing, n_missing = counted(materialize, wanted.join(present, ["place", "id"], "anti"))
+    for place, key in enumerate(keys):
+        faults = missing.where(f"place = {place}").selectExpr(f"id {key}", f"'{key}' fault_{key}")
         rows = rows.join(faults, key, "left")
     at_fault = f"concat_ws(', ', {', '.join(f'fault_{key}' for key in keys)}) AS referencia"
     judged = rows.selectExpr(*table.columns, at_fault)
