@@ -28,6 +28,9 @@ _MARKS = (
 # document fingerprints out of the join. A fuller sieve lets more through, but never loses one.
 _SIEVE_BITS = 1 << 26
 
+# A fingerprint found in more places of the benchmark than this belongs to a stock phrase.
+_FEW_PLACES = 8
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6
@@ -45,7 +48,7 @@ def find_contamination(
     """
     items = save(_item_marks(benchmark, window, gram))
     marked = save(_document_marks(docs, items, gram))
-    hits = _extend(marked.select("doc_id", F.inline("marks")), items)
+    hits = _extend(_matches(marked.select("doc_id", F.inline("marks")), items))
     return attach(marked.drop("marks"), _merge(hits)).select(
         "doc_id",
         "n_words",
@@ -57,7 +60,9 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of `docs` in which `find_contamination` hits no word, with all their columns."""
-    leaks = save(find_contamination(docs, benchmark, window).where("n_hit > 0").select("doc_id"))
+    # Without their ids, all items that share a passage make one hit together.
+    unnamed = benchmark.selectExpr("NULL AS item_id", "text")
+    leaks = save(find_contamination(docs, unnamed, window).where("n_hit > 0").select("doc_id"))
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "anti")
 
 
@@ -70,7 +75,7 @@ def _item_marks(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
 
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text")
     marked = map_chunks(items, winnow, f"item_id string, marks {_MARKS}")
-    return marked.select("item_id", F.inline("marks")).distinct()
+    return marked.select("item_id", F.inline("marks")).drop("position").distinct()
 
 
 def _document_marks(docs: DataFrame, items: DataFrame, gram: int) -> DataFrame:
@@ -137,19 +142,43 @@ def _marks(
     return lists(marks, np.bincount(words.row[at], minlength=len(words.counts)))
 
 
-def _extend(marks: DataFrame, items: DataFrame) -> DataFrame:
-    """Grow each match while the words agree, and keep those that reach a whole window."""
+def _matches(marks: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents' fingerprints, each beside the `item_id` and `item` words of an equal one.
+
+    A stock phrase would pair many documents with many items that share no window. Its fingerprint
+    is therefore salted with a hash of each window around it, which starts `lead` words earlier.
+    """
+    places = items.groupBy("fingerprint").agg(F.count("*").alias("n_places"))
+    stock = save(places.where(F.col("n_places") > _FEW_PLACES))
+    leads = "if(n_places IS NULL, NULL, sequence(int(window) - size(ahead), size(behind)))"
+    around = "slice(behind, 1, lead), slice(ahead, 1, int(window) - lead)"
+
+    def salted(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(stock, "fingerprint", "left")
+            .withColumn("lead", F.explode_outer(F.expr(leads)))
+            .withColumn("salt", F.expr(f"xxhash64(lead, {around})"))
+        )
+
+    keys = ["fingerprint", "window", "salt"]
+    known = salted(items).select(*keys, "item_id", F.struct("behind", "ahead").alias("item"))
+    return salted(marks).join(known, keys)
+
+
+def _extend(matches: DataFrame) -> DataFrame:
+    """Grow each match while the words agree, and keep those that reach a whole window.
+
+    A match made under several salts is kept under that of its leftmost window.
+    """
 
     def agreeing(side: str) -> Column:
         same = F.zip_with(side, f"item.{side}", lambda a, b: F.coalesce(a == b, F.lit(False)))
         return F.array_position(F.array_append(same, False), False) - 1
 
-    keys = ["fingerprint", "window"]
     return (
-        marks.join(items.select(*keys, "item_id", F.struct("behind", "ahead").alias("item")), keys)
-        .withColumn("start", F.col("position") - agreeing("behind"))
+        matches.withColumn("start", F.col("position") - agreeing("behind"))
         .withColumn("end", F.col("position") + agreeing("ahead"))
-        .where("end - start >= window")
+        .where("end - start >= window AND (lead IS NULL OR lead = position - start)")
         .select("doc_id", "item_id", "start", "end")
     )
 

@@ -41,6 +41,25 @@ def test_nine_shared_words_are_no_hit_and_longer_runs_are_one_span(table):
     assert dict(found.select("doc_id", "spans").collect()) == {1: [], 2: [(1, 26), (27, 37)]}
 
 
+def test_a_stock_phrase_pairs_no_documents_with_items_that_share_no_window(table, monkeypatch):
+    def with_phrase(seed):
+        return f"{prose(6, seed)} which of the following is not true of the {prose(6, -seed)}"
+
+    extend, n_matches = decontamination._extend, []
+
+    def counting(matches):
+        n_matches.append(matches.count())
+        return extend(matches)
+
+    monkeypatch.setattr(decontamination, "_extend", counting)
+    items = [(n, with_phrase(n)) for n in range(1, 301)]
+    rows = [(n, with_phrase(n)) for n in range(291, 591)]
+    found = decontamination.find_contamination(table(rows), table(items, ITEMS))
+    listed = found.select("doc_id", "n_words", "n_hit", F.array_join("item_ids", ","))
+    assert bag(listed) == bag(models.contamination(rows, items))
+    assert n_matches[0] < 5 * len(rows)
+
+
 def test_dropping_keeps_all_columns_and_handles_null_and_repeated_ids(table):
     docs = table([(None, ITEM), (1, ITEM), (1, ITEM), (2, "clean"), (2, "clean"), (3, None)])
     kept = decontamination.drop_contaminated(docs, table([(7, ITEM)], ITEMS))
