@@ -7,7 +7,8 @@ so a host with too few pages for a template is still served.
 
 from __future__ import annotations
 
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -25,8 +26,12 @@ _MIN_FRESH_SHARE = 0.3
 _RECORD_WEIGHT = 0.1
 # Text counts half if this many characters of other prose lie between it and the headline.
 _HEADLINE_REACH = 600
+# The line that signs a comment, with its author or date, is no longer than this.
+_BYLINE_CHARS = 80
 
 _SUBHEADS = ("h2", "h3")
+_BOXES = ("article", "div", "section")
+_BYLINES = ("address", "div", "header", "p")
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -79,11 +84,10 @@ def _article(outline: Outline, template: _Template) -> list[Block]:
     blocks = [b for b in outline.blocks[scope.first : scope.end] if b.element not in furniture]
     if not blocks:
         return []
-    # A record with a subheading is a section of the article.
-    headed = {block.element.container.token for block in blocks if block.element.name in _SUBHEADS}
-    records = template.in_record - headed
+    records = _record_slots(blocks, template) | _signed_boxes(elements, blocks)
     body = _main_slot(blocks, template, records)
     first, end = _extent(outline, elements, body)
+    first = _headline_start(blocks, template, body, first)
     inside = outline.blocks[max(first, scope.first) : min(end, scope.end)]
     shown = [block for block in inside if block.element not in furniture]
     return _without_inserts(shown, body, template, records)
@@ -109,7 +113,7 @@ def _without_inserts(
             return True
         rotates = slot.token in template.stale and not _is_heading(slot)
         lists_links = container in link_lists and slot.name != "h1"
-        trails = container.token in records and slot.first >= body.end and not _is_heading(body)
+        trails = slot.token in records and slot.first >= body.end and not _is_heading(body)
         return not (template.fixes(block) or rotates or lists_links or trails and not beside_body)
 
     return list(filter(belongs, blocks))
@@ -118,19 +122,23 @@ def _without_inserts(
 def _furniture(outline: Outline) -> set[Element]:
     """The elements declared to be no part of the article, with all inside them.
 
-    The declaration is not believed of an element that plainly wraps the article or its headline.
+    The declaration is not believed of an element that plainly wraps the article or its headline,
+    nor of a form around most of the page, other furniture included.
     """
     chars_before = [0, *accumulate(block.plain_chars for block in outline.blocks)]
-    has_headline = set()
+    has_headline, has_furniture = set(), set()
     for element in reversed(outline.elements[1:]):
         if element.name in ("h1", "main") or element in has_headline:
             has_headline |= {element, element.parent.block}
+        if element.furniture or element in has_furniture:
+            has_furniture.add(element.parent.block)
 
     def wraps(element: Element) -> bool:
         most = 2 * (chars_before[element.end] - chars_before[element.first]) > chars_before[-1]
         inner_header = element.name == "header" and element.parent.parent is not None
         plainly = most or inner_header or element.name in ("article", "main")
-        return plainly and element in has_headline
+        page_form = most and element.name == "form" and element in has_furniture
+        return page_form or plainly and element in has_headline
 
     found = set()
     for element in outline.elements[1:]:
@@ -147,6 +155,50 @@ def _declared_scope(elements: list[Element]) -> Element:
     return next((element for element in elements if element.name == "main"), elements[0])
 
 
+def _record_slots(blocks: list[Block], template: _Template) -> set[int]:
+    """The slots in the template's records. One with a subheading is a section of the article."""
+    headed = {block.element.container.token for block in blocks if block.element.name in _SUBHEADS}
+    records = template.in_record - headed
+    return {block.element.token for block in blocks if block.element.container.token in records}
+
+
+def _signed_boxes(elements: list[Element], blocks: list[Block]) -> set[int]:
+    """The tokens in boxes that one page alone shows to be comments.
+
+    Such boxes repeat, and each has a short line of its own kind before or after its text. They
+    follow the headline and some prose; a list that stands among paragraphs belongs to those.
+    """
+    headline = next((b.element for b in blocks if _is_heading(b.element)), blocks[0].element)
+    later = (block.element for block in blocks if block.number >= headline.first)
+    opening = next((element for element in later if not _is_heading(element)), None)
+    if opening is None:
+        return set()
+    with_prose = {opening.container, *(b.element.parent for b in blocks if b.element.name == "p")}
+    numbers, boxes = [block.number for block in blocks], defaultdict(list)
+    for element in elements:
+        if element.name in _BOXES or element.name == "li" and element.container not in with_prose:
+            boxes[element.token].append(element)
+
+    def byline(box: Element, side: int) -> int | None:
+        first, end = bisect_left(numbers, box.first), bisect_left(numbers, box.end)
+        if end - first < 2 or box.first < opening.end:
+            return None
+        line, text = (blocks[first], blocks[end - 1])[::side]
+        fits = line.element is box or line.element.name in _BYLINES
+        signs = len(line.text) <= _BYLINE_CHARS and line.element.token != text.element.token
+        return line.element.token if fits and signs and not _is_heading(text.element) else None
+
+    def are_signed(alike: list[Element]) -> bool:
+        bylines = ({byline(box, side) for box in alike} for side in (1, -1))
+        return any(len(kinds) == 1 and None not in kinds for kinds in bylines)
+
+    signed = {token for token, alike in boxes.items() if len(alike) > 1 and are_signed(alike)}
+    for element in elements[1:]:
+        if element.parent.token in signed:
+            signed.add(element.token)
+    return signed
+
+
 def _main_slot(blocks: list[Block], template: _Template, records: set[int]) -> Element:
     """The last element of the fullest slot in the container with the most fresh prose.
 
@@ -166,14 +218,14 @@ def _main_slot(blocks: list[Block], template: _Template, records: set[int]) -> E
     prose, by_container = {}, Counter()
     for token, slot in slots.items():
         weight = _HEADLINE_REACH / (_HEADLINE_REACH + distance.get(token, _HEADLINE_REACH))
-        weight *= _RECORD_WEIGHT if slot.container.token in records else 1
+        weight *= _RECORD_WEIGHT if token in records else 1
         prose[slot] = weight * template.fresh.get(token, on_page[token])
         by_container[slot.container.token] += prose[slot]
     return max(prose, key=lambda s: (by_container[s.container.token], not _is_heading(s), prose[s]))
 
 
 def _extent(outline: Outline, elements: list[Element], body: Element) -> tuple[int, int]:
-    """The blocks of the body's containers, widened to their article or back to the headline.
+    """The blocks of the body's containers, widened to their article.
 
     Bare layout boxes have one token whatever their roles, so of these only one is taken.
     """
@@ -189,8 +241,26 @@ def _extent(outline: Outline, elements: list[Element], body: Element) -> tuple[i
     if is_layout and not box.label:
         holders = [max(holders, key=claim)]
     first, last = (_enclosing_article(holder) or holder for holder in (holders[0], holders[-1]))
-    headlines = [e.first for e in elements if e.name == "h1" and e.first < last.end]
-    return min([first.first, *headlines[-1:]]), last.end
+    return first.first, last.end
+
+
+def _headline_start(blocks: list[Block], template: _Template, body: Element, first: int) -> int:
+    """The number of the headline's block, if that comes before the block `first`.
+
+    That is the nearest <h1>, unless it names the site: then it is the same above every article, or
+    a menu parts it from the article's own heading.
+    """
+    before = [block for block in blocks if block.number < first]
+    around = blocks[max(len(before) - 1, 0) : len(before) + 1]
+    headings = [block.number for block in around if _is_heading(block.element)]
+    titles = [b for b in blocks if b.element.name == "h1" and b.number < body.end]
+    if titles:
+        title = titles[-1]
+        n_links = sum(b.number > title.number and b.link_chars > b.plain_chars for b in before)
+        fixed = template.fixes(title) and body.token not in template.stale
+        if not (fixed or headings and n_links > 1):
+            return min(first, title.number)
+    return min([first, *headings])
 
 
 def _enclosing_article(element: Element) -> Element | None:

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import takewhile
 
 import xxhash
 
@@ -44,7 +45,7 @@ _FURNITURE_WORDS = set(
     " nav navbar navigation newsletter notice pagination popup promo related replies share sidebar"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
-# A class that starts with one of these describes its element's state or topic, as in has-sidebar.
+# What follows one of these in a class is its element's state or topic, as in page-has-sidebar.
 _MODIFIERS = {"category", "has", "is", "no", "tag", "with", "without"}
 
 _MARKUP = re.compile(
@@ -86,6 +87,7 @@ class Element:
 class Block:
     """A run of text between block-level tags, with its white space made single spaces."""
 
+    number: int
     text: str
     token: int
     link_chars: int
@@ -148,7 +150,9 @@ class Outline:
             self._flush()
 
         parent = self._top
-        label, declared = _read_attributes(attributes) if attributes else ("", False)
+        # In a code listing, classes such as "comment" only choose colours.
+        described = attributes and (is_block or not (self._open["pre"] or self._open["code"]))
+        label, declared = _read_attributes(attributes) if described else ("", False)
         site_header = name == "header" and not (self._open["article"] or self._open["main"])
         element = Element(name, parent, parent.token, len(self.blocks), label=label)
         element.furniture = declared or site_header or name in _FURNITURE_TAGS or parent.muted
@@ -186,8 +190,9 @@ class Outline:
     def _flush(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             element = self._top.block
-            self.blocks.append(Block(text, _token(element.token, text), self._link_chars, element))
-            self.tokens.append((self.blocks[-1].token, TEXT))
+            token = _token(element.token, text)
+            self.blocks.append(Block(len(self.blocks), text, token, self._link_chars, element))
+            self.tokens.append((token, TEXT))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
@@ -200,10 +205,7 @@ def _read_attributes(attributes: str) -> tuple[str, bool]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    declared = any(
-        words[0] not in _MODIFIERS and not _FURNITURE_WORDS.isdisjoint(words)
-        for words in spelled
-        if words
-    )
+    roles = (takewhile(lambda word: word not in _MODIFIERS, words) for words in spelled)
+    declared = not all(map(_FURNITURE_WORDS.isdisjoint, roles))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return re.sub(r"[0-9]+", "", names[0]) if names else "", declared or hidden

@@ -97,6 +97,51 @@ def test_sections_inside_the_article_stay_and_comments_after_it_go(table):
     assert extracted(table, rows) == expected
 
 
+@pytest.mark.parametrize("n_hosts", [1, 100])
+def test_blog_layouts(table, n_hosts):
+    site = "<div class=t><h1>A made-up blog</h1>{menu}<p>{teaser}</div>"
+    layouts = [
+        site + "<div class=c><h2>{title}</h2>{body}</div>",
+        site + "<h2>{title}</h2><div class=c>{body}</div>",
+        site + "<article><h2>{title}</h2>{body}</article>",
+        "<div class=c><h1>{title}</h1>{body}</div><div class=e>{boxed}</div>",
+        "<div class=c><h1>{title}</h1>{body}</div><div class=e><ol>{listed}</ol></div>",
+        "<article><h1>{title}</h1>{body}<section>{boxed}</section></article>",
+        "<form><nav>{menu}</nav><div class=c><h2>{title}</h2>{body}</div></form>",
+        "<div class=page-with-sidebar><div><h2>{title}</h2>{body}</div><aside>{teaser}</aside>",
+    ]
+    rows, expected = [], {}
+    for n in range(1, 12 * len(layouts)):
+        title, *body = *article(n), prose(40, -n)
+        comments = [(prose(2, -7 * n - i), prose(90, -999 * n - i)) for i in range(2 + n % 3)]
+        page = layouts[n % len(layouts)].format(
+            title=title,
+            body="".join(f"<p>{text}</p>" for text in body),
+            menu="<ul>" + "".join(f"<li><a href=/{i}>Part {i}</a>" for i in range(4)) + "</ul>",
+            teaser=prose(8, -5000 - n),
+            boxed="".join(f"<div class=q><p>{text}</p>{who}</div>" for who, text in comments),
+            listed="".join(f"<li><b>{who}</b> says:<p>{text}</li>" for who, text in comments),
+        )
+        rows.append((n, f"http://{n % len(layouts)}.{n % n_hosts}.test/", page))
+        expected[n] = "\n\n".join([title, *body])
+    assert extracted(table, rows) == expected
+
+
+def test_lists_figures_and_code_inside_the_article_stay(table):
+    a, b, c = (prose(30, seed) for seed in range(3))
+    endings = {
+        f"<ol><li>One<p>{b}<li>Two<p>{c}</ol>": ["One", b, "Two", c],
+        f"<div><p>{b}<ol><li>One<p>{c}<li>Two<p>{c}</ol></div>": [b, "One", c, "Two", c],
+        f"<section><h4>Part</h4><p>{b}<p class=n>Note</section>" * 2: ["Part", b, "Note"] * 2,
+        f"<div class=x><p>{b}<p>So.</div><div class=x><p>{c}<p>So.</div>": [b, "So.", c, "So."],
+        f"<div class=x><p>{b}<figure><figcaption>Map</figure></div>" * 2: [b, "Map"] * 2,
+        "<pre>n = 1 <span class=code-comment># one</span></pre>": ["n = 1 # one"],
+    }
+    rows = [(n, None, f"<article><h1>Title</h1><p>{a}{end}") for n, end in enumerate(endings)]
+    expected = ["\n\n".join(["Title", a, *rest]) for rest in endings.values()]
+    assert extracted(table, rows) == dict(enumerate(expected))
+
+
 def test_declared_furniture_goes_with_or_without_a_template(table):
     rows = [(n, f"http://{n if n < 9 else 'large'}.test/", labelled_page(n)) for n in range(1, 30)]
     assert extracted(table, rows) == {n: "\n\n".join(article(n)) for n, _, _ in rows}
