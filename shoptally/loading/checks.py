@@ -7,6 +7,8 @@ that the row is meant for.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
+from operator import getitem
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from shoptally.loading.prepare import apply_defaults, prepare
 from shoptally.loading.rules import Kind, broken_rules, clashing_keys, clashing_rows, row_rules
 from shoptally.model import LINES, ORDERS, TABLES, TEXT_KEYS, Field, Table
 from shoptally.operators.joins import lookup, union_all
+from shoptally.session import concurrently
 from shoptally.sources.shop import Shop
 
 ANY_RULE = "cualquiera"
@@ -87,23 +90,25 @@ def check_foreign_keys(shop: Shop) -> DataFrame:
     return _dangling(shop, _incoming(shop)).select("tabla", "fila_id", "columna", "valor")
 
 
-def violations(shop: Shop) -> list[DataFrame]:
+def violations(shop: Shop) -> list[Callable[[], DataFrame]]:
     """One row per load row and kind of rule it breaks: `tabla`, `regla`, `fila_id`, `lote_id`.
 
-    They come in independent parts, which share no row and can be computed side by side.
+    Each function returns one part. Parts share no row, and can be planned and run side by side.
     """
-    incoming = _incoming(shop)
-    repeated_lines = clashing_rows(incoming[LINES], shop.lines, _LINE_KEY)
-    between_rows = [
-        (Kind.PRIMARY_KEY, _id_clashes(shop, incoming)),
-        (Kind.UNIQUE, _clashes(shop, incoming, TEXT_KEYS)),
-        (Kind.UNIQUE, repeated_lines.withColumn("tabla", F.lit(LINES.name))),
-        (Kind.FOREIGN_KEY, _dangling(shop, incoming)),
-    ]
-    found = [rows.withColumn("regla", F.lit(kind.value)) for kind, rows in between_rows]
+
+    def listed(rows: DataFrame, rule: str = "regla", table: str = "tabla") -> DataFrame:
+        return rows.selectExpr(f"{table} tabla", f"{rule} regla", "fila_id", "lote_id").distinct()
+
+    incoming, lines, unique = _incoming(shop), shop.lines, f"'{Kind.UNIQUE}'"
+    # Tables are opened first, so that all parts see the same files.
+    openings = (partial(getitem, tables, table) for tables in (incoming, shop) for table in TABLES)
+    concurrently(lines.sparkSession, openings)
     return [
-        rows.select("tabla", "regla", "fila_id", "lote_id").distinct()
-        for rows in (_row_findings(incoming), *found)
+        lambda: listed(_dangling(shop, incoming), f"'{Kind.FOREIGN_KEY}'"),
+        lambda: listed(_id_clashes(shop, incoming), f"'{Kind.PRIMARY_KEY}'"),
+        lambda: listed(_clashes(shop, incoming, TEXT_KEYS), unique),
+        lambda: listed(clashing_rows(incoming[LINES], lines, _LINE_KEY), unique, f"'{LINES.name}'"),
+        lambda: listed(_row_findings(incoming)),
     ]
 
 

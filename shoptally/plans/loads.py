@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -33,8 +33,11 @@ def constraint_scorecard(spark: SparkSession, data_dir: str, output_dir: str) ->
     """
     shop, store = open_folders(spark, data_dir, output_dir)
     store.forget(VIOLATIONS)
-    parts = checks.violations(shop)
-    concurrently(spark, (partial(store.append, VIOLATIONS, part) for part in parts))
+
+    def write(part: Callable[[], DataFrame]) -> None:
+        store.append(VIOLATIONS, part())
+
+    concurrently(spark, (partial(write, part) for part in checks.violations(shop)))
     store.publish()
     return checks.scorecard(store.read(VIOLATIONS))
 

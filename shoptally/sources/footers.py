@@ -50,16 +50,20 @@ def require_columns(spark: SparkSession, files: Sequence[str], columns: Sequence
 
 def _column_names(spark: SparkSession, files: Sequence[str]) -> Iterator[tuple[str, list[str]]]:
     settings = spark._jsparkSession.sessionState().newHadoopConf()
-    uri, path, inputs, readers = (
+    uri, path, inputs, readers, options = (
         getattr(spark._jvm, name)
         for name in (
             "java.net.URI",
             "org.apache.hadoop.fs.Path",
             "org.apache.parquet.hadoop.util.HadoopInputFile",
             "org.apache.parquet.hadoop.ParquetFileReader",
+            "org.apache.parquet.HadoopReadOptions",
         )
     )
+    # Left to its defaults, the reader would parse Hadoop's configuration again for every file.
+    configured = options.builder(settings).build()
     for file in files:
-        with closing(readers.open(inputs.fromPath(path(uri(file)), settings))) as reader:
+        source = inputs.fromPath(path(uri(file)), settings)
+        with closing(readers.open(source, configured)) as reader:
             schema = reader.getFileMetaData().getSchema()
         yield file, [schema.getFieldName(number) for number in range(schema.getFieldCount())]
