@@ -1,9 +1,13 @@
 """A quality filter: plain rules, then a likelihood ratio against trusted text.
 
-Tokens and token pairs are hashed into buckets. Their counts give two multinomials, one for trusted
-documents and one for the whole raw corpus. A document's score is the mean, over its n-grams, of the
-log of the ratio between the two (Xie et al., "Data Selection for Language Models via Importance
-Resampling", 2023). Only hashes and counts are shuffled; the texts stay where they are read.
+A document's score is the lower of two. For its style, tokens and token pairs are hashed into
+buckets, whose number grows with the trusted text. Their counts give two multinomials, one for
+trusted documents and one for the whole raw corpus, and the score is the mean log ratio of its
+n-grams (Xie et al., "Data Selection for Language Models via Importance Resampling", 2023).
+
+Random strings fall evenly into the buckets, and each is too rare to be evidence by itself. So its
+vocabulary is scored too, against a table of every token of the trusted text: how many of its tokens
+are known, and how many a further trusted text would have.
 """
 
 from __future__ import annotations
@@ -12,19 +16,30 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm.frames import WHITE_SPACE, save, texts_of
-from shoptally.llm.words import Words, alphabet, chain, chunks, covered, grams
+from shoptally.llm.words import Words, alphabet, chain, chunks, covered, grams, lists, map_chunks
 
 # Runs of punctuation are tokens of their own, so that they count whichever word they stick to.
 _TOKENS = alphabet(rb"[A-Za-z0-9\x80-\xFF]", rb"[^\x20\x09-\x0D]")
 _SYMBOLS = b"#*$%&|<>"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# There is a bucket for each so many bytes of trusted text, which hold a few hundred n-grams.
+_BYTES_PER_BUCKET = 1024
+_MIN_BUCKETS = 8192
+# So many of the commonest tokens are looked up inside each task. All others are joined.
+_LOCAL_TOKENS = 1 << 18
+# A task hands on its counts after this many tokens, which bounds its memory.
+_TALLY_TOKENS = 1 << 22
+# The ratio of a vocabulary rises evenly from this, with no known token, to 1 with as many as usual.
+_UNKNOWN_RATIO = 2 / 3
+
 # The copies of one text together weigh no more than one in this many documents.
 _MAX_TEXTS_DAMPED = 10_000
 # Weights are whole multiples of one over this, so that their sums do not depend on any order.
@@ -44,6 +59,19 @@ class Thresholds:
     min_score: float = -0.2
 
 
+@dataclass(frozen=True)
+class LogRatios:
+    """log(P_trusted / P_raw) for each of the `buckets`, and the vocabulary of the trusted text.
+
+    `tokens` has the 64-bit `key` and the weight `n` of each of its tokens. A further trusted text
+    would find the share `coverage` of its own tokens there.
+    """
+
+    buckets: np.ndarray
+    tokens: DataFrame
+    coverage: float
+
+
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_trusted: int = 200_000) -> DataFrame:
     """The documents whose labels all say good and none says toxic.
 
@@ -61,23 +89,32 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, max_trusted: int = 200
     return texts_of(docs).join(F.broadcast(ids), "doc_id", "semi")
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 8192) -> np.ndarray:
-    """log(P_trusted / P_raw) for each bucket, from every n-gram of both tables of documents.
+def fit_log_ratios(trusted: DataFrame, raw: DataFrame) -> LogRatios:
+    """The log ratios from every n-gram of both tables of documents.
 
     Both multinomials get the same share of a uniform one, worth one trusted n-gram per bucket.
     A bucket with little evidence thus has a ratio near 1, and without trusted text all do.
 
+    The coverage is the share of trusted tokens that occur more than once (Good, "The Population
+    Frequencies of Species and the Estimation of Population Parameters", 1953).
+
     A text with very many copies would pass for the style of the corpus, and be rejected for that
     alone. Its copies therefore share the weight of a ten-thousandth of the rows, or of one row.
     """
+    size = texts_of(trusted).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(_MIN_BUCKETS, size // _BYTES_PER_BUCKET)
     weights = save(_copy_weights(raw))
-    in_trusted, in_raw = (_bucket_counts(docs, weights, buckets) for docs in (trusted, raw))
+    of_trusted = save(_tallies(trusted, weights, buckets, with_tokens=True))
+    of_raw = _tallies(raw, weights, buckets, with_tokens=False)
+    in_trusted, in_raw = (_bucket_counts(tallies, buckets) for tallies in (of_trusted, of_raw))
     expected = in_raw * (in_trusted.sum() / max(in_raw.sum(), 1))
-    return np.log1p(in_trusted) - np.log1p(expected)
+    tokens = of_trusted.where("is_token").drop("is_token")
+    [coverage] = tokens.selectExpr(f"sum(if(n > {_FULL_WEIGHT}, n, 0D)) / sum(double(n))").first()
+    return LogRatios(np.log1p(in_trusted) - np.log1p(expected), tokens, coverage or 0.0)
 
 
 def judge_quality(
-    docs: DataFrame, log_ratios: np.ndarray, thresholds: Thresholds = Thresholds()
+    docs: DataFrame, log_ratios: LogRatios | np.ndarray, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """One row per row, whatever its id: `doc_id`, five counts, `base_failed`, `kept` and `score`.
 
@@ -85,45 +122,80 @@ def judge_quality(
     `n_symbols` (characters of #*$%&|<>), `n_dup_lines` (lines with a word that equal an earlier
     line) and `n_repeat_words` (words in three-word windows that the text has twice or more).
     `base_failed` means too few words or too many repeated ones. A null or empty text has zeros
-    throughout, and fails.
+    throughout, and fails. A plain array of `log_ratios` is buckets without a vocabulary.
     """
-    verdict = _verdict(F.col("text"), log_ratios, thresholds)
-    return texts_of(docs).select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    return _verdicts(docs, log_ratios, thresholds).drop("digest")
 
 
 def drop_low_quality(
-    docs: DataFrame, log_ratios: np.ndarray, thresholds: Thresholds = Thresholds()
+    docs: DataFrame, log_ratios: LogRatios | np.ndarray, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """The rows of `docs` that `judge_quality` keeps, with all their columns."""
-    return docs.where(_verdict(F.col("text").cast("string"), log_ratios, thresholds)["kept"])
-
-
-def _verdict(text: Column, log_ratios: np.ndarray, thresholds: Thresholds) -> Column:
-    def judge(texts: pa.Array) -> pa.StructArray:
-        counts, scores = _rule_counts(texts), _scores(texts, log_ratios)
-        failed = (counts["n_words"] < thresholds.min_words) | (
-            100 * counts["n_repeat_words"] > thresholds.max_repeat_percent * counts["n_words"]
-        )
-        kept = ~failed & (scores >= thresholds.min_score)
-        fields = counts | {"base_failed": failed, "kept": kept, "score": scores}
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-    counted = ", ".join(f"{name} long" for name in _COUNTS)
-
-    @F.arrow_udf(f"{counted}, base_failed boolean, kept boolean, score double")
-    def verdicts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([judge(texts[chunk]) for chunk in chunks(texts)])
-
-    return verdicts(text)
+    verdicts = _verdicts(docs, log_ratios, thresholds)
+    rejected = save(verdicts.where("NOT kept").select("digest").distinct())
+    digest = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
+    return docs.join(rejected, digest == rejected["digest"], "anti")
+
+
+def _verdicts(docs: DataFrame, ratios: LogRatios | np.ndarray, thresholds: Thresholds) -> DataFrame:
+    """The result of `judge_quality`, with the `digest` of each text."""
+    if isinstance(ratios, np.ndarray):
+        ratios = LogRatios(ratios, docs.sparkSession.range(0).selectExpr("id key", "id n"), 0.0)
+    rows = save(_read_texts(docs, ratios))
+    # Equal texts each bring the same rare tokens, which leaves their share as it is.
+    rare = (
+        rows.select("digest", F.explode("rare").alias("key"))
+        .join(ratios.tokens, "key", "left")
+        .groupBy("digest")
+        .agg(F.expr("count(n) / count(*) AS rare_share"))
+    )
+    known = F.expr("n_tokens - n_rare + n_rare * coalesce(rare_share, 0)")
+    of_usual = (known + 1) / (F.col("n_tokens") * ratios.coverage + 1)
+    score = F.least("style", F.log1p((1 - _UNKNOWN_RATIO) * (of_usual - 1)))
+    failed = (F.col("n_words") < thresholds.min_words) | (
+        100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * F.col("n_words")
+    )
+    return rows.join(rare, "digest", "left").select(
+        "doc_id",
+        *_COUNTS,
+        failed.alias("base_failed"),
+        (~failed & (score >= thresholds.min_score)).alias("kept"),
+        score.alias("score"),
+        "digest",
+    )
 
 
-def _ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the bucket of every token and every pair of neighbouring tokens."""
+def _read_texts(docs: DataFrame, ratios: LogRatios) -> DataFrame:
+    """Each row's counts, its `style` score, and its `rare` tokens: all but the commonest known."""
+    common = ratios.tokens.orderBy(F.desc("n"), "key").limit(_LOCAL_TOKENS)
+    keys, log_ratios = pd.Index(save(common).toArrow()["key"].to_numpy()), ratios.buckets
+
+    def read(batch: pa.RecordBatch) -> dict:
+        row, bucket, token = _ngrams(batch["text"], len(log_ratios))
+        token_row, is_rare, size = row[: len(token)], keys.get_indexer(token) < 0, len(batch)
+        n_rare = np.bincount(token_row[is_rare], minlength=size)
+        totals = np.bincount(row, log_ratios[bucket], size)
+        return _rule_counts(batch["text"]) | {
+            "doc_id": batch["doc_id"],
+            "digest": batch["digest"],
+            "style": totals / np.maximum(np.bincount(row, minlength=size), 1),
+            "n_tokens": np.bincount(token_row, minlength=size),
+            "n_rare": n_rare,
+            "rare": lists(token[is_rare], n_rare),
+        }
+
+    counted = ", ".join(f"{name} long" for name in ("doc_id", *_COUNTS, "n_tokens", "n_rare"))
+    texts = texts_of(docs).withColumn("digest", F.xxhash64("text"))
+    return map_chunks(texts, read, f"{counted}, digest long, style double, rare array<long>")
+
+
+def _ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and bucket of every token and then every pair of neighbours; the tokens' hashes."""
     tokens = Words(texts, _TOKENS)
     singles, paired = tokens.hashes(), tokens.remaining >= 2
     hashes = np.concatenate([singles, grams(singles, 2)[paired]])
     bucket = ((hashes >> np.uint64(32)).astype(np.int64) * buckets) >> 32
-    return np.concatenate([tokens.row, tokens.row[paired]]), bucket
+    return np.concatenate([tokens.row, tokens.row[paired]]), bucket, singles.view(np.int64)
 
 
 def _copy_weights(docs: DataFrame) -> DataFrame:
@@ -134,36 +206,50 @@ def _copy_weights(docs: DataFrame) -> DataFrame:
     return copies.where(F.col("count") > allowed).selectExpr("digest", weight)
 
 
-def _bucket_counts(docs: DataFrame, weights: DataFrame, buckets: int) -> np.ndarray:
-    """Each task adds up its own texts, so at most `buckets` rows leave it or reach the result."""
+def _tallies(docs: DataFrame, weights: DataFrame, buckets: int, with_tokens: bool) -> DataFrame:
+    """`is_token`, `key` and `n`: the weight of each bucket and token. Each task adds up its own."""
+
+    def batch_of(is_token: bool, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        flags = np.full(len(keys), is_token)
+        return pa.record_batch({"is_token": flags, "key": keys, "n": n.astype(np.int64)})
+
+    def added_up(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        tokens, weight = map(np.concatenate, zip(*held))
+        numbers, keys = pd.factorize(tokens)
+        return batch_of(True, keys, np.bincount(numbers, weight))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(buckets, np.int64)
+        seen, held, n_held = np.zeros(buckets, np.int64), [], 0
         for some in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
-            row, bucket = _ngrams(some["text"], buckets)
+            row, bucket, token = _ngrams(some["text"], buckets)
             weight = some["weight"].fill_null(_FULL_WEIGHT).to_numpy()
-            seen += np.bincount(bucket, weight[row], buckets).astype(np.int64)
+            np.add.at(seen, bucket, weight[row])
+            if with_tokens:
+                held.append((token, weight[row[: len(token)]]))
+                n_held += len(token)
+            if n_held >= _TALLY_TOKENS:
+                yield added_up(held)
+                held, n_held = [], 0
+        if n_held:
+            yield added_up(held)
         used = np.flatnonzero(seen)
-        yield pa.record_batch({"bucket": used, "n": seen[used]})
+        yield batch_of(False, used, seen[used])
 
-    totals = (
+    return (
         texts_of(docs)
         .join(F.broadcast(weights), F.xxhash64("text") == F.col("digest"), "left")
         .select("text", "weight")
-        .mapInArrow(tally, "bucket long, n long")
-        .groupBy("bucket")
+        .mapInArrow(tally, "is_token boolean, key long, n long")
+        .groupBy("is_token", "key")
         .agg(F.sum("n").alias("n"))
-        .toArrow()
     )
-    counts = np.zeros(buckets)
-    counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy() / _FULL_WEIGHT
-    return counts
 
 
-def _scores(texts: pa.Array, log_ratios: np.ndarray) -> np.ndarray:
-    row, bucket = _ngrams(texts, len(log_ratios))
-    totals = np.bincount(row, log_ratios[bucket], len(texts))
-    return totals / np.maximum(np.bincount(row, minlength=len(texts)), 1)
+def _bucket_counts(tallies: DataFrame, buckets: int) -> np.ndarray:
+    totals = tallies.where("NOT is_token").toArrow()
+    counts = np.zeros(buckets)
+    counts[totals["key"].to_numpy()] = totals["n"].to_numpy() / _FULL_WEIGHT
+    return counts
 
 
 def _rule_counts(texts: pa.Array) -> dict[str, np.ndarray]:

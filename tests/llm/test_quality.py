@@ -1,6 +1,10 @@
 """The quality rules against a brute-force version, and the score on held-out labels."""
 
+import random
+import string
+
 import numpy as np
+import pytest
 
 from shoptally.llm import quality, queries
 from shoptally.llm.frames import read_table
@@ -12,6 +16,12 @@ LABELS = "doc_id long, quality int, toxic int"
 NEUTRAL = np.zeros(16)
 
 
+def junk(seed):
+    """Random strings, made up for the test."""
+    rng, letters = random.Random(seed), string.ascii_lowercase + string.digits
+    return " ".join("".join(rng.choices(letters, k=rng.randint(4, 10))) for _ in range(150))
+
+
 def test_the_counts_on_the_sample(spark, sample_dir, sample_rows):
     expected = [(i, *models.rule_counts(t)) for i, t in sample_rows("documents", "doc_id", "text")]
     assert bag(queries.quality_rules(spark, sample_dir).drop("kept", "score")) == bag(expected)
@@ -43,6 +53,27 @@ def test_a_good_text_stays_although_a_third_of_the_corpus_is_unlabelled_copies(s
     assert quality.judge_quality(good, log_ratios).first().kept
 
 
+@pytest.mark.parametrize("one_label_in", [1, 4])
+def test_junk_with_a_wide_vocabulary_goes_and_prose_stays(spark, sample_dir, table, one_label_in):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    added = table([(-n, junk(n)) for n in range(1, 51)])
+    docs = docs.select("doc_id", "text").union(added.select("doc_id", "text"))
+    trusted = quality.trusted_documents(docs, labels.where(f"doc_id % {one_label_in} = 0"))
+    judged = quality.judge_quality(docs, quality.fit_log_ratios(trusted, docs))
+    assert judged.where("doc_id < 0 AND kept").count() == 0
+    good = judged.where("NOT base_failed").join(labels.where("quality = 1"), "doc_id")
+    assert good.selectExpr("avg(int(kept))").first()[0] >= 0.99
+
+
+def test_joined_tokens_score_like_those_looked_up_in_the_task(table, monkeypatch):
+    docs = table([(n, prose(100, n % 8)) for n in range(10)])
+    log_ratios = quality.fit_log_ratios(docs.where("doc_id < 4"), docs)
+    local = dict(quality.judge_quality(docs, log_ratios).select("doc_id", "score").collect())
+    monkeypatch.setattr(quality, "_LOCAL_TOKENS", 5)
+    joined = dict(quality.judge_quality(docs, log_ratios).select("doc_id", "score").collect())
+    assert joined == pytest.approx(local)
+
+
 def test_the_score_does_not_depend_on_length(table):
     text = prose(200, 1)
     docs = table([(1, text), (2, " ".join([text] * 20)), (3, prose(200, 2) + " !!" * 50)])
