@@ -97,6 +97,28 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "anti")
 
 
+def count_copies(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
+    """`doc_id` and `n_copies`, itself included, of each document with exact or near copies.
+
+    That is the number of rows in its fullest bucket. No pair is confirmed, so it is an estimate,
+    and texts that consist largely of one common passage can count as copies too.
+    """
+    sketches = shingles.sketches(texts_of(docs), settings.shingle_words, settings.n_minima)
+    sets = save(sketches.where("n_shingles > 0").groupBy("doc_id", "signature").count())
+    banded = _banded(sets, settings, "doc_id", "count")
+    shared = banded.groupBy("bucket").agg(F.sum("count").alias("n")).where("n > 1")
+    members = banded.drop("count").join(save(shared), "bucket")
+    return members.groupBy("doc_id").agg(F.max("n").alias("n_copies"))
+
+
+def _banded(sets: DataFrame, settings: MinHash, *columns: str) -> DataFrame:
+    """The `columns` of each set, once with the `bucket` of each of its bands."""
+    return sets.withColumn("band", F.explode(F.lit(list(range(settings.bands))))).selectExpr(
+        f"xxhash64(band, slice(signature, band * {settings.rows} + 1, {settings.rows})) AS bucket",
+        *columns,
+    )
+
+
 def _copied_sets(sets: DataFrame) -> DataFrame:
     """The `digest` of each set that several documents have, and the least of them, `original`."""
     groups = sets.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
@@ -109,11 +131,7 @@ def _band_buckets(sets: DataFrame, settings: MinHash) -> DataFrame:
     One hub is the least id. The other is the smallest set, the likeliest partner of texts that
     consist mostly of a common passage.
     """
-    banded = sets.withColumn("band", F.explode(F.lit(list(range(settings.bands))))).selectExpr(
-        f"xxhash64(band, slice(signature, band * {settings.rows} + 1, {settings.rows})) AS bucket",
-        "doc_id",
-        "n_shingles",
-    )
+    banded = _banded(sets, settings, "doc_id", "n_shingles")
     smallest = "min_by(doc_id, shiftleft(n_shingles, 16) + pmod(doc_id, 65536))"
     hubs = banded.groupBy("bucket").agg(
         F.expr(f"array(min(doc_id), {smallest}) AS hubs"), F.count("*").alias("n")

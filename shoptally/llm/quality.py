@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm.frames import WHITE_SPACE, save, texts_of
+from shoptally.llm.near_duplicates import count_copies
 from shoptally.llm.words import Words, alphabet, chain, chunks, covered, grams, lists, map_chunks
+from shoptally.scratch import counted
 
 # Runs of punctuation are tokens of their own, so that they count whichever word they stick to.
 _TOKENS = alphabet(rb"[A-Za-z0-9\x80-\xFF]", rb"[^\x20\x09-\x0D]")
@@ -40,10 +42,10 @@ _TALLY_TOKENS = 1 << 22
 # The ratio of a vocabulary rises evenly from this, with no known token, to 1 with as many as usual.
 _UNKNOWN_RATIO = 2 / 3
 
-# The copies of one text together weigh no more than one in this many documents.
-_MAX_TEXTS_DAMPED = 10_000
+# Up to so many weights are sent to the texts. With more, the texts are shuffled to meet them.
+_BROADCAST_WEIGHTS = 1_000_000
 # Weights are whole multiples of one over this, so that their sums do not depend on any order.
-_FULL_WEIGHT = 4096
+_FULL_WEIGHT = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -99,13 +101,13 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame) -> LogRatios:
     Frequencies of Species and the Estimation of Population Parameters", 1953).
 
     A text with very many copies would pass for the style of the corpus, and be rejected for that
-    alone. Its copies therefore share the weight of a ten-thousandth of the rows, or of one row.
+    alone. In either table, a group of exact or near copies therefore shares the weight of one text.
     """
     size = texts_of(trusted).agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(_MIN_BUCKETS, size // _BYTES_PER_BUCKET)
-    weights = save(_copy_weights(raw))
-    of_trusted = save(_tallies(trusted, weights, buckets, with_tokens=True))
-    of_raw = _tallies(raw, weights, buckets, with_tokens=False)
+    trusted, raw = _weighted(trusted, raw)
+    of_trusted = save(_tallies(trusted, buckets, with_tokens=True))
+    of_raw = save(_tallies(raw, buckets, with_tokens=False))
     in_trusted, in_raw = (_bucket_counts(tallies, buckets) for tallies in (of_trusted, of_raw))
     expected = in_raw * (in_trusted.sum() / max(in_raw.sum(), 1))
     tokens = of_trusted.where("is_token").drop("is_token")
@@ -184,9 +186,9 @@ def _read_texts(docs: DataFrame, ratios: LogRatios) -> DataFrame:
             "rare": lists(token[is_rare], n_rare),
         }
 
-    counted = ", ".join(f"{name} long" for name in ("doc_id", *_COUNTS, "n_tokens", "n_rare"))
+    longs = ", ".join(f"{name} long" for name in ("doc_id", *_COUNTS, "n_tokens", "n_rare"))
     texts = texts_of(docs).withColumn("digest", F.xxhash64("text"))
-    return map_chunks(texts, read, f"{counted}, digest long, style double, rare array<long>")
+    return map_chunks(texts, read, f"{longs}, digest long, style double, rare array<long>")
 
 
 def _ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -198,15 +200,19 @@ def _ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.n
     return np.concatenate([tokens.row, tokens.row[paired]]), bucket, singles.view(np.int64)
 
 
-def _copy_weights(docs: DataFrame) -> DataFrame:
-    """`digest` and `weight` of the texts with too many copies; there can only be so many."""
-    allowed = max(1, docs.count() // _MAX_TEXTS_DAMPED)
-    copies = texts_of(docs).groupBy(F.xxhash64("text").alias("digest")).count()
-    weight = f"greatest(1, {_FULL_WEIGHT * allowed} DIV count) AS weight"
-    return copies.where(F.col("count") > allowed).selectExpr("digest", weight)
+def _weighted(trusted: DataFrame, raw: DataFrame) -> list[DataFrame]:
+    """Each table's `text` and `weight`, which is null for a text without copies in that table."""
+    sides = [
+        texts_of(docs).select(F.xxhash64("text", F.lit(side)).alias("doc_id"), "text")
+        for side, docs in enumerate((trusted, raw))
+    ]
+    weight = f"greatest(1, {_FULL_WEIGHT} DIV n_copies) AS weight"
+    weights, n = counted(save, count_copies(sides[0].union(sides[1])).selectExpr("doc_id", weight))
+    weights = F.broadcast(weights) if n <= _BROADCAST_WEIGHTS else weights
+    return [texts.join(weights, "doc_id", "left").select("text", "weight") for texts in sides]
 
 
-def _tallies(docs: DataFrame, weights: DataFrame, buckets: int, with_tokens: bool) -> DataFrame:
+def _tallies(texts: DataFrame, buckets: int, with_tokens: bool) -> DataFrame:
     """`is_token`, `key` and `n`: the weight of each bucket and token. Each task adds up its own."""
 
     def batch_of(is_token: bool, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -236,10 +242,7 @@ def _tallies(docs: DataFrame, weights: DataFrame, buckets: int, with_tokens: boo
         yield batch_of(False, used, seen[used])
 
     return (
-        texts_of(docs)
-        .join(F.broadcast(weights), F.xxhash64("text") == F.col("digest"), "left")
-        .select("text", "weight")
-        .mapInArrow(tally, "is_token boolean, key long, n long")
+        texts.mapInArrow(tally, "is_token boolean, key long, n long")
         .groupBy("is_token", "key")
         .agg(F.sum("n").alias("n"))
     )

@@ -53,6 +53,17 @@ def test_a_good_text_stays_although_a_third_of_the_corpus_is_unlabelled_copies(s
     assert quality.judge_quality(good, log_ratios).first().kept
 
 
+def test_large_groups_of_copies_get_the_verdict_of_one_text(spark, sample_dir, table):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    trusted, third = quality.trusted_documents(docs, labels), docs.count()
+    good = trusted.where("length(text) BETWEEN 1000 AND 2000").orderBy("doc_id").first().text
+    rows = [(-1, f"{good} word{n}") for n in range(third)] + [(-2, junk(0))] * third
+    added = table(rows).select("doc_id", "text")
+    log_ratios = quality.fit_log_ratios(trusted, docs.select("doc_id", "text").union(added))
+    verdicts = quality.judge_quality(added, log_ratios).select("doc_id", "kept").distinct()
+    assert bag(verdicts) == bag([(-1, True), (-2, False)])
+
+
 @pytest.mark.parametrize("one_label_in", [1, 4])
 def test_junk_with_a_wide_vocabulary_goes_and_prose_stays(spark, sample_dir, table, one_label_in):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
