@@ -84,8 +84,11 @@ def _article(outline: Outline, template: _Template) -> list[Block]:
     blocks = [b for b in outline.blocks[scope.first : scope.end] if b.element not in furniture]
     if not blocks:
         return []
-    records = _record_slots(blocks, template) | _signed_boxes(elements, blocks)
+    signed = _signed_boxes(elements, blocks)
+    records = _record_slots(blocks, template) | signed
     body = _main_slot(blocks, template, records)
+    if own := _swallowed_body(blocks, template, signed, body):
+        body, template, records = own, _only_notices(blocks, template, own), signed
     first, end = _extent(outline, elements, body)
     first = _headline_start(blocks, template, body, first)
     inside = outline.blocks[max(first, scope.first) : min(end, scope.end)]
@@ -93,6 +96,32 @@ def _article(outline: Outline, template: _Template) -> list[Block]:
     return _without_inserts(shown, body, template, records)
 
 
+def _swallowed_body(
+    blocks: list[Block], template: _Template, signed: set[int], body: Element
+) -> Element | None:
+    """The page's own main slot, if the template drops it and finds no article in its place."""
+    left = [b for b in blocks if not (template.fixes(b) or b.element.token in template.stale)]
+    if any(_is_heading(block.element) for block in left):
+        return None
+    own = _main_slot(blocks, _Template([]), signed)
+
+    def size(among: list[Block], slot: Element) -> int:
+        return sum(block.plain_chars for block in among if block.element.token == slot.token)
+
+    usual = template.fresh.get(body.token, 0) if size(left, body) else 0
+    found = max(size(left, own), size(left, body), usual)
+    return own if found < _MIN_FRESH_SHARE * size(blocks, own) else None
+
+
+def _only_notices(blocks: list[Block], template: _Template, body: Element) -> _Template:
+    """A template for copies of one article: it drops just the slots that rotate between them."""
+    notices = _Template([])
+    fixed = {block.element.token for block in blocks if template.fixes(block)}
+    if body.token in fixed:
+        notices.stale = template.stale - fixed
+    return notices
+
+
 def _without_inserts(
     blocks: list[Block], body: Element, template: _Template, records: set[int]
 ) -> list[Block]:

@@ -45,12 +45,13 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     """One row per host that has a template: `host` and its valid `classes`.
 
     A class must be on `min_pages` pages and on `min_share` of the host's, with copies of a page
-    counted once. That also bounds a template, at the tokens of a mean page over `min_share`.
+    counted once, and for the share near copies too. That also bounds a template, at the tokens of a
+    mean page over `min_share`.
 
     Each class has its `vector` hash, the `parent` class that it nests in, and its `tokens`. It
     `is_record` if, like a comment, it repeats and has several texts, or several elements that some
     pages lack. A token that opens a slot says how many `chars` that holds on a mean page, and how
-    many are `fresh`: on no other page, and outside links.
+    many are `fresh`: outside links, and on no other page but near copies with the same article.
     """
     outlines = save(_outlines(hosted(pages).where("host != ''")))
     classes = save(_frequent_classes(outlines, min_pages, min_share))
@@ -61,7 +62,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Each distinct page's `counts` of tokens, and the `sequence` of its markup.
+    """Each distinct page's `article`, its `counts` of tokens, and the `sequence` of its markup.
 
     Text has no part in the sequence: it is a leaf, whose place is already given by its path.
     """
@@ -77,12 +78,13 @@ def _outlines(pages: DataFrame) -> DataFrame:
         outlines = [Outline(html) for html in batch["html"].to_pylist()]
         return {
             "host": batch["host"],
+            "article": [_article_key(page) for page in outlines],
             "sequence": [[t for t, kind in page.tokens if kind != TEXT] for page in outlines],
             "counts": [counts_of(page) for page in outlines],
         }
 
     schema = (
-        "host string, sequence array<long>,"
+        "host string, article long, sequence array<long>,"
         " counts array<struct<token: long, kind: byte, n: int, slot: long, chars: int, plain: int>>"
     )
     outlined = map_chunks(pages.select("host", "html"), outline, schema)
@@ -90,25 +92,49 @@ def _outlines(pages: DataFrame) -> DataFrame:
     return identified.dropDuplicates(["host", "page"])
 
 
+def _article_key(outline: Outline) -> int:
+    """What near copies of a page share: its first headings, and its fullest slot's longest text."""
+    furniture = set()
+    for element in outline.elements[1:]:
+        if element.furniture or element.parent.block in furniture:
+            furniture.add(element)
+    blocks = [b for b in outline.blocks if b.element not in furniture] or outline.blocks
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.element.token] += block.plain_chars
+    longest = max(((sizes[b.element.token], b.plain_chars, b.token) for b in blocks), default=(0,))
+    headings = [block.token for block in blocks if block.element.name in ("h1", "h2", "h3")]
+    return hash((longest[-1], *headings[:2]))
+
+
 def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """The frequent tokens by occurrence vector. Text alone, without any markup, is no class."""
+    hosts = outlines.groupBy("host").count()
+    articles = outlines.groupBy("host", "article").agg(F.count("*").alias("copies"))
+    # On a host without any other article, nothing tells that one from the template.
+    copied = lookup(articles.where("copies > 1"), hosts, ["host"]).where("copies < count")
+    of_one_article = "min(article) = max(article) AND 2 * count(*) > max(copies)"
     tokens = save(
-        outlines.select("host", "page", F.inline("counts"))
+        outlines.join(save(copied.drop("count")), ["host", "article"], "left")
+        .select("host", "page", "article", "copies", F.inline("counts"))
         .groupBy("host", "token", "kind", "slot")
         .agg(
             F.count("*").alias("support"),
+            F.expr("round(sum(1 / coalesce(copies, 1)), 4) AS n_articles"),
             F.expr("bit_xor(xxhash64(page, n)) AS vector"),
             F.expr("max(n) > 1 AS repeats"),
             F.expr("sum(bigint(n) * chars) AS chars"),
-            F.expr("if(count(*) = 1, sum(bigint(n) * plain), 0) AS fresh"),
+            F.expr(f"if(count(*) = 1 OR {of_one_article}, sum(bigint(n) * plain), 0) AS fresh"),
         )
     )
     slots = tokens.groupBy("host", F.col("slot").alias("token")).agg(
         F.sum("chars").alias("chars"), F.sum("fresh").alias("fresh")
     )
+    # Every page opens with the token 0, which thus has the totals of its host.
+    totals = tokens.where("token = 0").selectExpr("host", "support AS count", "n_articles AS total")
     supported = tokens.where(F.col("support") >= min_pages).drop("chars", "fresh")
-    frequent = lookup(supported, outlines.groupBy("host").count(), ["host"]).where(
-        F.col("support") >= min_share * F.col("count")
+    frequent = lookup(supported, totals, ["host"]).where(
+        F.col("n_articles") >= min_share * F.col("total")
     )
     described = "struct(token, kind, chars / support AS chars, fresh / support AS fresh)"
     several_texts = f"count_if(kind = {TEXT} OR chars > 0) > 1"

@@ -69,6 +69,25 @@ def test_the_template_finds_the_article_where_the_markup_says_nothing(table):
     assert extracted(table, rows) == expected
 
 
+def test_articles_stay_whole_on_near_copy_pages(table):
+    hosts = {
+        "twice": [*range(1, 13)] * 2,
+        "often": [*range(1, 13)] * 6,
+        "mostly-one": [*range(1, 13)] + [4] * 60,
+        "only-one": [4] * 30,
+    }
+    rows, expected = [], {}
+    for host, numbers in hosts.items():
+        for n in numbers:
+            page = unlabelled_page(n).replace(f"in {n} ms", f"in {len(rows)} ms")
+            if host == "only-one":
+                page = page.replace(prose(30, -5 - n % 3), prose(30, -5 - len(rows) % 3))
+                page = page.replace("<p>Thanks for reading!</p>", "")
+            expected[len(rows)] = "\n\n".join(article(n))
+            rows.append((len(rows), f"http://{host}.test/{n}", page))
+    assert extracted(table, rows) == expected
+
+
 @pytest.mark.parametrize("n_hosts", [1, 100])
 def test_bare_boxes_and_layout_tables(table, n_hosts):
     layouts = [
