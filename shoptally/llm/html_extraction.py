@@ -10,7 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -256,7 +256,8 @@ def _main_slot(blocks: list[Block], template: _Template, records: set[int]) -> E
 def _extent(outline: Outline, elements: list[Element], body: Element) -> tuple[int, int]:
     """The blocks of the body's containers, widened to their article.
 
-    Bare layout boxes have one token whatever their roles, so of these only one is taken.
+    Bare layout boxes have one token whatever their roles, so of these the fullest is taken, with
+    the neighbours that continue it.
     """
 
     def claim(holder: Element) -> tuple[bool, int]:
@@ -268,11 +269,51 @@ def _extent(outline: Outline, elements: list[Element], body: Element) -> tuple[i
     holders = [element for element in elements if element.token == box.token]
     is_layout = box.name in ("div", "td") and any(h.end - h.first > 1 for h in holders)
     if is_layout and not box.label:
-        holders = [max(holders, key=claim)]
+        holders = _continued(outline, holders, max(holders, key=claim), body)
     first, last = (_enclosing_article(holder) or holder for holder in (holders[0], holders[-1]))
     return first.first, last.end
 
 
+def _continued(
+    outline: Outline, holders: list[Element], main: Element, body: Element
+) -> list[Element]:
+    """`main` and the boxes stacked around it that go on with its prose, under the same headline.
+
+    A box with a line of links or a byline ends the run, and so does a last short, unfinished line.
+    """
+
+    def stack(box: Element) -> Element:
+        row = box.parent.block
+        if box.name != "td":
+            return row
+        return row.parent if (row.first, row.end) == (box.first, box.end) else box
+
+    headlines = [block.number for block in outline.blocks if block.element.name == "h1"]
+    first = max((number for number in headlines if number < main.end), default=0)
+    end = min((number for number in headlines if number >= main.end), default=len(outline.blocks))
+    if first not in headlines and _is_heading(outline.blocks[main.first].element):
+        first = main.first
+
+    def continues(box: Element) -> bool:
+        inside = outline.blocks[box.first : box.end]
+        others = [block for block in inside if block.element.token != body.token]
+        signed = any(b.element is box and len(b.text) <= _BYLINE_CHARS for b in others)
+        is_prose = len(others) < len(inside) and all(block.plain_chars for block in inside)
+        return first < box.end <= end and is_prose and not signed
+
+    def is_stub(box: Element) -> bool:
+        text = outline.blocks[box.first].text
+        return box.end - box.first == 1 and len(text) <= _BYLINE_CHARS and text[-1] not in ".!?"
+
+    boxes = [box for box in holders if box.end > box.first and stack(box) is stack(main)]
+    place = boxes.index(main)
+    before = list(takewhile(continues, reversed(boxes[:place])))
+    after = list(takewhile(continues, boxes[place + 1 :]))
+    if after and is_stub(after[-1]):
+        after.pop()
+    return [*reversed(before), main, *after]
+
+
 def _headline_start(blocks: list[Block], template: _Template, body: Element, first: int) -> int:
     """The number of the headline's block, if that comes before the block `first`.
 

@@ -103,6 +103,22 @@ def test_bare_boxes_and_layout_tables(table, n_hosts):
     assert extracted(table, rows) == {n: "\n\n".join(article(n)) for n, _, _ in rows}
 
 
+@pytest.mark.parametrize("n_hosts", [1, 100])
+def test_an_article_split_over_bare_boxes_stays_whole(table, n_hosts):
+    layouts = [
+        "<div><p>{aside}</div><h1>{0}</h1><div><p>{1}<p>{2}</div><div><p>{3}<p>{4}</div>",
+        "<div><h1>{0}</h1><p>{1}</div><div><img></div><div><p>{2}<p>{3}</div><div><p>{4}</div>",
+        "<table><tr><td><h1>{0}</h1><p>{1}<p>{2}<tr><td><p>{3}<p>{4}</table>",
+    ]
+    rows, expected = [], {}
+    for n in range(1, 31):
+        parts = [prose(5, n), *(prose(20 + n * i % 17, 1000 * n + i) for i in range(4))]
+        page = layouts[n % 3].format(*parts, aside=prose(15, -n))
+        rows.append((n, f"http://{n % 3}.{n % n_hosts}.test/", f"{page}<div><p>{n} ms</div>"))
+        expected[n] = "\n\n".join(parts)
+    assert extracted(table, rows) == expected
+
+
 def test_sections_inside_the_article_stay_and_comments_after_it_go(table):
     rows, expected = [], {}
     for n in range(1, 21):
