@@ -2,7 +2,8 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Strong parts give
 themselves away and are always reported. Weak ones, such as a user name or a random-looking token,
-are reported only if an interval join finds a complementary part close by in the same scope.
+are reported only if their scope has a complementary part. An interval join finds the parts that
+overlap, and a sweep in each direction the nearest one apart.
 Everything here is a built-in Spark function.
 """
 
@@ -68,36 +69,70 @@ _ENDPOINTS = ("url", "host")
 # A scope ends at a blank line, and before a [section] header or a --- line.
 _BREAK = Detector("break", r"\n(?=[\x20\t\r]*+\n|\[[^\]\n]++\]\r?\n|---)")
 
+# The interval join meets parts in stretches of this many code points.
+_BIN_WIDTH = 200
 
-def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
+
+def find_credentials(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """One row per finding: `doc_id`, `kind`, `role`, `start`, `end`, `scope` and `partner_start`.
 
-    A secret complements an identifier or an endpoint in the same scope, at most `reach` code points
-    away. The two must not overlap, unless they are a URL and its password. `partner_start` is where
-    the nearest such part starts; only `STRONG` kinds are reported without one. A weak part inside a
-    strong one is not reported again. The result holds places only, and no secret itself.
+    A secret complements an identifier or an endpoint anywhere in the same scope, or at most `reach`
+    code points away if that is given. The two must not overlap, unless they are a URL and its
+    password. `partner_start` is where the nearest such part starts; only `STRONG` kinds are
+    reported without one. A weak part inside a strong one is not reported again. The result holds
+    places only, and no secret itself.
 
     Null and empty texts have no findings. Rows that share an id, null included, count as one
     document.
     """
     parts = save(_parts(docs))
-    near = _binned(parts, reach, margin=reach)
-    others = _binned(parts, reach, margin=0).select(F.struct("*").alias("other"))
-    distance = F.expr("greatest(other.start - end, start - other.end)")
-    same_bin = F.expr("doc_id <=> other.doc_id AND scope = other.scope AND bin = other.bin")
-    separate = (distance >= 0) | F.expr("'url_password' IN (kind, other.kind)")
-    complements = F.expr("(role = 'secret') != (other.role = 'secret')") & separate
-    nearest = F.min(F.when(complements, F.struct(distance, "other.start")))["start"]
-    # Every part meets at least itself, so the inner join loses none.
+    candidates = _neighbours(parts).unionByName(_overlapping(parts))
+    in_reach = F.col("distance").isNotNull() if reach is None else F.col("distance") <= reach
+    nearest = F.min(F.when(in_reach, F.struct("distance", "partner_start")))["partner_start"]
     return (
-        near.join(others, same_bin & (distance <= reach))
-        .groupBy("doc_id", "kind", "role", "start", "end", "scope", "strong")
+        candidates.groupBy(*parts.columns)
         .agg(nearest.alias("partner_start"))
         .where("strong OR partner_start IS NOT NULL")
         .drop("strong")
     )
 
 
+def _neighbours(parts: DataFrame) -> DataFrame:
+    """Each part twice: with the last complementary part before it, and with the next after it."""
+    edges = parts.select("*", F.explode(F.lit([True, False])).alias("opens"))
+    in_scope, place = Window.partitionBy("doc_id", "scope"), F.expr("if(opens, start, end)")
+    opens, is_secret = F.col("opens"), F.col("role") == "secret"
+
+    def nearest(wanted: Column) -> Column:
+        ended = F.when(wanted & ~opens, F.struct((-F.col("end")).alias("offset"), "start"))
+        begun = F.when(wanted & opens, F.struct(F.col("start").alias("offset"), "start"))
+        before = F.min(ended).over(in_scope.orderBy("place"))
+        return F.when(opens, before).otherwise(F.min(begun).over(in_scope.orderBy(F.desc("place"))))
+
+    other = F.when(is_secret, nearest(~is_secret)).otherwise(nearest(is_secret))
+    return (
+        edges.withColumn("place", place)
+        .withColumn("other", other)
+        .withColumn("distance", F.expr("other.offset + if(opens, start, -end)"))
+        .select(*parts.columns, "distance", F.col("other.start").alias("partner_start"))
+    )
+
+
+def _overlapping(parts: DataFrame) -> DataFrame:
+    """The complementary parts that overlap, where one of the two is the password of a URL."""
+    others = _binned(parts).select(F.struct("*").alias("other"))
+    distance = F.expr("greatest(other.start - end, start - other.end)")
+    same_bin = F.expr("doc_id <=> other.doc_id AND scope = other.scope AND bin = other.bin")
+    in_url = F.expr("'url_password' IN (kind, other.kind)") & (distance < 0)
+    complements = F.expr("(role = 'secret') != (other.role = 'secret')")
+    return (
+        _binned(parts)
+        .join(others, same_bin & in_url & complements)
+        .withColumn("distance", distance)
+        .select(*parts.columns, "distance", F.col("other.start").alias("partner_start"))
+    )
+
+
 def _parts(docs: DataFrame) -> DataFrame:
     """The candidate parts, with their roles and the numbers of their scopes."""
     kind = F.col("kind")
@@ -121,11 +156,10 @@ def _parts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _binned(parts: DataFrame, reach: int, margin: int) -> DataFrame:
-    """Each part once per stretch of text that it touches, if widened by `margin`.
+def _binned(parts: DataFrame) -> DataFrame:
+    """Each part once per stretch of text that it touches.
 
     Parts of one kind never overlap, so a bin holds few of them however dense the document is.
     """
-    width = reach + 1
-    bins = f"sequence(greatest(start - {margin}, 0) DIV {width}, (end + {margin}) DIV {width})"
+    bins = f"sequence(start DIV {_BIN_WIDTH}, end DIV {_BIN_WIDTH})"
     return parts.withColumn("bin", F.explode(F.expr(bins)))

@@ -10,8 +10,9 @@ ACCESS = "AKIA" + "TEST" * 4
 TOKEN = "NotARealKey0/" * 3
 
 
-def findings(table, texts):
-    found = credentials.find_credentials(table(list(enumerate(texts)))).orderBy("start").collect()
+def findings(table, texts, **options):
+    docs = table(list(enumerate(texts)))
+    found = credentials.find_credentials(docs, **options).orderBy("start").collect()
     return [
         [(row.kind, text[row.start : row.end]) for row in found if row.doc_id == n]
         for n, text in enumerate(texts)
@@ -60,7 +61,16 @@ def test_weak_parts_alone_apart_or_in_other_scopes_are_not(table):
         "user=ann" + " " * 201 + "pwd=hush",
         "user=ann" + " " * 200 + "pwd=hush",
     ]
-    assert list(map(len, findings(table, texts))) == [0, 0, 0, 0, 0, 0, 2]
+    assert list(map(len, findings(table, texts, reach=200))) == [0, 0, 0, 0, 0, 0, 2]
+    assert list(map(len, findings(table, texts))) == [0, 0, 0, 0, 0, 2, 2]
+
+
+def test_parts_are_linked_to_the_nearest_anywhere_in_their_scope(table):
+    filler = "retries = 3\n" * 40
+    text = f"user=ann\n{filler * 2}pwd=hush\n{filler}host=db.test\n\nuser=bob"
+    user, pwd, host = (text.index(part) for part in ("user", "pwd", "host"))
+    found = credentials.find_credentials(table([(1, text)])).select("start", "partner_start")
+    assert bag(found) == bag([(user, pwd), (pwd, host), (host, pwd)])
 
 
 def test_the_summary_lists_added_spans_but_digests_only_strong_ones(table):
