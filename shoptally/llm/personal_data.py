@@ -9,13 +9,15 @@ Everything here is a built-in Spark function.
 
 from __future__ import annotations
 
+from itertools import count, islice
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.llm.frames import save
 from shoptally.llm.spans import Detector, find_spans
 from shoptally.operators.joins import lookup
-from shoptally.scratch import counted
+from shoptally.scratch import measured
 
 _CONTEXT_CHARS = 48
 
@@ -68,12 +70,15 @@ _CANDIDATE = Detector(
 )
 
 
-def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, steps: int = 3) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, min_confidence: float = 0.7, steps: int | None = None
+) -> DataFrame:
     """One row per finding: `doc_id`, `kind`, `start`, `end` and `confidence`.
 
     Seeds have their own kind and confidence 1. A discovered identifier is reported wherever it
     occurs, as `likely_<kind>`, with the confidence of its best pattern, which is at least
-    `min_confidence`. `steps` bounds how far from a seed a discovery may lie, against drift.
+    `min_confidence`. Confidence fades with every hop from a seed, which stops drift. Learning goes
+    on until identifiers, kinds and confidences repeat themselves, or for `steps` if that is given.
 
     Null and empty texts have no findings. Rows that share an id, null included, count as one
     document, and copies of a text add no evidence.
@@ -85,13 +90,16 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, steps: int
         .groupBy("instance", "pattern")
         .agg(F.expr("min(if(seed, kind, NULL)) AS seed_kind"))
     )
-    learned, n_learned = seeds.select("instance", "kind", "confidence").limit(0), 0
-    for _ in range(steps):
+    learned, states = seeds.select("instance", "kind", "confidence").limit(0), {(0, None)}
+    digest = "bit_xor(xxhash64(instance, kind, confidence))"
+    for _ in islice(count(), steps):
         trusted = _score_patterns(edges, learned).where(F.col("confidence") >= min_confidence)
-        n_before = n_learned
-        learned, n_learned = counted(save, _score_instances(edges, trusted))
-        if n_learned == n_before:
+        scored = _score_instances(edges, trusted)
+        learned, seen = measured(save, scored, n="count(*)", digest=digest)
+        # Rival kinds might take turns for ever, so any earlier state ends it, not just the last.
+        if (state := (seen["n"], seen["digest"])) in states:
             break
+        states.add(state)
 
     discovered = (
         mentions.where("NOT seed")

@@ -44,6 +44,15 @@ def test_patterns_discover_identifiers_which_then_back_new_patterns(table):
     assert discoveries(table, texts) == first | {("likely_email", "two_steps_away")}
 
 
+def test_discovery_goes_on_however_many_hops_it_takes(table):
+    words = ["alpha", "bravo", "charlie", "delta", "echo"]
+    texts = [f"alpha user{n}@mail.test" for n in range(2000)]
+    handles = [[f"hop{hop}_{n}" for n in range(size)] for hop, size in enumerate([200, 70, 30, 1])]
+    for word, following, names in zip(words, words[1:], handles):
+        texts += [f"{word} {name}\n{following} {name}" for name in names]
+    assert discoveries(table, texts) == {("likely_email", n) for names in handles for n in names}
+
+
 def test_mixed_contexts_and_copies_of_one_text_prove_nothing(table):
     texts = [
         *(f"it was user{n}@mail.test" for n in range(30)),
