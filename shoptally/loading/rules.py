@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptally.loading.prepare import omits
 from shoptally.model import ID, Field, Table
-from shoptally.operators.joins import lookup, parents_of, union_all
+from shoptally.operators.joins import likely_matches, lookup, union_all, without_parent
 
 
 class Kind(StrEnum):
@@ -75,11 +75,11 @@ def clashing_keys(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     """The incoming keys that would not be unique, with how often each arrives and is stored.
 
     Columns: the key, `filas_carga`, `filas_guardadas` and `primera_fila`. Keys with a null part
-    never clash. The stored rows are filtered by the incoming keys, so a small load checks a
-    large table without shuffling it.
+    never clash. The stored rows are filtered by the incoming keys where they lie, so a load checks
+    a large table without shuffling it, even if its keys are too many to broadcast.
     """
     arriving = _with_whole_key(incoming, key).select(*key, "fila_id")
-    held = lookup(stored.select(*key), arriving.select(*key).distinct(), key, "semi")
+    held = likely_matches(stored.select(*key), arriving, key)
     return (
         union_all([arriving, held])
         .groupBy(*key)
@@ -88,7 +88,7 @@ def clashing_keys(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) ->
             F.expr("count_if(fila_id IS NULL) AS filas_guardadas"),
             F.expr("min(fila_id) AS primera_fila"),
         )
-        .where("filas_carga + filas_guardadas > 1")
+        .where("filas_carga > 0 AND filas_carga + filas_guardadas > 1")
     )
 
 
@@ -100,7 +100,8 @@ def clashing_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) ->
 def dangling_rows(incoming: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """`fila_id`, `lote_id`, `regla` and `columna` of the rows whose `column` names no parent."""
     pointing = _with_whole_key(incoming, [column])
-    return lookup(pointing, parents_of(pointing, column, parents), [column], "anti").selectExpr(
+    named = likely_matches(parents.select("id"), pointing.selectExpr(f"{column} AS id"), ["id"])
+    return without_parent(pointing, column, named).selectExpr(
         "fila_id", "lote_id", f"'{Kind.FOREIGN_KEY}' AS regla", f"'{column}' AS columna"
     )
 

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The Bloom filter of `likely_matches` has at most 2**19 blocks of four 64-bit words: 16 MB.
+_BLOCK_BITS, _BLOCK_WORDS = 19, 4
+
 
 def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join detail rows to a summary by key, in such a way that Spark can split a hot key.
@@ -17,13 +20,31 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     a grouping by the key right after, would thus send all rows of a hot key to one task. Joining
     on the key's hash as well rules out both. A summary that is small is broadcast as usual.
     """
-    # Equal numbers of different types hash differently, so both sides hash in the same type.
-    types = dict(rows.dtypes)
-    route = F.expr(f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in on)})")
+    route = F.expr(_key_hash(rows, on))
     routed_rows, routed_summary = (side.withColumn("_route", route) for side in (rows, summary))
     return routed_rows.join(routed_summary, ["_route", *on], how).drop("_route")
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All `rows` whose key is among `wanted`, and some others, found without shuffling `rows`.
+
+    A semi join shuffles all of `rows` once `wanted` is too large to broadcast. Here only a Bloom
+    filter of bounded size is broadcast. The more keys are wanted, the more other rows pass it, so
+    an exact step must follow.
+    """
+    digest = _key_hash(rows, on)
+    block = f"shiftrightunsigned({digest}, {64 - _BLOCK_BITS})"
+    bits = {
+        f"_word{number}": f"shiftleft(1L, int(shiftright({digest}, {6 * number}) & 63))"
+        for number in range(_BLOCK_WORDS)
+    }
+    blocks = wanted.groupBy(F.expr(f"{block} AS _block")).agg(
+        *(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+    )
+    all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items())
+    return rows.join(F.broadcast(blocks), F.expr(f"_block = {block} AND {all_set}"), "semi")
+
+
 def without_parent(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The rows whose `column` is not null and is not the `id` of any parent."""
     ids = parents.selectExpr(f"id AS {column}")
@@ -43,3 +64,9 @@ def parents_of(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> str:
+    """Equal numbers of different types hash differently, so both sides hash in those of `rows`."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in on)})"

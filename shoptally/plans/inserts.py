@@ -12,7 +12,7 @@ from shoptally.loading.rules import Kind, broken_rules, clashing_rows, dangling_
 from shoptally.model import AMOUNT, PRICE, TABLES, Table
 from shoptally.operators.joins import union_all
 from shoptally.plans.job import as_written, copy_missing, open_folders
-from shoptally.scratch import checkpoint, counted
+from shoptally.scratch import counted, materialize
 from shoptally.sources.shop import Shop, conform
 
 
@@ -46,7 +46,7 @@ def append_rows(
     received = as_batch(rows, table, batch_id=0)
     prepared = prepare(received, table, now)
 
-    breaches, n_offenders = counted(checkpoint, _first_breaches(prepared, table, shop))
+    breaches, n_offenders = counted(materialize, _first_breaches(prepared, table, shop))
     if n_offenders:
         folder = store.files.location(store.new_folder(f"rechazos_{table.name}"))
         supplied = received.select("fila_id", *(c for c in rows.columns if c != "fila_id"))
