@@ -37,6 +37,11 @@ def purchases(shop: Shop, since: date | None = None, until: date | None = None)
     return with_product(pairs, shop, "categoria_id")
 
 
+def workload(shop: Shop, n: int) -> int:
+    """About how many pairs of customer and product are weighed to make lists of `n`."""
+    return shop.lines.count() + min(n, shop.products.count()) * shop.customers.count()
+
+
 class Recommender:
     """Lists of products that others have bought, for the customers in a history of `purchases`."""
 
@@ -49,6 +54,14 @@ class Recommender:
         )
         order = ["shelf", F.desc("buyers"), "producto_id"]
         self._places = materialize(running_totals(shelved, order, place=F.lit(1)).rows)
+        self._shelves = materialize(
+            self._places.groupBy("shelf").agg(
+                F.expr("min(place) AS first"),
+                F.expr("max(place) AS last"),
+                F.expr("sum(buyers) AS all_buyers"),
+                F.expr("max(buyers) AS top_buyers"),
+            )
+        )
 
     def personal(self, n: int = 10) -> DataFrame:
         """Each customer's `n` best-scoring products among those they have not bought."""
@@ -82,9 +95,11 @@ class Recommender:
 
     def _lists(self, taken: DataFrame, n: int) -> DataFrame:
         """The best products from the shelves that a customer has `taken` products from."""
+        visits = materialize(taken.groupBy("usuario_id", "shelf").agg(F.count("*").alias("owned")))
+        places = materialize(self._within_reach(visits, n))
         scored = (
-            expand_ranges(self._stretches(taken, n), "first", "last", "place")
-            .join(self._places, "place")
+            expand_ranges(self._stretches(visits, places, n), "first", "last", "place")
+            .join(places, "place")
             .where("weight * buyers >= to_beat")
             .groupBy(*_PAIR)
             .agg(F.expr("max(weight * buyers) AS puntaje"))
@@ -93,24 +108,30 @@ class Recommender:
         best = top_per_group(scored, ["usuario_id"], [F.desc("puntaje"), "producto_id"], n)
         return best.select("usuario_id", "posicion", "producto_id", "puntaje")
 
-    def _stretches(self, taken: DataFrame, n: int) -> DataFrame:
-        """Per customer and shelf: the places that matter, their `weight`, and the score to beat."""
-        shelves = self._places.groupBy("shelf").agg(
-            F.expr("min(place) AS first"),
-            F.expr("max(place) AS last"),
-            F.expr("sum(buyers) AS all_buyers"),
-            F.expr("max(buyers) AS top_buyers"),
+    def _within_reach(self, visits: DataFrame, n: int) -> DataFrame:
+        """The places that matter to any customer, each with its product and `buyers`.
+
+        They are mostly few enough to broadcast, even where the catalog is not. A shuffle by place
+        would send all customers to the few tasks that hold the best sellers.
+        """
+        depths = visits.groupBy("shelf").agg(F.expr(f"max(owned) + {n} AS depth"))
+        return (
+            lookup(self._places, self._shelves.join(depths, "shelf"), ["shelf"])
+            .where("place < first + depth")
+            .select("place", "producto_id", "buyers")
         )
-        visits = taken.groupBy("usuario_id", "shelf").agg(F.count("*").alias("owned"))
+
+    def _stretches(self, visits: DataFrame, places: DataFrame, n: int) -> DataFrame:
+        """Per customer and shelf: the places that matter, their `weight`, and the score to beat."""
         crowd = _CROWD_WEIGHT / max(self._purchases, 1)
-        weighted = lookup(visits, shelves, ["shelf"]).selectExpr(
+        weighted = lookup(visits, self._shelves, ["shelf"]).selectExpr(
             "*",
             f"{crowd}D + if(shelf = 'all', 0, owned / all_buyers) AS weight",
             f"first + owned + {n - 1} AS place",
         )
         guaranteed = F.expr("if(place <= last, weight * buyers, 0)")
         return (
-            weighted.join(self._places.select("place", "buyers"), "place", "left")
+            weighted.join(places, "place", "left")
             .withColumn("to_beat", F.max(guaranteed).over(Window.partitionBy("usuario_id")))
             .where("weight * top_buyers >= to_beat")
             .selectExpr("usuario_id", "weight", "to_beat", "first", "least(place, last) AS last")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptally.functions.dates import days_before
 from shoptally.insights import categorisation, demand, inactivity, recommendations, segments
 from shoptally.plans.job import open_folders
+from shoptally.session import sized_session
+from shoptally.sources.shop import Shop
 from shoptally.sources.store import Store
 
 
@@ -47,11 +49,13 @@ def recommend_products(
     Publishes and returns `recomendaciones`; its review counts those bought since, beside the
     count for plain best-seller lists.
     """
-    shop, store = open_folders(spark, data_dir, output_dir)
+    sized = sized_session(spark, recommendations.workload(Shop.read(spark, data_dir), n))
+    shop, store = open_folders(sized, data_dir, output_dir)
     cutoff = cutoff or date.today()
     model = recommendations.Recommender(recommendations.purchases(shop, until=cutoff))
     review = partial(model.review, later=recommendations.purchases(shop, since=cutoff), n=n)
-    return _publish(store, "recomendaciones", model.personal(n), review)
+    _publish(store, "recomendaciones", model.personal(n), review)
+    return Store(spark, output_dir, store.version).read("recomendaciones")
 
 
 def forecast_category_demand(

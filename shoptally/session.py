@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +37,15 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# What one task of a `sized_session` takes on. Narrow rows fill many times more memory in a sort
+# or a hash table than in a file or a shuffle, so the sizes are well below Spark's own.
+ROWS_PER_TASK = 500_000
+_MB_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": 16,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32,
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,6 +60,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sized_session(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A copy of the session for work on `n_rows` narrow rows: more rows make more tasks.
+
+    With a fixed number of partitions, each task would instead sort and group a share that grows
+    with the input. Finer settings are kept, and `spark` itself stays as it is.
+    """
+    sized = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sized.conf.getAll.items():
+        # Settings of the whole application are refused here, and hold for both sessions anyway.
+        with suppress(AnalysisException):
+            sized.conf.set(name, value)
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    given = int(spark.conf.get(initial, None) or shuffle_partitions(spark))
+    for name in ("spark.sql.shuffle.partitions", initial):
+        sized.conf.set(name, max(given, math.ceil(n_rows / ROWS_PER_TASK)))
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    for name, megabytes in _MB_PER_TASK.items():
+        sized.conf.set(name, min(in_bytes(spark.conf.get(name)), megabytes << 20))
+    return sized
+
+
 def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few Python tuples as a DataFrame. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)
