stream_top_products: check product ids, not monthly sums, against the catalog

Symptom: A large delivery shuffled three times the bytes of its input.
Evidence: On 0.07 GB, 28 of 215 MB went to shuffling all monthly sums by product a second time, only to drop those of unknown products.
Fix: Check the distinct product ids against the catalog and filter the unknown ones out in place. They are broadcast up to 100,000 ids and joined beyond that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1165 -> 725 s, shuffle 1.83 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5491 -> 2891 s, shuffle 13.34 -> 8.68 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 62 -> 31 s, peak JVM execution memory of a task 1250 -> 772 MB; with hot keys, at 1 GB of input CPU 1095 -> 644 s, shuffle 1.57 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 707 -> 707 MB.

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from shoptally.functions.money import mean_to_cents
 from shoptally.functions.statuses import is_valid
 from shoptally.model import AMOUNT_SUM
+from shoptally.scratch import checkpoint, counted
 from shoptally.sources.shop import Shop
 
+# `of_known_products` broadcasts at most this many ids, a few MB, however large the shop is.
+MAX_BROADCAST_IDS = 100_000
+
 
 def valid_orders(shop: Shop) -> DataFrame:
     """The orders that were not cancelled."""
@@ -46,6 +50,19 @@ def with_product(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
     return rows.join(products, "producto_id", "inner" if columns else "semi")
 
 
+def of_known_products(rows: DataFrame, shop: Shop, named: DataFrame) -> DataFrame:
+    """The rows whose `producto_id` exists, given the distinct values of that column in `named`.
+
+    Only those ids are checked against the catalog. As a rule few of them fail, and then `rows` are
+    filtered where they lie. If many do, the rows are shuffled by product as for any other join.
+    """
+    named = named.where("producto_id IS NOT NULL")
+    unknown, n = counted(checkpoint, named.join(with_product(named, shop), "producto_id", "anti"))
+    if n <= MAX_BROADCAST_IDS:
+        unknown = F.broadcast(unknown)
+    return rows.where("producto_id IS NOT NULL").join(unknown, "producto_id", "anti")
+
+
 def with_customer(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
     """The rows whose `usuario_id` exists, each with the SQL `columns` of its customer."""
     customers = shop.customers.selectExpr("id AS usuario_id", *columns)

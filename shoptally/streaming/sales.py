@@ -13,7 +13,7 @@ from shoptally.loading.changes import OrderStates
 from shoptally.model import AMOUNT, AMOUNT_SUM, LINES, ORDER_CHANGES, ORDERS, PRODUCTS
 from shoptally.operators.key_ranges import near_ids
 from shoptally.operators.ranking import top_per_group
-from shoptally.reports.measures import lines_of, valid_orders, with_product
+from shoptally.reports.measures import lines_of, of_known_products, valid_orders, with_product
 from shoptally.reports.orders import daily_sales
 from shoptally.scratch import checkpoint
 from shoptally.sources.incremental import Totals
@@ -93,10 +93,11 @@ class TopProducts(StreamJob):
 
     def _update(self, store: Store, delivery: DataFrame) -> None:
         stored, lines = Shop.read(store.spark, self.data_dir), checkpoint(delivery)
+        product_ids = checkpoint(lines.select("producto_id").distinct())
         named = {
             LINES: lines,
             ORDERS: near_ids(stored.orders, lines, "orden_id"),
-            PRODUCTS: near_ids(stored.products, lines, "producto_id"),
+            PRODUCTS: near_ids(stored.products, product_ids, "producto_id"),
         }
         shop = stored.replacing(named)
         sold = (
@@ -106,7 +107,7 @@ class TopProducts(StreamJob):
         )
         schema = f"mes date, producto_id bigint, lineas bigint, total_ventas {AMOUNT_SUM}"
         totals = Totals(store, "ventas_producto_mes", schema, ["mes", "producto_id"])
-        contenders = totals.add(with_product(sold, shop))
+        contenders = totals.add(of_known_products(sold, shop, product_ids))
 
         order = [F.desc("total_ventas"), "producto_id"]
         best = checkpoint(top_per_group(contenders, ["mes"], order, self.n))
