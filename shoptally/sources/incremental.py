stream_top_products: stop adding up monthly sums that are already final

Symptom: Monthly sums were grouped three times and shuffled once more before being stored, even with nothing to add them to.
Evidence: On 0.07 GB, the merge with empty stored ranges shuffled 27 of 185 MB, and regrouping the sums made the largest task, 126 MB.
Fix: Totals.add takes ready sums as they are and merges only if the touched ranges hold rows. Updates to stored ranges still merge as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1165 -> 725 s, shuffle 1.83 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5491 -> 2891 s, shuffle 13.34 -> 8.68 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 62 -> 31 s, peak JVM execution memory of a task 1250 -> 772 MB; with hot keys, at 1 GB of input CPU 1095 -> 644 s, shuffle 1.57 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 707 -> 707 MB.

@@ -95,10 +95,15 @@ class IncrementalTable:
 class Totals(IncrementalTable):
     """Counts and sums by key. A group vanishes when its first measure, a row count, reaches 0."""
 
-    def add(self, amounts: DataFrame) -> DataFrame:
-        """Add signed amounts to their groups, and return all groups of the ranges touched."""
-        touched = self.touch(self._sums(amounts))
-        sums = self._sums(touched.held.unionByName(touched.update))
+    def add(self, amounts: DataFrame, summed: bool = False) -> DataFrame:
+        """Add signed amounts to their groups, and return all groups of the ranges touched.
+
+        `summed` says that `amounts` already has one row per key, in the table's schema.
+        """
+        touched = self.touch(amounts if summed else self._sums(amounts))
+        sums = touched.update
+        if touched.held.inputFiles():
+            sums = self._sums(touched.held.unionByName(sums))
         return self.rewrite(touched, sums.where(F.col(sums.columns[len(self._key)]) != 0))
 
     def _sums(self, rows: DataFrame) -> DataFrame:

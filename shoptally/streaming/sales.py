@@ -107,7 +107,7 @@ class TopProducts(StreamJob):
         )
         schema = f"mes date, producto_id bigint, lineas bigint, total_ventas {AMOUNT_SUM}"
         totals = Totals(store, "ventas_producto_mes", schema, ["mes", "producto_id"])
-        contenders = totals.add(of_known_products(sold, shop, product_ids))
+        contenders = totals.add(of_known_products(sold, shop, product_ids), summed=True)
 
         order = [F.desc("total_ventas"), "producto_id"]
         best = checkpoint(top_per_group(contenders, ["mes"], order, self.n))

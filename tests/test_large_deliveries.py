@@ -4,7 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
+from shoptally import Store
 from shoptally.reports import measures
+from shoptally.session import local_rows
+from shoptally.sources.incremental import Totals
 from shoptally.streaming.sales import TopProducts
 from tests.support.compare import tuples_of
 from tests.support.shuffles import rows_shuffled
@@ -31,7 +34,7 @@ def test_monthly_sums_are_shuffled_no_more_than_needed(spark, export, out):
         ordenes=[order(month, month) for month in range(1, 13)],
         orden_detalles=lines,
     )
-    assert rows_shuffled(spark, TopProducts(spark, folder, out).catch_up) < 5 * len(lines)
+    assert rows_shuffled(spark, TopProducts(spark, folder, out).catch_up) < 4 * len(lines)
 
 
 @pytest.mark.parametrize("limit, is_broadcast", [(2, True), (1, False)])
@@ -50,6 +53,16 @@ def test_unknown_products_are_broadcast_only_while_they_are_few(
     assert sorted(tuples_of(known, "producto_id")) == [(1,), (1,), (2,)]
 
 
+def test_first_totals_need_no_merge_and_later_ones_add_to_them(spark, out):
+    schema = "k bigint, n bigint, amount bigint"
+    totals = Totals(Store(spark, out), "t", schema, ["k"])
+    first = [(1, 1, 5), (1, 1, 5), (2, 1, 7), (2, -1, -7), (3, 1, None), (None, 1, 1)]
+    totals.add(local_rows(spark, first, schema))
+    assert tuples_of(totals.read().orderBy("k")) == [(None, 1, 1), (1, 2, 10), (3, 1, None)]
+    totals.add(local_rows(spark, [(None, 1, 1), (3, 1, 4)], schema), summed=True)
+    assert tuples_of(totals.read().orderBy("k")) == [(None, 2, 2), (1, 2, 10), (3, 2, 4)]
+
+
 def test_nulls_repeats_and_orphans_in_the_ranking(spark, export, out):
     counting = [line(1, 1, 5), line(1, 1, 5), line(1, 2, None), line(2, 2, 3)]
     bad_product = [line(1, 9, 99), line(1, None, 99)]
