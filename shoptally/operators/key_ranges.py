stream_top_products: find a delivery's id ranges from blocks of ids

Symptom: Finding the ranges of orders and products to read shuffled every distinct id of a delivery three times.
Evidence: On 0.07 GB that took 20 of 159 MB, to choose at most 64 ranges per table.
Fix: near_ids takes a least gap and shuffles only the lowest and highest id of each block of that size. The stream uses 256, far less than the page that a scan can skip.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1165 -> 725 s, shuffle 1.83 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5491 -> 2891 s, shuffle 13.34 -> 8.68 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 62 -> 31 s, peak JVM execution memory of a task 1250 -> 772 MB; with hot keys, at 1 GB of input CPU 1095 -> 644 s, shuffle 1.57 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 707 -> 707 MB.

@@ -25,32 +25,42 @@ def range_start(key: Column, starts: Iterable[int]) -> Column:
     return F.get(listed, F.aggregate(steps, F.lit(0), advance))
 
 
-def near_ids(table: DataFrame, rows: DataFrame, column: str, max_ranges: int = 64) -> DataFrame:
+def near_ids(
+    table: DataFrame, rows: DataFrame, column: str, max_ranges: int = 64, min_gap: int = 1
+) -> DataFrame:
     """A part of `table` that has every `id` named in `column` of `rows`.
 
     The ids are covered by at most `max_ranges` ranges, split at their widest gaps. That filter
     reaches the scan, which skips the files and pages outside it.
+
+    Gaps of fewer than `min_gap` ids are not split. So of each block of that many ids, only the
+    lowest and the highest that are named have to be shuffled.
     """
-    in_slice = Window.partitionBy("slice").orderBy("key")
+    in_slice = Window.partitionBy("slice").orderBy("low")
+    neighbours = {"before": F.lag("high").over(in_slice), "after": F.lead("low").over(in_slice)}
     landmarks = (
         rows.selectExpr(f"{column} AS key")
         .dropna()
-        .distinct()
-        .repartitionByRange("key")
+        .groupBy(F.expr(f"key div {min_gap}"))
+        .agg(F.min("key").alias("low"), F.max("key").alias("high"))
+        .select("low", "high")
+        .repartitionByRange("low")
         .withColumn("slice", F.spark_partition_id())
-        .withColumns({"before": F.lag("key").over(in_slice), "after": F.lead("key").over(in_slice)})
-        .orderBy(F.expr("before IS NOT NULL AND after IS NOT NULL"), F.expr("double(before) - key"))
+        .withColumns(neighbours)
+        .orderBy(F.expr("before IS NOT NULL AND after IS NOT NULL"), F.expr("double(before) - low"))
         .limit(2 * shuffle_partitions(rows.sparkSession) + max_ranges)
         .collect()
     )
     if not landmarks:
         return table.limit(0)
-    # Every slice's first and last key is a landmark, so the gaps between slices are known too.
-    keys = sorted((row["key"], row["before"]) for row in landmarks)
+    # Every slice's first and last block is a landmark, so the gaps between slices are known too.
+    blocks = sorted((row["low"], row["high"], row["before"]) for row in landmarks)
     gaps = [
-        (last if before is None else before, key) for (last, _), (key, before) in pairwise(keys)
+        (last if before is None else before, low)
+        for (_, last, _), (low, _, before) in pairwise(blocks)
     ]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1])
-    bounds = [keys[0][0], *(bound for gap in widest for bound in gap), keys[-1][0]]
+    wide = (gap for gap in gaps if gap[1] - gap[0] > min_gap)
+    widest = sorted(sorted(wide, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1])
+    bounds = [blocks[0][0], *(bound for gap in widest for bound in gap), blocks[-1][1]]
     ranges = (F.col("id").between(low, high) for low, high in zip(bounds[::2], bounds[1::2]))
     return table.where(reduce(or_, ranges))

@@ -27,6 +27,9 @@ MONTHLY_RANKING = "top_productos_mes"
 
 _AMOUNT_AND_MEAN = f"monto_total {AMOUNT_SUM}, promedio_orden {AMOUNT}"
 
+# A scan skips whole pages of thousands of rows, so a narrower gap between ids spares it nothing.
+_MIN_ID_GAP = 256
+
 
 class DailySales(StreamJob):
     """Keep order count, amount and mean per day current as orders arrive.
@@ -96,8 +99,8 @@ class TopProducts(StreamJob):
         product_ids = checkpoint(lines.select("producto_id").distinct())
         named = {
             LINES: lines,
-            ORDERS: near_ids(stored.orders, lines, "orden_id"),
-            PRODUCTS: near_ids(stored.products, product_ids, "producto_id"),
+            ORDERS: near_ids(stored.orders, lines, "orden_id", min_gap=_MIN_ID_GAP),
+            PRODUCTS: near_ids(stored.products, product_ids, "producto_id", min_gap=_MIN_ID_GAP),
         }
         shop = stored.replacing(named)
         sold = (

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from shoptally import Store
+from shoptally.operators.key_ranges import near_ids
 from shoptally.reports import measures
 from shoptally.session import local_rows
 from shoptally.sources.incremental import Totals
@@ -37,6 +38,24 @@ def test_monthly_sums_are_shuffled_no_more_than_needed(spark, export, out):
     assert rows_shuffled(spark, TopProducts(spark, folder, out).catch_up) < 4 * len(lines)
 
 
+def test_order_ids_are_not_shuffled_one_by_one_to_find_their_ranges(spark, export, out):
+    lines = [line(number, 1) for number in range(3000)]
+    orders = [order(number, 1) for number in range(3000)]
+    folder = export(productos=[{"id": 1}], ordenes=orders, orden_detalles=lines)
+    shuffled = rows_shuffled(spark, TopProducts(spark, folder, out).catch_up)
+    assert shuffled < 1.1 * (len(lines) + len(orders))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_narrow_gaps_are_covered_and_wide_ones_skipped(spark):
+    extremes = [-(2**63), 2**63 - 1]
+    table = spark.range(-100, 100).union(local_rows(spark, zip(extremes), "id long"))
+    wanted = local_rows(spark, zip([-50, -1, 2, 2, None, 28, 31, 42, *extremes]), "k long")
+    near = near_ids(table, wanted, "k", min_gap=10)
+    expected = [-50, -1, 0, 1, 2, 28, 29, 30, 31, 42, *extremes]
+    assert sorted(tuples_of(near)) == sorted(zip(expected))
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(2, True), (1, False)])
 def test_unknown_products_are_broadcast_only_while_they_are_few(
     shop_with, monkeypatch, limit, is_broadcast
