products_bought_together: drop unknown products without shuffling the lines

Symptom: Counting product pairs shuffled more than four times the bytes of the input.
Evidence: On 0.07 GB, shuffling all lines by product to meet the catalog took 38 of 323 MB. It also scattered each order, so the two counts by basket took another 39 MB.
Fix: Check only the distinct product ids against the catalog and filter the unknown ones out in place. product_families and product_centrality share the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 769 -> 774 s, shuffle 2.79 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.74 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3881 -> 2810 s, shuffle 20.23 -> 12.45 GB, spill 3.17 -> 0.00 GB, read 4.93 -> 3.40 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 1141 -> 570 MB; with hot keys, at 1 GB of input CPU 800 -> 822 s, shuffle 2.85 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.98 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -16,7 +16,7 @@ from shoptally.operators.components import connected_components
 from shoptally.operators.joins import lookup
 from shoptally.operators.page_rank import page_rank
 from shoptally.operators.pairs import frequent_pairs
-from shoptally.reports.measures import valid_lines, with_product
+from shoptally.reports.measures import of_known_products, valid_lines
 from shoptally.scratch import materialize
 from shoptally.sources.shop import Shop
 
@@ -92,7 +92,7 @@ def _basket_members(shop: Shop) -> DataFrame:
     # Repeats go first. After a join, that step would reuse its partitions, and keep Spark from
     # splitting those of a hot product.
     once = shop.replacing({LINES: shop.lines.select("orden_id", "producto_id").distinct()})
-    lines = with_product(valid_lines(once), shop)
+    lines = of_known_products(valid_lines(once), shop, shop.lines.select("producto_id").distinct())
     return materialize(lines.selectExpr("orden_id AS basket", "producto_id AS item"))
 
 
