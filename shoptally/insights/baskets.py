products_bought_together: gather each basket in a single shuffle

Symptom: All order lines were shuffled three times before a pair was counted: to drop repeats, to meet their orders and to form baskets.
Evidence: On 0.07 GB those shuffles took 43, 44 and 35 of 270 MB, and counting the baskets another 5 MB.
Fix: Gather the small baskets once and let the join to the orders reuse that shuffle. Orders of more than 512 lines stay rows that Spark can spread. product_families and product_centrality share the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 769 -> 774 s, shuffle 2.79 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.74 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3881 -> 2810 s, shuffle 20.23 -> 12.45 GB, spill 3.17 -> 0.00 GB, read 4.93 -> 3.40 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 1141 -> 570 MB; with hot keys, at 1 GB of input CPU 800 -> 822 s, shuffle 2.85 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.98 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -15,9 +15,9 @@ from shoptally.model import LINES
 from shoptally.operators.components import connected_components
 from shoptally.operators.joins import lookup
 from shoptally.operators.page_rank import page_rank
-from shoptally.operators.pairs import frequent_pairs
+from shoptally.operators.pairs import Baskets, frequent_pairs, gather
 from shoptally.reports.measures import of_known_products, valid_lines
-from shoptally.scratch import materialize
+from shoptally.scratch import checkpoint, materialize
 from shoptally.sources.shop import Shop
 
 
@@ -26,11 +26,10 @@ def products_bought_together(shop: Shop, min_shared: int = 3) -> DataFrame:
 
     `lift` says how many times more often they do so than if they were bought independently.
     """
-    members = _basket_members(shop)
-    baskets = members.selectExpr("count(DISTINCT basket)").scalar()
+    baskets = _basket_members(shop)
     return (
-        _pairs_with_popularity(members, min_shared)
-        .withColumn("baskets", baskets)
+        _pairs_with_popularity(baskets, min_shared)
+        .withColumn("baskets", baskets.ids().selectExpr("count(*)").scalar())
         .selectExpr(
             "a AS producto_a",
             "b AS producto_b",
@@ -53,7 +52,7 @@ def product_families(
     Products that are in exactly the same baskets are linked and have the same links to others, so
     only one of them is paired up.
     """
-    members = _basket_members(shop)
+    members = _basket_members(shop).members()
     # Together with their number, 128 bits of hash stand for the set of a product's baskets.
     same_baskets = ["n", "high", "low"]
     sets = members.groupBy("item").agg(
@@ -88,17 +87,25 @@ def product_centrality(shop: Shop, min_shared: int = 3, damping: float = 0.85) -
     return page_rank(links, damping).toDF("producto_id", "vecinos", "puntaje")
 
 
-def _basket_members(shop: Shop) -> DataFrame:
-    # Repeats go first. After a join, that step would reuse its partitions, and keep Spark from
-    # splitting those of a hot product.
-    once = shop.replacing({LINES: shop.lines.select("orden_id", "producto_id").distinct()})
-    lines = of_known_products(valid_lines(once), shop, shop.lines.select("producto_id").distinct())
-    return materialize(lines.selectExpr("orden_id AS basket", "producto_id AS item"))
+def _basket_members(shop: Shop) -> Baskets:
+    """The baskets, computed once. One shuffle by order drops repeats and invalid orders alike."""
 
+    def of_valid_orders(rows: DataFrame) -> DataFrame:
+        by_order = shop.replacing({LINES: rows.withColumnRenamed("basket", "orden_id")})
+        return valid_lines(by_order).withColumnRenamed("orden_id", "basket")
 
-def _pairs_with_popularity(members: DataFrame, min_shared: int) -> DataFrame:
+    lines = shop.lines.where("orden_id IS NOT NULL")
+    known = of_known_products(lines, shop, lines.select("producto_id").distinct())
+    members = known.selectExpr("orden_id AS basket", "producto_id AS item")
+    small, large = gather(members, keep=of_valid_orders)
+    # A checkpoint keeps the partitions, and with them each task's share of the pairs to count.
+    return Baskets(checkpoint(small), large)
+
+
+def _pairs_with_popularity(baskets: Baskets, min_shared: int) -> DataFrame:
     """The frequent pairs, with the number of baskets of each side as `with_a` and `with_b`."""
-    pairs, popularity = frequent_pairs(members, min_shared), members.groupBy("item").count()
+    pairs = frequent_pairs(baskets, min_shared)
+    popularity = baskets.members().groupBy("item").count()
     for side in "ab":
         pairs = lookup(pairs, popularity.toDF(side, f"with_{side}"), [side])
     return pairs

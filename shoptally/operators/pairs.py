@@ -9,6 +9,9 @@ and the ones set aside are merely looked up for the pairs proposed. No pair is l
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,32 +23,76 @@ from shoptally.session import shuffle_partitions
 LARGE_BASKET = 512
 
 
-def frequent_pairs(members: DataFrame, min_shared: int, large: int = LARGE_BASKET) -> DataFrame:
-    """`(a, b, shared)` for the items `a < b` that share at least `min_shared` baskets.
+class Baskets(NamedTuple):
+    """Sets of items, held in such a way that no row grows with a basket.
+
+    `small` has one `(basket, items)` row per basket, its items sorted. `large` has one
+    `(basket, item, size)` row per member, and is None if no basket is large.
+    """
+
+    small: DataFrame
+    large: DataFrame | None
 
-    `members` holds distinct `(basket, item)` rows and is read several times. `large`, the size
-    above which a basket is large, affects only the cost.
+    def ids(self) -> DataFrame:
+        """One `basket` row per basket."""
+        ids = self.small.select("basket")
+        return ids if self.large is None else ids.union(self.large.select("basket").distinct())
+
+    def members(self) -> DataFrame:
+        """The distinct `(basket, item)` rows."""
+        rows = self.small.selectExpr("basket", "explode(items) AS item")
+        return rows if self.large is None else rows.union(self.large.select("basket", "item"))
+
+
+def gather(
+    members: DataFrame,
+    large: int = LARGE_BASKET,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Baskets:
+    """The baskets of `(basket, item)` rows, which may repeat and are read several times.
+
+    `keep` filters rows by their `basket`. If it does so by a join, the small baskets need no
+    shuffle for it besides the one that gathers them.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large_baskets, any_large = counted(checkpoint, sizes.where(f"size > {large}"))
+    large_baskets, any_large = counted(materialize, sizes.where(f"size > {large}"))
+    in_small, in_large = members, None
     if any_large:
-        pairs = _count_with_large_baskets(members, large_baskets, min_shared, large)
+        in_small = lookup(members, large_baskets, ["basket"], "anti")
+        in_large = materialize(keep(lookup(members, large_baskets, ["basket"]).distinct()))
+    small = (
+        in_small.repartition(shuffle_partitions(members.sparkSession), "basket")
+        .groupBy("basket")
+        .agg(F.expr("sort_array(collect_set(item)) AS items"))
+    )
+    return Baskets(keep(small), in_large)
+
+
+def frequent_pairs(
+    members: DataFrame | Baskets, min_shared: int, large: int = LARGE_BASKET
+) -> DataFrame:
+    """`(a, b, shared)` for the items `a < b` that share at least `min_shared` baskets.
+
+    `members` are `(basket, item)` rows, or what `gather` made of them. `large`, the size above
+    which a basket is large, affects only the cost.
+    """
+    baskets = members if isinstance(members, Baskets) else gather(members, large)
+    if baskets.large is None:
+        pairs = _count(_meetings(baskets.small))
     else:
-        pairs = _count(_meetings(members))
+        pairs = _count_with_large_baskets(baskets.small, baskets.large, min_shared, large)
     return pairs.where(f"shared >= {min_shared}")
 
 
 def _count_with_large_baskets(
-    members: DataFrame, large_baskets: DataFrame, min_shared: int, tile_size: int
+    small: DataFrame, in_large: DataFrame, min_shared: int, tile_size: int
 ) -> DataFrame:
-    in_small = lookup(members, large_baskets, ["basket"], "anti")
-    in_large = materialize(lookup(members, large_baskets, ["basket"]))
     largest_first = [F.desc("size"), "basket"]
     set_aside = materialize(
         top_per_group(in_large, ["item"], largest_first, min_shared - 1).select("basket", "item")
     )
     proposing = in_large.join(set_aside, ["basket", "item"], "anti")
-    proposed = _count(_meetings(in_small).union(_tiled_meetings(proposing, tile_size)))
+    proposed = _count(_meetings(small).union(_tiled_meetings(proposing, tile_size)))
     return _add_set_aside(proposed, set_aside, in_large, min_shared)
 
 
@@ -53,15 +100,10 @@ def _count(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
-def _meetings(members: DataFrame) -> DataFrame:
+def _meetings(small: DataFrame) -> DataFrame:
     """The pairs of baskets that are known to be small, so their number is linear in the input."""
-    return (
-        members.repartition(shuffle_partitions(members.sparkSession), "basket")
-        .groupBy("basket")
-        .agg(F.expr("sort_array(collect_list(item)) AS items"))
-        .selectExpr("items", "posexplode(items) AS (position, a)")
-        .selectExpr("a", "explode(slice(items, position + 2, size(items))) AS b")
-    )
+    firsts = small.selectExpr("items", "posexplode(items) AS (position, a)")
+    return firsts.selectExpr("a", "explode(slice(items, position + 2, size(items))) AS b")
 
 
 def _tiled_meetings(members: DataFrame, tile_size: int) -> DataFrame:

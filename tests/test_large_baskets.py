@@ -27,7 +27,7 @@ def test_order_lines_are_shuffled_no_more_than_needed(spark, shop_with):
         ordenes=[{"id": order, "status": "pagado"} for order in range(200)],
         orden_detalles=lines,
     )
-    assert rows_shuffled(spark, lambda: products_bought_together(shop).collect()) < 4 * len(lines)
+    assert rows_shuffled(spark, lambda: products_bought_together(shop).collect()) < 2 * len(lines)
 
 
 @pytest.mark.parametrize("repeats", [2, 600])
